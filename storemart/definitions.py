@@ -2,12 +2,15 @@
 
 Each package keeps them in its `sql` folder, one file per result. They are written independently
 of the Spark code, and the tests compare the two. A file builds on others by naming them in a
-`-- uses:` comment.
+`-- uses:` comment. There, `x AS raw_orders` lets the rows of `x` whose `raw_table` says so stand
+in for that table in whatever follows.
 """
 
 import re
 from pathlib import Path
 
+from storemart.schemas import RAW_SCHEMAS
+
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
@@ -28,5 +31,9 @@ def _steps(name: str) -> dict[str, str]:
     steps: dict[str, str] = {}
     for line in _USES.findall(text):
         for used in line.split(","):
-            steps |= _steps(used.strip())
+            source, _, table = used.strip().partition(" AS ")
+            steps |= _steps(source)
+            if table:
+                steps[table] = f"SELECT {', '.join(RAW_SCHEMAS[table].names)} FROM {source}\n"
+                steps[table] += f"WHERE raw_table = '{table}'\n"
     return steps | {name: text}
