@@ -4,7 +4,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storemart.analytics import baskets, customers, estimates, products, revenue
+from storemart.analytics import baskets, customers, estimates, products, revenue, rollup
 from storemart.defaults import AS_OF
 from storemart.models.graph import Models
 from storemart.warehouse.layers import Warehouse
@@ -12,7 +12,7 @@ from storemart.warehouse.layers import Warehouse
 
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, orders and customers by month, region and category, with all subtotals."""
-    return revenue.rollup(Models.in_folder(spark, data_dir)["fct_order_items"])
+    return rollup.revenue_cube(Models.in_folder(spark, data_dir)["fct_order_items"])
 
 
 def rolling_region_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,61 +1,18 @@
 """Revenue over time, place and category, from the order line fact."""
 
-from itertools import combinations
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storemart.functions.dates import month_label
 from storemart.functions.money import line_cents, or_zero, percent, sum_as_euros
 from storemart.functions.tiers import ACTIVE_DAYS
 from storemart.schemas import FAILED_STATUSES
 
-# Each dimension of the rollup, with the flag that says whether a row is split by it.
-_ROLLUP_FLAGS = {"month": "by_month", "region": "by_region", "product_category": "by_category"}
-
 
 def recognised_sales(lines: DataFrame) -> DataFrame:
     """The lines of completed orders with their amount in `cents`, 0 where it is unknown."""
     return lines.where("is_revenue_recognized").withColumn("cents", F.zeroifnull(line_cents()))
 
 
-def rollup(lines: DataFrame) -> DataFrame:
-    """Recognised revenue, orders and customers for every subset of month, region and category.
-
-    A plain cube with two distinct counts copies every line 24 times. Here orders and customers
-    are counted as two kinds of one id, and each is reduced to the cells it occurs in before the
-    eight subsets are formed.
-    """
-    dimensions = list(_ROLLUP_FLAGS)
-    parties = F.array(
-        F.struct(F.lit(True).alias("is_order"), F.col("order_id").alias("id"), "cents"),
-        F.struct(
-            F.lit(False).alias("is_order"),
-            F.col("customer_id").alias("id"),
-            F.lit(None).cast("bigint").alias("cents"),
-        ),
-    )
-    cells = (
-        recognised_sales(lines)
-        .withColumn("month", month_label(F.col("order_date")))
-        .select(*dimensions, F.inline(parties))
-        .groupBy("is_order", "id", *dimensions)
-        .agg(sum_as_euros(F.col("cents")).alias("revenue"))
-    )
-    subsets = [list(subset) for size in range(4) for subset in combinations(dimensions, size)]
-    per_party = cells.groupingSets(
-        [["is_order", "id", *subset] for subset in subsets], "is_order", "id", *dimensions
-    ).agg(
-        F.sum("revenue").alias("revenue"),
-        *((F.grouping(name) == 0).alias(flag) for name, flag in _ROLLUP_FLAGS.items()),
-    )
-    return per_party.groupBy(*_ROLLUP_FLAGS.values(), *dimensions).agg(
-        or_zero(F.sum("revenue")).alias("revenue"),
-        F.count(F.when(F.col("is_order"), F.col("id"))).alias("orders"),
-        F.count(F.when(~F.col("is_order"), F.col("id"))).alias("customers"),
-    )
-
-
 def rolling_by_region(lines: DataFrame, active_days: int = ACTIVE_DAYS) -> DataFrame:
     """Each region's daily revenue, its two trailing weeks, and its recently active customers.
 

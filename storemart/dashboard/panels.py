@@ -1,4 +1,8 @@
-"""The business panels. Each takes the enriched orders that a `Selection` has let through."""
+"""The business panels.
+
+Each takes the enriched orders that a `Selection` has let through. A row says in `orders` how many
+orders it stands for, so the panels work just as well on rows that have been added up beforehand.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -10,6 +14,7 @@ from pyspark.sql import functions as F
 from storemart.functions.dates import month_label
 from storemart.functions.money import or_zero, percent, ratio
 from storemart.operators.joins import union_all
+from storemart.session import checkpointed
 
 TOP_CATEGORIES = 10
 
@@ -35,7 +40,7 @@ class Selection:
             shown &= F.col("order_date") <= F.lit(self.end)
         if self.regions is not None:
             shown &= F.col("region").isin(list(self.regions))
-        return orders.where(shown)
+        return orders.where(shown).withColumn("orders", F.lit(1))
 
 
 EVERYTHING = Selection()
@@ -56,7 +61,7 @@ def filter_options(orders: DataFrame) -> DataFrame:
 def kpis(shown: DataFrame) -> DataFrame:
     """One row with revenue, orders, average order value and ordering customers."""
     revenue, orders = or_zero(F.sum("revenue")), F.zeroifnull(F.sum("orders"))
-    per_customer = shown.groupBy("customer_id").agg(_revenue(), F.count("*").alias("orders"))
+    per_customer = shown.groupBy("customer_id").agg(_revenue(), _orders())
     return per_customer.agg(
         revenue.alias("total_revenue"),
         orders.alias("total_orders"),
@@ -93,16 +98,29 @@ def status_distribution(shown: DataFrame) -> DataFrame:
 
 
 def all_panels(shown: DataFrame) -> DataFrame:
-    """Every panel as rows of `panel`, `label`, `value` and, for the two pie charts, `share_pct`."""
-    headline = kpis(shown)
+    """Every panel as rows of `panel`, `label`, `value` and, for the two pie charts, `share_pct`.
+
+    The orders are read once, and added up both per customer and per combination of labels.
+    """
+    labels = ["order_date", "region", "status", "category", "customer_segment"]
+    sums = checkpointed(
+        shown.withColumn("order_date", F.trunc("order_date", "month"))
+        .groupingSets([labels, ["customer_id"]], *labels, "customer_id")
+        .agg(
+            _orders(),
+            _revenue().alias("total_amount"),
+            (F.grouping("customer_id") == 0).alias("per_customer"),
+        )
+    )
+    headline, cells = kpis(sums.where("per_customer")), sums.where("NOT per_customer")
     as_numbers = headline.select(*(F.col(name).cast("double") for name in headline.columns))
     panels = {
         "kpi": as_numbers.unpivot([], None, "label", "value"),
-        "revenue_by_month": revenue_by_month(shown),
-        "top_categories": top_categories(shown),
-        "orders_by_region": orders_by_region(shown),
-        "segment_breakdown": segment_breakdown(shown),
-        "status_distribution": status_distribution(shown),
+        "revenue_by_month": revenue_by_month(cells),
+        "top_categories": top_categories(cells),
+        "orders_by_region": orders_by_region(cells),
+        "segment_breakdown": segment_breakdown(cells),
+        "status_distribution": status_distribution(cells),
     }
 
     def as_rows(name: str, panel: DataFrame) -> DataFrame:
@@ -121,8 +139,12 @@ def _revenue() -> Column:
     return or_zero(F.sum("total_amount")).alias("revenue")
 
 
+def _orders() -> Column:
+    return F.sum("orders").alias("orders")
+
+
 def _order_counts(shown: DataFrame, label: str) -> DataFrame:
-    return shown.where(F.col(label) != "").groupBy(label).agg(F.count("*").alias("orders"))
+    return shown.where(F.col(label) != "").groupBy(label).agg(_orders())
 
 
 def _order_shares(shown: DataFrame, label: str) -> DataFrame:

@@ -11,6 +11,7 @@ from storemart.dashboard.quality_page import quality_page
 from storemart.ingest.seeds import load_seeds, seeded_tables
 from storemart.models.graph import Models
 from storemart.quality.results import FAILED_CHECKS
+from storemart.sources import landing
 from storemart.sources.tables import read_table
 from storemart.warehouse.layers import Warehouse
 
@@ -34,7 +35,7 @@ def dashboard_refresh(
 def quality_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures of the quality page. Its list of failed checks goes to `tests.failed_checks`."""
     warehouse = Warehouse.scratch(spark)
-    load_seeds(warehouse, read_table(spark, data_dir, "csv_lines"))
+    load_seeds(warehouse, landing.csv_lines(spark, data_dir))
     page = quality_page(seeded_tables(warehouse).frames, read_table(spark, data_dir, "check_runs"))
     warehouse.publish(FAILED_CHECKS, page.failed_checks)
     return page.figures

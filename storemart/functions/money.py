@@ -33,10 +33,8 @@ def sum_as_euros(cents: Column) -> Column:
     Summing wide decimals allocates an object per row, and a single 64-bit sum can overflow. Two
     64-bit sums, of the billions and of the rest, avoid both.
     """
-    billions = F.sum(F.call_function("div", cents, F.lit(_CARRY_CENTS)))
-    rest = cents_to_euros(F.sum(cents % _CARRY_CENTS))
-    carried = billions.cast("decimal(20,0)") * (_CARRY_CENTS // 100) + rest
-    return F.when(billions == 0, rest.cast(EUROS)).otherwise(carried.cast(EUROS))
+    billions = F.sum(F.call_function("div", cents, F.lit(_CARRY_CENTS))).cast("decimal(20,0)")
+    return cents_to_euros(billions * _CARRY_CENTS + F.sum(cents % _CARRY_CENTS)).cast(EUROS)
 
 
 def or_zero(euros: Column) -> Column:

@@ -10,6 +10,7 @@ from storemart.functions.dates import moment_literal
 from storemart.functions.money import EUROS, or_zero, percent
 from storemart.incremental.merge import MergeWindow, merge_orders
 from storemart.models.staging import stg_orders
+from storemart.operators.joins import with_keys
 from storemart.operators.sequences import newest, with_neighbour
 from storemart.warehouse.table import StoredTable
 
@@ -35,9 +36,11 @@ def merge_feed_runs(
     """
     resume_at = int(fact.notes().get("run", 1))
     for run, cutoff in enumerate(cutoffs[resume_at - 1 :], resume_at):
-        orders = window.increment(orders_before(feed, cutoff), fact)
-        numbered = orders.withColumn("last_run", F.lit(run))
-        merge_orders(fact, numbered, items, carry=["last_run"], run=str(run))
+        in_window = window.condition(fact)
+        # An order without any delivery in the window cannot qualify, so its history is not sorted.
+        wanted = with_keys(feed, feed.where(in_window).select("order_id")) if fact.exists() else feed
+        orders = orders_before(wanted, cutoff).where(in_window).withColumn("last_run", F.lit(run))
+        merge_orders(fact, orders, items, carry=["last_run"], run=str(run))
 
 
 def fact_drift(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:

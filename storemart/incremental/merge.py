@@ -9,13 +9,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storemart.defaults import START_DATE
 from storemart.models.graph import FCT_ORDERS
 from storemart.models.marts import fct_orders
-from storemart.operators.joins import fetch_keys, lookup_join, with_keys
+from storemart.operators.joins import fetch_keys, with_keys, without_keys
 from storemart.session import cached
 from storemart.warehouse.layers import Warehouse
 from storemart.warehouse.table import UNDATED, StoredTable, TableSpec, stamped
@@ -34,13 +34,13 @@ class MergeWindow:
     lookback_days: int = 0
     start_date: date = START_DATE
 
-    def increment(self, orders: DataFrame, fact: StoredTable) -> DataFrame:
-        """The orders to merge: all of them while there is no table."""
+    def condition(self, fact: StoredTable) -> Column:
+        """Which orders to merge into `fact`: all of them while there is no table."""
         if not fact.exists():
-            return orders
+            return F.lit(True)
         latest = high_water_date(fact)
         first = self.start_date if latest is None else latest - timedelta(self.lookback_days)
-        return orders.where(F.col("order_date") >= F.lit(first))
+        return F.col("order_date") >= F.lit(first)
 
 
 def high_water_date(fact: StoredTable) -> date | None:
@@ -71,7 +71,7 @@ def refresh_orders(
     unchanged source gives the table that a full build gives.
     """
     if fact.exists():
-        orders = with_keys(orders, window.increment(orders, fact).select("order_id"))
+        orders = with_keys(orders, orders.where(window.condition(fact)).select("order_id"))
     merge_orders(fact, orders, items)
 
 
@@ -84,9 +84,8 @@ def merge_unambiguous_orders(
     so its rows go to quarantine and the fact keeps what it had.
     """
     fact = warehouse.table(FCT_ORDERS)
-    variants = window.increment(orders, fact).distinct()
-    repeated = variants.groupBy("order_id").count().where(F.col("count") > 1)
-    with cached(lookup_join(variants, repeated, "order_id")) as judged:
-        ambiguous = judged.where(F.col("count").isNotNull()).drop("count")
-        warehouse.table(AMBIGUOUS_ORDERS).upsert(ambiguous, ["order_id"])
-        merge_orders(fact, judged.where(F.col("count").isNull()).drop("count"), items)
+    with cached(orders.where(window.condition(fact)).distinct()) as variants:
+        repeated = variants.groupBy("order_id").count().where(F.col("count") > 1).drop("count")
+        with cached(repeated) as ambiguous:
+            warehouse.table(AMBIGUOUS_ORDERS).merge(with_keys(variants, ambiguous), ambiguous)
+            merge_orders(fact, without_keys(variants, ambiguous), items)

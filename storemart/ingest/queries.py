@@ -9,6 +9,7 @@ from storemart.ingest.polls import poll_records, preview_batches, reshape_polls
 from storemart.operators.joins import union_all
 from storemart.schemas import RAW_COLUMNS
 from storemart.session import cached, scratch_folder
+from storemart.sources import landing
 from storemart.sources.batch_files import parse_batches
 from storemart.sources.csv_files import LOADED
 from storemart.sources.tables import read_table
@@ -18,7 +19,7 @@ from storemart.warehouse.layers import Warehouse
 def seed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the CSV data sets, and list every record line as it was stored or set aside."""
     warehouse = Warehouse.scratch(spark)
-    seeds.load_seeds(warehouse, read_table(spark, data_dir, "csv_lines"))
+    seeds.load_seeds(warehouse, landing.csv_lines(spark, data_dir))
     loaded = [
         warehouse.table(spec).read().withColumns({"dataset": F.lit(name), "outcome": F.lit(LOADED)})
         for name, spec in seeds.SEED_TABLES.items()
@@ -95,4 +96,4 @@ def _reshaped_polls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _landed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_batches(read_table(spark, data_dir, "batch_files"))
+    return parse_batches(landing.batch_files(spark, data_dir))

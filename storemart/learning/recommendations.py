@@ -13,7 +13,7 @@ gives the exact best products without scoring every customer against the whole c
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storemart.operators.joins import lookup_join, union_all
@@ -44,11 +44,8 @@ def recommend(purchases: DataFrame, products: DataFrame, count: int = 10) -> Dat
     ranking = _ranking(listed)
 
     candidates = lookup_join(_positions(listed, ranking, count), ranking.drop("shelf"), "position")
-    buyers = F.col("buyers")
-    on_shelf = F.when(F.col("shelf") != _WHOLE_SHOP, F.col("purchases")).otherwise(0)
-    appeal = on_shelf * buyers / F.col("shelf_buyers") + PRIOR * buyers / F.col("shop_buyers")
-    scores = candidates.select(
-        "customer_id", "product_id", (appeal / (F.col("all_purchases") + PRIOR)).alias("score")
+    scores = candidates.where(_score() >= F.col("floor")).select(
+        "customer_id", "product_id", _score().alias("score")
     )
     # Purchases enter as rows without a score, which rules their products out.
     unbought = (
@@ -61,33 +58,46 @@ def recommend(purchases: DataFrame, products: DataFrame, count: int = 10) -> Dat
     return best.select("customer_id", "sort_order", "product_id", "score")
 
 
+def _score() -> Column:
+    """The score of a product with so many `buyers`, on one of a customer's lists."""
+    on_shelf = F.when(F.col("shelf") != _WHOLE_SHOP, F.col("purchases")).otherwise(0)
+    weight = on_shelf / F.col("shelf_buyers") + PRIOR / F.col("shop_buyers")
+    return F.col("buyers") * weight / (F.col("all_purchases") + PRIOR)
+
+
 def _ranking(listed: DataFrame) -> DataFrame:
     """All lists end to end, each from its most bought product down, with a running `position`."""
     popularity = listed.groupBy("shelf", "product_id").agg(F.count("*").alias("buyers"))
     order = [F.col("shelf"), F.desc("buyers"), F.col("product_id")]
-    ranked = with_running_totals(popularity, order, position=F.lit(1), listings=F.col("buyers"))
-    # Every purchase is listed twice: on its shelf and in the whole shop.
-    shop_buyers = (F.col("listings_overall") / 2).alias("shop_buyers")
-    return checkpointed(ranked.select("position", "shelf", "product_id", "buyers", shop_buyers))
+    ranked = with_running_totals(popularity, order, position=F.lit(1))
+    return checkpointed(ranked.select("position", *popularity.columns))
 
 
 def _positions(listed: DataFrame, ranking: DataFrame, count: int) -> DataFrame:
-    """The positions in the ranking that each customer needs to look at."""
+    """The positions in the ranking that each customer needs to look at.
+
+    A list that is long enough holds `count` new products down to the last position looked at. The
+    best score at such a position is the `floor` below which nothing can be recommended.
+    """
+    (shop_buyers,) = ranking.where(F.col("shelf") == _WHOLE_SHOP).agg(F.sum("buyers")).first()
     lists = ranking.groupBy("shelf").agg(
         F.min("position").alias("top"),
         F.max("position").alias("bottom"),
         F.sum("buyers").alias("shelf_buyers"),
+        F.lit(shop_buyers).alias("shop_buyers"),
     )
-    tastes = (
-        listed.groupBy("customer_id", "shelf")
-        .agg(F.count("*").alias("purchases"))
-        .withColumn("all_purchases", F.max("purchases").over(Window.partitionBy("customer_id")))
-    )
-    last = F.least(F.col("top") + F.col("purchases") + count - 1, F.col("bottom"))
+    tastes = listed.groupBy("customer_id", "shelf").agg(F.count("*").alias("purchases"))
+    deepest = F.col("top") + F.col("purchases") + count - 1
+    ranges = lookup_join(tastes, lists, "shelf", "inner").withColumn("position", deepest)
+    customer = Window.partitionBy("customer_id")
+    last = F.least(deepest, F.col("bottom"))
     # Two steps keep the arrays short for an account that has bought most of the catalog.
     stride_end = F.least(F.col("stride") + _STRIDE - 1, last)
     return (
-        lookup_join(tastes, lists, "shelf", "inner")
+        lookup_join(ranges, ranking.drop("product_id"), ["shelf", "position"])
+        .withColumn("all_purchases", F.max("purchases").over(customer))
+        .withColumn("floor", F.zeroifnull(F.max(_score()).over(customer)))
+        .drop("buyers")
         .withColumn("stride", F.explode(F.sequence("top", last, F.lit(_STRIDE))))
         .withColumn("position", F.explode(F.sequence("stride", stride_end)))
     )

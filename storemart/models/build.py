@@ -5,6 +5,7 @@ from collections.abc import Collection
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from storemart.incremental.merge import MergeWindow, refresh_orders
 from storemart.models.graph import MODELS, Model, Models, upstream
 from storemart.operators.joins import union_all
 from storemart.schemas import RAW_SCHEMAS
+from storemart.session import concurrently
 from storemart.sources.tables import RawTables
 from storemart.warehouse.layers import Warehouse
 from storemart.warehouse.table import LOADED_AT, stamped
@@ -55,8 +57,8 @@ def build_models(
     if unknown := set(options.select) - MODELS.keys():
         raise ValueError(f"unknown models: {', '.join(sorted(unknown))}")
     selected = [name for name in MODELS if name in options.select]
-    for source in RAW_SCHEMAS.keys() & set().union(*map(upstream, selected)):
-        raw.verify(source)
+    sources = RAW_SCHEMAS.keys() & set().union(*map(upstream, selected))
+    concurrently([partial(raw.verify, source) for source in sorted(sources)])
     models = Models.over(raw.frames, as_of)
 
     def build(name: str, awaited: list[Future[bool]]) -> bool:
@@ -87,20 +89,23 @@ def published_models(warehouse: Warehouse, raw: RawTables, as_of: date) -> Model
     return models
 
 
-def summarise_build(warehouse: Warehouse, models: Models) -> DataFrame:
-    """Schema, materialisation, row count and money total of every model."""
-    return union_all(
-        models[name].agg(
+def summarise_build(
+    warehouse: Warehouse, models: Models, names: Collection[str] = tuple(MODELS)
+) -> DataFrame:
+    """Schema, materialisation, row count and money total of the named models."""
+
+    def summary(name: str) -> DataFrame:
+        model = MODELS[name]
+        amount = or_zero(F.sum(model.amount)) if model.amount else F.lit(None).cast(EUROS)
+        return models[name].agg(
             F.lit(name).alias("model"),
             F.lit(warehouse.schema_name(model.table.layer)).alias("schema_name"),
             F.lit(model.materialized).alias("materialized"),
             F.count("*").alias("row_count"),
-            (or_zero(F.sum(model.amount)) if model.amount else F.lit(None).cast(EUROS)).alias(
-                "amount"
-            ),
+            amount.alias("amount"),
         )
-        for name, model in MODELS.items()
-    )
+
+    return union_all(map(summary, names))
 
 
 def _publish(

@@ -10,7 +10,7 @@ _ANY_PARTITION_COUNT = 2**31 - 1
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "left"
+    rows: DataFrame, lookup: DataFrame, on: str | list[str] | Column, how: str = "left"
 ) -> DataFrame:
     """Join `rows`, which may have hot keys, to a per-key aggregate.
 
@@ -77,4 +77,5 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def _filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     names = keys.columns
     wanted = keys.toDF(*(f"_key_{name}" for name in names))
-    return rows.join(wanted, [F.col(name).eqNullSafe(F.col(f"_key_{name}")) for name in names], how)
+    same_key = F.expr(" AND ".join(f"{name} <=> _key_{name}" for name in names))
+    return lookup_join(rows, wanted, same_key, how)

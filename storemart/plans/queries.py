@@ -5,10 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from storemart.defaults import AS_OF
+from storemart.ingest.outbox import Outbox
 from storemart.models.build import build_models, summarise_build
 from storemart.plans import runs
 from storemart.quality.results import summarise_tables
 from storemart.session import scratch_folder
+from storemart.sources import landing
 from storemart.sources.tables import RawTables, read_table
 from storemart.warehouse.layers import Warehouse
 
@@ -31,11 +33,19 @@ def check_suite_run(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
 def seed_run_test(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Go from CSV lines to checked marts, and summarise every table on the way."""
     warehouse = Warehouse.scratch(spark)
-    run = runs.seed_build_and_check(warehouse, read_table(spark, data_dir, "csv_lines"), as_of)
+    run = runs.seed_build_and_check(warehouse, landing.csv_lines(spark, data_dir), as_of)
     return runs.summarise_seeded_run(warehouse, run)
 
 
 def batch_files_to_marts(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Go from JSON batch files to the marts, and return the daily revenue report."""
-    files = read_table(spark, data_dir, "batch_files")
+    files = landing.batch_files(spark, data_dir)
     return runs.load_batches_and_build(Warehouse.scratch(spark), files, as_of)["rpt_daily_revenue"]
+
+
+def api_polls_to_marts(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Go from API polls through written JSON batches to the marts, and return the products."""
+    warehouse = Warehouse.scratch(spark)
+    outbox = Outbox(spark, warehouse.folder("landing", "outbox"))
+    outbox.ingest(read_table(spark, data_dir, "api_fetches"))
+    return runs.load_batches_and_build(warehouse, outbox.as_files(), as_of)["dim_products"]

@@ -113,6 +113,16 @@ def check_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.summarise_runs(runs)
 
 
+def check_run_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The failed checks of every logged run, with their messages."""
+    return results.failed_checks(read_table(spark, data_dir, "check_runs"))
+
+
+def check_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per check over all logged runs: how often it failed, and whether it still does."""
+    return results.reliability(read_table(spark, data_dir, "check_runs"))
+
+
 def _check_results(
     spark: SparkSession, data_dir: str, checks: Sequence[Check], as_of: date = AS_OF
 ) -> DataFrame:

@@ -53,6 +53,35 @@ def failed_checks(runs: DataFrame) -> DataFrame:
     return failed.select("run_id", "finished_at", "unique_id", "status", "message")
 
 
+def reliability(runs: DataFrame) -> DataFrame:
+    """Per check: the runs it took part in and failed, and when it last passed and failed.
+
+    This tells chronic failures from new ones. A check listed twice in a run counts once.
+    """
+    ids, failed, passed = (_entries(status)["unique_id"] for status in (None, "fail", "pass"))
+    listings = F.array(
+        F.struct(F.lit("ran").alias("outcome"), F.array_distinct(ids).alias("ids")),
+        F.struct(F.lit("fail").alias("outcome"), F.array_distinct(failed).alias("ids")),
+        F.struct(F.lit("pass").alias("outcome"), F.array_except(passed, failed).alias("ids")),
+    )
+    ran, fail, success = (F.col("outcome") == outcome for outcome in ("ran", "fail", "pass"))
+    last_failed, last_passed = (F.max(F.when(c, F.col("finished_at"))) for c in (fail, success))
+    return (
+        runs.select("finished_at", F.inline(listings))
+        .select("finished_at", "outcome", F.explode_outer("ids").alias("unique_id"))
+        .dropna(subset=["unique_id"])
+        .groupBy("unique_id")
+        .agg(
+            F.count_if(ran).alias("runs"),
+            F.count_if(fail).alias("failed_runs"),
+            percent(F.count_if(fail), F.count_if(ran)).alias("failed_pct"),
+            last_passed.alias("last_passed_at"),
+            last_failed.alias("last_failed_at"),
+            F.coalesce(last_failed >= last_passed, last_failed.isNotNull()).alias("is_failing"),
+        )
+    )
+
+
 def latest_run(runs: DataFrame) -> DataFrame:
     """The run that finished last; of several, the one with the larger id."""
     return runs.orderBy(F.desc("finished_at"), F.desc("run_id")).limit(1)

@@ -46,6 +46,12 @@ def failures_table(name: str) -> TableSpec:
     return TableSpec("tests", f"{name}_failures")
 
 
+def logged_results(warehouse: Warehouse) -> DataFrame:
+    """The results of all runs so far."""
+    log = warehouse.table(CHECK_RESULTS)
+    return log.read() if log.exists() else small_frame(warehouse.spark, [], _RESULT_SCHEMA)
+
+
 def run_checks(
     warehouse: Warehouse, tables: Tables, checks: Sequence[Check], store_failures: bool = False
 ) -> CheckRun:

@@ -17,6 +17,10 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A whole run generates far more classes than the default of 100 keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -67,6 +71,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def spread(table: DataFrame, key: str) -> DataFrame:
+    """Share out a freshly read table that is too small for Spark to split over the cores.
+
+    This pays where each row is costly to parse or write. A large table is returned as it is.
+    """
+    splits = table.rdd.getNumPartitions()
+    tasks = min(table.sparkSession.sparkContext.defaultParallelism, splits * 8)
+    return table.repartition(tasks, key) if tasks > 2 * splits else table
+
+
 def concurrently[T](jobs: Sequence[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions side by side. All finish before any error is raised."""
     with ThreadPoolExecutor(max(len(jobs), 1)) as pool:

@@ -1,7 +1,6 @@
 """JSON batches: one object with a timestamp, an order count and four arrays of raw records.
 
-Batch input is handled as files (`file_id`, `file_name`, `landed_at`, `body`), which come from a
-landing folder or from a table that archives them.
+Batch input is handled as one row per file: `file_id`, `file_name`, `landed_at` and `body`.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -1,8 +1,8 @@
 """The shop's CSV dialect: UTF-8, a header, commas, and quotes that are doubled inside quotes.
 
-CSV input is handled as lines (`dataset`, `file_name`, `line_no`, `csv_text`), which come from a
-folder of files or from a table that archives them. Spark's own CSV reader would not do: it cannot
-say on which line a bad record stood, and it accepts numbers and dates that the schema does not.
+CSV input is handled as lines: `line_id`, `dataset`, `file_name`, `line_no` and `csv_text`. Spark's
+CSV file reader would not do, since it cannot say on which line a bad record stood, and it accepts
+numbers and dates that the schema does not.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -55,7 +55,11 @@ def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
         F.regexp_extract("file_name", table_in_path, 1).alias("dataset"),
     )
     return lookup_join(lines, numbering, ["file_name", "block"]).select(
-        "dataset", "file_name", (F.col("position") + F.col("shift")).alias("line_no"), "csv_text"
+        F.col("position").alias("line_id"),
+        "dataset",
+        "file_name",
+        (F.col("position") + F.col("shift")).alias("line_no"),
+        "csv_text",
     )
 
 

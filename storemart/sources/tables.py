@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from storemart.schemas import INPUT_SCHEMAS, RAW_SCHEMAS
+from storemart.session import spread
 from storemart.warehouse.catalog import sql_name
 from storemart.warehouse.files import Folder
 from storemart.warehouse.table import StoredTable
@@ -29,10 +30,9 @@ class RawTables:
     def in_folder(cls, spark: SparkSession, data_dir: str) -> "RawTables":
         """The raw tables that lie in a data folder."""
         root = Folder(spark, data_dir).path
-        return cls(
-            {name: read_table(spark, data_dir, name) for name in RAW_SCHEMAS},
-            {name: sql_name("parquet", f"{root}/{name}.parquet") for name in RAW_SCHEMAS},
-        )
+        frames = {name: read_table(spark, data_dir, name) for name in RAW_SCHEMAS}
+        frames["raw_order_items"] = spread(frames["raw_order_items"], "order_id")
+        return cls(frames, {name: sql_name("parquet", f"{root}/{name}.parquet") for name in frames})
 
     @classmethod
     def stored(cls, tables: list[StoredTable]) -> "RawTables":

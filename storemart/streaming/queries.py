@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storemart.ingest.outbox import Outbox
 from storemart.models.graph import Models
+from storemart.sources.landing import arriving_batch_files
 from storemart.sources.tables import stream_table
 from storemart.streaming import batches, orders, polls
 from storemart.streaming.runner import UNTIL_DONE
@@ -21,7 +22,7 @@ def stream_api_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the batch files into the raw tables, and return the order fact kept with them."""
     warehouse = Warehouse.scratch(spark)
-    batches.load_batch_files(warehouse, stream_table(spark, data_dir, "batch_files"), UNTIL_DONE)
+    batches.load_batch_files(warehouse, arriving_batch_files(spark, data_dir), UNTIL_DONE)
     fact = warehouse.table(batches.LANDED_ORDERS).read()
     return fact.drop("order_year", "order_month", "is_completed")
 
@@ -29,15 +30,14 @@ def stream_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_batch_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every batch file."""
     warehouse = Warehouse.scratch(spark)
-    files = stream_table(spark, data_dir, "batch_files")
-    batches.validate_batch_files(warehouse, files, UNTIL_DONE)
+    batches.validate_batch_files(warehouse, arriving_batch_files(spark, data_dir), UNTIL_DONE)
     return warehouse.table(batches.VERDICTS).read().drop("landed_at")
 
 
 def stream_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type-2 history of the customers in the batch files."""
     warehouse = Warehouse.scratch(spark)
-    batches.track_customers(warehouse, stream_table(spark, data_dir, "batch_files"), UNTIL_DONE)
+    batches.track_customers(warehouse, arriving_batch_files(spark, data_dir), UNTIL_DONE)
     return warehouse.table(batches.CUSTOMER_HISTORY).read()
 
 

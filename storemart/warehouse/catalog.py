@@ -52,7 +52,10 @@ class CatalogEntry:
         self, schema: StructType, root: str, now: Mapping[str, str], before: Mapping[str, str]
     ) -> None:
         """Move a partitioned table from the locations per period in `before` to those in `now`."""
-        if self._published_layout() != _digest(schema, before):
+        published = self._published_layout()
+        if published == _digest(schema, now):
+            return
+        if published != _digest(schema, before):
             before = {}
             self._create(
                 schema,

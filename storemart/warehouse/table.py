@@ -81,6 +81,10 @@ class StoredTable:
         """The periods that hold rows, oldest first and `UNDATED` last."""
         return sorted(self._current().folders)
 
+    def locations(self) -> list[str]:
+        """The folders that hold the rows now. Others below `data` belong to earlier versions."""
+        return sorted(self._locations(self._current()).values())
+
     def read(self, periods: Iterable[str] | None = None) -> DataFrame:
         """The rows of all or some periods as they are now; later writes don't change them."""
         pointer = self._current()
