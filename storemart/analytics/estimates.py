@@ -65,23 +65,18 @@ def best_sellers(items: DataFrame, count: int = 100) -> DataFrame:
     names only products that stand out from its error. If too few do, the lines are counted.
     """
     products = items.select("product_id").dropna()
-    tracked = F.lit(_TRACKED_PRODUCTS)
-    sketches = products.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
-        F.call_function("approx_top_k_accumulate", "product_id", tracked).alias("sketch"),
-        F.count("*").alias("lines"),
-    )
-    merged = F.call_function("approx_top_k_combine", "sketch", tracked)
-    summary = checkpointed(
-        sketches.agg(
-            F.call_function("approx_top_k_estimate", merged, F.lit(count)).alias("leaders"),
-            F.sum("lines").alias("total_lines"),
-        )
-    )
-    named, total_lines = summary.select(F.size("leaders"), "total_lines").first()
-    if named == count:
-        leaders = summary.select(F.inline("leaders"))
-    else:
+    total_lines = products.count()
+    leaders = _sketched_leaders(products, count) if total_lines else None
+    if leaders is None or leaders.count() < count:
         counted = products.groupBy("product_id").count()
         leaders = counted.orderBy(F.desc("count"), "product_id").limit(count)
     total = F.lit(total_lines).cast("bigint")
     return leaders.toDF("product_id", "est_lines").withColumn("total_lines", total)
+
+
+def _sketched_leaders(products: DataFrame, count: int) -> DataFrame:
+    sketches = products.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
+        F.expr(f"approx_top_k_accumulate(product_id, {_TRACKED_PRODUCTS}) AS sketch")
+    )
+    merged = sketches.agg(F.expr(f"approx_top_k_combine(sketch, {_TRACKED_PRODUCTS}) AS sketch"))
+    return checkpointed(merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {count}))"))

@@ -58,5 +58,6 @@ def growth_pct(current: Column, previous: Column) -> Column:
     Decimal division would round at the sixth place first, which can tip the second. The quotient
     is cut off after the third place instead, and rounded once.
     """
-    thousandths = F.call_function("div", (current - previous) * 100_000, previous)
+    scaled = (current - previous) * 100_000
+    thousandths = (scaled - scaled % previous) / previous
     return F.when(previous > 0, (thousandths * F.lit(Decimal("0.001"))).cast(EUROS))

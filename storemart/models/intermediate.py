@@ -34,25 +34,21 @@ def int_order_items_enriched(items: DataFrame, orders: DataFrame, products: Data
         F.col("price_tier").alias("product_price_tier"),
         F.col("unit_price").alias("current_catalog_price"),
     )
-    return (
-        items.join(orders, "order_id")
-        .join(catalog, "product_id")
-        .select(
-            "order_item_id",
-            "order_id",
-            "quantity",
-            "unit_price_cents",
-            "unit_price",
-            "line_total",
-            "customer_id",
-            "order_date",
-            "order_year",
-            "order_month",
-            F.col("status").alias("order_status"),
-            "region",
-            "currency",
-            *catalog.columns,
-        )
+    return lookup_join(items.join(orders, "order_id"), catalog, "product_id", "inner").select(
+        "order_item_id",
+        "order_id",
+        "quantity",
+        "unit_price_cents",
+        "unit_price",
+        "line_total",
+        "customer_id",
+        "order_date",
+        "order_year",
+        "order_month",
+        F.col("status").alias("order_status"),
+        "region",
+        "currency",
+        *catalog.columns,
     )
 
 

@@ -32,7 +32,13 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "_malformed",
 }
 _FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
-_FILE_OPTIONS = {"pathGlobFilter": "*.json", "recursiveFileLookup": "true"}
+_FILE_OPTIONS = {
+    "pathGlobFilter": "*.json",
+    "recursiveFileLookup": "true",
+    # Batch files are named after their time. Hadoop's checksums for local files reject the colons.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 def read_batch_folder(spark: SparkSession, folder: str) -> DataFrame:

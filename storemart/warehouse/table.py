@@ -122,6 +122,8 @@ class StoredTable:
                 untouched = {period: folders[period] for period in folders.keys() - touched}
                 kept = without_keys(self.read(touched), keys)
                 self._commit(kept.unionByName(rows), untouched, notes)
+            else:
+                self.register()
 
     def register(self) -> None:
         """Publish the table as it is now, for a catalog that has not seen it or is behind."""

@@ -4,10 +4,14 @@ import os
 import uuid
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from storemart.schemas import INPUT_SCHEMAS
 from storemart.session import build_session
 from storemart.warehouse.layers import Warehouse
+from tests import awkward
+from tests.support import write_data_folder
 
 
 @pytest.fixture(scope="session")
@@ -33,6 +37,22 @@ def samples() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def mixed_rows(samples) -> dict[str, list[tuple]]:
+    """The rows of the smallest sample tables, with the awkward rows added."""
+    tables = {}
+    for name, schema in INPUT_SCHEMAS.items():
+        sample = pq.read_table(samples / "sf0.001" / f"{name}.parquet", columns=schema.names)
+        tables[name] = [tuple(row.values()) for row in sample.to_pylist()] + getattr(awkward, name)
+    return tables
+
+
+@pytest.fixture(scope="session")
+def mixed_dir(mixed_rows, tmp_path_factory) -> str:
+    """A data folder that holds `mixed_rows`."""
+    return write_data_folder(tmp_path_factory.mktemp("data"), **mixed_rows)
+
+
 @pytest.fixture
 def open_warehouse(spark, tmp_path):
     """Opens one and the same warehouse anew, as a restarted job would."""

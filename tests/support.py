@@ -1,15 +1,19 @@
 """Helpers for building small inputs and comparing results."""
 
+import itertools
 import math
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from storemart.definitions import definition
 from storemart.schemas import INPUT_SCHEMAS
@@ -18,7 +22,7 @@ from storemart.session import small_frame
 
 def frame(spark: SparkSession, table: str, rows: Sequence[Sequence]) -> DataFrame:
     """Rows in the schema of an input table, or in a schema given as DDL."""
-    schema = INPUT_SCHEMAS.get(table) or spark.createDataFrame([], table).schema
+    schema = INPUT_SCHEMAS.get(table) or StructType.fromDDL(table)
     return small_frame(spark, rows, schema)
 
 
@@ -37,17 +41,19 @@ def write_data_folder(folder: Path, **tables: Sequence[Sequence]) -> str:
     return str(folder)
 
 
-def sql(data_dir: Path | str, query: str) -> duckdb.DuckDBPyRelation:
-    """A DuckDB query over the input tables in a data folder."""
-    connection = duckdb.connect()
-    for table in INPUT_SCHEMAS:
-        connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
-    return connection.sql(query)
+@contextmanager
+def duckdb_over(data_dir: Path | str) -> Iterator[duckdb.DuckDBPyConnection]:
+    """An in-process DuckDB with a view for each input table in a data folder."""
+    with duckdb.connect() as connection:
+        for table in INPUT_SCHEMAS:
+            connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+        yield connection
 
 
 def sql_over(data_dir: Path | str, name: str, query: str) -> list[tuple]:
     """The rows of a DuckDB query that selects from the definition `name`."""
-    return sql(data_dir, f"WITH {name} AS ({definition(name)}) {query}").fetchall()
+    with duckdb_over(data_dir) as connection:
+        return connection.sql(f"WITH {name} AS ({definition(name)}) {query}").fetchall()
 
 
 def rows_of(rows: DataFrame | Iterable[Sequence], *columns: str) -> list[tuple]:
@@ -67,9 +73,38 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
 
 def assert_matches_definition(result: DataFrame, name: str, data_dir: Path | str) -> None:
     """A result has the columns and rows of its SQL definition."""
-    expected = sql(data_dir, definition(name))
-    assert result.columns == expected.columns
-    assert_same_rows(result, expected.fetchall())
+    with duckdb_over(data_dir) as connection:
+        expected = connection.sql(definition(name))
+        assert result.columns == expected.columns
+        assert_same_rows(result, expected.fetchall())
+
+
+def assert_shares(values: Iterable, weights: Mapping) -> None:
+    """Each value occurs as often as its weight says, within five standard errors."""
+    counts = Counter(values)
+    assert counts.keys() == weights.keys()
+    for value, weight in weights.items():
+        chance = weight / sum(weights.values())
+        error = math.sqrt(chance * (1 - chance) / counts.total())
+        assert abs(counts[value] / counts.total() - chance) <= 5 * error, value
+
+
+class Stop(Exception):
+    """Stands in for a job being killed."""
+
+
+@contextmanager
+def stop_at(owner: type, method: str, call: int = 1) -> Iterator[None]:
+    """Raise `Stop` in place of the given call of a method, and of every later one."""
+    original, calls = getattr(owner, method), itertools.count(1)
+
+    def stopping(*arguments):
+        if next(calls) >= call:
+            raise Stop
+        return original(*arguments)
+
+    with mock.patch.object(owner, method, stopping):
+        yield
 
 
 @contextmanager

@@ -1,27 +1,14 @@
 """Every query that SQL can state returns what its SQL definition does."""
 
-import pyarrow.parquet as pq
 import pytest
 
 from storemart.catalogue import ready_made_queries
 from storemart.definitions import is_defined
-from storemart.schemas import INPUT_SCHEMAS
-from tests import awkward
-from tests.support import assert_matches_definition, write_data_folder
+from tests.support import assert_matches_definition
 
 QUERIES = ready_made_queries()
 
 
-@pytest.fixture(scope="module")
-def data_dir(samples, tmp_path_factory):
-    """The smallest sample tables, with the awkward rows added."""
-    tables = {}
-    for name, schema in INPUT_SCHEMAS.items():
-        sample = pq.read_table(samples / "sf0.001" / f"{name}.parquet", columns=schema.names)
-        tables[name] = [tuple(row.values()) for row in sample.to_pylist()] + getattr(awkward, name)
-    return write_data_folder(tmp_path_factory.mktemp("data"), **tables)
-
-
 @pytest.mark.parametrize("name", [name for name in QUERIES if is_defined(name)])
-def test_query_matches_its_definition(spark, data_dir, name):
-    assert_matches_definition(QUERIES[name](spark, data_dir), name, data_dir)
+def test_query_matches_its_definition(spark, mixed_dir, name):
+    assert_matches_definition(QUERIES[name](spark, mixed_dir), name, mixed_dir)
