@@ -108,7 +108,8 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
         _show(preview_batches(read_table(spark, args.data_dir, "api_fetches")))
         return
     arriving = stream_table(spark, args.data_dir, "api_fetches")
-    polls.ingest_polls(_warehouse(spark, args), arriving, Outbox(spark, args.folder), _schedule(args))
+    outbox = Outbox(spark, args.folder, args.file_per_batch)
+    polls.ingest_polls(_warehouse(spark, args), arriving, outbox, _schedule(args))
 
 
 def _load_batches(spark: SparkSession, args: Arguments) -> None:
@@ -156,6 +157,14 @@ def _quality(spark: SparkSession, args: Arguments) -> None:
     _show(page.failed_checks)
 
 
+def _tables(spark: SparkSession, args: Arguments) -> None:
+    """Register the stored tables in the catalog and list them."""
+    for table in _warehouse(spark, args).stored_tables():
+        table.register()
+        for line in table.superseded() if args.superseded else [table.relation]:
+            print(line)
+
+
 def _generate(spark: SparkSession, args: Arguments) -> None:
     """Write an invented shop of any size as CSV files."""
     write_shop(spark, Shop(args.customers, args.products, args.orders, args.seed), args.folder)
@@ -237,6 +246,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_freshness, warehouse, source, moment)
     ingest = command(_ingest, warehouse, data, folder, schedule)
     ingest.add_argument("--dry-run", action="store_true", help="show the batches, write nothing")
+    ingest.add_argument("--file-per-batch", action="store_true", help="instead of one line each")
     load = command(_load_batches, warehouse, folder)
     load.add_argument("--outbox", action="store_true", help="the folder was written by `ingest`")
     command(_watch_batches, warehouse, folder, schedule).add_argument("stream", choices=_FILE_STREAMS)
@@ -247,6 +257,8 @@ def _parser() -> argparse.ArgumentParser:
     dashboard.add_argument("--end", type=day)
     dashboard.add_argument("--regions", nargs="*")
     command(_quality, warehouse, source)
+    tables = command(_tables, warehouse)
+    tables.add_argument("--superseded", action="store_true", help="list their unused folders")
     generate = command(_generate, folder)
     for name, default in vars(Shop()).items():
         generate.add_argument(f"--{name}", type=int, default=default)

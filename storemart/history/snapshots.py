@@ -30,7 +30,7 @@ class Snapshot:
     @property
     def table(self) -> TableSpec:
         """Where the history is stored."""
-        return TableSpec("snapshots", self.name, dated_by="closed_at", sorted_by=("customer_id",))
+        return TableSpec("snapshots", self.name, dated_by="closed_at", sorted_by="customer_id")
 
 
 BY_SIGNUP_DATE = Snapshot("scd2_customers", ByUpdateTime("signup_date"))

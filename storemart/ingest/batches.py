@@ -27,11 +27,11 @@ RECENCY = ("batch_timestamp", "file_id", "record_pos")
 
 RECORD_KEYS = {dataset: RAW_KEYS[table] for dataset, table in DATASETS.items()}
 RECORD_TABLES = {
-    dataset: TableSpec("landing", dataset, dated_by="batch_timestamp", sorted_by=("file_id",))
+    dataset: TableSpec("landing", dataset, dated_by="batch_timestamp", sorted_by="file_id")
     for dataset in DATASETS
 }
 RAW_TABLES = {
-    dataset: TableSpec("raw", table, dated_by="batch_timestamp", sorted_by=(RAW_KEYS[table],))
+    dataset: TableSpec("raw", table, dated_by="batch_timestamp", sorted_by=RAW_KEYS[table])
     for dataset, table in DATASETS.items()
 }
 REJECTED_FILES = TableSpec("quarantine", "rejected_batch_files", dated_by="landed_at")

@@ -1,9 +1,9 @@
 """The folder into which ingestion writes its JSON batches.
 
 Every poll becomes one UTF-8 JSON document on a line of its own, below `batches/batch_date=<day>`.
-Many batches share a file, because a file per poll would swamp any file system at scale. The folder
-is its own ledger: a poll is written only if its day does not hold it yet, so reruns and restarts
-add what is missing and touch nothing else.
+By default many batches share a file, since a file per poll swamps a file system at scale. The
+folder is its own ledger: a poll is written only if its day does not hold it yet, so reruns and
+restarts add what is missing and touch nothing else.
 """
 
 from collections.abc import Collection
@@ -21,22 +21,24 @@ from storemart.warehouse.files import Folder
 
 _BATCHES, _REJECTED, _DAY = "batches", "rejected", "batch_date"
 _POLL_ID = record(fetch_id=BIGINT)
+_NO_LIMIT = 0
 
 
 class Outbox:
-    """Written batches, and the users and cart entries that were set aside for lack of an id."""
+    """Written batches, and the users and cart entries that were set aside for lack of an id.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    With `file_per_batch` every batch gets a file of its own, which makes `batches` a landing
+    folder that the batch streams can watch.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, file_per_batch: bool = False):
         self._spark = spark
+        self._records_per_file = 1 if file_per_batch else _NO_LIMIT
         self._folder = Folder(spark, folder)
 
     def ingest(self, polls: DataFrame) -> None:
         """Write the batch of every poll that has none yet."""
-        batches = reshape_polls(polls).withColumn(
-            "customers", F.transform("customers", lambda row: row.dropFields("user_pos"))
-        )
-        outputs = {_BATCHES: batches, _REJECTED: records_without_id(polls)}
-        concurrently([partial(self._add_missing, *output, polls) for output in outputs.items()])
+        concurrently([partial(self._write_batches, polls), partial(self._write_rejected, polls)])
 
     def batches(self, days: Collection[str] | None = None) -> DataFrame:
         """The written batches, of all days or of those given as `yyyy-MM-dd`."""
@@ -65,11 +67,25 @@ class Outbox:
             F.col("value").alias("body"),
         )
 
-    def _add_missing(self, kind: str, rows: DataFrame, polls: DataFrame) -> None:
-        if self._day_folders(kind):
-            rows = rows.join(self._read(kind, _POLL_ID, poll_days(polls)), "fetch_id", "left_anti")
-        by_day = rows.withColumn(_DAY, _day(F.col("batch_timestamp"))).hint("rebalance", _DAY)
-        writer = by_day.write.mode("append").partitionBy(_DAY)
+    def _write_batches(self, polls: DataFrame) -> None:
+        # Polls are arranged by day before they are reshaped, while they are still compact.
+        missing = self._missing(_BATCHES, polls).withColumn(_DAY, _day(F.col("fetched_at")))
+        batches = reshape_polls(missing.hint("rebalance", _DAY))
+        customers = F.transform("customers", lambda customer: customer.dropFields("user_pos"))
+        self._append(_BATCHES, batches.withColumn("customers", customers))
+
+    def _write_rejected(self, polls: DataFrame) -> None:
+        rejected = records_without_id(self._missing(_REJECTED, polls))
+        self._append(_REJECTED, _with_day(rejected).hint("rebalance", _DAY))
+
+    def _missing(self, kind: str, polls: DataFrame) -> DataFrame:
+        if not self._day_folders(kind):
+            return polls
+        return polls.join(self._read(kind, _POLL_ID, poll_days(polls)), "fetch_id", "left_anti")
+
+    def _append(self, kind: str, rows: DataFrame) -> None:
+        writer = _with_day(rows).write.mode("append").partitionBy(_DAY)
+        writer = writer.option("maxRecordsPerFile", self._records_per_file)
         writer.json(f"{self._folder.path}/{kind}", encoding="UTF-8", ignoreNullFields=False)
 
     def _read(
@@ -80,7 +96,7 @@ class Outbox:
     def _day_folders(self, kind: str, days: Collection[str] | None = None) -> list[str]:
         return [
             f"{self._folder.path}/{kind}/{name}"
-            for name in self._folder.names(f"{kind}/{_DAY}=*")
+            for name in self._folder.names(kind, f"{_DAY}=")
             if days is None or name.partition("=")[2] in days
         ]
 
@@ -90,5 +106,9 @@ def poll_days(polls: DataFrame) -> set[str]:
     return {day for (day,) in polls.select(_day(F.col("fetched_at"))).distinct().collect()}
 
 
+def _with_day(batches: DataFrame) -> DataFrame:
+    return batches.withColumn(_DAY, _day(F.col("batch_timestamp")))
+
+
 def _day(moment: Column) -> Column:
     return moment.cast("date").cast("string")

@@ -15,7 +15,7 @@ from storemart.incremental.merge import MergeWindow, refresh_orders
 from storemart.models.graph import MODELS, Model, Models, upstream
 from storemart.operators.joins import union_all
 from storemart.schemas import RAW_SCHEMAS
-from storemart.session import concurrently
+from storemart.session import concurrently, submit
 from storemart.sources.tables import RawTables
 from storemart.warehouse.layers import Warehouse
 from storemart.warehouse.table import LOADED_AT, stamped
@@ -72,7 +72,7 @@ def build_models(
     with ThreadPoolExecutor(len(MODELS)) as pool:
         for name in selected:
             awaited = [builds[source] for source in upstream(name) & builds.keys()]
-            builds[name] = pool.submit(build, name, awaited)
+            builds[name] = submit(pool, partial(build, name, awaited))
 
     if failed := {name: error for name, done in builds.items() if (error := done.exception())}:
         skipped = [name for name in builds if name not in failed and not builds[name].result()]

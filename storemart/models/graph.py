@@ -31,7 +31,7 @@ def _view(name: str, step: staging.Staging, amount: str | None = None) -> Model:
     return Model(TableSpec("staging", name), step, (step.source,), "view", True, amount)
 
 
-FCT_ORDERS = TableSpec("marts", "fct_orders", dated_by="order_date", sorted_by=("order_id",))
+FCT_ORDERS = TableSpec("marts", "fct_orders", dated_by="order_date", sorted_by="order_id")
 
 # In dependency order.
 MODELS = {

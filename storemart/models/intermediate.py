@@ -34,7 +34,8 @@ def int_order_items_enriched(items: DataFrame, orders: DataFrame, products: Data
         F.col("price_tier").alias("product_price_tier"),
         F.col("unit_price").alias("current_catalog_price"),
     )
-    return lookup_join(items.join(orders, "order_id"), catalog, "product_id", "inner").select(
+    ordered = lookup_join(items, orders, "order_id", "inner")
+    return lookup_join(ordered, catalog, "product_id", "inner").select(
         "order_item_id",
         "order_id",
         "quantity",

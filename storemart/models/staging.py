@@ -66,13 +66,14 @@ stg_order_items = Staging(
     },
 )
 
+# Plain `lower` and `upper` follow the machine's locale beyond ASCII. This collation does not.
 stg_customers = Staging(
     "raw_customers",
     cleaned={
         "customer_name": "trim(customer_name)",
-        "email": "lower(trim(email))",
-        "country": "upper(trim(country))",
-        "preferred_language": "lower(trim(preferred_language))",
+        "email": "lower(trim(email) COLLATE UNICODE) COLLATE UTF8_BINARY",
+        "country": "upper(trim(country) COLLATE UNICODE) COLLATE UTF8_BINARY",
+        "preferred_language": "lower(trim(preferred_language) COLLATE UNICODE) COLLATE UTF8_BINARY",
     },
     derived={"account_age_days": "datediff({as_of}, signup_date)"},
 )

@@ -12,7 +12,7 @@ _ANY_PARTITION_COUNT = 2**31 - 1
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: str | list[str] | Column, how: str = "left"
 ) -> DataFrame:
-    """Join `rows`, which may have hot keys, to a per-key aggregate.
+    """Join `rows`, which may have hot keys, to a `lookup` with few rows per key.
 
     Adaptive execution splits a skewed join partition only if both sides come straight from a
     shuffle and nothing downstream relies on the join's partitioning. An aggregate on the join key
@@ -69,6 +69,13 @@ def unmatched_keys(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     return tallies.where(~F.col("in_parent")).drop("in_parent")
 
 
+def differing_rows(one: DataFrame, other: DataFrame) -> DataFrame:
+    """The distinct rows that one frame holds more often than the other."""
+    both = one.withColumn("_side", F.lit(1)).unionByName(other.withColumn("_side", F.lit(-1)))
+    balances = both.groupBy(one.columns).agg(F.sum("_side").alias("_balance"))
+    return balances.where("_balance <> 0").drop("_balance")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null for its rows."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

@@ -3,10 +3,11 @@
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -81,10 +82,15 @@ def spread(table: DataFrame, key: str) -> DataFrame:
     return table.repartition(tasks, key) if tasks > 2 * splits else table
 
 
+def submit[T](pool: ThreadPoolExecutor, job: Callable[[], T]) -> Future[T]:
+    """Start a job in a thread that keeps the caller's job group, so it is cancelled with it."""
+    return pool.submit(inheritable_thread_target(SparkSession.active())(job))
+
+
 def concurrently[T](jobs: Sequence[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions side by side. All finish before any error is raised."""
     with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
-        futures = [pool.submit(job) for job in jobs]
+        futures = [submit(pool, job) for job in jobs]
     return [future.result() for future in futures]
 
 

@@ -42,7 +42,10 @@ _FILE_OPTIONS = {
 
 
 def read_batch_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The `.json` files in and below a landing folder, each holding one batch."""
+    """The `.json` files in and below a landing folder, each holding one batch.
+
+    A file's id is a hash of its path. Spark does not list files of zero bytes.
+    """
     return _as_files(spark.read.load(folder, "binaryFile", **_FILE_OPTIONS))
 
 

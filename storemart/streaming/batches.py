@@ -1,15 +1,18 @@
 """Streams over landing batch files. Each takes the files as `watch_batch_folder` gives them."""
 
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storemart.functions.dates import moment_literal
 from storemart.history.snapshots import TRACKED_COLUMNS
 from storemart.ingest.batches import RAW_TABLES, RECENCY, identified_records, upsert_records
 from storemart.ingest.validation import validate_batches
 from storemart.models.marts import fct_orders
 from storemart.models.staging import stg_customers, stg_orders
+from storemart.operators.joins import union_all
 from storemart.operators.sequences import changes_only, newest, with_neighbour
 from storemart.session import cached
 from storemart.sources.batch_files import parse_batches
@@ -18,11 +21,11 @@ from storemart.warehouse.layers import Warehouse
 from storemart.warehouse.table import TableSpec
 from storemart.warehouse.upserts import upsert_newest, with_stored
 
-LANDED_ORDERS = TableSpec("live", "fct_landed_orders", "order_date", sorted_by=("order_id",))
+LANDED_ORDERS = TableSpec("live", "fct_landed_orders", "order_date", sorted_by="order_id")
 VERDICTS = TableSpec("monitoring", "batch_verdicts", "landed_at")
-CUSTOMER_HISTORY = TableSpec("live", "customer_history", "valid_from", sorted_by=("customer_id",))
+CUSTOMER_HISTORY = TableSpec("live", "customer_history", "valid_to", sorted_by="customer_id")
 _CUSTOMER_SIGHTINGS = TableSpec(
-    "state", "customer_sightings", "batch_timestamp", sorted_by=("customer_id",)
+    "state", "customer_sightings", "batch_timestamp", sorted_by="customer_id"
 )
 
 
@@ -76,8 +79,19 @@ def _load(warehouse: Warehouse, batches: DataFrame) -> None:
 
 
 def _track(warehouse: Warehouse, sightings: DataFrame) -> None:
-    """Unchanged sightings are kept too: a late file can turn any of them into a change."""
-    log = warehouse.table(_CUSTOMER_SIGHTINGS)
+    """Redo the sighted customers' history from the oldest new sighting on.
+
+    Their stored versions stand in for all that was seen before. Unchanged sightings are logged
+    too, because a late file can turn any of them into a change.
+    """
+    log, history = warehouse.table(_CUSTOMER_SIGHTINGS), warehouse.table(CUSTOMER_HISTORY)
     upsert_newest(log, sightings, ["customer_id", "batch_timestamp"], RECENCY)
+
     customers = sightings.select("customer_id").distinct()
-    warehouse.table(CUSTOMER_HISTORY).merge(customer_versions(log.fetch(customers)), customers)
+    (oldest,) = sightings.agg(F.min("batch_timestamp")).first()
+    is_recent = F.col("batch_timestamp") >= moment_literal(oldest or datetime.max)
+    known = [log.fetch(customers).where(is_recent)]
+    if history.exists():
+        settled = history.fetch(customers).withColumnRenamed("valid_from", "batch_timestamp")
+        known.append(settled.where(~is_recent))
+    history.merge(customer_versions(union_all(known)), replacing=customers)

@@ -25,15 +25,15 @@ from storemart.warehouse.layers import Warehouse
 from storemart.warehouse.table import StoredTable, TableSpec
 from storemart.warehouse.upserts import newer_than_stored, with_stored
 
-LIVE_ORDERS = TableSpec("live", "fct_orders", "order_date", sorted_by=("order_id",))
+LIVE_ORDERS = TableSpec("live", "fct_orders", "order_date", sorted_by="order_id")
 LIVE_DAILY_REVENUE = TableSpec("live", "rpt_daily_revenue", "report_date")
-STATUS_CHANGES = TableSpec("live", "order_status_changes", "changed_at", sorted_by=("order_id",))
+STATUS_CHANGES = TableSpec("live", "order_status_changes", "changed_at", sorted_by="order_id")
 ORDER_INTAKE = TableSpec("monitoring", "order_intake", "window_start")
 
-_FACT_ORDERS = TableSpec("state", "fact_orders", "order_date", sorted_by=("order_id",))
-_REPORT_ORDERS = TableSpec("state", "report_orders", "order_date", sorted_by=("order_id",))
-_STATUS_LOG = TableSpec("state", "status_log", "loaded_at", sorted_by=("order_id",))
-_INTAKE_LOG = TableSpec("state", "intake_log", "window_start", sorted_by=("window_start",))
+_FACT_ORDERS = TableSpec("state", "fact_orders", "order_date", sorted_by="order_id")
+_REPORT_ORDERS = TableSpec("state", "report_orders", "order_date", sorted_by="order_id")
+_STATUS_LOG = TableSpec("state", "status_log", "loaded_at", sorted_by="order_id")
+_INTAKE_LOG = TableSpec("state", "intake_log", "window_start", sorted_by="window_start")
 
 
 def maintain_order_fact(

@@ -17,10 +17,11 @@ class Folder:
         """Whether the folder holds a file or folder of that name."""
         return self._fs.exists(self._child(name))
 
-    def names(self, pattern: str) -> list[str]:
-        """The last path parts of the entries that match a glob pattern."""
-        found = self._fs.globStatus(self._child(pattern)) or []
-        return [status.getPath().getName() for status in found]
+    def names(self, subfolder: str = "", prefix: str = "") -> list[str]:
+        """The names that start with `prefix` in a subfolder; none if it does not exist."""
+        entries = self._fs.listStatus(self._child(subfolder)) if self.has(subfolder) else []
+        names = (entry.getPath().getName() for entry in entries)
+        return sorted(name for name in names if name.startswith(prefix))
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""

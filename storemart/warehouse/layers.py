@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from storemart.session import scratch_folder
 from storemart.warehouse.catalog import sql_name, sql_text
 from storemart.warehouse.files import Folder
-from storemart.warehouse.table import GRAINS, StoredTable, TableSpec
+from storemart.warehouse.table import GRAINS, StoredTable, TableSpec, stored_spec
 
 DEFAULT_SCHEMA = "dev_analytics"
 
@@ -72,6 +72,18 @@ class Warehouse:
                 )
             return self._tables[spec.layer, spec.name]
 
+    def stored_tables(self) -> list[StoredTable]:
+        """The tables that earlier runs have written for this target."""
+        root = Folder(self.spark, self.root)
+        specs = [
+            spec
+            for schema in root.names()
+            for name in root.names(schema)
+            if (spec := stored_spec(root, f"{schema}/{name}"))
+            and self.schema_name(spec.layer) == schema
+        ]
+        return [self.table(spec) for spec in specs]
+
     def publish(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Replace a table with `rows` and return them as stored."""
         table = self.table(spec)

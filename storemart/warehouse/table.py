@@ -9,13 +9,13 @@ Nothing is ever deleted, and a table has one writer at a time.
 import json
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from storemart.operators.joins import fetch_keys, with_keys, without_keys
+from storemart.operators.joins import differing_rows, fetch_keys, with_keys, without_keys
 from storemart.session import cached
 from storemart.warehouse.catalog import PERIOD, CatalogEntry
 from storemart.warehouse.files import Folder
@@ -27,28 +27,29 @@ LOADED_AT = "_loaded_at"
 GRAINS = {"year": 1, "month": 2, "day": 3}
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class TableSpec:
     """Where a table belongs and how its files are laid out.
 
     A table `dated_by` a date or timestamp column has one partition per period of that column,
-    and a merge rewrites only the periods it changes. Sorting those by `sorted_by` lets lookups
-    of that column skip row groups.
+    and a merge rewrites only the periods it changes. Sorting those by the column `sorted_by` lets
+    lookups of that column skip row groups.
     """
 
     layer: str
     name: str
     dated_by: str | None = None
-    sorted_by: tuple[str, ...] = ()
+    sorted_by: str | None = None
     file_format: str = "parquet"
-    options: Mapping[str, str] = field(default_factory=dict, hash=False)
+    options: dict[str, str] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
 class _Pointer:
+    spec: dict
+    grain: str
     number: int = 0
     schema: dict = field(default_factory=dict)
-    grain: str = ""
     folders: dict[str, str] = field(default_factory=dict)
     notes: dict[str, str] = field(default_factory=dict)
 
@@ -58,6 +59,12 @@ def stamped(rows: DataFrame) -> DataFrame:
     return rows.withColumn(LOADED_AT, F.current_timestamp())
 
 
+def stored_spec(root: Folder, subfolder: str) -> TableSpec | None:
+    """The spec of the table that was created in a subfolder, if one was."""
+    first = f"{subfolder}/{_pointer_file(1)}"
+    return TableSpec(**json.loads(root.read_text(first))["spec"]) if root.has(first) else None
+
+
 class StoredTable:
     """One table of the warehouse, published in the Spark catalog as `relation`."""
 
@@ -67,7 +74,7 @@ class StoredTable:
         self._spark = spark
         self._folder = Folder(spark, path)
         self._catalog = CatalogEntry(spark, relation, spec.file_format, spec.options)
-        self._pointer = _Pointer(grain=grain)
+        self._pointer = _Pointer(asdict(spec), grain)
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -82,9 +89,18 @@ class StoredTable:
         return sorted(self._current().folders)
 
     def locations(self) -> list[str]:
-        """The folders that hold the rows now. Others below `data` belong to earlier versions."""
+        """The folders that hold the rows now."""
         return sorted(self._locations(self._current()).values())
 
+    def superseded(self) -> list[str]:
+        """The folders of earlier or unfinished writes. Remove them while nothing uses the table."""
+        used, unused = set(self._current().folders.values()), []
+        for write in self._folder.names("data"):
+            parts = self._folder.names(f"data/{write}", f"{PERIOD}=")
+            folders = [f"data/{write}/{part}" for part in parts] or [f"data/{write}"]
+            unused += [f"data/{write}"] if used.isdisjoint(folders) else set(folders) - used
+        return [f"{self._folder.path}/{folder}" for folder in sorted(unused)]
+
     def read(self, periods: Iterable[str] | None = None) -> DataFrame:
         """The rows of all or some periods as they are now; later writes don't change them."""
         pointer = self._current()
@@ -104,30 +120,34 @@ class StoredTable:
 
     def overwrite(self, rows: DataFrame, **notes: str) -> None:
         """Replace the whole table."""
-        self._commit(rows, {}, notes)
+        self._commit(self._current(), rows, {}, notes)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Insert `rows`, replacing the stored rows that have the same `key`."""
         self.merge(rows, rows.select(*key))
 
     def merge(self, rows: DataFrame, replacing: DataFrame, **notes: str) -> None:
-        """Delete the stored rows that match the keys in `replacing`, and insert `rows`."""
-        if not self.exists():
-            self.overwrite(rows, **notes)
+        """Delete the stored rows that match the keys in `replacing`, and insert `rows`.
+
+        A period in which the inserted rows equal the deleted ones is left as it is.
+        """
+        base = self._current()
+        if not base.folders:
+            self._commit(base, rows, {}, notes)
             return
         with cached(rows), cached(replacing.distinct()) as keys:
-            touched = self._periods_of(rows.unionByName(self.fetch(keys)))
-            if touched or notes:
-                folders = self._current().folders
-                untouched = {period: folders[period] for period in folders.keys() - touched}
-                kept = without_keys(self.read(touched), keys)
-                self._commit(kept.unionByName(rows), untouched, notes)
-            else:
+            changed = self._periods_of(differing_rows(rows, self.fetch(keys)))
+            if not changed and not notes:
                 self.register()
+                return
+            kept = without_keys(self.read(changed), keys)
+            inserted = rows.where(self._period().isin(changed))
+            untouched = {period: base.folders[period] for period in base.folders.keys() - changed}
+            self._commit(base, kept.unionByName(inserted), untouched, notes)
 
     def register(self) -> None:
         """Publish the table as it is now, for a catalog that has not seen it or is behind."""
-        self._publish(self._current(), _Pointer())
+        self._publish(self._current(), self._current())
 
     def _current(self) -> _Pointer:
         """The newest pointer. Their numbers have no gaps, so doubling steps find it quickly."""
@@ -142,13 +162,11 @@ class StoredTable:
         return self._pointer
 
     def _period(self) -> Column:
-        if self.spec.dated_by is None:
-            return F.lit(UNDATED)
-        day = F.col(self.spec.dated_by).cast("date").cast("string")
-        return F.coalesce(F.substring_index(day, "-", GRAINS[self._pointer.grain]), F.lit(UNDATED))
+        day = f"string(date({self.spec.dated_by or 'NULL'}))"
+        parts = GRAINS[self._current().grain]
+        return F.expr(f"coalesce(substring_index({day}, '-', {parts}), '{UNDATED}')")
 
     def _periods_of(self, rows: DataFrame) -> set[str]:
-        self._current()
         return {period for (period,) in rows.select(self._period()).distinct().collect()}
 
     def _locations(self, pointer: _Pointer) -> dict[str, str]:
@@ -164,29 +182,30 @@ class StoredTable:
         arranged = (
             rows.withColumn(PERIOD, self._period())
             .hint("rebalance", PERIOD)
-            .sortWithinPartitions(PERIOD, *self.spec.sorted_by)
+            .sortWithinPartitions(*filter(None, [PERIOD, self.spec.sorted_by]))
         )
         arranged.write.save(path, self.spec.file_format, partitionBy=PERIOD, **self.spec.options)
-        written = self._folder.names(f"{folder}/{PERIOD}=*")
+        written = self._folder.names(folder, f"{PERIOD}=")
         return {name.partition("=")[2]: f"{folder}/{name}" for name in written}
 
-    def _commit(self, rows: DataFrame, untouched: dict[str, str], notes: dict[str, str]) -> None:
-        previous = self._current()
+    def _commit(
+        self, base: _Pointer, rows: DataFrame, untouched: dict[str, str], notes: dict[str, str]
+    ) -> None:
+        """Write the version that follows `base`. This fails if another writer got there first."""
         folders = untouched | self._write(rows, f"data/{uuid.uuid4().hex}")
         schema = rows.schema.jsonValue()
-        pointer = _Pointer(previous.number + 1, schema, previous.grain, folders, notes)
+        pointer = replace(base, number=base.number + 1, schema=schema, folders=folders, notes=notes)
         self._folder.create_text(_pointer_file(pointer.number), json.dumps(asdict(pointer)))
         self._pointer = pointer
-        self._publish(pointer, previous)
+        self._publish(pointer, base)
 
-    def _publish(self, pointer: _Pointer, previous: _Pointer) -> None:
+    def _publish(self, pointer: _Pointer, base: _Pointer) -> None:
         schema, locations = StructType.fromJson(pointer.schema), self._locations(pointer)
         if self.spec.dated_by is None:
             self._catalog.point_at(schema, locations[UNDATED])
         else:
-            self._catalog.point_partitions_at(
-                schema, self._folder.path, locations, self._locations(previous)
-            )
+            root = self._folder.path
+            self._catalog.point_partitions_at(schema, root, locations, self._locations(base))
 
 
 def _pointer_file(number: int) -> str:

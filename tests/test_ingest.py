@@ -110,6 +110,13 @@ def test_ingesting_again_adds_only_missing_batches(spark, tmp_path):
     assert [entry["entry_pos"] for entry in rejected["entries"]] == [0, 2]
 
 
+def test_batches_in_files_of_their_own_make_a_landing_folder(spark, tmp_path):
+    outbox = Outbox(spark, str(tmp_path), file_per_batch=True)
+    outbox.ingest(frame(spark, "api_fetches", awkward.api_fetches))
+    parsed = parse_batches(read_batch_folder(spark, str(tmp_path / "batches")))
+    assert rows_of(parsed, "problem", "order_count") == [(None, 0), (None, 2), (None, 4)]
+
+
 @pytest.mark.parametrize(
     "fields",
     [

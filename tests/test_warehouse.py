@@ -11,7 +11,7 @@ from storemart.warehouse.layers import schema_for
 from storemart.warehouse.table import UNDATED, TableSpec
 from tests.support import Stop, frame, rows_of, stop_at
 
-DATED = TableSpec("marts", "events", dated_by="day", sorted_by=("id",))
+DATED = TableSpec("marts", "events", dated_by="day", sorted_by="id")
 PLAIN = TableSpec("marts", "things")
 JAN, FEB, MAR = (date(2026, month, 5) for month in (1, 2, 3))
 
@@ -51,6 +51,32 @@ def test_a_merge_moves_rows_and_rewrites_only_the_periods_it_touches(spark, ware
     assert rows_of(before) == [(1, JAN), (2, FEB), (3, None), (4, None)]
 
 
+def test_unchanged_periods_stay_and_replaced_ones_are_listed(spark, open_warehouse):
+    table = open_warehouse().table(DATED)
+    table.overwrite(events(spark, (1, JAN), (2, FEB)))
+    january, february = table.locations()
+    table.upsert(events(spark, (1, JAN), (2, FEB), (2, FEB)), ["id"])
+
+    (found,) = open_warehouse().stored_tables()
+    assert rows_of(found.read()) == [(1, JAN), (2, FEB), (2, FEB)]
+    assert january in found.locations() and found.superseded() == [february]
+
+
+def test_of_two_writers_the_slower_one_fails(spark, open_warehouse, monkeypatch):
+    slow, quick = open_warehouse().table(PLAIN), open_warehouse().table(PLAIN)
+    create_text = Folder.create_text
+
+    def overtaken(*arguments):
+        monkeypatch.undo()
+        quick.overwrite(events(spark, (2, FEB)))
+        create_text(*arguments)
+
+    monkeypatch.setattr(Folder, "create_text", overtaken)
+    with pytest.raises(FileExistsError):
+        slow.overwrite(events(spark, (1, JAN)))
+    assert rows_of(slow.read()) == [(2, FEB)]
+
+
 @pytest.mark.parametrize("spec", [DATED, PLAIN])
 def test_a_failed_write_leaves_the_table_as_it_was(spark, open_warehouse, spec):
     table = open_warehouse().table(spec)
