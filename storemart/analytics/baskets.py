@@ -36,7 +36,8 @@ def companions(members: DataFrame, count: int = 5, min_baskets: int = 2) -> Data
         both_ways, ["product_id"], [F.desc("together"), F.col("companion_id")], count
     )
     for role in ("product", "companion"):
-        best = lookup_join(best, frequent.singles.toDF(f"{role}_id", f"{role}_baskets"), f"{role}_id")
+        popularity = frequent.singles.toDF(f"{role}_id", f"{role}_baskets")
+        best = lookup_join(best, popularity, f"{role}_id")
     confidence = F.col("together") / F.col("product_baskets")
     return best.select(
         "product_id",

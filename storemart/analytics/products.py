@@ -49,7 +49,8 @@ def price_drift(enriched: DataFrame) -> DataFrame:
     A negative `revenue_gap` means that it sold for less than it would today.
     """
     paid, catalog = F.col("unit_price_cents"), F.col("catalog_cents")
-    priced = enriched.withColumn("catalog_cents", (F.col("current_catalog_price") * 100).cast("int"))
+    catalog_cents = (F.col("current_catalog_price") * 100).cast("int")
+    priced = enriched.withColumn("catalog_cents", catalog_cents)
     gap_cents = F.col("quantity") * (paid.cast("bigint") - catalog)
     return (
         priced.dropna(subset=["quantity", "unit_price_cents", "current_catalog_price"])

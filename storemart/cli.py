@@ -234,7 +234,8 @@ def _parser() -> argparse.ArgumentParser:
 
     def command(job: Callable, *options: argparse.ArgumentParser) -> argparse.ArgumentParser:
         name = job.__name__.strip("_").replace("_", "-")
-        added = commands.add_parser(name, help=job.__doc__, description=job.__doc__, parents=options)
+        about = job.__doc__
+        added = commands.add_parser(name, help=about, description=about, parents=options)
         added.set_defaults(job=job)
         return added
 
@@ -249,7 +250,8 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--file-per-batch", action="store_true", help="instead of one line each")
     load = command(_load_batches, warehouse, folder)
     load.add_argument("--outbox", action="store_true", help="the folder was written by `ingest`")
-    command(_watch_batches, warehouse, folder, schedule).add_argument("stream", choices=_FILE_STREAMS)
+    watch = command(_watch_batches, warehouse, folder, schedule)
+    watch.add_argument("stream", choices=_FILE_STREAMS)
     command(_watch_orders, warehouse, data, schedule).add_argument("stream", choices=_FEED_STREAMS)
     command(_export, warehouse, source)
     dashboard = command(_dashboard, warehouse)

@@ -31,13 +31,17 @@ def with_amount_and_category(orders: DataFrame, items: DataFrame, products: Data
     per_order = (
         lookup_join(items, categories, "product_id")
         .groupBy("order_id")
-        .agg(sum_as_euros(line_cents()).alias("total_amount"), largest["category"].alias("category"))
+        .agg(
+            sum_as_euros(line_cents()).alias("total_amount"), largest["category"].alias("category")
+        )
     )
     joined = lookup_join(orders, per_order, "order_id")
     return joined.withColumn("total_amount", or_zero(F.col("total_amount")))
 
 
-def with_segment(orders: DataFrame, history: DataFrame, customers: DataFrame, as_of: date) -> DataFrame:
+def with_segment(
+    orders: DataFrame, history: DataFrame, customers: DataFrame, as_of: date
+) -> DataFrame:
     """Orders with the `customer_segment` that their customer has by the orders in `history`.
 
     It is null for a customer who is not in `customers`.
@@ -72,5 +76,5 @@ def orders_enriched(models: Models) -> DataFrame:
 
 
 def export_orders(warehouse: Warehouse, models: Models) -> DataFrame:
-    """Replace the dashboard's CSV export and return its rows as read back. Empty text turns null."""
+    """Replace the CSV export and return its rows as read back. Empty text turns null."""
     return warehouse.publish(EXPORT, orders_enriched(models))

@@ -38,7 +38,8 @@ def merge_feed_runs(
     for run, cutoff in enumerate(cutoffs[resume_at - 1 :], resume_at):
         in_window = window.condition(fact)
         # An order without any delivery in the window cannot qualify, so its history is not sorted.
-        wanted = with_keys(feed, feed.where(in_window).select("order_id")) if fact.exists() else feed
+        candidates = feed.where(in_window).select("order_id").distinct()
+        wanted = with_keys(feed, candidates) if fact.exists() else feed
         orders = orders_before(wanted, cutoff).where(in_window).withColumn("last_run", F.lit(run))
         merge_orders(fact, orders, items, carry=["last_run"], run=str(run))
 

@@ -67,7 +67,7 @@ def poll_records(batches: DataFrame, dataset: str, position: str | None = None)
 
 def record_counts() -> list[Column]:
     """How many orders, order lines, customers and products a batch holds."""
-    arrays = {"item_count": "order_items", "customer_count": "customers", "product_count": "products"}
+    arrays = dict(item_count="order_items", customer_count="customers", product_count="products")
     sizes = [F.size(array).cast("bigint").alias(name) for name, array in arrays.items()]
     return [F.col("order_count"), *sizes]
 

@@ -37,7 +37,7 @@ def predict_churn(orders: DataFrame, cutoff: date) -> DataFrame:
 
 
 def _standing(day: date) -> Column:
-    """Aggregate: a customer's orders in the year up to `day`, and whether the next year has none."""
+    """Aggregate: a customer's orders in the year up to `day`, and whether the next has none."""
     ordered = F.col("order_date")
     year_before = ordered.between(F.lit(day - HORIZON), F.lit(day))
     year_after = (ordered > F.lit(day)) & (ordered <= F.lit(day + HORIZON))

@@ -51,4 +51,5 @@ def cluster_customers(measures: DataFrame, clusters: int = 4) -> DataFrame:
 
 
 def _fit(features: DataFrame, clusters: int, seed: int) -> KMeansModel:
-    return KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01, predictionCol="cluster").fit(features)
+    kmeans = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01, predictionCol="cluster")
+    return kmeans.fit(features)

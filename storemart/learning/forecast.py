@@ -52,7 +52,8 @@ def forecast_orders(counts: DataFrame, first: date, last: date, days: int = 28)
     fitted = regions.select("region", level.alias("level"), F.array(*pattern).alias("pattern"))
 
     horizon = F.sequence(F.lit(last + timedelta(1)), F.lit(last + timedelta(days)))
-    expected = F.col("level") * F.col("pattern")[F.weekday(day)] * _season(history, known_days, days)
+    season = _season(history, known_days, days)
+    expected = F.col("level") * F.col("pattern")[F.weekday(day)] * season
     return (
         fitted.withColumn("report_date", F.explode(horizon))
         .join(counts, ["region", "report_date"], "left")

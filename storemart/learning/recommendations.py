@@ -35,7 +35,7 @@ def purchases_until(lines: DataFrame, cutoff: date) -> DataFrame:
 
 
 def recommend(purchases: DataFrame, products: DataFrame, count: int = 10) -> DataFrame:
-    """Each customer's best `count` products among those that others have bought and they haven't."""
+    """Each customer's best `count` products among those that only others have bought."""
     shelves = products.groupBy("product_id").agg(
         F.coalesce(F.min("subcategory"), F.lit("")).alias("shelf")
     )

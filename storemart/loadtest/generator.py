@@ -35,7 +35,7 @@ PRICE_RANGES = {
 VARIANT_SPREAD = 200
 _VARIANTS = ("Base", "Plus", "Eco", "Duo", "XL")
 _SUBCATEGORIES = ("Básicos", "Novedades", "Temporada", "Regalos")
-_GIVEN_NAMES = ("Aitana", "Bruno", "Celia", "Darío", "Estela", "Gael", "Iria", "Nil", "Olaya", "Teo")
+_GIVEN_NAMES = ("Aitana", "Bruno", "Celia", "Darío", "Estela", "Gael", "Iria", "Olaya", "Teo")
 _SURNAMES = ("Alcázar", "Bellver", "Cañete", "Dorado", "Espinar", "Frías", "Luján", "Oñate")
 _ROWS_PER_TASK = 1_000_000
 
@@ -123,6 +123,7 @@ def _order_items(spark: SparkSession, shop: Shop) -> DataFrame:
     # An order's lines step through the catalog without completing a lap, so none repeats.
     step = draws.below("step", max(shop.products // MAX_LINES, 1)) + 1
     product = (draws.below("first product", shop.products) + line * step) % shop.products + 1
+    quantity = _draws(shop, order, line).below("units", MAX_QUANTITY) + 1
     return (
         _ids(spark, shop.orders)
         .withColumn("line", F.explode(F.sequence(F.lit(0), lines - 1)))
@@ -131,7 +132,7 @@ def _order_items(spark: SparkSession, shop: Shop) -> DataFrame:
             ((order - 1) * MAX_LINES + line + 1).alias("order_item_id"),
             order.alias("order_id"),
             "product_id",
-            (_draws(shop, order, line).below("units", MAX_QUANTITY) + 1).cast("int").alias("quantity"),
+            quantity.cast("int").alias("quantity"),
             _price(shop, F.col("product_id")).alias("unit_price_cents"),
         )
     )

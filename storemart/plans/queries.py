@@ -26,7 +26,8 @@ def warehouse_run(
 
 def check_suite_run(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Build the models, run all data checks, and summarise the results per table."""
-    run = runs.build_and_check(Warehouse.scratch(spark), RawTables.in_folder(spark, data_dir), as_of)
+    raw = RawTables.in_folder(spark, data_dir)
+    run = runs.build_and_check(Warehouse.scratch(spark), raw, as_of)
     return summarise_tables(run.checks.results)
 
 

@@ -42,7 +42,7 @@ class RowCheck(Check):
 
 @dataclass(frozen=True, eq=False)
 class QueryCheck(Check):
-    """Fails once for every row that `offenders` returns, or as often as its `weight` column says."""
+    """Fails once per row that `offenders` returns, or as often as its `weight` column says."""
 
     offenders: Callable[[Tables], DataFrame]
     weight: str | None = None

@@ -14,15 +14,14 @@ from storemart.schemas import BIGINT, BOOLEAN, DATE, RAW_SCHEMAS, TEXT, record
 DATASETS = {table.removeprefix("raw_"): table for table in RAW_SCHEMAS}
 
 # Dates travel as text, so that an impossible one spoils a field and not the whole file.
+_RECORDS = {
+    dataset: {c.name: TEXT if c.dataType == DATE else c.dataType for c in RAW_SCHEMAS[table]}
+    for dataset, table in DATASETS.items()
+}
 BATCH_SCHEMA = record(
     batch_timestamp=TEXT,
     order_count=BIGINT,
-    **{
-        dataset: ArrayType(
-            record(**{c.name: TEXT if c.dataType == DATE else c.dataType for c in RAW_SCHEMAS[table]})
-        )
-        for dataset, table in DATASETS.items()
-    },
+    **{dataset: ArrayType(record(**fields)) for dataset, fields in _RECORDS.items()},
 )
 
 _FRAMED_BATCH = record(content=ArrayType(BATCH_SCHEMA), ended=BOOLEAN, _malformed=TEXT)

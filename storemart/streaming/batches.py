@@ -56,7 +56,8 @@ def track_customers(
 def customer_versions(sightings: DataFrame) -> DataFrame:
     """The versions that sightings, one per customer and batch time, make up."""
     key, time = ["customer_id"], "batch_timestamp"
-    changes = changes_only(sightings.select(*key, time, *TRACKED_COLUMNS), key, time, TRACKED_COLUMNS)
+    values = sightings.select(*key, time, *TRACKED_COLUMNS)
+    changes = changes_only(values, key, time, TRACKED_COLUMNS)
     versions = with_neighbour(changes, key, time, F.col(time), "valid_to", later=True)
     return versions.select(*key, F.col(time).alias("valid_from"), "valid_to", *TRACKED_COLUMNS)
 

@@ -105,6 +105,7 @@ class Warehouse:
         with self._lock:
             if schema not in self._schemas:
                 location = sql_text(f"{self.root}/{schema}")
-                self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {sql_name(schema)} LOCATION {location}")
+                create = f"CREATE SCHEMA IF NOT EXISTS {sql_name(schema)} LOCATION {location}"
+                self.spark.sql(create)
                 self._schemas.add(schema)
         return sql_name(schema, name)

@@ -1,4 +1,4 @@
-"""Rows at the edges of the rules. All of them, names and broken files too, are made up for tests."""
+"""Rows at the edges of the rules. All are made up for the tests, names and broken files too."""
 
 import json
 from datetime import date, datetime, timedelta
@@ -8,14 +8,25 @@ from storemart.defaults import AS_OF
 INT_MAX = 2**31 - 1
 # 02:30 does not exist on this day in zones with summer time, but it does in UTC.
 CLOCK_CHANGE = datetime(2026, 3, 29, 2, 30)
-ODD_TEXTS = ['say "hi", twice', "back\\slash\\", "\ttab\t", "two\nlines", "cr\r\nlf", "#hash", "Ávila 🙂"]
+ODD_TEXTS = [
+    'say "hi", twice',
+    "back\\slash\\",
+    "\ttab\t",
+    "two\nlines",
+    "cr\r\nlf",
+    "#hash",
+    "Ávila 🙂",
+]
 
 _IDLE_DAYS = (-3, 0, 90, 91, 365, 366, 455, 456, 730, 731)
 _SPENT_CENTS = (-500, 0, 9999, 10000, 49999, 50000, 199999, 200000, 1, 2)
 _ID = 900_000
 
 raw_products = [
-    *((_ID + n, " Vela ", "Home ", " Luz", c) for n, c in enumerate((1499, 1500, 14999, 15000, None))),
+    *(
+        (_ID + n, " Vela ", "Home ", " Luz", cents)
+        for n, cents in enumerate((1499, 1500, 14999, 15000, None))
+    ),
     (_ID + 5, None, None, None, -1),
     (_ID + 6, "", " ", "", 0),
     (_ID + 7, "Twice", "Sports", "Agua", 100),
@@ -63,7 +74,7 @@ raw_order_items = [
 ]
 
 order_feed = [
-    (_ID, datetime(2025, 12, 31, 23, 59, 59, 999999), 1, date(2025, 12, 30), "pending", "Edge", "EUR"),
+    (_ID, datetime.max.replace(year=2025), 1, date(2025, 12, 30), "pending", "Edge", "EUR"),
     (_ID, datetime(2026, 1, 1), 1, date(2025, 12, 30), "completed", "Edge", "EUR"),
     (_ID + 1, datetime(2025, 12, 1), None, None, "pending", None, None),
     (_ID + 1, datetime(2025, 12, 2), None, None, None, None, None),
@@ -82,7 +93,10 @@ customer_extracts = [
     *((_ID, run, "Ana", "a@x.example", "ES", day, "es") for run, day in zip(_RUNS, _SIGNUPS)),
     *((_ID + 1, run, "Bo", None, None, day, None) for run, day in zip(_RUNS, _SIGNUPS[3:])),
     *((_ID + 2, _RUNS[n], None, None, None, None, None) for n in (0, 2, 3, 6)),
-    *((_ID + 3, run, "Cy", "c@x.example", c, None, "es") for run, c in zip(_RUNS, ("ES", "fr", "ES"))),
+    *(
+        (_ID + 3, run, "Cy", "c@x.example", country, None, "es")
+        for run, country in zip(_RUNS, ("ES", "fr", "ES"))
+    ),
     *(
         (_ID + 100 + n, _RUNS[step], "Link", f"chain{n + step}@x.example", "ES", None, "es")
         for n in range(12)
@@ -131,7 +145,7 @@ api_fetches = [
     (
         _ID + 2,
         CLOCK_CHANGE + timedelta(microseconds=999_999),
-        [None, *({"id": 1, "lastName": " Ruiz", "birthDate": day} for day in _BIRTHDAYS), {"id": 2}],
+        [None, *({"id": 1, "lastName": " Ruiz", "birthDate": d} for d in _BIRTHDAYS), {"id": 2}],
         [
             {"userId": 1, "products": [None, _entry(_ID, 0.125), _entry(None, 1.0)]},
             {"userId": 1, "products": None},
@@ -171,7 +185,7 @@ _BODIES = [
 ]
 batch_files = [(_ID + n, "batch_02:30.json", CLOCK_CHANGE, body) for n, body in enumerate(_BODIES)]
 
-_OUTCOMES = [("b", "fail"), ("Á", "fail"), ("b", "fail"), (None, "fail"), ("c", "PASS"), ("b", "pass")]
+_OUTCOMES = [*((check, "fail") for check in ("b", "Á", "b", None)), ("c", "PASS"), ("b", "pass")]
 check_runs = [
     (_ID, datetime(2026, 4, 1), None),
     (_ID + 1, datetime(2026, 4, 1), []),

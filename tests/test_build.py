@@ -43,7 +43,8 @@ def test_models_are_published_by_layer_and_a_second_run_changes_nothing(spark, o
     for name, model in MODELS.items():
         relation = f"{warehouse.schema_name(model.table.layer)}.{name}"
         assert (spark.catalog.getTable(relation).tableType == "VIEW") == name.startswith("stg_")
-        assert (LOADED_AT in spark.table(relation).columns) == name.startswith(("fct", "dim", "rpt"))
+        is_stamped = LOADED_AT in spark.table(relation).columns
+        assert is_stamped == name.startswith(("fct", "dim", "rpt"))
 
     restarted = open_warehouse()
     assert rows_of(summarise_build(restarted, build_models(restarted, raw, AS_OF))) == first
@@ -95,7 +96,8 @@ def test_a_source_without_its_declared_columns_stops_the_build(spark, warehouse,
 
 def test_reports_are_presented_newest_first(spark, tmp_path):
     data_dir = shop(tmp_path)
-    days = [(row.report_date.month, row.region) for row in rpt_daily_revenue(spark, data_dir).collect()]
+    report = rpt_daily_revenue(spark, data_dir).collect()
+    days = [(row.report_date.month, row.region) for row in report]
     assert days == [(3, "North"), (3, "South"), (1, "North"), (1, "North")]
     months = revenue_by_region(spark, data_dir).select("order_month", "region_revenue_rank")
     assert months.collect() == [(3, 1), (3, 2), (1, 1)]

@@ -24,7 +24,8 @@ def assert_estimates(estimated, exact):
 
 
 def test_customer_reach(spark, data_dir):
-    exact = """SELECT region, strftime(order_date, '%Y-%m') AS month, count(*), count(DISTINCT customer_id)
+    exact = """SELECT region, strftime(order_date, '%Y-%m') AS month,
+        count(*), count(DISTINCT customer_id)
         FROM stg_orders WHERE region IS NOT NULL AND month IS NOT NULL AND customer_id IS NOT NULL
         GROUP BY CUBE (region, month)"""
     assert_estimates(
@@ -41,7 +42,7 @@ def test_table_profile(spark, data_dir):
 def test_order_value_quantiles(spark, data_dir):
     exact = """SELECT region, order_year, list(total_amount ORDER BY total_amount)
         FROM fct_orders WHERE is_completed GROUP BY ALL"""
-    groups = {(region, year): values for region, year, values in sql_over(data_dir, "fct_orders", exact)}
+    groups = {row[:2]: row[2] for row in sql_over(data_dir, "fct_orders", exact)}
     rows = queries.approx_order_value_quantiles(spark, data_dir).collect()
     assert len(rows) == len(groups)
     for row in rows:
@@ -54,7 +55,7 @@ def test_order_value_quantiles(spark, data_dir):
 
 
 def test_best_sellers(spark, data_dir):
-    exact = "SELECT product_id, count(*) FROM stg_order_items WHERE product_id IS NOT NULL GROUP BY 1"
+    exact = "SELECT product_id, count(product_id) AS n FROM stg_order_items GROUP BY 1 HAVING n > 0"
     counts = dict(sql_over(data_dir, "stg_order_items", exact))
     total = sum(counts.values())
     error = max(total / 100_000, 1)
@@ -62,7 +63,8 @@ def test_best_sellers(spark, data_dir):
 
     named = {row.product_id for row in rows}
     assert len(named) == len(rows) == min(100, len(counts))
-    assert all(abs(r.est_lines - counts[r.product_id]) <= error and r.total_lines == total for r in rows)
+    assert all(abs(row.est_lines - counts[row.product_id]) <= error for row in rows)
+    assert {row.total_lines for row in rows} == {total}
     best_left_out = max((n for product, n in counts.items() if product not in named), default=0)
     assert best_left_out <= min(counts[product] for product in named) + 2 * error
 

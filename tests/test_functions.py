@@ -61,7 +61,8 @@ def test_clock_arithmetic_ignores_summer_time(spark):
     starts = apply(spark, lambda at: dates.window_start(at, 5), "timestamp_ntz", moments)
     assert starts == [datetime(2026, 3, 29, 2, 30), datetime(1969, 12, 31, 23, 55)]
     assert apply(spark, dates.epoch_seconds, "timestamp_ntz", moments) == [1774751699, -60]
-    assert apply(spark, dates.format_timestamp, "timestamp_ntz", moments)[0] == "2026-03-29T02:34:59"
+    texts = apply(spark, dates.format_timestamp, "timestamp_ntz", moments)
+    assert texts == ["2026-03-29T02:34:59", "1969-12-31T23:59:00"]
 
 
 def test_segment_borders(spark):

@@ -34,7 +34,7 @@ def items(spark):
 
 
 def outcome(fact):
-    return {order: (status, run) for order, status, run in rows_of(fact.read(), "order_id", "status", "last_run")}
+    return {row.order_id: (row.status, row.last_run) for row in fact.read().collect()}
 
 
 def test_a_stopped_run_keeps_the_table_and_repeats_change_nothing(spark, open_warehouse, items):
@@ -73,5 +73,6 @@ def test_ambiguous_orders_are_quarantined_and_the_stored_row_stays(spark, wareho
         (3, date(2024, 12, 31), "pending"),
     )
     fact, held = (warehouse.table(spec).read() for spec in (FCT_ORDERS, AMBIGUOUS_ORDERS))
-    assert rows_of(fact, "order_id", "status", "item_count") == [(1, "pending", 0), (2, "pending", 3)]
+    stored = rows_of(fact, "order_id", "status", "item_count")
+    assert stored == [(1, "pending", 0), (2, "pending", 3)]
     assert rows_of(held, "order_id", "status") == [(1, "completed"), (1, "refunded")]

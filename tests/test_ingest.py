@@ -30,7 +30,8 @@ LANDED = datetime(2026, 2, 1)
 
 
 def landed(spark, *files):
-    return parse_batches(frame(spark, "batch_files", [(n, f"{n}.json", LANDED, b) for n, b in files]))
+    rows = [(file_id, f"{file_id}.json", LANDED, body) for file_id, body in files]
+    return parse_batches(frame(spark, "batch_files", rows))
 
 
 def test_csv_files_load_and_bad_lines_keep_their_place(spark, warehouse, tmp_path):
@@ -48,8 +49,10 @@ def test_csv_files_load_and_bad_lines_keep_their_place(spark, warehouse, tmp_pat
     raw = seeds.seeded_tables(warehouse).frames
     assert raw["raw_order_items"].count() == 997
     assert rows_of(raw["raw_products"]) == [(4, 'Lámpara 10.1"', "Home", None, 7)]
-    rejected = rows_of(warehouse.table(seeds.REJECTED_LINES).read(), "line_no", "outcome", "file_name")
-    assert [row[:2] for row in rejected] == [(400, "bad_value"), (800, "bad_value"), (1002, "field_count")]
+    quarantine = warehouse.table(seeds.REJECTED_LINES).read()
+    rejected = rows_of(quarantine, "line_no", "outcome", "file_name")
+    reasons = [(400, "bad_value"), (800, "bad_value"), (1002, "field_count")]
+    assert [row[:2] for row in rejected] == reasons
     assert all(name.endswith("raw_order_items_01.csv") for *_, name in rejected)
     assert queries.seed_load(spark, str(tmp_path)).select("line_id").distinct().count() == 1001
 
@@ -60,7 +63,8 @@ def test_any_text_survives_csv_quoting(spark):
         texts = ["".join(draw.choices('a ",\\\t#é\0\'', k=draw.randrange(5))) for _ in range(3)]
         texts[0] += '"long",' * 5000 * (n == 0)
         line = io.StringIO()
-        csv.writer(line, quoting=draw.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])).writerow([n, *texts, 1])
+        quoting = draw.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+        csv.writer(line, quoting=quoting).writerow([n, *texts, 1])
         records.append((n, *(text or None for text in texts), "loaded"))
         lines.append((n, "raw_products", "p.csv", n + 2, line.getvalue().removesuffix("\r\n")))
     parsed = parse_csv_lines(frame(spark, "csv_lines", lines), "raw_products")
@@ -71,7 +75,8 @@ def test_any_text_survives_csv_quoting(spark):
 def test_carts_become_orders_with_drawn_status_and_region(spark, samples):
     data_dir = samples / "sf0.1"
     orders = queries.ingest_orders(spark, str(data_dir))
-    fixed = "SELECT fetch_id, cart_pos, order_id, cart.userId, fetched_at::DATE, 'EUR' FROM polled_carts"
+    fixed = """SELECT fetch_id, cart_pos, order_id, cart.userId, fetched_at::DATE, 'EUR'
+        FROM polled_carts"""
     assert_same_rows(orders.drop("status", "region"), sql_over(data_dir, "polled_carts", fixed))
     drawn = orders.collect()
     assert_shares([order.status for order in drawn], STATUS_SHARES)

@@ -34,7 +34,8 @@ def test_clusters_are_tighter_than_a_split_at_the_means(spark, large_dir):
     customers = queries.customer_clusters(spark, large_dir).toPandas()
     measures = """SELECT customer_id, DATE '2026-03-31' - max(order_date), count(DISTINCT order_id),
         sum(total_amount) FROM fct_orders
-        WHERE is_completed AND customer_id IS NOT NULL AND order_date <= DATE '2026-03-31' GROUP BY 1"""
+        WHERE is_completed AND customer_id IS NOT NULL AND order_date <= DATE '2026-03-31'
+        GROUP BY 1"""
     assert_same_rows(customers.values[:, :4], sql_over(large_dir, "fct_orders", measures))
 
     points = np.log1p(customers[["recency_days", "orders", "revenue"]].astype(float).clip(lower=0))
@@ -74,12 +75,16 @@ def test_churn_risk_ranks_and_is_calibrated(spark, samples, scale):
 def test_later_orders_do_not_influence_churn_risk(spark, mixed_dir):
     orders, cutoff = Models.in_folder(spark, mixed_dir)["fct_orders"], queries.CHURN_CUTOFF
     known = orders.where(F.col("order_date") <= F.lit(cutoff))
-    with_future, without = (dict(rows_of(predict_churn(o, cutoff), "customer_id", "risk")) for o in (orders, known))
+    with_future, without = (
+        dict(rows_of(predict_churn(rows, cutoff), "customer_id", "risk"))
+        for rows in (orders, known)
+    )
     assert with_future == pytest.approx(without, abs=1e-6)
 
 
 def test_churn_risk_without_a_past_to_learn_from(spark):
-    orders = frame(spark, "customer_id int, order_date date, total_amount int", [(1, date(2025, 1, 1), 5)])
+    schema = "customer_id int, order_date date, total_amount int"
+    orders = frame(spark, schema, [(1, date(2025, 1, 1), 5)])
     assert rows_of(predict_churn(orders, date(2025, 1, 3))) == [(1, 2, True, 0.5)]
 
 
@@ -98,7 +103,8 @@ def test_recommendations_beat_the_best_sellers(spark, large_dir):
         for product in [p for p in popular[: bought + 10] if (customer, p) not in earlier][:10]
     }
 
-    advice = set(rows_of(queries.product_recommendations(spark, large_dir), "customer_id", "product_id"))
+    recommended = queries.product_recommendations(spark, large_dir)
+    advice = set(rows_of(recommended, "customer_id", "product_id"))
     assert len(advice) == len(plain) and not advice & earlier
     assert len(advice & later) >= 1.2 * len(plain & later)
 
@@ -106,14 +112,18 @@ def test_recommendations_beat_the_best_sellers(spark, large_dir):
 def test_recommendations_equal_scoring_the_whole_catalog(spark):
     draw = random.Random(6)
     shelves = {product: draw.choice(["a", "b", "c", None]) for product in range(40)}
-    bought = {c: {int(draw.triangular(0, 40, 0)) for _ in range(draw.randint(1, 15))} for c in range(30)}
+    bought = {
+        customer: {int(draw.triangular(0, 40, 0)) for _ in range(draw.randint(1, 15))}
+        for customer in range(30)
+    }
     bought |= {30: set(range(38)), 31: set(range(40))}
     buyers = Counter(product for products in bought.values() for product in products)
 
     def score(customer, product):
         shelf = [other for other in buyers if shelves[other] == shelves[product]]
         on_shelf = len(bought[customer].intersection(shelf)) / sum(buyers[p] for p in shelf)
-        return buyers[product] * (on_shelf + PRIOR / buyers.total()) / (len(bought[customer]) + PRIOR)
+        weight = on_shelf + PRIOR / buyers.total()
+        return buyers[product] * weight / (len(bought[customer]) + PRIOR)
 
     expected = [
         (customer, place, product, score(customer, product))
@@ -140,7 +150,8 @@ def test_categories_are_predicted_from_names(spark, large_dir):
 
 
 def test_a_product_cannot_vote_for_its_own_category(spark):
-    others = [(1, "Vela roja", "Home"), (2, " VELA azul", "Home"), (3, "Atlas", "Books"), (4, None, None)]
+    others = [(1, "Vela roja", "Home"), (2, " VELA azul", "Home"), (3, "Atlas", "Books")]
+    others.append((4, None, None))
 
     def prediction(own_category):
         rows = [*others, (9, "vela única", own_category), (9, "Única", "Other")]
@@ -169,4 +180,5 @@ def test_orders_outside_the_history_do_not_influence_the_forecast(spark, mixed_d
     counts = daily_order_counts(Models.in_folder(spark, mixed_dir)["stg_orders"])
     first, last = queries.FORECAST_HISTORY
     inside = counts.where(F.col("report_date").between(F.lit(first), F.lit(last)))
-    assert_same_rows(*(forecast_orders(c, first, last).drop("actual_orders") for c in (counts, inside)))
+    forecasts = (forecast_orders(rows, first, last) for rows in (counts, inside))
+    assert_same_rows(*(forecast.drop("actual_orders") for forecast in forecasts))

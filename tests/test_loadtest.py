@@ -4,7 +4,13 @@ from statistics import NormalDist
 
 import pytest
 
-from storemart.loadtest.generator import COUNTRY_SHARES, PRICE_RANGES, VARIANT_SPREAD, Shop, generate
+from storemart.loadtest.generator import (
+    COUNTRY_SHARES,
+    PRICE_RANGES,
+    VARIANT_SPREAD,
+    Shop,
+    generate,
+)
 from storemart.loadtest.queries import load_test_dataset
 from storemart.quality import profiling, suite
 from storemart.quality.runner import run_checks
@@ -31,7 +37,8 @@ def test_a_shop_has_the_set_distributions(spark):
     assert_shares(items.quantity, dict.fromkeys(range(1, 6), 1))
     for category, (low, high) in PRICE_RANGES.items():
         prices = products[products.category == category].unit_price_cents
-        assert len(prices) == 100 and prices.between(low - VARIANT_SPREAD, high + VARIANT_SPREAD).all()
+        assert len(prices) == 100
+        assert prices.between(low - VARIANT_SPREAD, high + VARIANT_SPREAD).all()
 
     below = NormalDist(2.5, 1.2).cdf
     sizes = {1: below(2), 2: below(3) - below(2), 3: below(4) - below(3), 4: 1 - below(4)}

@@ -41,9 +41,9 @@ def test_the_newest_row_wins_whole(spark):
 
 @pytest.mark.parametrize("later", [False, True])
 def test_neighbours_equal_those_of_a_plain_window(spark, later):
-    draw = random.Random(1)
+    draw, start = random.Random(1), datetime(2026, 1, 1)
     events = [
-        (draw.choice([0, 0, draw.randrange(40)]), datetime(2026, 1, 1) + timedelta(hours=hour), value)
+        (draw.choice([0, 0, draw.randrange(40)]), start + timedelta(hours=hour), value)
         for hour in draw.sample(range(900), 400)
         for value in [draw.choice([None, hour])]
     ]
@@ -58,7 +58,8 @@ def test_running_totals_cross_range_borders(spark):
     values = sorted(((n * n % 7, n) for n in range(500)), key=lambda row: (-row[0], row[1]))
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         rows = frame(spark, "v int, id int", values).repartition(5)
-        ranked = with_running_totals(rows, [F.desc("v"), F.col("id")], rank=F.lit(1), sum=F.col("v"))
+        order = [F.desc("v"), F.col("id")]
+        ranked = with_running_totals(rows, order, rank=F.lit(1), sum=F.col("v"))
     sums = list(accumulate(value for value, _ in values))
     expected = [(place + 1, row[1], sums[place], sums[-1]) for place, row in enumerate(values)]
     assert rows_of(ranked, "rank", "id", "sum", "sum_overall") == expected
@@ -81,7 +82,9 @@ def test_itemsets_are_exact_wherever_baskets_count_as_oversized(spark, oversized
     members = frame(
         spark, "basket bigint, item bigint", [(n, i) for n, b in enumerate(baskets) for i in b]
     )
-    counts = Counter(s for b in baskets for size in (2, 3, 4) for s in combinations(sorted(b), size))
+    counts = Counter(
+        items for basket in baskets for n in (2, 3, 4) for items in combinations(sorted(basket), n)
+    )
     found = frequent_itemsets(members, 3, 4, oversized_above).sets.collect()
     assert len(found) == sum(count >= 3 for count in counts.values())
     assert {tuple(row.items): row.baskets for row in found} == {

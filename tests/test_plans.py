@@ -9,8 +9,9 @@ from storemart.ingest.queries import batch_cadence_gaps, ingest_order_items, ing
 from storemart.models.graph import Models
 from storemart.models.queries import revenue_by_region
 from storemart.operators.joins import fetch_keys
+from storemart.schemas import BIGINT, DATE, INT, RAW_SCHEMAS, TEXT
 from storemart.sources.tables import read_table
-from tests.support import frame, settings, write_data_folder
+from tests.support import frame, settings
 
 # Makes small test tables behave like ones that are too large to broadcast.
 AS_IF_LARGE = {
@@ -22,6 +23,7 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
 }
+FILLERS = {BIGINT: "id", INT: "int(id)", TEXT: "md5(string(id))", DATE: "current_date()"}
 
 
 def plan_of(rows, capsys) -> str:
@@ -29,10 +31,6 @@ def plan_of(rows, capsys) -> str:
     return capsys.readouterr().out
 
 
-def hot(column: str) -> str:
-    return f"if(id % 3 = 0, 0, id) AS {column}"
-
-
 @pytest.mark.parametrize(
     ("model", "hot_table", "hot_column"),
     [
@@ -43,15 +41,12 @@ def hot(column: str) -> str:
         ("dim_products", "raw_order_items", "product_id"),
     ],
 )
-def test_a_key_with_a_third_of_the_rows_is_split(spark, tmp_path, capsys, model, hot_table, hot_column):
-    empty = Models.in_folder(spark, write_data_folder(tmp_path))
-    fillers = {"bigint": "id", "int": "int(id)", "string": "md5(string(id))", "date": "current_date()"}
-
+def test_a_key_with_a_third_of_the_rows_is_split(spark, capsys, model, hot_table, hot_column):
     def table(name):
-        columns = [
-            hot(column) if (name, column) == (hot_table, hot_column) else f"{fillers[kind]} AS {column}"
-            for column, kind in empty[name].dtypes
-        ]
+        values = {column.name: FILLERS[column.dataType] for column in RAW_SCHEMAS[name]}
+        if name == hot_table:
+            values[hot_column] = "if(id % 3 = 0, 0, id)"
+        columns = [f"{value} AS {column}" for column, value in values.items()]
         return spark.range(0, 9000, 1, 4).selectExpr(*columns)
 
     with settings(spark, AS_IF_LARGE):

@@ -14,8 +14,10 @@ from tests.support import frame, rows_of
 
 @pytest.fixture
 def tables(spark):
-    rows = [(1, "a", 5), (1, "x", 11), (2, "x", -1), (2, None, None), (None, "a", 10), (None, "a", 0)]
-    return {"t": frame(spark, "id int, code string, n int", rows), "p": frame(spark, "id int", [(1,)])}
+    rows = [(1, "a", 5), (1, "x", 11), (2, "x", -1), (2, None, None)]
+    rows += [(None, "a", 10), (None, "a", 0)]
+    child, parent = frame(spark, "id int, code string, n int", rows), frame(spark, "id int", [(1,)])
+    return {"t": child, "p": parent}
 
 
 def test_the_suite_has_distinct_checks_of_every_kind(spark):
@@ -54,7 +56,8 @@ def test_a_broken_check_stops_no_other(warehouse, tables):
     declared = [checks.not_null("p", "missing"), checks.unique("p", "id")]
     run = run_checks(warehouse, tables, declared, store_failures=True)
     assert run.failed
-    assert rows_of(run.results, "check_name", "status") == [("not_null", "error"), ("unique", "pass")]
+    statuses = rows_of(run.results, "check_name", "status")
+    assert statuses == [("not_null", "error"), ("unique", "pass")]
 
 
 def test_warnings_do_not_fail_a_run_and_every_run_is_logged(warehouse, tables):
@@ -79,7 +82,10 @@ def test_warnings_do_not_fail_a_run_and_every_run_is_logged(warehouse, tables):
     ],
 )
 def test_only_the_whole_table_decides_on_freshness(spark, checked_at, status):
-    orders = [(1, 1, date(2026, 3, 1), "test", None, None), (2, 1, date(2025, 1, 1), None, "Old", None)]
+    orders = [
+        (1, 1, date(2026, 3, 1), "test", None, None),
+        (2, 1, date(2025, 1, 1), None, "Old", None),
+    ]
     report = order_freshness(frame(spark, "raw_orders", orders), checked_at)
     assert rows_of(report, "scope", "status") == [("region", "error"), ("table", status)]
     assert is_stale(report) == (status == "error")

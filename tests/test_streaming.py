@@ -64,7 +64,8 @@ def test_a_line_that_moves_restates_both_orders(spark, open_warehouse, tmp_path)
         (tmp_path / "landing" / name).write_text(batch(timestamp, order_items=[line], **fields))
         files = watch_batch_folder(spark, str(tmp_path / "landing"))
         batches.load_batch_files(open_warehouse(), files, UNTIL_DONE)
-        return rows_of(open_warehouse().table(batches.LANDED_ORDERS).read(), "order_id", "item_count")
+        fact = open_warehouse().table(batches.LANDED_ORDERS).read()
+        return rows_of(fact, "order_id", "item_count")
 
     (tmp_path / "landing").mkdir()
     heads = [{"order_id": order_id, "status": "pending"} for order_id in (1, 2)]
@@ -80,7 +81,10 @@ def test_a_correction_restates_its_days_and_no_others(spark, open_warehouse, tmp
     report = warehouse.table(orders.LIVE_DAILY_REVENUE)
 
     def deliver(hour, *dated):
-        rows = [(n, datetime(2026, 3, 9, hour), 1, date(2026, 3, d), "completed", "N", "EUR") for n, d in dated]
+        rows = [
+            (order, datetime(2026, 3, 9, hour), 1, date(2026, 3, day), "completed", "North", "EUR")
+            for order, day in dated
+        ]
         write_table(tmp_path / "order_feed.parquet" / f"{hour}.parquet", "order_feed", rows)
         feed = stream_table(spark, str(tmp_path), "order_feed")
         orders.maintain_daily_revenue(warehouse, feed, items, products, UNTIL_DONE)
