@@ -16,8 +16,8 @@ from storemart.incremental.merge import MergeWindow
 from storemart.ingest.batches import upserted_tables
 from storemart.ingest.outbox import Outbox
 from storemart.ingest.polls import preview_batches
-from storemart.ingest.seeds import REJECTED_LINES, load_seeds, seeded_tables
-from storemart.loadtest.generator import Shop, write_shop
+from storemart.ingest.seeds import REJECTED_LINES, load_seeds, seeded_tables, write_seeds
+from storemart.loadtest.generator import Shop, generate
 from storemart.models.build import BuildOptions, build_models, published_models, summarise_build
 from storemart.models.graph import MODELS, Models
 from storemart.plans import runs
@@ -167,7 +167,8 @@ def _tables(spark: SparkSession, args: Arguments) -> None:
 
 def _generate(spark: SparkSession, args: Arguments) -> None:
     """Write an invented shop of any size as CSV files."""
-    write_shop(spark, Shop(args.customers, args.products, args.orders, args.seed), args.folder)
+    shop = Shop(args.customers, args.products, args.orders, args.seed)
+    write_seeds(generate(spark, shop), args.folder)
 
 
 def _query(spark: SparkSession, args: Arguments) -> None:
@@ -261,9 +262,9 @@ def _parser() -> argparse.ArgumentParser:
     command(_quality, warehouse, source)
     tables = command(_tables, warehouse)
     tables.add_argument("--superseded", action="store_true", help="list their unused folders")
-    generate = command(_generate, folder)
+    sizes = command(_generate, folder)
     for name, default in vars(Shop()).items():
-        generate.add_argument(f"--{name}", type=int, default=default)
+        sizes.add_argument(f"--{name}", type=int, default=default)
     query = command(_query, data)
     query.add_argument("name", choices=ready_made_queries(), metavar="name")
     query.add_argument("--output", help="write the whole result to this new Parquet folder")

@@ -20,9 +20,11 @@ MAIN_REGIONS_2025 = Selection(
 )
 
 
-def dashboard_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_export(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Write the order-level CSV that feeds the dashboard, and return it as read back."""
-    return export_orders(Warehouse.scratch(spark), Models.in_folder(spark, data_dir))
+    return export_orders(warehouse or Warehouse.scratch(spark), Models.in_folder(spark, data_dir))
 
 
 def dashboard_refresh(

@@ -17,14 +17,18 @@ from storemart.warehouse.layers import Warehouse
 NEW_YEAR_2025 = datetime(2025, 1, 1, 2)
 
 
-def scd2_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def scd2_customers(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Customer history that opens a version when the signup date moves forward."""
-    return _stored_history(spark, data_dir, snapshots.BY_SIGNUP_DATE)
+    return _stored_history(spark, data_dir, snapshots.BY_SIGNUP_DATE, warehouse)
 
 
-def scd2_customers_tracked(spark: SparkSession, data_dir: str) -> DataFrame:
+def scd2_customers_tracked(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Customer history that opens a version when name, e-mail or country changes."""
-    return _stored_history(spark, data_dir, snapshots.BY_TRACKED_COLUMNS)
+    return _stored_history(spark, data_dir, snapshots.BY_TRACKED_COLUMNS, warehouse)
 
 
 def customers_as_of(
@@ -60,9 +64,11 @@ def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity_groups(union_all(tables))
 
 
-def _stored_history(spark: SparkSession, data_dir: str, snapshot: snapshots.Snapshot) -> DataFrame:
+def _stored_history(
+    spark: SparkSession, data_dir: str, snapshot: snapshots.Snapshot, warehouse: Warehouse | None
+) -> DataFrame:
     """Create the history from the first extract, then apply the later ones to what is stored."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = warehouse or Warehouse.scratch(spark)
     extracts = read_table(spark, data_dir, "customer_extracts")
     runs = snapshots.extract_times(extracts)
     snapshots.apply_extracts(warehouse, snapshot, extracts, runs[:1])

@@ -10,9 +10,10 @@ from storemart.functions.dates import moment_literal
 from storemart.functions.money import EUROS, or_zero, percent
 from storemart.incremental.merge import MergeWindow, merge_orders
 from storemart.models.staging import stg_orders
-from storemart.operators.joins import with_keys
+from storemart.operators.joins import union_all, with_keys
 from storemart.operators.sequences import newest, with_neighbour
-from storemart.warehouse.table import StoredTable
+from storemart.session import cached
+from storemart.warehouse.table import StoredTable, stamped
 
 ORDER_ATTRIBUTES = ("customer_id", "order_date", "status", "region", "currency")
 
@@ -75,6 +76,18 @@ def fact_drift(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     )
 
 
+def repair_drift(fact: StoredTable, rebuilt: DataFrame) -> None:
+    """Bring a merged order fact in line with a rebuilt one, replacing only the orders that differ.
+
+    Unlike a full refresh, this leaves periods without drift as they are. Stored columns that the
+    rebuilt fact lacks, such as `last_run`, are null in the repaired rows.
+    """
+    stored = fact.read()
+    with cached(fact_drift(stored, rebuilt).select("order_id")) as drifted:
+        repaired = union_all([stored.where("false"), stamped(with_keys(rebuilt, drifted))])
+        fact.merge(repaired, replacing=drifted, **fact.notes())
+
+
 def delivery_lateness(feed: DataFrame) -> DataFrame:
     """How many days after their order date new, changed and re-sent orders arrive.
 

@@ -1,11 +1,20 @@
-"""Ready-made incremental loads and audits over the input tables in a data folder."""
+"""Ready-made incremental loads and audits over the input tables in a data folder.
+
+A load writes to a new scratch warehouse, or resumes in the `warehouse` of an earlier call.
+"""
 
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from storemart.defaults import START_DATE
-from storemart.incremental.feed import delivery_lateness, fact_drift, merge_feed_runs, orders_before
+from storemart.incremental.feed import (
+    delivery_lateness,
+    fact_drift,
+    merge_feed_runs,
+    orders_before,
+    repair_drift,
+)
 from storemart.incremental.merge import MergeWindow, merge_unambiguous_orders
 from storemart.models.graph import FCT_ORDERS, Models
 from storemart.models.marts import fct_orders
@@ -16,14 +25,18 @@ from storemart.warehouse.table import LOADED_AT, stamped
 MONTHLY_CUTOFFS = tuple(datetime(2026, month, 1) for month in (1, 2, 3, 4))
 
 
-def fct_orders_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+def fct_orders_incremental(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The order fact after four monthly merges that each start at the high-water date."""
-    return fct_orders_lookback(spark, data_dir, lookback_days=0)
+    return fct_orders_lookback(spark, data_dir, 0, warehouse)
 
 
-def fct_orders_lookback(spark: SparkSession, data_dir: str, lookback_days: int = 30) -> DataFrame:
+def fct_orders_lookback(
+    spark: SparkSession, data_dir: str, lookback_days: int = 30, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The order fact after four monthly merges that each look back for late changes."""
-    fact = Warehouse.scratch(spark).table(FCT_ORDERS)
+    fact = (warehouse or Warehouse.scratch(spark)).table(FCT_ORDERS)
     feed = read_table(spark, data_dir, "order_feed")
     items = Models.in_folder(spark, data_dir)["stg_order_items"]
     merge_feed_runs(fact, feed, items, MONTHLY_CUTOFFS, MergeWindow(lookback_days))
@@ -31,12 +44,16 @@ def fct_orders_lookback(spark: SparkSession, data_dir: str, lookback_days: int =
 
 
 def fct_orders_start_date(
-    spark: SparkSession, data_dir: str, start_date: date = START_DATE
+    spark: SparkSession,
+    data_dir: str,
+    start_date: date = START_DATE,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """An empty order fact filled from a start date, with ambiguous orders held back."""
-    warehouse, models = Warehouse.scratch(spark), Models.in_folder(spark, data_dir)
+    warehouse, models = warehouse or Warehouse.scratch(spark), Models.in_folder(spark, data_dir)
     fact = warehouse.table(FCT_ORDERS)
-    fact.overwrite(stamped(models["fct_orders"]).limit(0))
+    if not fact.exists():
+        fact.overwrite(stamped(models["fct_orders"]).where("false"))
     window = MergeWindow(start_date=start_date)
     merge_unambiguous_orders(warehouse, models["stg_orders"], models["stg_order_items"], window)
     return fact.read().drop(LOADED_AT)
@@ -44,11 +61,25 @@ def fct_orders_start_date(
 
 def incremental_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders on which the monthly merges have drifted from a full rebuild."""
-    orders = orders_before(read_table(spark, data_dir, "order_feed"), MONTHLY_CUTOFFS[-1])
-    rebuilt = fct_orders(orders, Models.in_folder(spark, data_dir)["stg_order_items"])
-    return fact_drift(fct_orders_incremental(spark, data_dir), rebuilt)
+    return fact_drift(fct_orders_incremental(spark, data_dir), _rebuilt(spark, data_dir))
+
+
+def fct_orders_repaired(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """The order fact after the monthly merges and a repair of the orders that they missed."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    fct_orders_incremental(spark, data_dir, warehouse)
+    fact = warehouse.table(FCT_ORDERS)
+    repair_drift(fact, _rebuilt(spark, data_dir))
+    return fact.read().drop(LOADED_AT)
 
 
 def order_feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of delivery delays, from which to choose a look-back period."""
     return delivery_lateness(read_table(spark, data_dir, "order_feed"))
+
+
+def _rebuilt(spark: SparkSession, data_dir: str) -> DataFrame:
+    orders = orders_before(read_table(spark, data_dir, "order_feed"), MONTHLY_CUTOFFS[-1])
+    return fct_orders(orders, Models.in_folder(spark, data_dir)["stg_order_items"])

@@ -1,4 +1,7 @@
-"""Ready-made loads of the CSV lines, API polls and batch files in a data folder."""
+"""Ready-made loads of the CSV files, API polls and batch files in a data folder.
+
+A load writes to a new scratch warehouse, or to the `warehouse` of an earlier call.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,18 +10,18 @@ from storemart.ingest import batches, seeds
 from storemart.ingest.outbox import Outbox
 from storemart.ingest.polls import poll_records, preview_batches, reshape_polls
 from storemart.operators.joins import union_all
-from storemart.schemas import RAW_COLUMNS
+from storemart.schemas import RAW_COLUMNS, RAW_SCHEMAS
 from storemart.session import cached, scratch_folder
 from storemart.sources import landing
 from storemart.sources.batch_files import parse_batches
-from storemart.sources.csv_files import LOADED
+from storemart.sources.csv_files import LOADED, read_csv_lines
 from storemart.sources.tables import read_table
 from storemart.warehouse.layers import Warehouse
 
 
-def seed_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def seed_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Load the CSV data sets, and list every record line as it was stored or set aside."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = warehouse or Warehouse.scratch(spark)
     seeds.load_seeds(warehouse, landing.csv_lines(spark, data_dir))
     loaded = [
         warehouse.table(spec).read().withColumns({"dataset": F.lit(name), "outcome": F.lit(LOADED)})
@@ -28,6 +31,14 @@ def seed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.select("line_id", "dataset", "outcome", *RAW_COLUMNS)
 
 
+def seed_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the raw tables as CSV seeds for another environment, and verify that they load."""
+    tables = {name: read_table(spark, data_dir, name) for name in RAW_SCHEMAS}
+    folder = output_dir or scratch_folder(spark)
+    seeds.write_seeds(tables, folder)
+    return seeds.compare_with_seeds(tables, read_csv_lines(spark, folder))
+
+
 def ingest_batches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write one JSON batch per API poll to `output_dir`, and describe each batch as written."""
     outbox = Outbox(spark, output_dir or scratch_folder(spark))
@@ -60,9 +71,11 @@ def ingest_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return poll_records(_reshaped_polls(spark, data_dir), "products")
 
 
-def batch_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_file_load(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Flatten the batch files into four record tables, and list all their records."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = warehouse or Warehouse.scratch(spark)
     with cached(_landed_batches(spark, data_dir)) as landed:
         batches.load_records(warehouse, landed)
     records = union_all(
@@ -72,9 +85,11 @@ def batch_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select("file_id", "dataset", "record_pos", "batch_timestamp", *RAW_COLUMNS)
 
 
-def batch_file_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_file_upsert(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Upsert the batch files into the raw tables, and list the record that won for each id."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = warehouse or Warehouse.scratch(spark)
     with cached(_landed_batches(spark, data_dir)) as landed:
         batches.upsert_records(warehouse, landed)
     records = union_all(

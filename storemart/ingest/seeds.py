@@ -1,5 +1,6 @@
 """Loading the CSV data sets into the four raw tables."""
 
+from collections.abc import Mapping
 from contextlib import ExitStack
 from functools import partial
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from storemart.operators.joins import union_all
 from storemart.schemas import RAW_COLUMNS, RAW_SCHEMAS
 from storemart.session import cached, concurrently
-from storemart.sources.csv_files import LOADED, parse_csv_lines
+from storemart.sources.csv_files import LOADED, parse_csv_lines, write_csv
 from storemart.sources.tables import RawTables
 from storemart.warehouse.layers import Warehouse
 from storemart.warehouse.table import TableSpec
@@ -42,6 +43,35 @@ def load_seeds(warehouse: Warehouse, lines: DataFrame) -> None:
         concurrently([partial(warehouse.publish, spec, rows) for spec, rows in contents.items()])
 
 
+def write_seeds(tables: Mapping[str, DataFrame], folder: str) -> None:
+    """Write each raw table as CSV files into a new subfolder of `folder` that bears its name."""
+    concurrently([partial(write_csv, tables[name], f"{folder}/{name}") for name in RAW_SCHEMAS])
+
+
+def compare_with_seeds(tables: Mapping[str, DataFrame], lines: DataFrame) -> DataFrame:
+    """Per raw table: its rows, the rows that CSV lines load as, and how many of its own they lack.
+
+    Rows with empty text or a line break in a field do not come back as they were.
+    """
+
+    def of_table(name: str) -> DataFrame:
+        columns = RAW_SCHEMAS[name].names
+        loaded = parse_csv_lines(lines, name).where(F.col("outcome") == LOADED)
+        both = union_all([tables[name], loaded.select(*columns, "outcome")])
+        copies = both.groupBy(columns).agg(
+            F.count_if(F.col("outcome").isNull()).alias("held"), F.count("outcome").alias("loaded")
+        )
+        lacking = F.greatest(F.col("held") - F.col("loaded"), F.lit(0))
+        return copies.agg(
+            F.lit(name).alias("table_name"),
+            F.zeroifnull(F.sum("held")).alias("row_count"),
+            F.zeroifnull(F.sum("loaded")).alias("loaded_rows"),
+            F.zeroifnull(F.sum(lacking)).alias("altered_rows"),
+        )
+
+    return union_all(map(of_table, RAW_SCHEMAS))
+
+
 def seeded_tables(warehouse: Warehouse) -> RawTables:
     """The raw tables that `load_seeds` has written."""
     return RawTables.stored([warehouse.table(spec) for spec in SEED_TABLES.values()])

@@ -6,15 +6,12 @@ shuffle, and come out the same however they are split over tasks.
 
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storemart.functions.draws import Draws
 from storemart.schemas import LANGUAGES, SALES_REGIONS, STATUS_SHARES
-from storemart.session import concurrently
-from storemart.sources.csv_files import write_csv
 
 FIRST_DAY, LAST_DAY = date(2023, 1, 1), date(2026, 3, 21)
 MAX_LINES, MAX_QUANTITY = 10, 5
@@ -64,12 +61,6 @@ def generate(spark: SparkSession, shop: Shop) -> dict[str, DataFrame]:
     }
 
 
-def write_shop(spark: SparkSession, shop: Shop, folder: str) -> None:
-    """Write each raw table as CSV files into a new subfolder of `folder` that bears its name."""
-    tables = generate(spark, shop)
-    concurrently([partial(write_csv, rows, f"{folder}/{name}") for name, rows in tables.items()])
-
-
 def _customers(spark: SparkSession, shop: Shop) -> DataFrame:
     draws = _draws(shop, F.col("id"))
     country = draws.weighted("country", COUNTRY_SHARES)

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storemart.functions.money import percent
-from storemart.loadtest.generator import Shop, write_shop
+from storemart.ingest.seeds import write_seeds
+from storemart.loadtest.generator import Shop, generate
 from storemart.models.staging import stg_products
 from storemart.operators.joins import union_all
 from storemart.schemas import RAW_SCHEMAS
@@ -25,7 +26,7 @@ def load_test_dataset(
         for name in ("raw_customers", "raw_products", "raw_orders")
     )
     folder = output_dir or scratch_folder(spark)
-    write_shop(spark, Shop(customers, products, orders), folder)
+    write_seeds(generate(spark, Shop(customers, products, orders)), folder)
 
     written = {
         name: spark.read.options(**CSV_OPTIONS).csv(f"{folder}/{name}", schema)

@@ -1,4 +1,7 @@
-"""Ready-made whole runs over the input tables in a data folder, each into an empty warehouse."""
+"""Ready-made whole runs over the input in a data folder.
+
+Each writes to a new scratch warehouse, or to the `warehouse` of an earlier run that it repeats.
+"""
 
 from datetime import date
 
@@ -6,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storemart.defaults import AS_OF
 from storemart.ingest.outbox import Outbox
-from storemart.models.build import build_models, summarise_build
+from storemart.models.build import BuildOptions, build_models, summarise_build
 from storemart.plans import runs
 from storemart.quality.results import summarise_tables
 from storemart.session import scratch_folder
@@ -16,37 +19,49 @@ from storemart.warehouse.layers import Warehouse
 
 
 def warehouse_run(
-    spark: SparkSession, data_dir: str, target: str = "dev", as_of: date = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    target: str = "dev",
+    as_of: date = AS_OF,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Publish all eleven models in the schemas of `target`, and summarise what was published."""
-    warehouse = Warehouse(spark, scratch_folder(spark), target)
+    warehouse = Warehouse(spark, warehouse_dir or scratch_folder(spark), target)
     models = build_models(warehouse, RawTables.in_folder(spark, data_dir), as_of)
     return summarise_build(warehouse, models)
 
 
-def check_suite_run(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Build the models, run all data checks, and summarise the results per table."""
-    raw = RawTables.in_folder(spark, data_dir)
-    run = runs.build_and_check(Warehouse.scratch(spark), raw, as_of)
+def check_suite_run(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Rebuild the models, run all data checks, and summarise the results per table."""
+    warehouse, raw = warehouse or Warehouse.scratch(spark), RawTables.in_folder(spark, data_dir)
+    run = runs.build_and_check(warehouse, raw, as_of, BuildOptions(full_refresh=True))
     return summarise_tables(run.checks.results)
 
 
-def seed_run_test(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Go from CSV lines to checked marts, and summarise every table on the way."""
-    warehouse = Warehouse.scratch(spark)
+def seed_run_test(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Go from CSV files to checked marts, and summarise every table on the way."""
+    warehouse = warehouse or Warehouse.scratch(spark)
     run = runs.seed_build_and_check(warehouse, landing.csv_lines(spark, data_dir), as_of)
     return runs.summarise_seeded_run(warehouse, run)
 
 
-def batch_files_to_marts(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def batch_files_to_marts(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Go from JSON batch files to the marts, and return the daily revenue report."""
-    files = landing.batch_files(spark, data_dir)
-    return runs.load_batches_and_build(Warehouse.scratch(spark), files, as_of)["rpt_daily_revenue"]
+    warehouse, files = warehouse or Warehouse.scratch(spark), landing.batch_files(spark, data_dir)
+    return runs.load_batches_and_build(warehouse, files, as_of)["rpt_daily_revenue"]
 
 
-def api_polls_to_marts(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def api_polls_to_marts(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Go from API polls through written JSON batches to the marts, and return the products."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = warehouse or Warehouse.scratch(spark)
     outbox = Outbox(spark, warehouse.folder("landing", "outbox"))
     outbox.ingest(read_table(spark, data_dir, "api_fetches"))
     return runs.load_batches_and_build(warehouse, outbox.as_files(), as_of)["dim_products"]

@@ -66,17 +66,19 @@ def run_checks(
         by_table[check.table].append(check)
     store = warehouse if store_failures else None
     counted = concurrently([partial(_count, group, tables, store) for group in by_table.values()])
-    outcomes = {check: _outcome(check, found) for part in counted for check, found in part.items()}
+    found = {check: failures for part in counted for check, failures in part.items()}
 
     run = (time.time_ns() // 1000, datetime.now(UTC).replace(tzinfo=None))
     rows = [
-        (*run, check.id, check.table, check.column, check.name, check.severity, *outcome)
-        for check, outcome in outcomes.items()
+        (*run, check.id, check.table, check.column, check.name, check.severity, *_outcome(check, n))
+        for check, n in found.items()
     ]
     results = small_frame(warehouse.spark, rows, _RESULT_SCHEMA)
     warehouse.table(CHECK_RESULTS).upsert(results, ["finished_at", "run_id"])
-    failed = any(check.severity == "error" and outcomes[check][0] != 0 for check in checks)
-    return CheckRun(results, failed)
+    fatal = [check for check in checks if check.severity == "error" and found[check] != 0]
+    if fatal:
+        _LOG.warning("the run failed: %d of %d data checks did not pass", len(fatal), len(checks))
+    return CheckRun(results, failed=bool(fatal))
 
 
 def _count(

@@ -58,6 +58,16 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def staged(rows: DataFrame) -> DataFrame:
+    """Write `rows` to the shared folder as Parquet and read them back.
+
+    Unlike a checkpoint, the result has a known size and can be read by column and filter.
+    """
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` cached for the block. A cache that someone else holds is left alone."""
@@ -72,16 +82,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def spread(table: DataFrame, key: str) -> DataFrame:
-    """Share out a freshly read table that is too small for Spark to split over the cores.
-
-    This pays where each row is costly to parse or write. A large table is returned as it is.
-    """
-    splits = table.rdd.getNumPartitions()
-    tasks = min(table.sparkSession.sparkContext.defaultParallelism, splits * 8)
-    return table.repartition(tasks, key) if tasks > 2 * splits else table
-
-
 def submit[T](pool: ThreadPoolExecutor, job: Callable[[], T]) -> Future[T]:
     """Start a job in a thread that keeps the caller's job group, so it is cancelled with it."""
     return pool.submit(inheritable_thread_target(SparkSession.active())(job))

@@ -12,6 +12,7 @@ from pyspark.sql.types import DataType
 from storemart.functions.dates import parse_date
 from storemart.operators.joins import lookup_join
 from storemart.schemas import DATE, RAW_SCHEMAS, TEXT, record
+from storemart.session import staged
 
 _QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
@@ -32,35 +33,30 @@ LOADED = "loaded"
 def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The numbered lines of the `.csv` files in and below a folder, one record per line.
 
-    A file belongs to the raw table with whose name its own name, or its folder's, begins. Large
-    files are read in parallel blocks; a first pass counts each block's lines to number them.
+    A file belongs to the raw table with whose name its own name, or else its folder's, begins.
+    Large files are read in parallel blocks, and a line's number follows from the sizes of the
+    blocks before it. The lines are staged in the shared folder first, because a second scan might
+    cut the files into other blocks.
     """
-    text = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter="*.csv")
-    lines = text.select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("csv_text"),
+    names = F.col("_metadata.file_name"), F.substring_index("_metadata.file_path", "/", -2)
+    tables = [F.when(name.startswith(table), table) for name in names for table in RAW_SCHEMAS]
+    lines = staged(
+        spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter="*.csv").select(
+            F.monotonically_increasing_id().alias("line_id"),
+            F.coalesce(*tables).alias("dataset"),
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.col("value").alias("csv_text"),
+        )
     )
     blocks = lines.groupBy("file_name", "block").agg(
-        F.min("position").alias("first_position"), F.count("*").alias("lines")
-    )
-    lines_through = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
-    shift = lines_through - F.col("lines") + 1 - F.col("first_position")
-    table_in_path = f".*/({'|'.join(RAW_SCHEMAS)})[^/]*(/[^/]*)?$"
-    numbering = blocks.select(
-        "file_name",
-        "block",
-        shift.alias("shift"),
-        F.regexp_extract("file_name", table_in_path, 1).alias("dataset"),
-    )
-    return lookup_join(lines, numbering, ["file_name", "block"]).select(
-        F.col("position").alias("line_id"),
-        "dataset",
-        "file_name",
-        (F.col("position") + F.col("shift")).alias("line_no"),
-        "csv_text",
+        F.max("line_id").alias("last_id"), F.count("*").alias("lines")
     )
+    last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
+    shifts = blocks.select("file_name", "block", (last_line_no - F.col("last_id")).alias("shift"))
+    line_no = (F.col("line_id") + F.col("shift")).alias("line_no")
+    numbered = lookup_join(lines, staged(shifts), ["file_name", "block"])
+    return numbered.select("line_id", "dataset", "file_name", line_no, "csv_text")
 
 
 def parse_csv_lines(lines: DataFrame, dataset: str) -> DataFrame:

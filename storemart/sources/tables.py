@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from storemart.schemas import INPUT_SCHEMAS, RAW_SCHEMAS
-from storemart.session import spread
 from storemart.warehouse.catalog import sql_name
 from storemart.warehouse.files import Folder
 from storemart.warehouse.table import StoredTable
@@ -14,6 +13,9 @@ from storemart.warehouse.table import StoredTable
 # Bounds the work of one micro-batch when a stream starts on a large backlog.
 MAX_BYTES_PER_TRIGGER = 64 * 2**30
 
+_BYTES_WORTH_A_TASK = 2**18
+_SPLIT_BY_SPARK_FROM = 2**24
+
 
 class SourceSchemaError(ValueError):
     """A raw table lacks a declared column, or holds it with another type."""
@@ -31,7 +33,7 @@ class RawTables:
         """The raw tables that lie in a data folder."""
         root = Folder(spark, data_dir).path
         frames = {name: read_table(spark, data_dir, name) for name in RAW_SCHEMAS}
-        frames["raw_order_items"] = spread(frames["raw_order_items"], "order_id")
+        frames["raw_order_items"] = read_spread(spark, data_dir, "raw_order_items", "order_id")
         return cls(frames, {name: sql_name("parquet", f"{root}/{name}.parquet") for name in frames})
 
     @classmethod
@@ -62,6 +64,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_spread(spark: SparkSession, data_dir: str, name: str, key: str) -> DataFrame:
+    """An input table, shared out by `key` if it is too small for Spark to split over the cores.
+
+    This pays where each row is costly to parse or write. A large table is not shuffled.
+    """
+    table, size = read_table(spark, data_dir, name), Folder(spark, data_dir).size(f"{name}.parquet")
+    tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
+    return table.repartition(tasks, key) if size < _SPLIT_BY_SPARK_FROM and tasks > 1 else table
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream: the files it has now, then those added to it."""
     reader = spark.readStream.schema(INPUT_SCHEMAS[name])

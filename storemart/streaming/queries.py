@@ -1,4 +1,7 @@
-"""Each stream run over the input that is waiting in a data folder, returning its stored table."""
+"""Each stream run over the input that is waiting in a data folder, returning its stored table.
+
+A stream starts afresh in a scratch warehouse, or resumes in the `warehouse` of an earlier call.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,62 +14,81 @@ from storemart.streaming.runner import UNTIL_DONE
 from storemart.warehouse.layers import Warehouse
 
 
-def stream_api_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_api_ingest(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Turn the API polls into JSON batches, and return the hourly totals of what was ingested."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = warehouse or Warehouse.scratch(spark)
     outbox = Outbox(spark, warehouse.folder("landing", "outbox"))
     polls.ingest_polls(warehouse, stream_table(spark, data_dir, "api_fetches"), outbox, UNTIL_DONE)
     return warehouse.table(polls.HOURLY_INTAKE).read()
 
 
-def stream_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_batch_load(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Upsert the batch files into the raw tables, and return the order fact kept with them."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = warehouse or Warehouse.scratch(spark)
     batches.load_batch_files(warehouse, arriving_batch_files(spark, data_dir), UNTIL_DONE)
     fact = warehouse.table(batches.LANDED_ORDERS).read()
     return fact.drop("order_year", "order_month", "is_completed")
 
 
-def stream_batch_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_batch_validation(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The verdict on every batch file."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = warehouse or Warehouse.scratch(spark)
     batches.validate_batch_files(warehouse, arriving_batch_files(spark, data_dir), UNTIL_DONE)
     return warehouse.table(batches.VERDICTS).read().drop("landed_at")
 
 
-def stream_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_customer_history(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The type-2 history of the customers in the batch files."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = warehouse or Warehouse.scratch(spark)
     batches.track_customers(warehouse, arriving_batch_files(spark, data_dir), UNTIL_DONE)
     return warehouse.table(batches.CUSTOMER_HISTORY).read()
 
 
-def stream_fct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_fct_orders(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The order fact at every order's latest delivery."""
-    warehouse, feed = Warehouse.scratch(spark), stream_table(spark, data_dir, "order_feed")
+    warehouse = warehouse or Warehouse.scratch(spark)
     items = Models.in_folder(spark, data_dir)["stg_order_items"]
-    orders.maintain_order_fact(warehouse, feed, items, UNTIL_DONE)
+    orders.maintain_order_fact(warehouse, _feed(spark, data_dir), items, UNTIL_DONE)
     return warehouse.table(orders.LIVE_ORDERS).read()
 
 
-def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_revenue(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The daily revenue report at every order's latest delivery."""
-    warehouse, feed = Warehouse.scratch(spark), stream_table(spark, data_dir, "order_feed")
-    models = Models.in_folder(spark, data_dir)
+    warehouse, models = warehouse or Warehouse.scratch(spark), Models.in_folder(spark, data_dir)
     items, products = models["stg_order_items"], models["stg_products"]
-    orders.maintain_daily_revenue(warehouse, feed, items, products, UNTIL_DONE)
+    orders.maintain_daily_revenue(warehouse, _feed(spark, data_dir), items, products, UNTIL_DONE)
     return warehouse.table(orders.LIVE_DAILY_REVENUE).read().drop("order_year", "order_month")
 
 
-def stream_order_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_order_intake(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The order deliveries per five-minute window and region."""
-    warehouse = Warehouse.scratch(spark)
-    orders.monitor_intake(warehouse, stream_table(spark, data_dir, "order_feed"), UNTIL_DONE)
+    warehouse = warehouse or Warehouse.scratch(spark)
+    orders.monitor_intake(warehouse, _feed(spark, data_dir), UNTIL_DONE)
     return warehouse.table(orders.ORDER_INTAKE).read()
 
 
-def stream_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_status_changes(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Every order's status transitions."""
-    warehouse = Warehouse.scratch(spark)
-    orders.track_status_changes(warehouse, stream_table(spark, data_dir, "order_feed"), UNTIL_DONE)
+    warehouse = warehouse or Warehouse.scratch(spark)
+    orders.track_status_changes(warehouse, _feed(spark, data_dir), UNTIL_DONE)
     return warehouse.table(orders.STATUS_CHANGES).read()
+
+
+def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_table(spark, data_dir, "order_feed")

@@ -10,8 +10,9 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._as_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._fs = self._as_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
-        self.path: str = self._fs.makeQualified(self._as_path(path)).toString()
+        location = self._as_path(str(path))
+        self._fs = location.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path: str = self._fs.makeQualified(location).toString()
 
     def has(self, name: str) -> bool:
         """Whether the folder holds a file or folder of that name."""
@@ -23,6 +24,10 @@ class Folder:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if name.startswith(prefix))
 
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files of a subfolder."""
+        return self._fs.getContentSummary(self._child(name)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._child(name))

@@ -1,5 +1,7 @@
 """Every query that SQL can state returns what its SQL definition does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from storemart.catalogue import ready_made_queries
@@ -9,6 +11,19 @@ from tests.support import assert_matches_definition
 QUERIES = ready_made_queries()
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, mixed_dir):
+    """The selected comparisons, run side by side. Queries must not disturb one another."""
+
+    def compare(name):
+        assert_matches_definition(QUERIES[name](spark, mixed_dir), name, mixed_dir)
+
+    selected = [test for test in request.session.items if test.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        names = [test.callspec.params["name"] for test in selected]
+        yield {name: pool.submit(compare, name) for name in names}
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if is_defined(name)])
-def test_query_matches_its_definition(spark, mixed_dir, name):
-    assert_matches_definition(QUERIES[name](spark, mixed_dir), name, mixed_dir)
+def test_query_matches_its_definition(comparisons, name):
+    comparisons[name].result()

@@ -57,6 +57,23 @@ def test_csv_files_load_and_bad_lines_keep_their_place(spark, warehouse, tmp_pat
     assert queries.seed_load(spark, str(tmp_path)).select("line_id").distinct().count() == 1001
 
 
+def test_exported_seeds_load_back_except_for_empty_text(spark, tmp_path):
+    texts = [text for text in awkward.ODD_TEXTS if "\n" not in text]
+    data_dir = write_data_folder(
+        tmp_path / "data",
+        raw_orders=[(2**62, None, date(1500, 3, 1), text, " x ", None) for text in texts] * 2,
+        raw_order_items=awkward.raw_order_items,
+        raw_products=[(1, "", "Home", "Luz", 5), (1, None, "Home", "Luz", 5)],
+    )
+    lines = len(awkward.raw_order_items)
+    assert rows_of(queries.seed_export(spark, data_dir, str(tmp_path / "seeds"))) == [
+        ("raw_customers", 0, 0, 0),
+        ("raw_order_items", lines, lines, 0),
+        ("raw_orders", 2 * len(texts), 2 * len(texts), 0),
+        ("raw_products", 2, 2, 1),
+    ]
+
+
 def test_any_text_survives_csv_quoting(spark):
     draw, records, lines = random.Random(4), [], []
     for n in range(2000):

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
@@ -19,6 +19,8 @@ from storemart.models.graph import Models
 from storemart.schemas import CATEGORIES
 from tests.support import assert_same_rows, frame, rows_of, sql_over
 
+MEASURES = "customer_id bigint, recency_days int, orders bigint, revenue int"
+
 
 @pytest.fixture
 def large_dir(samples):
@@ -51,9 +53,18 @@ def test_clusters_are_tighter_than_a_split_at_the_means(spark, large_dir):
     assert scatter(customers.cluster) <= scatter([points.recency_days > 0, points.orders > 0])
 
 
+def test_four_kinds_of_customer_are_found_beside_a_huge_account(spark):
+    draw, kinds = random.Random(7), [(5, 2, 50), (5, 60, 9000), (600, 2, 50), (600, 60, 9000)]
+    rows = [
+        (n, *(int(value * draw.uniform(1, 1.5)) for value in kinds[n % 4])) for n in range(400)
+    ]
+    clustered = cluster_customers(frame(spark, MEASURES, [*rows, (401, 0, 10**6, 10**9)]))
+    assert len({(row.customer_id % 4, row.cluster) for row in clustered.collect()}) == 4
+    assert clustered.select("cluster").distinct().count() == 4
+
+
 def test_identical_customers_share_a_cluster(spark):
-    schema = "customer_id bigint, recency_days int, orders bigint, revenue int"
-    clustered = cluster_customers(frame(spark, schema, [(n, 0, 1, -5) for n in range(3)]))
+    clustered = cluster_customers(frame(spark, MEASURES, [(n, 0, 1, -5) for n in range(3)]))
     assert rows_of(clustered, "cluster") == [(0,)] * 3
 
 
@@ -176,6 +187,16 @@ def test_the_forecast_beats_the_mean_of_the_last_month(spark, large_dir):
     assert error <= 0.9 * (february - actual).abs().sum()
 
 
+def test_a_steady_weekly_pattern_is_continued(spark):
+    days = [date(2025, 1, 6) + timedelta(n) for n in range(448)]
+    rows = [("North", day, 100 * day.weekday()) for day in days if day.weekday()]
+    rows += [("Closed", days[0], 1), ("Future", days[-1], 9)]
+    counts = frame(spark, "region string, report_date date, orders bigint", rows)
+    forecast = forecast_orders(counts, days[0], days[-29]).toPandas()
+    assert forecast.region.value_counts().to_dict() == {"North": 28, "Closed": 28}
+    assert list(forecast.forecast_orders) == pytest.approx(list(forecast.actual_orders), abs=0.1)
+
+
 def test_orders_outside_the_history_do_not_influence_the_forecast(spark, mixed_dir):
     counts = daily_order_counts(Models.in_folder(spark, mixed_dir)["stg_orders"])
     first, last = queries.FORECAST_HISTORY

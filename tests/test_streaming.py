@@ -17,7 +17,6 @@ from storemart.sources.tables import stream_table
 from storemart.streaming import batches, orders
 from storemart.streaming.runner import UNTIL_DONE, Schedule, run_stream
 from storemart.warehouse.files import Folder
-from storemart.warehouse.layers import Warehouse
 from tests.awkward import batch
 from tests.support import assert_matches_definition, frame, rows_of, stop_at, write_table
 
@@ -36,9 +35,8 @@ from tests.support import assert_matches_definition, frame, rows_of, stop_at, wr
     ],
 )
 def test_any_order_and_a_restart_give_the_same_result(
-    spark, mixed_rows, mixed_dir, open_warehouse, tmp_path, monkeypatch, name, source, stop_at_write
+    spark, mixed_rows, mixed_dir, open_warehouse, tmp_path, name, source, stop_at_write
 ):
-    monkeypatch.setattr(Warehouse, "scratch", lambda spark: open_warehouse())
     for table in ("raw_order_items", "raw_products"):
         write_table(tmp_path / f"{table}.parquet", table, mixed_rows[table])
     rows = random.Random(5).sample(mixed_rows[source], len(mixed_rows[source]))
@@ -47,7 +45,7 @@ def test_any_order_and_a_restart_give_the_same_result(
         write_table(tmp_path / f"{source}.parquet" / f"{part}.parquet", source, rows[part::3])
 
     def run():
-        return ready_made_queries()[name](spark, str(tmp_path))
+        return ready_made_queries()[name](spark, str(tmp_path), open_warehouse())
 
     land(0)
     run()
