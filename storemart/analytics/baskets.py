@@ -7,14 +7,14 @@ from storemart.operators.itemsets import frequent_itemsets
 from storemart.operators.joins import lookup_join
 from storemart.operators.ranking import top_per_group
 from storemart.schemas import COMPLETED
-from storemart.session import checkpointed
+from storemart.session import materialized
 
 
 def basket_members(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """The distinct pairs of `basket` (a completed order) and `item` (a product), checkpointed."""
+    """The distinct pairs of `basket` (a completed order) and `item` (a product), written out."""
     completed = orders.where(F.col("status") == COMPLETED).select("order_id").distinct()
     bought = lookup_join(items.dropna(subset=["product_id"]), completed, "order_id", "left_semi")
-    return checkpointed(bought.select("order_id", "product_id").toDF("basket", "item").distinct())
+    return materialized(bought.select("order_id", "product_id").toDF("basket", "item").distinct())
 
 
 def companions(members: DataFrame, count: int = 5, min_baskets: int = 2) -> DataFrame:

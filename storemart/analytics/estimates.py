@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from storemart.functions.dates import month_label
 from storemart.quality.profiling import SKETCH_BITS
-from storemart.session import checkpointed
+from storemart.session import materialized
 from storemart.warehouse.table import TableSpec
 
 DAILY_REACH = TableSpec("reporting", "daily_customer_sketches")
@@ -79,4 +79,4 @@ def _sketched_leaders(products: DataFrame, count: int) -> DataFrame:
         F.expr(f"approx_top_k_accumulate(product_id, {_TRACKED_PRODUCTS}) AS sketch")
     )
     merged = sketches.agg(F.expr(f"approx_top_k_combine(sketch, {_TRACKED_PRODUCTS}) AS sketch"))
-    return checkpointed(merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {count}))"))
+    return materialized(merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {count}))"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from storemart.analytics.revenue import recognised_sales
 from storemart.functions.money import EUROS, percent, sum_as_euros
 from storemart.operators.ranking import top_per_group, with_running_totals
-from storemart.session import checkpointed
+from storemart.session import materialized
 
 
 def top_by_region_and_month(lines: DataFrame, count: int = 5) -> DataFrame:
@@ -16,7 +16,7 @@ def top_by_region_and_month(lines: DataFrame, count: int = 5) -> DataFrame:
     region are ever sorted together.
     """
     market = F.struct("region", "order_year", "order_month").alias("market")
-    sales = checkpointed(
+    sales = materialized(
         recognised_sales(lines)
         .where(F.col("order_date").isNotNull())
         .groupBy("region", "order_year", "order_month", "product_id")
@@ -68,7 +68,7 @@ def price_drift(enriched: DataFrame) -> DataFrame:
 
 def revenue_concentration(lines: DataFrame) -> DataFrame:
     """All products that earn something, best first, with the cumulative share of revenue."""
-    earners = checkpointed(
+    earners = materialized(
         recognised_sales(lines)
         .groupBy("product_id")
         .agg(sum_as_euros(F.col("cents")).alias("revenue"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from storemart.functions.dates import month_label
 from storemart.functions.money import or_zero, percent, ratio
 from storemart.operators.joins import union_all
-from storemart.session import checkpointed
+from storemart.session import materialized
 
 TOP_CATEGORIES = 10
 
@@ -103,7 +103,7 @@ def all_panels(shown: DataFrame) -> DataFrame:
     The orders are read once, and added up both per customer and per combination of labels.
     """
     labels = ["order_date", "region", "status", "category", "customer_segment"]
-    sums = checkpointed(
+    sums = materialized(
         shown.withColumn("order_date", F.trunc("order_date", "month"))
         .groupingSets([labels, ["customer_id"]], *labels, "customer_id")
         .agg(

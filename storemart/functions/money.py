@@ -55,8 +55,8 @@ def percent(part: Column, whole: Column) -> Column:
 def growth_pct(current: Column, previous: Column) -> Column:
     """The change between two euro amounts in percent, to two places; null unless `previous` > 0.
 
-    Decimal division would round at the sixth place first, which can tip the second. The quotient
-    is cut off after the third place instead, and rounded once.
+    A decimal quotient is rounded at the sixth place, which can tip the second. Here it is cut off
+    after the third place instead, and rounded once.
     """
     scaled = (current - previous) * 100_000
     thousandths = (scaled - scaled % previous) / previous

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from storemart.models.staging import stg_customers
 from storemart.operators.components import connected_components
 from storemart.operators.joins import lookup_join
-from storemart.session import checkpointed
+from storemart.session import materialized
 
 # An address that more accounts than this have held is a placeholder, not a person.
 PLACEHOLDER_ABOVE = 10
@@ -18,7 +18,7 @@ def identity_groups(sightings: DataFrame, placeholder_above: int = PLACEHOLDER_A
     `sightings` has `customer_id` and `email`, from any time. Each holder of an address is linked
     to its first holder only, which connects the same accounts as linking all of them pairwise.
     """
-    held = checkpointed(stg_customers.clean(sightings.select("customer_id", "email")).distinct())
+    held = materialized(stg_customers.clean(sightings.select("customer_id", "email")).distinct())
     shared = (
         held.where(F.col("email") != "")
         .groupBy("email")

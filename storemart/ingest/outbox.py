@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from storemart.ingest.polls import record_counts, records_without_id, reshape_polls, total_cents
-from storemart.schemas import BIGINT, TEXT, record
+from storemart.schemas import BIGINT, record
 from storemart.session import concurrently
 from storemart.sources.batch_files import BATCH_SCHEMA
 from storemart.warehouse.files import Folder
@@ -22,6 +22,8 @@ from storemart.warehouse.files import Folder
 _BATCHES, _REJECTED, _DAY = "batches", "rejected", "batch_date"
 _POLL_ID = record(fetch_id=BIGINT)
 _NO_LIMIT = 0
+# How every written batch begins. Matching it spares parsing the whole document twice.
+_BATCH_HEAD = r'\A\{"fetch_id":(-?\d+),"batch_timestamp":"([^"]*)"'
 
 
 class Outbox:
@@ -59,11 +61,11 @@ class Outbox:
     def as_files(self) -> DataFrame:
         """The written batches in the form that the batch loaders take, one row per batch."""
         lines = self._spark.read.text(self._day_folders(_BATCHES))
-        head = F.from_json("value", record(fetch_id=BIGINT, batch_timestamp=TEXT))
+        fetch_id, timestamp = (F.regexp_extract("value", _BATCH_HEAD, part) for part in (1, 2))
         return lines.select(
-            head["fetch_id"].alias("file_id"),
+            fetch_id.cast("bigint").alias("file_id"),
             F.col("_metadata.file_path").alias("file_name"),
-            head["batch_timestamp"].try_cast("timestamp_ntz").alias("landed_at"),
+            timestamp.cast("timestamp_ntz").alias("landed_at"),
             F.col("value").alias("body"),
         )
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from storemart.operators.joins import lookup_join
 from storemart.schemas import CATEGORIES
-from storemart.session import checkpointed
+from storemart.session import materialized
 
 _WORD_BREAK = r"[^\p{L}\p{M}\p{N}]+"
 # How many products' worth of the overall category mix is blended into the counts of each word.
@@ -20,7 +20,7 @@ def predict_categories(products: DataFrame) -> DataFrame:
     agreement with `known_category` is an honest measure of accuracy.
     """
     accepted = F.when(F.col("category").isin(*CATEGORIES), F.col("category"))
-    labels = checkpointed(
+    labels = materialized(
         products.groupBy("product_id").agg(F.min(accepted).alias("known_category"))
     )
     tallies = [F.count_if(_is(category)).alias(category) for category in CATEGORIES]
@@ -28,7 +28,7 @@ def predict_categories(products: DataFrame) -> DataFrame:
 
     word = F.explode(F.split(F.lower("product_name"), _WORD_BREAK)).alias("word")
     named = products.select("product_id", word).where(F.col("word") != "").distinct()
-    words = checkpointed(named.join(labels, "product_id"))
+    words = materialized(named.join(labels, "product_id"))
     counted = lookup_join(words, words.groupBy("word").agg(*tallies), "word", "inner")
 
     labelled = F.col("known_category").isNotNull().cast("int")

@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storemart.session import checkpointed
+from storemart.session import materialized
 
 HORIZON = timedelta(365)
 
@@ -18,7 +18,7 @@ def predict_churn(orders: DataFrame, cutoff: date) -> DataFrame:
     A logistic regression learns from the customers of one year earlier, whose outcome was known
     at the cut-off. Orders after the cut-off only fill `churned`, against which to test the risk.
     """
-    customers = checkpointed(
+    customers = materialized(
         orders.dropna(subset=["customer_id", "order_date"])
         .groupBy("customer_id")
         .agg(_standing(cutoff - HORIZON).alias("past"), _standing(cutoff).alias("present"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storemart.functions.money import or_zero
-from storemart.session import cached, checkpointed, concurrently
+from storemart.session import cached, concurrently, materialized
 
 _MEASURES = ("recency_days", "orders", "revenue")
 _SEEDS = (1, 2, 3)
@@ -36,7 +36,7 @@ def cluster_customers(measures: DataFrame, clusters: int = 4) -> DataFrame:
     K-means can settle in a poor optimum, for instance by spending a cluster on one huge account.
     It is started several times and the tightest result is kept.
     """
-    measures = checkpointed(measures)
+    measures = materialized(measures)
     if measures.isEmpty():
         return measures.withColumn("cluster", F.lit(0))
 

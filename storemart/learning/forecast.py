@@ -8,7 +8,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storemart.session import checkpointed
+from storemart.session import materialized
 
 _LEVEL_DAYS = 28
 # Fifty-two weeks, so that a year earlier is the same weekday.
@@ -30,7 +30,7 @@ def forecast_orders(counts: DataFrame, first: date, last: date, days: int = 28)
     Small regions are noisy, so their level and weekday pattern lean on those of the whole shop.
     """
     day = F.col("report_date")
-    counts = checkpointed(counts.where(day.between(F.lit(first), F.lit(last + timedelta(days)))))
+    counts = materialized(counts.where(day.between(F.lit(first), F.lit(last + timedelta(days)))))
     history = counts.where(day <= F.lit(last)).withColumn("age", F.datediff(F.lit(last), day))
     known_days = (last - first).days + 1
 

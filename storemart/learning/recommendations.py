@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from storemart.operators.joins import lookup_join, union_all
 from storemart.operators.ranking import top_per_group, with_running_totals
-from storemart.session import checkpointed
+from storemart.session import materialized
 
 # How many purchases' worth of the whole shop's taste every customer is assumed to share.
 PRIOR = 5.0
@@ -39,14 +39,13 @@ def recommend(purchases: DataFrame, products: DataFrame, count: int = 10) -> Dat
     shelves = products.groupBy("product_id").agg(
         F.coalesce(F.min("subcategory"), F.lit("")).alias("shelf")
     )
-    bought = checkpointed(lookup_join(purchases, shelves, "product_id", "inner"))
+    bought = materialized(lookup_join(purchases, shelves, "product_id", "inner"))
     listed = bought.withColumn("shelf", F.explode(F.array("shelf", F.lit(_WHOLE_SHOP))))
     ranking = _ranking(listed)
 
     candidates = lookup_join(_positions(listed, ranking, count), ranking.drop("shelf"), "position")
-    scores = candidates.where(_score() >= F.col("floor")).select(
-        "customer_id", "product_id", _score().alias("score")
-    )
+    scored = candidates.withColumn("score", _score("buyers"))
+    scores = scored.where("score >= floor").select("customer_id", "product_id", "score")
     # Purchases enter as rows without a score, which rules their products out.
     unbought = (
         union_all([scores, bought.drop("shelf")])
@@ -58,11 +57,11 @@ def recommend(purchases: DataFrame, products: DataFrame, count: int = 10) -> Dat
     return best.select("customer_id", "sort_order", "product_id", "score")
 
 
-def _score() -> Column:
+def _score(buyers: str) -> Column:
     """The score of a product with so many `buyers`, on one of a customer's lists."""
     on_shelf = F.when(F.col("shelf") != _WHOLE_SHOP, F.col("purchases")).otherwise(0)
     weight = on_shelf / F.col("shelf_buyers") + PRIOR / F.col("shop_buyers")
-    return F.col("buyers") * weight / (F.col("all_purchases") + PRIOR)
+    return F.col(buyers) * weight / (F.col("all_purchases") + PRIOR)
 
 
 def _ranking(listed: DataFrame) -> DataFrame:
@@ -70,7 +69,7 @@ def _ranking(listed: DataFrame) -> DataFrame:
     popularity = listed.groupBy("shelf", "product_id").agg(F.count("*").alias("buyers"))
     order = [F.col("shelf"), F.desc("buyers"), F.col("product_id")]
     ranked = with_running_totals(popularity, order, position=F.lit(1))
-    return checkpointed(ranked.select("position", *popularity.columns))
+    return materialized(ranked.select("position", *popularity.columns))
 
 
 def _positions(listed: DataFrame, ranking: DataFrame, count: int) -> DataFrame:
@@ -83,6 +82,7 @@ def _positions(listed: DataFrame, ranking: DataFrame, count: int) -> DataFrame:
     lists = ranking.groupBy("shelf").agg(
         F.min("position").alias("top"),
         F.max("position").alias("bottom"),
+        F.max("buyers").alias("top_buyers"),
         F.sum("buyers").alias("shelf_buyers"),
         F.lit(shop_buyers).alias("shop_buyers"),
     )
@@ -96,7 +96,8 @@ def _positions(listed: DataFrame, ranking: DataFrame, count: int) -> DataFrame:
     return (
         lookup_join(ranges, ranking.drop("product_id"), ["shelf", "position"])
         .withColumn("all_purchases", F.max("purchases").over(customer))
-        .withColumn("floor", F.zeroifnull(F.max(_score()).over(customer)))
+        .withColumn("floor", F.zeroifnull(F.max(_score("buyers")).over(customer)))
+        .where(_score("top_buyers") >= F.col("floor"))
         .drop("buyers")
         .withColumn("stride", F.explode(F.sequence("top", last, F.lit(_STRIDE))))
         .withColumn("position", F.explode(F.sequence("stride", stride_end)))

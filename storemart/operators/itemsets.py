@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storemart.operators.joins import lookup_join, union_all
-from storemart.session import checkpointed
+from storemart.session import materialized
 
 OVERSIZED_ABOVE = 256
 _MASK_BITS = 63
@@ -40,7 +40,7 @@ def frequent_itemsets(
     `members` holds distinct pairs of `basket` and `item`. It is read several times.
     """
     marked = members.withColumn("bit", _oversized_bit(members, oversized_above))
-    singles = checkpointed(
+    singles = materialized(
         marked.groupBy("item")
         .agg(F.count("*").alias("baskets"), F.bit_or("bit").alias("mask"))
         .where(F.col("baskets") >= min_baskets)
@@ -62,10 +62,10 @@ def frequent_itemsets(
     levels = []
     for size in range(2, max_size + 1):
         items = [f"item_{place}" for place in range(1, size + 1)]
-        proposed = _extend(checkpointed(found), items)
+        proposed = _extend(materialized(found), items)
         frequent = _count(proposed, items).where(F.col("baskets") >= min_baskets)
         if size < max_size:
-            frequent = checkpointed(frequent)
+            frequent = materialized(frequent)
             found = lookup_join(proposed, frequent.select(items), items, "left_semi")
         levels.append(frequent.select(F.sort_array(F.array(items)).alias("items"), "baskets"))
     return Itemsets(singles.select("item", "baskets"), union_all(levels))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storemart.session import checkpointed
+from storemart.session import materialized
 
 
 def top_per_group(
@@ -24,9 +24,9 @@ def with_running_totals(rows: DataFrame, order: Sequence[Column], **terms: Colum
 
     The running sum of 1 is the row's rank. Rows are cut into ranges of the order, each range is
     summed on its own, and only one subtotal per range is brought together. The ranges come from
-    sampling, so they are checkpointed: a recomputed task must not draw other borders.
+    sampling, so they are written out: a recomputed task must not draw other borders.
     """
-    ranges = checkpointed(
+    ranges = materialized(
         rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
     )
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)

@@ -1,19 +1,21 @@
 """Ready-made data checks and profiles over the input tables in a data folder."""
 
+from collections import Counter
 from collections.abc import Sequence
 from datetime import date, datetime, time
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storemart.defaults import AS_OF
-from storemart.models.build import BuildOptions, build_models
 from storemart.models.graph import MODELS, Models
 from storemart.operators.joins import union_all
 from storemart.quality import assertions, profiling, results, suite
-from storemart.quality.checks import Check
+from storemart.quality.checks import Check, QueryCheck
 from storemart.quality.freshness import order_freshness
 from storemart.quality.runner import failures_table, run_checks
+from storemart.session import concurrently, materialized
 from storemart.sources.tables import RawTables, read_table
 from storemart.warehouse.layers import Warehouse
 
@@ -126,11 +128,12 @@ def check_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
 def _check_results(
     spark: SparkSession, data_dir: str, checks: Sequence[Check], as_of: date = AS_OF
 ) -> DataFrame:
-    """Build the checked models once, since each is read by several checks, and check them."""
-    warehouse = Warehouse.scratch(spark)
-    options = BuildOptions({check.table for check in checks} & MODELS.keys(), full_refresh=True)
-    models = build_models(warehouse, RawTables.in_folder(spark, data_dir), as_of, options)
-    run = run_checks(warehouse, models, checks)
+    """Check the models as they would be built. One that many checks scan is computed once."""
+    models = Models.over(RawTables.in_folder(spark, data_dir).frames, as_of)
+    scans = Counter(check.table for check in checks if isinstance(check, QueryCheck))
+    reused = [name for name in MODELS if scans[name] > 1]
+    models |= zip(reused, concurrently([partial(materialized, models[name]) for name in reused]))
+    run = run_checks(Warehouse.scratch(spark), models, checks)
     return run.results.select("table_name", "column_name", "check_name", "failures", "status")
 
 

@@ -53,12 +53,12 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder and cut their lineage."""
+    """Cut the lineage of `rows` with a reliable checkpoint, as a loop has to in each pass."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def staged(rows: DataFrame) -> DataFrame:
+def materialized(rows: DataFrame) -> DataFrame:
     """Write `rows` to the shared folder as Parquet and read them back.
 
     Unlike a checkpoint, the result has a known size and can be read by column and filter.

@@ -12,7 +12,7 @@ from pyspark.sql.types import DataType
 from storemart.functions.dates import parse_date
 from storemart.operators.joins import lookup_join
 from storemart.schemas import DATE, RAW_SCHEMAS, TEXT, record
-from storemart.session import staged
+from storemart.session import materialized
 
 _QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
@@ -35,12 +35,12 @@ def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
 
     A file belongs to the raw table with whose name its own name, or else its folder's, begins.
     Large files are read in parallel blocks, and a line's number follows from the sizes of the
-    blocks before it. The lines are staged in the shared folder first, because a second scan might
+    blocks before it. The lines are written to the shared folder first, because a second scan might
     cut the files into other blocks.
     """
     names = F.col("_metadata.file_name"), F.substring_index("_metadata.file_path", "/", -2)
     tables = [F.when(name.startswith(table), table) for name in names for table in RAW_SCHEMAS]
-    lines = staged(
+    lines = materialized(
         spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter="*.csv").select(
             F.monotonically_increasing_id().alias("line_id"),
             F.coalesce(*tables).alias("dataset"),
@@ -55,7 +55,7 @@ def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
     shifts = blocks.select("file_name", "block", (last_line_no - F.col("last_id")).alias("shift"))
     line_no = (F.col("line_id") + F.col("shift")).alias("line_no")
-    numbered = lookup_join(lines, staged(shifts), ["file_name", "block"])
+    numbered = lookup_join(lines, materialized(shifts), ["file_name", "block"])
     return numbered.select("line_id", "dataset", "file_name", line_no, "csv_text")
 
 
