@@ -78,8 +78,8 @@ def apply_extracts(
     )
     open_versions = table.read([UNDATED]) if table.exists() else None
     versions = advance_versions(open_versions, sightings, pending, "customer_id", snapshot.strategy)
-    progress = {"applied_through": max(pending, default=applied).isoformat()}
-    if open_versions is None:
-        table.overwrite(versions, **progress)
-    else:
-        table.merge(versions, replacing=open_versions.select("closed_at"), **progress)
+    closing = {table.period_of(run.date()) for run in pending}
+    if table.exists():
+        versions = versions.unionByName(table.read(closing))
+    last_run = max(pending, default=applied)
+    table.overwrite_periods([UNDATED, *closing], versions, applied_through=last_run.isoformat())

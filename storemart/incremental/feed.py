@@ -24,6 +24,23 @@ def orders_before(feed: DataFrame, cutoff: datetime) -> DataFrame:
     return stg_orders(newest(delivered, ["order_id"], ["loaded_at"]))
 
 
+def merge_feed_run(
+    fact: StoredTable,
+    feed: DataFrame,
+    items: DataFrame,
+    cutoff: datetime,
+    window: MergeWindow,
+    run: int,
+) -> None:
+    """One incremental load from the feed. The rows that it takes get its number as `last_run`."""
+    in_window = window.condition(fact)
+    if fact.exists():
+        # An order without any delivery in the window cannot qualify, so its history is not sorted.
+        feed = with_keys(feed, feed.where(in_window).select("order_id").distinct())
+    orders = orders_before(feed, cutoff).where(in_window).withColumn("last_run", F.lit(run))
+    merge_orders(fact, orders, items, carry=["last_run"], run=str(run))
+
+
 def merge_feed_runs(
     fact: StoredTable,
     feed: DataFrame,
@@ -31,18 +48,10 @@ def merge_feed_runs(
     cutoffs: Sequence[datetime],
     window: MergeWindow,
 ) -> None:
-    """Run one incremental load per cut-off. `last_run` numbers the last one that took a row.
-
-    The table records the last run that it holds, so a restart resumes by repeating that one.
-    """
-    resume_at = int(fact.notes().get("run", 1))
-    for run, cutoff in enumerate(cutoffs[resume_at - 1 :], resume_at):
-        in_window = window.condition(fact)
-        # An order without any delivery in the window cannot qualify, so its history is not sorted.
-        candidates = feed.where(in_window).select("order_id").distinct()
-        wanted = with_keys(feed, candidates) if fact.exists() else feed
-        orders = orders_before(wanted, cutoff).where(in_window).withColumn("last_run", F.lit(run))
-        merge_orders(fact, orders, items, carry=["last_run"], run=str(run))
+    """Run one load per cut-off. The table records the last one, so a restart resumes after it."""
+    done = int(fact.notes().get("run", 0))
+    for run, cutoff in enumerate(cutoffs[done:], done + 1):
+        merge_feed_run(fact, feed, items, cutoff, window, run)
 
 
 def fact_drift(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from storemart.session import concurrently
 from storemart.sources.batch_files import DATASETS, batch_records
 from storemart.sources.tables import RawTables
 from storemart.warehouse.layers import Warehouse
-from storemart.warehouse.table import TableSpec
+from storemart.warehouse.table import StoredTable, TableSpec
 from storemart.warehouse.upserts import upsert_newest
 
 BATCH_MINUTES = 5
@@ -45,18 +45,19 @@ def identified_records(batches: DataFrame, dataset: str) -> DataFrame:
 
 def load_records(warehouse: Warehouse, batches: DataFrame) -> None:
     """Keep every record with its file of origin in four tables, and quarantine rejected files."""
-    contents = {spec: batch_records(batches, name) for name, spec in RECORD_TABLES.items()}
-    contents[REJECTED_FILES] = _rejected_files(batches)
-    files = batches.select("file_id")
-    concurrently([partial(warehouse.table(s).merge, rows, files) for s, rows in contents.items()])
+    writes = [
+        partial(_replace_by_file, warehouse.table(spec), batch_records(batches, dataset), batches)
+        for dataset, spec in RECORD_TABLES.items()
+    ]
+    concurrently([*writes, partial(_quarantine_files, warehouse, batches)])
 
 
 def upsert_records(warehouse: Warehouse, batches: DataFrame) -> None:
     """Keep the newest record per id in the four raw tables, and quarantine what is unusable."""
-    files = batches.select("file_id")
+    without_id = warehouse.table(RECORDS_WITHOUT_ID)
     writes = [
-        partial(warehouse.table(REJECTED_FILES).merge, _rejected_files(batches), files),
-        partial(warehouse.table(RECORDS_WITHOUT_ID).merge, _records_without_id(batches), files),
+        partial(_quarantine_files, warehouse, batches),
+        partial(_replace_by_file, without_id, _records_without_id(batches), batches),
     ]
     for dataset, spec in RAW_TABLES.items():
         records, key = identified_records(batches, dataset), [RECORD_KEYS[dataset]]
@@ -90,9 +91,16 @@ def cadence_gaps(batches: DataFrame, minutes: int = BATCH_MINUTES) -> DataFrame:
     )
 
 
-def _rejected_files(batches: DataFrame) -> DataFrame:
-    rejected = batches.where(F.col("problem").isNotNull())
-    return rejected.select("file_id", "file_name", "landed_at", "problem")
+def _replace_by_file(table: StoredTable, records: DataFrame, batches: DataFrame) -> None:
+    """With the timestamp in the key, only the periods of these batches are searched."""
+    table.merge(records, replacing=batches.select("batch_timestamp", "file_id"))
+
+
+def _quarantine_files(warehouse: Warehouse, batches: DataFrame) -> None:
+    """List the rejected files. One that has been repaired since leaves the list."""
+    files = batches.select("file_id", "file_name", "landed_at", "problem")
+    rejected = files.where(F.col("problem").isNotNull())
+    warehouse.table(REJECTED_FILES).merge(rejected, replacing=files.select("file_id"))
 
 
 def _records_without_id(batches: DataFrame) -> DataFrame:

@@ -1,4 +1,9 @@
-"""Predicting a product's category from the words of its name."""
+"""Predicting a product's category from the words of its name.
+
+The classifier is naive Bayes, whose model is a table of counts with a row per word and a column
+per category. A product's own label is subtracted from all counts before it is scored. Every
+prediction is thus held out, and its agreement with the known categories is an honest accuracy.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,49 +18,48 @@ _PRIOR_WEIGHT = 4.0
 
 
 def predict_categories(products: DataFrame) -> DataFrame:
-    """Every product's accepted category, if it has one, and the one its name suggests.
-
-    The classifier is naive Bayes, whose model is a table of counts per word. A product's own label
-    is subtracted from all counts before it is scored, so each prediction is held out, and the
-    agreement with `known_category` is an honest measure of accuracy.
-    """
+    """Every product's accepted category, if it has one, and the one its name suggests."""
     accepted = F.when(F.col("category").isin(*CATEGORIES), F.col("category"))
     labels = materialized(
         products.groupBy("product_id").agg(F.min(accepted).alias("known_category"))
     )
-    tallies = [F.count_if(_is(category)).alias(category) for category in CATEGORIES]
-    overall = labels.agg(*tallies).first().asDict()
-
     word = F.explode(F.split(F.lower("product_name"), _WORD_BREAK)).alias("word")
     named = products.select("product_id", word).where(F.col("word") != "").distinct()
     words = materialized(named.join(labels, "product_id"))
-    counted = lookup_join(words, words.groupBy("word").agg(*tallies), "word", "inner")
-
-    labelled = F.col("known_category").isNotNull().cast("int")
-    own = {category: _is(category).cast("int") for category in CATEGORIES}
-    others = sum(overall.values()) - labelled + len(CATEGORIES)
-    prior = {category: (overall[category] - own[category] + 1) / others for category in CATEGORIES}
-    with_word = sum(F.col(category) for category in CATEGORIES) - labelled + _PRIOR_WEIGHT
-    evidence = counted.groupBy("product_id").agg(
-        *(
-            F.sum(
-                F.log((F.col(c) - own[c] + _PRIOR_WEIGHT * prior[c]) / with_word / prior[c])
-            ).alias(c)
-            for c in CATEGORIES
-        )
+
+    counts = [F.zeroifnull(F.sum(_own(category))).alias(category) for category in CATEGORIES]
+    totals = labels.agg(*counts).first().asDict()
+    priors = {category: _prior(category, totals) for category in CATEGORIES}
+    evidence = (
+        lookup_join(words, words.groupBy("word").agg(*counts), "word", "inner")
+        .groupBy("product_id")
+        .agg(*(F.sum(_log_lift(name, prior)).alias(name) for name, prior in priors.items()))
     )
     # Rounding keeps the order of floating-point additions from deciding ties.
-    scores = {c: F.round(F.log(prior[c]) + F.zeroifnull(c), 9) for c in CATEGORIES}
+    scores = {name: F.round(F.log(prior) + F.zeroifnull(name), 9) for name, prior in priors.items()}
     scored = labels.join(evidence, "product_id", "left").withColumns(scores)
 
     best = F.greatest(*CATEGORIES)
+    winner = F.coalesce(*(F.when(F.col(category) == best, category) for category in CATEGORIES))
+    confidence = 1 / sum(F.exp(F.col(category) - best) for category in CATEGORIES)
     return scored.select(
-        "product_id",
-        "known_category",
-        F.coalesce(*(F.when(F.col(c) == best, c) for c in CATEGORIES)).alias("predicted_category"),
-        (1 / sum(F.exp(F.col(c) - best) for c in CATEGORIES)).alias("confidence"),
+        *labels.columns, winner.alias("predicted_category"), confidence.alias("confidence")
     )
 
 
-def _is(category: str) -> Column:
-    return F.col("known_category").eqNullSafe(category)
+def _own(*categories: str) -> Column:
+    """What the product itself adds to the counts of these categories: 1 or 0."""
+    return F.when(F.col("known_category").isin(*categories), 1).otherwise(0)
+
+
+def _prior(category: str, totals: dict[str, int]) -> Column:
+    """The category's smoothed share of all other labelled products."""
+    others = sum(totals.values()) - _own(*CATEGORIES)
+    return (totals[category] - _own(category) + 1) / (others + len(CATEGORIES))
+
+
+def _log_lift(category: str, prior: Column) -> Column:
+    """How much likelier the category is among the other products that have a word."""
+    others = sum(map(F.col, CATEGORIES)) - _own(*CATEGORIES)
+    share = (F.col(category) - _own(category) + _PRIOR_WEIGHT * prior) / (others + _PRIOR_WEIGHT)
+    return F.log(share / prior)

@@ -58,28 +58,26 @@ def reliability(runs: DataFrame) -> DataFrame:
 
     This tells chronic failures from new ones. A check listed twice in a run counts once.
     """
-    ids, failed, passed = (_entries(status)["unique_id"] for status in (None, "fail", "pass"))
-    listings = F.array(
-        F.struct(F.lit("ran").alias("outcome"), F.array_distinct(ids).alias("ids")),
-        F.struct(F.lit("fail").alias("outcome"), F.array_distinct(failed).alias("ids")),
-        F.struct(F.lit("pass").alias("outcome"), F.array_except(passed, failed).alias("ids")),
-    )
-    ran, fail, success = (F.col("outcome") == outcome for outcome in ("ran", "fail", "pass"))
-    last_failed, last_passed = (F.max(F.when(c, F.col("finished_at"))) for c in (fail, success))
-    return (
-        runs.select("finished_at", F.inline(listings))
-        .select("finished_at", "outcome", F.explode_outer("ids").alias("unique_id"))
+    failed = F.bool_or(F.col("status").eqNullSafe("fail"))
+    passed = F.bool_or(F.col("status").eqNullSafe("pass")) & ~failed
+    outcomes = (
+        runs.select("run_id", "finished_at", F.inline("results"))
         .dropna(subset=["unique_id"])
-        .groupBy("unique_id")
+        .groupBy("unique_id", "run_id", "finished_at")
         .agg(
-            F.count_if(ran).alias("runs"),
-            F.count_if(fail).alias("failed_runs"),
-            percent(F.count_if(fail), F.count_if(ran)).alias("failed_pct"),
-            last_passed.alias("last_passed_at"),
-            last_failed.alias("last_failed_at"),
-            F.coalesce(last_failed >= last_passed, last_failed.isNotNull()).alias("is_failing"),
+            F.when(passed, F.col("finished_at")).alias("passed_at"),
+            F.when(failed, F.col("finished_at")).alias("failed_at"),
         )
     )
+    last_passed, last_failed = F.max("passed_at"), F.max("failed_at")
+    return outcomes.groupBy("unique_id").agg(
+        F.count("*").alias("runs"),
+        F.count("failed_at").alias("failed_runs"),
+        percent(F.count("failed_at"), F.count("*")).alias("failed_pct"),
+        last_passed.alias("last_passed_at"),
+        last_failed.alias("last_failed_at"),
+        F.coalesce(last_failed >= last_passed, last_failed.isNotNull()).alias("is_failing"),
+    )
 
 
 def latest_run(runs: DataFrame) -> DataFrame:

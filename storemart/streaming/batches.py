@@ -69,11 +69,11 @@ def _load(warehouse: Warehouse, batches: DataFrame) -> None:
     new_orders = identified_records(batches, "orders")
     new_items = identified_records(batches, "order_items")
 
-    line_versions = with_stored(stored_items, new_items, new_items.select("order_item_id"))
-    touched = new_orders.select("order_id").union(line_versions.select("order_id"))
-    with cached(touched.dropna().distinct()) as order_ids:
+    rivals = with_stored(stored_items, new_items, new_items.select("order_item_id").distinct())
+    touched = new_orders.select("order_id").union(rivals.select("order_id"))
+    with cached(rivals), cached(touched.dropna().distinct()) as order_ids:
         orders = newest(with_stored(stored_orders, new_orders, order_ids), ["order_id"], RECENCY)
-        items = newest(with_stored(stored_items, new_items, order_ids), ["order_item_id"], RECENCY)
+        items = newest(with_stored(stored_items, rivals, order_ids), ["order_item_id"], RECENCY)
         restated = fct_orders(stg_orders(orders), items, carry=["batch_timestamp"])
         warehouse.table(LANDED_ORDERS).merge(restated, replacing=order_ids)
     upsert_records(warehouse, batches)

@@ -10,6 +10,7 @@ import json
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,6 +89,10 @@ class StoredTable:
         """The periods that hold rows, oldest first and `UNDATED` last."""
         return sorted(self._current().folders)
 
+    def period_of(self, day: date) -> str:
+        """The period in which a day lies."""
+        return "-".join(day.isoformat().split("-")[: GRAINS[self._current().grain]])
+
     def locations(self) -> list[str]:
         """The folders that hold the rows now."""
         return sorted(self._locations(self._current()).values())
@@ -120,7 +125,12 @@ class StoredTable:
 
     def overwrite(self, rows: DataFrame, **notes: str) -> None:
         """Replace the whole table."""
-        self._commit(self._current(), rows, {}, notes)
+        base = self._current()
+        self._commit(base, base.folders, rows, notes)
+
+    def overwrite_periods(self, periods: Iterable[str], rows: DataFrame, **notes: str) -> None:
+        """Replace some periods with `rows`, all of which must lie in them."""
+        self._commit(self._current(), periods, rows, notes)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Insert `rows`, replacing the stored rows that have the same `key`."""
@@ -133,7 +143,7 @@ class StoredTable:
         """
         base = self._current()
         if not base.folders:
-            self._commit(base, rows, {}, notes)
+            self._commit(base, [], rows, notes)
             return
         with cached(rows), cached(replacing.distinct()) as keys:
             changed = self._periods_of(differing_rows(rows, self.fetch(keys)))
@@ -142,8 +152,7 @@ class StoredTable:
                 return
             kept = without_keys(self.read(changed), keys)
             inserted = rows.where(self._period().isin(changed))
-            untouched = {period: base.folders[period] for period in base.folders.keys() - changed}
-            self._commit(base, kept.unionByName(inserted), untouched, notes)
+            self._commit(base, changed, kept.unionByName(inserted), notes)
 
     def register(self) -> None:
         """Publish the table as it is now, for a catalog that has not seen it or is behind."""
@@ -189,10 +198,14 @@ class StoredTable:
         return {name.partition("=")[2]: f"{folder}/{name}" for name in written}
 
     def _commit(
-        self, base: _Pointer, rows: DataFrame, untouched: dict[str, str], notes: dict[str, str]
+        self, base: _Pointer, replaced: Iterable[str], rows: DataFrame, notes: dict[str, str]
     ) -> None:
         """Write the version that follows `base`. This fails if another writer got there first."""
-        folders = untouched | self._write(rows, f"data/{uuid.uuid4().hex}")
+        untouched = {period: base.folders[period] for period in base.folders.keys() - set(replaced)}
+        written = self._write(rows, f"data/{uuid.uuid4().hex}")
+        if strays := untouched.keys() & written.keys():
+            raise ValueError(f"rows lie in periods that were to be kept: {sorted(strays)}")
+        folders = untouched | written
         schema = rows.schema.jsonValue()
         pointer = replace(base, number=base.number + 1, schema=schema, folders=folders, notes=notes)
         self._folder.create_text(_pointer_file(pointer.number), json.dumps(asdict(pointer)))

@@ -11,6 +11,7 @@ from storemart.schemas import INPUT_SCHEMAS
 from storemart.session import build_session
 from storemart.warehouse.layers import Warehouse
 from tests import awkward
+from tests.colliding import colliding_tables
 from tests.support import write_data_folder
 
 
@@ -53,6 +54,17 @@ def mixed_dir(mixed_rows, tmp_path_factory) -> str:
     return write_data_folder(tmp_path_factory.mktemp("data"), **mixed_rows)
 
 
+@pytest.fixture(scope="session")
+def colliding_rows() -> dict[str, list[tuple]]:
+    return colliding_tables(seed=1)
+
+
+@pytest.fixture(scope="session")
+def colliding_dir(colliding_rows, tmp_path_factory) -> str:
+    """A data folder that holds `colliding_rows`."""
+    return write_data_folder(tmp_path_factory.mktemp("data"), **colliding_rows)
+
+
 @pytest.fixture
 def open_warehouse(spark, tmp_path):
     """Opens one and the same warehouse anew, as a restarted job would."""

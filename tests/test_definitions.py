@@ -12,18 +12,19 @@ QUERIES = ready_made_queries()
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, mixed_dir):
+def comparisons(request, spark, mixed_dir, colliding_dir):
     """The selected comparisons, run side by side. Queries must not disturb one another."""
+    folders = {"mixed": mixed_dir, "colliding": colliding_dir}
 
-    def compare(name):
-        assert_matches_definition(QUERIES[name](spark, mixed_dir), name, mixed_dir)
+    def compare(name, data):
+        assert_matches_definition(QUERIES[name](spark, folders[data]), name, folders[data])
 
     selected = [test for test in request.session.items if test.module is request.module]
-    with ThreadPoolExecutor(4) as pool:
-        names = [test.callspec.params["name"] for test in selected]
-        yield {name: pool.submit(compare, name) for name in names}
+    with ThreadPoolExecutor(5) as pool:
+        yield {test: pool.submit(compare, **test.callspec.params) for test in selected}
 
 
+@pytest.mark.parametrize("data", ["mixed", "colliding"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if is_defined(name)])
-def test_query_matches_its_definition(comparisons, name):
-    comparisons[name].result()
+def test_query_matches_its_definition(request, comparisons, name, data):
+    comparisons[request.node].result()

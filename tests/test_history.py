@@ -18,7 +18,7 @@ FIRST, SECOND, THIRD = (datetime(2026, month, 1) for month in (1, 2, 3))
 def test_runs_one_by_one_give_the_versions_and_ids_of_a_backlog(spark, open_warehouse, snapshot):
     extracts = frame(spark, "customer_extracts", awkward.customer_extracts)
     for run in snapshots.extract_times(extracts):
-        snapshots.apply_extracts(open_warehouse(), snapshot, extracts, [run])
+        snapshots.apply_extracts(open_warehouse(grain="year"), snapshot, extracts, [run])
     at_once = Warehouse.scratch(spark)
     snapshots.apply_extracts(at_once, snapshot, extracts)
 

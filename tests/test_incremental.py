@@ -4,11 +4,12 @@ from datetime import date, datetime
 
 import pytest
 
-from storemart.incremental.feed import merge_feed_runs
+from storemart.incremental.feed import merge_feed_run, merge_feed_runs
 from storemart.incremental.merge import AMBIGUOUS_ORDERS, MergeWindow, merge_unambiguous_orders
 from storemart.models.graph import FCT_ORDERS
 from storemart.models.staging import stg_orders
 from storemart.warehouse.files import Folder
+from storemart.warehouse.table import LOADED_AT
 from tests.support import Stop, frame, rows_of, stop_at
 
 CUTOFFS = [datetime(2026, 2, 1), datetime(2026, 3, 1)]
@@ -37,7 +38,7 @@ def outcome(fact):
     return {row.order_id: (row.status, row.last_run) for row in fact.read().collect()}
 
 
-def test_a_stopped_run_keeps_the_table_and_repeats_change_nothing(spark, open_warehouse, items):
+def test_a_stopped_run_keeps_the_table_and_can_be_restarted(spark, open_warehouse, items):
     def run():
         fact = open_warehouse().table(FCT_ORDERS)
         merge_feed_runs(fact, frame(spark, "order_feed", FEED), items, CUTOFFS, MergeWindow())
@@ -50,6 +51,15 @@ def test_a_stopped_run_keeps_the_table_and_repeats_change_nothing(spark, open_wa
     assert run() == run() == after_first | {2: ("completed", 2), 4: ("pending", 2)}
 
 
+def test_repeating_a_run_changes_only_load_times(spark, warehouse, items):
+    fact, feed = warehouse.table(FCT_ORDERS), frame(spark, "order_feed", FEED)
+    merge_feed_runs(fact, feed, items, CUTOFFS, MergeWindow())
+    before = fact.read()
+    merge_feed_run(fact, feed, items, CUTOFFS[-1], MergeWindow(), run=2)
+    assert rows_of(fact.read().drop(LOADED_AT)) == rows_of(before.drop(LOADED_AT))
+    assert rows_of(fact.read().exceptAll(before), "order_id") == [(4,)]
+
+
 def test_a_look_back_catches_late_orders(spark, warehouse, items):
     fact = warehouse.table(FCT_ORDERS)
     merge_feed_runs(fact, frame(spark, "order_feed", FEED), items, CUTOFFS, MergeWindow(5))

@@ -35,11 +35,11 @@ from tests.support import assert_matches_definition, frame, rows_of, stop_at, wr
     ],
 )
 def test_any_order_and_a_restart_give_the_same_result(
-    spark, mixed_rows, mixed_dir, open_warehouse, tmp_path, name, source, stop_at_write
+    spark, colliding_rows, colliding_dir, open_warehouse, tmp_path, name, source, stop_at_write
 ):
     for table in ("raw_order_items", "raw_products"):
-        write_table(tmp_path / f"{table}.parquet", table, mixed_rows[table])
-    rows = random.Random(5).sample(mixed_rows[source], len(mixed_rows[source]))
+        write_table(tmp_path / f"{table}.parquet", table, colliding_rows[table])
+    rows = random.Random(5).sample(colliding_rows[source], len(colliding_rows[source]))
 
     def land(part):
         write_table(tmp_path / f"{source}.parquet" / f"{part}.parquet", source, rows[part::3])
@@ -53,7 +53,7 @@ def test_any_order_and_a_restart_give_the_same_result(
     with stop_at(Folder, "create_text", stop_at_write), pytest.raises(StreamingQueryException):
         run()
     land(2)
-    assert_matches_definition(run(), name, mixed_dir)
+    assert_matches_definition(run(), name, colliding_dir)
 
 
 def test_a_line_that_moves_restates_both_orders(spark, open_warehouse, tmp_path):

@@ -62,6 +62,15 @@ def test_unchanged_periods_stay_and_replaced_ones_are_listed(spark, open_warehou
     assert january in found.locations() and found.superseded() == [february]
 
 
+def test_rows_outside_the_overwritten_periods_are_refused(spark, warehouse):
+    table = warehouse.table(DATED)
+    table.overwrite(events(spark, (1, JAN), (2, FEB)))
+    with pytest.raises(ValueError, match="2026-01"):
+        table.overwrite_periods([table.period_of(FEB)], events(spark, (3, JAN)))
+    table.overwrite_periods([table.period_of(FEB)], events(spark, (3, FEB)))
+    assert rows_of(table.read()) == [(1, JAN), (3, FEB)]
+
+
 def test_of_two_writers_the_slower_one_fails(spark, open_warehouse, monkeypatch):
     slow, quick = open_warehouse().table(PLAIN), open_warehouse().table(PLAIN)
     create_text = Folder.create_text
