@@ -1,6 +1,7 @@
 """The order feed, in which an order is delivered again whenever it changes."""
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from storemart.functions.dates import moment_literal
 from storemart.functions.money import EUROS, or_zero, percent
-from storemart.incremental.merge import MergeWindow, merge_orders
+from storemart.incremental.merge import MergeWindow, merge_orders, rows_of_orders
 from storemart.models.staging import stg_orders
 from storemart.operators.joins import union_all, with_keys
 from storemart.operators.sequences import newest, with_neighbour
@@ -34,11 +35,11 @@ def merge_feed_run(
 ) -> None:
     """One incremental load from the feed. The rows that it takes get its number as `last_run`."""
     in_window = window.condition(fact)
-    if fact.exists():
-        # An order without any delivery in the window cannot qualify, so its history is not sorted.
-        feed = with_keys(feed, feed.where(in_window).select("order_id").distinct())
-    orders = orders_before(feed, cutoff).where(in_window).withColumn("last_run", F.lit(run))
-    merge_orders(fact, orders, items, carry=["last_run"], run=str(run))
+    # An order without any delivery in the window cannot qualify, so its history is not even read.
+    with rows_of_orders(feed, in_window) if fact.exists() else nullcontext(feed) as deliveries:
+        orders = orders_before(deliveries, cutoff).where(in_window)
+        numbered = orders.withColumn("last_run", F.lit(run))
+        merge_orders(fact, numbered, items, carry=["last_run"], run=str(run))
 
 
 def merge_feed_runs(

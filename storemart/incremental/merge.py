@@ -5,7 +5,8 @@ Its cost follows the increment: the high-water date comes from the newest partit
 increment's lines are totalled, and only partitions that gain or lose a row are rewritten.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -49,6 +50,16 @@ def high_water_date(fact: StoredTable) -> date | None:
     return fact.read(dated[-1:]).agg(F.max("order_date")).first()[0] if dated else None
 
 
+@contextmanager
+def rows_of_orders(rows: DataFrame, condition: Column) -> Iterator[DataFrame]:
+    """All rows of the orders that have a row meeting `condition`.
+
+    Their ids are cached for the block, so Spark knows how few they are before it plans the join.
+    """
+    with cached(rows.where(condition).select("order_id").distinct()) as ids:
+        yield fetch_keys(rows, ids)
+
+
 def merge_orders(
     fact: StoredTable, orders: DataFrame, items: DataFrame, carry: Sequence[str] = (), **notes: str
 ) -> None:
@@ -70,9 +81,11 @@ def refresh_orders(
     An order in the window is replaced by all its source rows, whatever their dates, so merging an
     unchanged source gives the table that a full build gives.
     """
-    if fact.exists():
-        orders = with_keys(orders, orders.where(window.condition(fact)).select("order_id"))
-    merge_orders(fact, orders, items)
+    if not fact.exists():
+        merge_orders(fact, orders, items)
+        return
+    with rows_of_orders(orders, window.condition(fact)) as increment:
+        merge_orders(fact, increment, items)
 
 
 def merge_unambiguous_orders(

@@ -114,7 +114,8 @@ def _publish(
     spec = model.table
     if model.materialized == "view":
         query = model.compute.view_query(raw.relations[model.inputs[0]], models.as_of)
-        return warehouse.publish_view(spec.layer, spec.name, query)
+        warehouse.publish_view(spec, query)
+        return models[spec.name]
     table = warehouse.table(spec)
     if model.materialized == "incremental" and not options.full_refresh:
         refresh_orders(table, *(models[source] for source in model.inputs), options.window)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from storemart.defaults import AS_OF
 from storemart.models import reports
 from storemart.models.build import BuildOptions, build_models
-from storemart.models.graph import Models
+from storemart.models.graph import MODELS, Models
 from storemart.sources.tables import RawTables
 from storemart.warehouse.layers import Warehouse
 
@@ -73,6 +73,7 @@ def revenue_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _published(spark: SparkSession, data_dir: str, name: str, as_of: date = AS_OF) -> DataFrame:
-    raw = RawTables.in_folder(spark, data_dir)
+    warehouse, model = Warehouse.scratch(spark), MODELS[name]
     options = BuildOptions(select=[name], full_refresh=True)
-    return build_models(Warehouse.scratch(spark), raw, as_of, options)[name]
+    models = build_models(warehouse, RawTables.in_folder(spark, data_dir), as_of, options)
+    return warehouse.read_view(model.table) if model.materialized == "view" else models[name]

@@ -1,6 +1,7 @@
 """Profiles of the raw tables: what is missing, repeated, unexpected or orphaned in them."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from storemart.operators.joins import lookup_join, union_all, unmatched_keys
 from storemart.quality.checks import Tables, value_counts
 from storemart.quality.suite import ACCEPTED_RAW_VALUES, UNIQUE_RAW_COLUMNS
 from storemart.schemas import RAW_SCHEMAS, UNREAL_STATUSES
+from storemart.session import concurrently, materialized
 
 # Child table, parent table and the key that links them.
 RAW_LINKS = {
@@ -67,7 +69,7 @@ def null_rates(tables: Tables) -> DataFrame:
 
 
 def distinct_value_estimates(tables: Tables) -> DataFrame:
-    """Every raw column's estimated number of distinct values, from one pass without a shuffle."""
+    """Every raw column's estimated number of distinct values, from one pass per table."""
 
     def estimate(value: Column) -> Column:
         # Hashing admits every type, and keeps the sketch from skipping empty text.
@@ -96,7 +98,7 @@ def duplicate_keys(tables: Tables) -> DataFrame:
     def of_column(table: str, column: str) -> DataFrame:
         rows = tables[table]
         # Few keys repeat. Finding them first spares shuffling every row with all its columns.
-        repeated = value_counts(rows, column).where(F.col("row_count") > 1)
+        repeated = materialized(value_counts(rows, column).where(F.col("row_count") > 1))
         variants = lookup_join(rows, repeated, column, "inner").distinct()
         return (
             variants.groupBy(column, "row_count")
@@ -111,7 +113,7 @@ def duplicate_keys(tables: Tables) -> DataFrame:
             )
         )
 
-    return union_all(of_column(table, column) for table, column in UNIQUE_RAW_COLUMNS)
+    return union_all(concurrently([partial(of_column, *column) for column in UNIQUE_RAW_COLUMNS]))
 
 
 def unaccepted_values(tables: Tables) -> DataFrame:

@@ -90,11 +90,13 @@ class Warehouse:
         table.overwrite(rows)
         return table.read()
 
-    def publish_view(self, layer: str, name: str, query: str) -> DataFrame:
-        """Create or replace a view and return its rows."""
-        relation = self._relation(layer, name)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {relation} AS {query}")
-        return self.spark.table(relation)
+    def publish_view(self, spec: TableSpec, query: str) -> None:
+        """Create or replace a view."""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self._relation(spec.layer, spec.name)} AS {query}")
+
+    def read_view(self, spec: TableSpec) -> DataFrame:
+        """The rows of a published view."""
+        return self.spark.table(self._relation(spec.layer, spec.name))
 
     def folder(self, layer: str, name: str) -> str:
         """The folder of a table, or of other files that belong to a layer."""
