@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storemart.operators.itemsets import frequent_itemsets
+from storemart.operators.itemsets import frequent_itemsets, leading_pairs
 from storemart.operators.joins import lookup_join
 from storemart.operators.ranking import top_per_group
 from storemart.schemas import COMPLETED
@@ -23,7 +23,7 @@ def companions(members: DataFrame, count: int = 5, min_baskets: int = 2) -> Data
     Confidence is the share of the product's baskets that hold the companion. Lift says how many
     times more often that is than in all baskets.
     """
-    frequent = frequent_itemsets(members, min_baskets, max_size=2)
+    frequent = leading_pairs(members, min_baskets, count)
     all_baskets = members.select("basket").distinct().count()
     both_ways = frequent.sets.select(
         F.explode(F.array("items", F.reverse("items"))).alias("pair"), "baskets"

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storemart.operators.joins import lookup_join, union_all
+from storemart.operators.ranking import top_per_group
 from storemart.session import materialized
 
 OVERSIZED_ABOVE = 256
@@ -39,6 +40,41 @@ def frequent_itemsets(
 
     `members` holds distinct pairs of `basket` and `item`. It is read several times.
     """
+    singles, found = _frequent_items(members, min_baskets, oversized_above)
+    levels = []
+    for size in range(2, max_size + 1):
+        items = [f"item_{place}" for place in range(1, size + 1)]
+        proposed = _extend(found, found, items)
+        frequent = _count(proposed, items, min_baskets)
+        if size < max_size:
+            frequent = materialized(frequent)
+            found = materialized(lookup_join(proposed, frequent.select(items), items, "left_semi"))
+        levels.append(_as_sets(frequent, items))
+    return Itemsets(singles, union_all(levels))
+
+
+def leading_pairs(
+    members: DataFrame, min_baskets: int, count: int, oversized_above: int = OVERSIZED_ABOVE
+) -> Itemsets:
+    """Frequent pairs, among them each item's `count` most frequent, ties to the smaller partner.
+
+    Two oversized baskets alone can make nearly all pairs frequent. But items with the same mask
+    tie as partners there, so only the `count` + 1 smallest of them can lead, and only those are
+    proposed.
+    """
+    singles, found = _frequent_items(members, min_baskets, oversized_above)
+    ordinary, oversized = found.where("ordinary"), found.where("NOT ordinary")
+    leaders = top_per_group(oversized, ["basket", "mask"], [F.col("item_1")], count + 1)
+    items = ["item_1", "item_2"]
+    sides = [(ordinary, ordinary), (oversized, leaders), (leaders, oversized)]
+    proposed = union_all(_extend(rarer, commoner, items) for rarer, commoner in sides)
+    return Itemsets(singles, _as_sets(_count(proposed, items, min_baskets), items))
+
+
+def _frequent_items(
+    members: DataFrame, min_baskets: int, oversized_above: int
+) -> tuple[DataFrame, DataFrame]:
+    """The frequent items, and those of their places in baskets from which sets are grown."""
     marked = members.withColumn("bit", _oversized_bit(members, oversized_above))
     singles = materialized(
         marked.groupBy("item")
@@ -58,17 +94,7 @@ def frequent_itemsets(
             F.col("item").alias("item_1"),
         )
     )
-
-    levels = []
-    for size in range(2, max_size + 1):
-        items = [f"item_{place}" for place in range(1, size + 1)]
-        proposed = _extend(materialized(found), items)
-        frequent = _count(proposed, items).where(F.col("baskets") >= min_baskets)
-        if size < max_size:
-            frequent = materialized(frequent)
-            found = lookup_join(proposed, frequent.select(items), items, "left_semi")
-        levels.append(frequent.select(F.sort_array(F.array(items)).alias("items"), "baskets"))
-    return Itemsets(singles.select("item", "baskets"), union_all(levels))
+    return singles.drop("mask"), materialized(found)
 
 
 def _oversized_bit(members: DataFrame, oversized_above: int) -> Column:
@@ -82,10 +108,10 @@ def _oversized_bit(members: DataFrame, oversized_above: int) -> Column:
     return F.coalesce(*bits, F.lit(0)).cast("bigint")
 
 
-def _extend(found: DataFrame, items: list[str]) -> DataFrame:
+def _extend(rarer: DataFrame, commoner: DataFrame, items: list[str]) -> DataFrame:
     """Unite, per basket, the frequent sets that differ only in their last item."""
     *prefix, last, added = items
-    partners = found.select(
+    partners = commoner.select(
         "basket",
         *prefix,
         F.col(last).alias(added),
@@ -96,7 +122,7 @@ def _extend(found: DataFrame, items: list[str]) -> DataFrame:
         (F.col("last_baskets") == F.col("added_baskets")) & (F.col(last) < F.col(added))
     )
     return (
-        found.join(partners, ["basket", *prefix])
+        rarer.join(partners, ["basket", *prefix])
         .where(rarest_first)
         .select(
             "basket",
@@ -108,6 +134,11 @@ def _extend(found: DataFrame, items: list[str]) -> DataFrame:
     )
 
 
-def _count(proposed: DataFrame, items: list[str]) -> DataFrame:
+def _count(proposed: DataFrame, items: list[str], min_baskets: int) -> DataFrame:
     baskets = F.count_if("ordinary") + F.bit_count(F.max("mask"))
-    return proposed.groupBy(items).agg(baskets.alias("baskets"))
+    counted = proposed.groupBy(items).agg(baskets.alias("baskets"))
+    return counted.where(F.col("baskets") >= min_baskets)
+
+
+def _as_sets(counted: DataFrame, items: list[str]) -> DataFrame:
+    return counted.select(F.sort_array(F.array(items)).alias("items"), "baskets")

@@ -1,7 +1,7 @@
 """The general operators against brute-force versions, on random rows with hot keys."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from itertools import accumulate, combinations
 
@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from storemart.operators.components import connected_components
-from storemart.operators.itemsets import frequent_itemsets
+from storemart.operators.itemsets import frequent_itemsets, leading_pairs
 from storemart.operators.joins import fetch_keys, unmatched_keys, without_keys
 from storemart.operators.ranking import with_running_totals
 from storemart.operators.sequences import newest, with_neighbour
@@ -74,14 +74,21 @@ def test_components_follow_long_chains_and_hubs(spark):
     assert_same_rows(connected_components(frame(spark, "a bigint, b bigint", links)), expected)
 
 
-@pytest.mark.parametrize("oversized_above", [1, 6, 100])
-def test_itemsets_are_exact_wherever_baskets_count_as_oversized(spark, oversized_above):
+@pytest.fixture
+def baskets():
     draw = random.Random(3)
-    baskets = [{0, *draw.sample(range(14), draw.randint(0, 4))} for _ in range(90)]
-    baskets += [set(draw.sample(range(22), 15)) for _ in range(5)]
-    members = frame(
-        spark, "basket bigint, item bigint", [(n, i) for n, b in enumerate(baskets) for i in b]
-    )
+    small = [{0, *draw.sample(range(14), draw.randint(0, 4))} for _ in range(90)]
+    return small + [set(draw.sample(range(22), 15)) | set(range(30, 36)) for _ in range(5)]
+
+
+@pytest.fixture
+def members(spark, baskets):
+    rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
+    return frame(spark, "basket bigint, item bigint", rows)
+
+
+@pytest.mark.parametrize("oversized_above", [1, 6, 100])
+def test_itemsets_are_exact_wherever_baskets_count_as_oversized(baskets, members, oversized_above):
     counts = Counter(
         items for basket in baskets for n in (2, 3, 4) for items in combinations(sorted(basket), n)
     )
@@ -92,7 +99,22 @@ def test_itemsets_are_exact_wherever_baskets_count_as_oversized(spark, oversized
     }
 
 
-def test_a_giant_basket_is_counted_without_being_paired_out(spark):
-    giant = spark.range(200_000).select(F.lit(0).cast("bigint").alias("basket"), "id")
-    members = frame(spark, "basket bigint, item bigint", [(1, 5), (1, 7), (2, 5)]).union(giant)
-    assert rows_of(frequent_itemsets(members, 2, 3).sets) == [([5, 7], 2)]
+def test_leading_pairs_hold_the_best_partners_of_every_item(baskets, members):
+    def best_two(counts):
+        partners = defaultdict(list)
+        for (one, other), count in counts:
+            partners[one].append((-count, other))
+            partners[other].append((-count, one))
+        return {item: sorted(found)[:2] for item, found in partners.items()}
+
+    counts = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
+    frequent = [(pair, count) for pair, count in counts.items() if count >= 2]
+    found = leading_pairs(members, 2, count=2, oversized_above=6).sets.collect()
+    assert best_two(found) == best_two(frequent) and len(found) < len(frequent)
+
+
+def test_giant_baskets_are_counted_without_being_paired_out(spark):
+    giants = spark.range(200_000).selectExpr("-1 - id % 2", "id div 2")
+    members = frame(spark, "basket bigint, item bigint", [(1, 5), (1, 7), (2, 5)]).union(giants)
+    assert rows_of(frequent_itemsets(members, 3, 3).sets) == [([5, 7], 3)]
+    assert leading_pairs(members, 2, count=1).sets.count() == 99_999 + 99_998 + 1
