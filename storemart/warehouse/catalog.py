@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+import threading
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -10,6 +11,12 @@ from pyspark.sql.types import StructType
 PERIOD = "period"
 
 _LAYOUT = "storemart.layout"
+_LOCKS: dict[str, threading.Lock] = {}
+
+
+def catalog_lock(relation: str) -> threading.Lock:
+    """Hold this while changing a catalog entry, which Spark does in several steps."""
+    return _LOCKS.setdefault(relation, threading.Lock())
 
 
 def sql_text(value: str) -> str:

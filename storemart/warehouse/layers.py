@@ -1,12 +1,11 @@
 """A warehouse: one root folder, and one catalog schema per layer."""
 
-import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from storemart.session import scratch_folder
-from storemart.warehouse.catalog import sql_name, sql_text
+from storemart.warehouse.catalog import catalog_lock, sql_name, sql_text
 from storemart.warehouse.files import Folder
 from storemart.warehouse.table import GRAINS, StoredTable, TableSpec, stored_spec
 
@@ -46,9 +45,8 @@ class Warehouse:
         self._target = target
         self._default_schema = default_schema
         self._grain = grain
-        self._tables: dict[tuple[str, str], StoredTable] = {}
+        self._tables: dict[str, StoredTable] = {}
         self._schemas: set[str] = set()
-        self._lock = threading.RLock()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -61,16 +59,11 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> StoredTable:
         """The table that `spec` describes, whether or not it has been written."""
-        with self._lock:
-            if (spec.layer, spec.name) not in self._tables:
-                self._tables[spec.layer, spec.name] = StoredTable(
-                    self.spark,
-                    spec,
-                    self.folder(spec.layer, spec.name),
-                    self._relation(spec.layer, spec.name),
-                    self._grain,
-                )
-            return self._tables[spec.layer, spec.name]
+        relation = self._relation(spec.layer, spec.name)
+        if relation not in self._tables:
+            folder = self.folder(spec.layer, spec.name)
+            self._tables[relation] = StoredTable(self.spark, spec, folder, relation, self._grain)
+        return self._tables[relation]
 
     def stored_tables(self) -> list[StoredTable]:
         """The tables that earlier runs have written for this target."""
@@ -92,7 +85,9 @@ class Warehouse:
 
     def publish_view(self, spec: TableSpec, query: str) -> None:
         """Create or replace a view."""
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self._relation(spec.layer, spec.name)} AS {query}")
+        relation = self._relation(spec.layer, spec.name)
+        with catalog_lock(relation):
+            self.spark.sql(f"CREATE OR REPLACE VIEW {relation} AS {query}")
 
     def read_view(self, spec: TableSpec) -> DataFrame:
         """The rows of a published view."""
@@ -104,7 +99,7 @@ class Warehouse:
 
     def _relation(self, layer: str, name: str) -> str:
         schema = self.schema_name(layer)
-        with self._lock:
+        with catalog_lock(schema):
             if schema not in self._schemas:
                 location = sql_text(f"{self.root}/{schema}")
                 create = f"CREATE SCHEMA IF NOT EXISTS {sql_name(schema)} LOCATION {location}"

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from storemart.operators.joins import differing_rows, fetch_keys, with_keys, without_keys
 from storemart.session import cached
-from storemart.warehouse.catalog import PERIOD, CatalogEntry
+from storemart.warehouse.catalog import PERIOD, CatalogEntry, catalog_lock
 from storemart.warehouse.files import Folder
 
 UNDATED = "undated"
@@ -214,11 +214,12 @@ class StoredTable:
 
     def _publish(self, pointer: _Pointer, base: _Pointer) -> None:
         schema, locations = StructType.fromJson(pointer.schema), self._locations(pointer)
-        if self.spec.dated_by is None:
-            self._catalog.point_at(schema, locations[UNDATED])
-        else:
-            root = self._folder.path
-            self._catalog.point_partitions_at(schema, root, locations, self._locations(base))
+        with catalog_lock(self.relation):
+            if self.spec.dated_by is None:
+                self._catalog.point_at(schema, locations[UNDATED])
+            else:
+                root = self._folder.path
+                self._catalog.point_partitions_at(schema, root, locations, self._locations(base))
 
 
 def _pointer_file(number: int) -> str:
