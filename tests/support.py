@@ -5,10 +5,10 @@ import math
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from importlib import import_module
 from pathlib import Path
 from unittest import mock
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -42,9 +42,10 @@ def write_data_folder(folder: Path, **tables: Sequence[Sequence]) -> str:
 
 
 @contextmanager
-def duckdb_over(data_dir: Path | str) -> Iterator[duckdb.DuckDBPyConnection]:
+def duckdb_over(data_dir: Path | str) -> Iterator:
     """An in-process DuckDB with a view for each input table in a data folder."""
-    with duckdb.connect() as connection:
+    # Held in a global, DuckDB outlives the interpreter's cleanup and prints a long leak report.
+    with import_module("duckdb").connect() as connection:
         for table in INPUT_SCHEMAS:
             connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
         yield connection
