@@ -37,11 +37,15 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        """`create` a small UTF-8 file."""
+        self.create(name, text.encode("utf-8"))
+
+    def create(self, name: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all. It must not exist yet."""
         draft = self._child(f"{name}.{uuid.uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode("utf-8"))
+            stream.write(content)
         finally:
             stream.close()
         if self.has(name) or not self._fs.rename(draft, self._child(name)):
