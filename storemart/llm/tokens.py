@@ -5,7 +5,8 @@ That is the form that training code maps into memory, and Spark can slice it wit
 """
 
 import os
-from collections.abc import Callable
+import string
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
@@ -20,14 +21,25 @@ from storemart.llm.workers import prepare_workers
 
 ID_TYPE = np.dtype("<u4")
 
-_MEMO_BYTES = 32 * 2**20
+_MEMO_BYTES = 24 * 2**20
 _CHUNKS_PER_CALL = 4096
-_PROBE = "It's  a test:\n\n \t1 2024, é \u0301x   (of the) 'll\u00a0 y . "
+_PROBE = "It's  a test:\n\n \t1 2024, é \u0301x   (of the) 'll\u00a0 y . e.g.\nA-b,c!\n\nend.com "
 
 # By first UTF-8 byte: whether a character is certainly not white space. Unicode's spaces beyond
 # ASCII start with one of the four bytes named.
-_NEVER_SPACE = np.arange(256) > 0x20
+_NEVER_SPACE = np.arange(256) > ord(" ")
 _NEVER_SPACE[[0xC2, 0xE1, 0xE2, 0xE3]] = False
+_IS_VISIBLE = np.isin(np.arange(256), range(ord("!"), ord("~") + 1))
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_IS_MARK = np.isin(np.arange(256), list(b'!"#$%&()*+,-.'))
+
+# Whether to cut before a byte, given it and its neighbours. None cuts before a byte above ".".
+type CutRule = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+_CUT_RULES: tuple[CutRule, ...] = (
+    lambda before, byte, after: (byte == ord(" ")) & _NEVER_SPACE[after],
+    lambda before, byte, after: (byte == ord("\n")) & _IS_VISIBLE[before],
+    lambda before, byte, after: _IS_MARK[byte] & _IS_LETTER[before],
+)
 
 
 @dataclass(frozen=True)
@@ -58,9 +70,9 @@ class Vocabulary:
 class ChunkEncoder:
     """Encodes texts to the tokenizer's own ids, but hands it each distinct word only once.
 
-    Most tokenizers never merge across the space before a word. Texts are cut there into chunks,
-    and a memo of bounded size keeps the ids of those seen. With a tokenizer that encodes a probe
-    text differently when it is cut, each text is one chunk.
+    Most tokenizers never merge across the space before a word, the end of a line, or the mark after
+    a word. Texts are cut there into chunks, and a memo of bounded size keeps the ids of those seen.
+    A kind of cut is made only if it leaves the pieces and ids of a probe text as they are.
     """
 
     def __init__(self, definition: str):
@@ -68,13 +80,13 @@ class ChunkEncoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        cut, _ = self._tokenize(_chunks(pa.array([_PROBE]), True)[0].to_pylist())
-        self._cuts_at_spaces = np.array_equal(cut, self._tokenize([_PROBE])[0])
-        self._forget()
+        self._rules = [rule for rule in _CUT_RULES if self._probe([rule]) == self._probe([])]
+        self._known = pa.array([], pa.large_string())
+        self._known_ids = pa.array([], pa.large_list(pa.uint32()))
 
     def encode(self, texts: pa.Array, end_id: int) -> pa.Array:
         """The ids of each text, followed by `end_id`."""
-        chunks, text_bounds = _chunks(texts, self._cuts_at_spaces)
+        chunks, text_bounds = _chunks(texts, self._rules)
         coded = chunks.dictionary_encode()
         chunk_ids = self._ids_of(coded.dictionary).take(coded.indices)
         bounds = chunk_ids.offsets.to_numpy()[text_bounds]
@@ -83,19 +95,25 @@ class ChunkEncoder:
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids)]
         return pa.Array.from_buffers(pa.large_binary(), len(texts), buffers).cast(pa.binary())
 
-    def _forget(self) -> None:
-        self._known = pa.array([], pa.large_string())
-        self._known_ids = pa.array([], pa.large_list(pa.uint32()))
+    def _probe(self, rules: Sequence[CutRule]) -> tuple[list[str], list[int]]:
+        chunks, splitter = _chunks(pa.array([_PROBE]), rules)[0].to_pylist(), self._tokenizer.pre_tokenizer
+        pieces = chunks
+        if splitter is not None:
+            pieces = [piece for chunk in chunks for piece, _ in splitter.pre_tokenize_str(chunk)]
+        return pieces, self._tokenize(chunks)[0].tolist()
 
     def _ids_of(self, distinct: pa.Array) -> pa.Array:
         if self._known.nbytes + self._known_ids.nbytes > _MEMO_BYTES:
-            self._forget()
+            # Common words turn up early, so the older half is the one worth keeping.
+            half = len(self._known) // 2
+            self._known, self._known_ids = self._known[:half], self._known_ids[:half]
         places = pc.index_in(distinct, self._known).fill_null(-1).to_numpy().copy()
         new = np.flatnonzero(places < 0)
         places[new] = len(self._known) + np.arange(len(new))
         unknown, lists = distinct.take(new), [self._known_ids]
         for first in range(0, len(new), _CHUNKS_PER_CALL):
-            ids, bounds = self._tokenize(unknown.slice(first, _CHUNKS_PER_CALL).to_pylist())
+            some = unknown.slice(first, _CHUNKS_PER_CALL).to_numpy(zero_copy_only=False)
+            ids, bounds = self._tokenize(some.tolist())
             lists.append(pa.LargeListArray.from_arrays(bounds, ids))
         self._known = pa.concat_arrays([self._known, unknown])
         self._known_ids = pa.concat_arrays(lists)
@@ -114,17 +132,17 @@ def _encoder_of_worker(definition: str) -> ChunkEncoder:
     return ChunkEncoder(definition)
 
 
-def _chunks(texts: pa.Array, at_spaces: bool) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut before each space that leads a word, and the bounds of each text's chunks."""
+def _chunks(texts: pa.Array, rules: Sequence[CutRule]) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut wherever a rule says so, and the bounds of each text's chunks."""
     texts = pa.concat_arrays([texts.cast(pa.large_string())])
     _, offset_buffer, data_buffer = texts.buffers()
     offsets = np.frombuffer(offset_buffer, np.int64, len(texts) + 1)
-    is_cut = np.zeros(offsets[-1] + 1, bool)
-    if at_spaces and offsets[-1]:
-        data = np.frombuffer(data_buffer, np.uint8, offsets[-1])
-        spaces = np.flatnonzero(data[:-1] == 0x20)
-        is_cut[spaces] = _NEVER_SPACE[data[spaces + 1]]
-        is_cut[offsets - 1] = False  # What follows a text's last byte belongs to the next text.
+    data = np.frombuffer(data_buffer, np.uint8, offsets[-1])
+    places = np.flatnonzero(data[1:-1] <= ord(".")) + 1
+    around = data[places - 1], data[places], data[places + 1]
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[places] = np.any([rule(*around) for rule in rules], axis=0)
+    is_cut[offsets - 1] = False  # What follows a text's last byte belongs to the next text.
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     buffers = [None, pa.py_buffer(cuts), data_buffer]
