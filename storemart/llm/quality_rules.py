@@ -167,10 +167,10 @@ def thresholds(sketches: DataFrame, tolerance: float = 3.0, min_documents: int =
 def judge(measured: DataFrame, limits: DataFrame) -> DataFrame:
     """Add `base_failed`, `outliers`, the comma-joined signals beyond their limits, and `kept`.
 
-    A group that has no thresholds is held to the base rules alone.
+    Rows that fail the base rules, and groups without thresholds, are held to those rules alone.
     """
     group = F.struct(*(F.col(name).cast("string").alias(name) for name in ("lang", "source")))
-    values = {signal.name: signal.value for signal in SIGNALS}
+    values = {signal.name: F.when(~_base_failed(), signal.value) for signal in SIGNALS}
     rows = wrapped(measured, group=group, base_failed=_base_failed(), **values)
     joined = lookup_join(rows, limits.select(group.alias("group"), "limits"), "group")
     beyond = (
