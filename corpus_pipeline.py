@@ -4,6 +4,7 @@ Each stage takes the documents that the one before kept. Its result is written a
 shared folder and read again, so a lost executor never sets the run back by more than one stage.
 """
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from storemart.llm import language, line_dedup, mixing, packing, simhash
 from storemart.llm.corpus import doc_id, read_corpus_table, unwrapped, word_count, wrapped
 from storemart.llm.queries import CURRICULUM, SEQUENCE_TOKENS, packing_vocabulary
-from storemart.session import materialized
+from storemart.session import build_session, materialized
 
 type Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -66,3 +67,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialized(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and write whole training sequences."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new Parquet folder for the sequences")
+    args = parser.parse_args()
+    pieces = run(SparkSession.getActiveSession() or build_session(), args.data_dir)
+    sequences = packing.sequences(pieces, SEQUENCE_TOKENS, pad_id=packing_vocabulary().end_id)
+    sequences.write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

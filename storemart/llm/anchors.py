@@ -62,7 +62,8 @@ def close_pairs(fingerprints: DataFrame, threshold: int) -> DataFrame:
     one, other = F.col("one"), anchor.bitwiseXOR(F.col("difference"))
     is_guest = F.bit_count(F.col("difference").bitwiseAND(2**CODE_BITS - 1)) > COVERING_RADIUS
     met = visitors.join(residents.hint("shuffle_hash"), "anchor")
-    close = met.where((F.bit_count(one.bitwiseXOR(other)) <= threshold) & (is_guest | (other < one)))
+    is_close = F.bit_count(one.bitwiseXOR(other)) <= threshold
+    close = met.where(is_close & (is_guest | (other < one)))
     return close.select(one, other.alias("other"))
 
 

@@ -93,10 +93,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     one by one, so repeated ones agree, and no documents give no rows. Nothing is shuffled.
     """
     verdict = per_text(docs.sparkSession, model.predict, "struct<lang_pred: string, score: double>")
-    return unwrapped(wrapped(docs, verdict=verdict).select("row", "verdict.*"), "lang_pred", "score")
+    judged = wrapped(docs, verdict=verdict).select("row", "verdict.*")
+    return unwrapped(judged, "lang_pred", "score")
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:
+def keep_identified(
+    docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE
+) -> DataFrame:
     """The rows of `docs`, unchanged, whose language is determined with at least `min_score`."""
     judged = identify_languages(wrapped(docs, text=F.col("text")), model)
     accepted = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
@@ -131,7 +134,7 @@ def _sample_counts(
         labelled.sparkSession, ngram_counts, "struct<buckets: array<int>, counts: array<int>>"
     )
     drawn = labelled.withColumn("draw", draw).where("draw <= 1")
-    drawn = drawn.select("draw", "lang", F.xxhash64("text").alias("text_hash"), counts.alias("ngrams"))
+    drawn = drawn.select("draw", "lang", F.xxhash64("text"), counts)
     sample = drawn.orderBy("draw", "lang").limit(max_rows).toArrow()
     texts: dict[str, dict] = {language: {} for language in sorted(sizes)}
     for lang, text_hash, ngrams in zip(*sample.columns[1:], strict=True):

@@ -30,7 +30,8 @@ def keep_bitmaps(docs: DataFrame, min_key_length: int = MIN_KEY_LENGTH) -> DataF
     document and take nothing from each other; the null id ranks after all others. There is one
     bitmap per distinct id and text, and none for an empty table. Other columns are ignored.
     """
-    keys = F.transform(_lines(_lower_ascii(whole_text())), lambda line: F.btrim(line, F.lit(WHITE_SPACE)))
+    lowered = _lines(_lower_ascii(whole_text()))
+    keys = F.transform(lowered, lambda line: F.btrim(line, F.lit(WHITE_SPACE)))
     hashes = F.transform(keys, lambda key: F.when(F.length(key) >= min_key_length, _hash(key)))
     hashed = materialized(
         docs.select(doc_id(), F.xxhash64(whole_text()).alias("text_hash"), hashes.alias("hashes"))
@@ -42,7 +43,8 @@ def keep_bitmaps(docs: DataFrame, min_key_length: int = MIN_KEY_LENGTH) -> DataF
         F.array_compact(short_lines).alias("lines"),
         F.size("hashes").cast("long").alias("n_lines"),
     )
-    firsts = _first_occurrences(hashed).select("doc_id", "text_hash", F.array("line").alias("lines"))
+    one_line = F.array("line").alias("lines")
+    firsts = _first_occurrences(hashed).select("doc_id", "text_hash", one_line)
     kept = exempt.unionByName(firsts, allowMissingColumns=True)
     return kept.groupBy("doc_id", "text_hash").agg(
         F.max("n_lines").alias("n_lines"),
@@ -76,7 +78,7 @@ def drop_repeated_lines(docs: DataFrame, min_key_length: int = MIN_KEY_LENGTH) -
     rows = wrapped(docs, doc_id=doc_id(), text=F.col("text"))
     rows = rows.withColumn("row", F.col("row").withField("text", F.lit("")))
     applied = apply_bitmaps(rows, keep_bitmaps(docs, min_key_length))
-    return unwrapped(applied.select(F.col("row").withField("text", F.col("kept_text")).alias("row")))
+    return unwrapped(applied.withColumn("row", F.col("row").withField("text", F.col("kept_text"))))
 
 
 def _first_occurrences(hashed: DataFrame) -> DataFrame:
@@ -112,7 +114,7 @@ def _occurrences(hashed: DataFrame) -> DataFrame:
 
 
 def _runs(lines: Column) -> Column:
-    """Sorted line numbers as runs: one begins where the line before is absent, and ends likewise."""
+    """Sorted line numbers as runs, which begin and end where the neighbouring line is absent."""
     successors = F.transform(lines, lambda line: line + 1)
     return F.zip_with(
         F.array_except(lines, successors),

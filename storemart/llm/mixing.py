@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from storemart.llm.corpus import bind, doc_id, unwrapped, word_count, wrapped
@@ -100,7 +100,8 @@ def assign_positions(
     offsets = offsets.join(_demand(sources.select("*", "key.source"), curriculum), "key")
 
     earlier_rows = _preceding(Window.partitionBy("cell").orderBy("draw"))
-    middle = F.zeroifnull("offset") + F.zeroifnull(F.sum("size").over(earlier_rows)) + F.col("size") / 2
+    before = F.zeroifnull("offset") + F.zeroifnull(F.sum("size").over(earlier_rows))
+    middle = before + F.col("size") / 2
     placed = rows.join(offsets, "cell").withColumn("middle", middle)
     epochs = F.sequence(F.lit(0), F.lit(curriculum.max_epochs - 1))
     read_at = F.transform(epochs, lambda epoch: epoch * F.col("source_size") + F.col("middle"))
@@ -116,7 +117,8 @@ def _demand(sources: DataFrame, curriculum: Curriculum) -> DataFrame:
     see one row per source.
     """
     moments = range(curriculum.phases + 1)
-    every = Window.orderBy("source").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    by_name = Window.orderBy("source")
+    every = by_name.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
     def integral(name: str) -> Column:
         areas = ((F.col(name)[k] + F.col(name)[k + 1]) / 2 for k in moments[:-1])
@@ -164,5 +166,5 @@ def _size(size: Column | None) -> Column:
     return word_count() if size is None else F.greatest(size.cast("long"), F.lit(0))
 
 
-def _preceding(window):
+def _preceding(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)

@@ -46,7 +46,8 @@ def pack(
     """
     if window < 1:
         raise ValueError("window must be positive")
-    segment = F.format_string("%s%010d", F.lit("") if order is None else order, F.spark_partition_id())
+    order = F.lit("") if order is None else order
+    segment = F.format_string("%s%010d", order, F.spark_partition_id())
     encode = partial(_encode_partition, vocabulary.encoder(docs.sparkSession))
     # Written out, so that the totals and the second pass see the same partitions after any retry.
     encoded = materialized(
@@ -62,14 +63,17 @@ def pack(
 
 
 def sequences(pieces: DataFrame, window: int, pad_id: int) -> DataFrame:
-    """Join the pieces of `pack` into `sequence_id`, `ids`, `length` and `boundaries`.
+    """Join the pieces of `pack` into `sequence_id`, `ids`, `length` and `boundaries`, in order.
 
     `ids` is padded to the window, unless its `length` before that is a power of two. `boundaries`
     lists the pieces in order, for attention masks that keep documents apart.
     """
     piece = F.struct("offset", "length", "doc_id", "start", "ids")
-    grouped = pieces.groupBy("sequence_id").agg(
-        F.sort_array(F.collect_list(piece)).alias("pieces"), F.sum("length").alias("length")
+    grouped = (
+        pieces.repartitionByRange("sequence_id")
+        .groupBy("sequence_id")
+        .agg(F.sort_array(F.collect_list(piece)).alias("pieces"), F.sum("length").alias("length"))
+        .sortWithinPartitions("sequence_id")
     )
     ids = F.aggregate("pieces", F.lit(b""), lambda so_far, one: F.concat(so_far, one["ids"]))
     padded = F.rpad(ids, window * ID_TYPE.itemsize, F.lit(ID_TYPE.type(pad_id).tobytes()))

@@ -105,7 +105,7 @@ def measure(docs: DataFrame) -> DataFrame:
 
 
 def sketch(measured: DataFrame) -> DataFrame:
-    """The `documents` per `lang`, `source`, `signal` and `bucket`, of all that pass the base rules."""
+    """The `documents` that pass the base rules, per `lang`, `source`, `signal` and `bucket`."""
     buckets = []
     for signal in SIGNALS:
         scale = F.log(F.greatest(signal.value, F.lit(_SMALLEST_VALUE))) / math.log(_GROWTH)
@@ -174,7 +174,7 @@ def judge(measured: DataFrame, limits: DataFrame) -> DataFrame:
     rows = wrapped(measured, group=group, base_failed=_base_failed(), **values)
     joined = lookup_join(rows, limits.select(group.alias("group"), "limits"), "group")
     beyond = (
-        F.when(~F.col(name).between(F.col(f"limits.{name}.low"), F.col(f"limits.{name}.high")), name)
+        F.when(F.expr(f"{name} NOT BETWEEN limits.{name}.low AND limits.{name}.high"), name)
         for name in values
     )
     judged = joined.withColumn("outliers", F.concat_ws(",", *beyond))
@@ -188,7 +188,7 @@ def _base_failed() -> Column:
 
 
 def _words_in_repeated_windows(words: Column) -> Column:
-    """Sorting a text's windows makes equal ones neighbours, with no shuffle and in n log n steps."""
+    """Sorting a text's windows makes equal ones neighbours, in n log n steps and no shuffle."""
 
     def window(at: Column) -> Column:
         phrase = F.concat_ws(" ", words[at], words[at + 1], words[at + 2])
@@ -199,7 +199,8 @@ def _words_in_repeated_windows(words: Column) -> Column:
             F.sequence(F.lit(1), F.size(windows) - 1),
             lambda i: windows[i]["phrase"] == windows[i - 1]["phrase"],
         )
-        starts = F.flatten(F.transform(repeats, lambda i: F.array(windows[i - 1]["at"], windows[i]["at"])))
+        pairs = F.transform(repeats, lambda i: F.array(windows[i - 1]["at"], windows[i]["at"]))
+        starts = F.flatten(pairs)
         places = F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))
         return F.size(F.array_distinct(places))
 

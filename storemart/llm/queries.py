@@ -72,7 +72,8 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     fold = F.crc32(F.col("doc_id").cast("string")) % 5
     docs = docs.withColumn("held_out", fold.eqNullSafe(0))
     model = language.fit_language_model(docs.where("NOT held_out"))
-    return language.identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+    predicted = language.identify_languages(docs, model)
+    return predicted.select("doc_id", "held_out", "lang_pred", "score")
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:

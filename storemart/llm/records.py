@@ -71,7 +71,8 @@ def write_records(
     spark = docs.sparkSession
     order = [F.col("doc_id").asc_nulls_last(), F.col("text_hash")]
     texts = docs.select(doc_id(), whole_text(), F.xxhash64(whole_text()).alias("text_hash"))
-    write = partial(_write_shards, _shards_uri(spark, folder), vocabulary.encoder(spark), shard_bytes)
+    encode = vocabulary.encoder(spark)
+    write = partial(_write_shards, _shards_uri(spark, folder), encode, shard_bytes)
     ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
     ordered.mapInArrow(write, from_arrow_schema(_INDEX)).write.parquet(f"{folder}/index")
 
@@ -83,7 +84,7 @@ def write_records(
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
-    """Per record: `doc_id`, `shard`, `offset`, `size`, `n_tokens`, and `start`, the ids before it."""
+    """Each record's `doc_id`, `shard`, `offset`, `size`, `n_tokens` and `start` among all ids."""
     index, manifest = (spark.read.parquet(f"{folder}/{part}") for part in ("index", "manifest"))
     start = F.col("first_token") + F.col("tokens_before")
     return lookup_join(index, manifest, "shard", "inner").select(

@@ -49,7 +49,9 @@ def listed_documents(docs: DataFrame, ids: DataFrame, max_ids: int = MAX_TARGET_
     return docs.join(F.broadcast(chosen), "doc_id", "left_semi")
 
 
-def fit_importance_model(target: DataFrame, raw: DataFrame, buckets: int = BUCKETS) -> ImportanceModel:
+def fit_importance_model(
+    target: DataFrame, raw: DataFrame, buckets: int = BUCKETS
+) -> ImportanceModel:
     """Count both models over every `text` of their tables.
 
     The target model is smoothed towards the raw one by one n-gram per bucket. So little target text

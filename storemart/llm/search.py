@@ -42,7 +42,9 @@ def quantized(rows: DataFrame, scale: int, id_column: str, vector_column: str) -
     return usable.select(F.col(id_column).cast("long").alias("id"), vector.alias("vector"))
 
 
-def top_k(vectors: DataFrame, queries: DataFrame, k: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def top_k(
+    vectors: DataFrame, queries: DataFrame, k: int, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
     """Each query's `k` best vectors, or all if fewer: `query_id`, `rank` from 1, `id`, `score`.
 
     Both inputs are as `quantized` gives them. A query never finds its own id, and ties go to the
@@ -122,7 +124,8 @@ class SortedLists:
 
 def _search_shard(shard: pa.Table, block: pa.Table, k: int) -> pa.Table:
     shard = shard.sort_by("id")
-    width = max(pc.max(pc.list_value_length(side["vector"])).as_py() or 1 for side in (shard, block))
+    lengths = (pc.list_value_length(side["vector"]) for side in (shard, block))
+    width = max(pc.max(of_side).as_py() or 1 for of_side in lengths)
     lists = SortedLists(shard["id"].to_numpy(), _matrix(shard["vector"], width))
     own_ids, queries = block["id"].to_numpy(), _matrix(block["vector"], width)
     parts = np.array_split(np.arange(len(block)), len(block) // _QUERIES_AT_ONCE + 1)

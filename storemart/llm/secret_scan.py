@@ -38,7 +38,7 @@ class Signature:
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """Characters that keys are written in, and the entropy from which a window of them is suspect."""
+    """Characters that keys are written in, and the entropy from which a window is suspect."""
 
     kind: str
     characters: str
@@ -54,7 +54,8 @@ class CharacterClass:
 SIGNATURES = (
     Signature(
         "assign",
-        r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"((?i:password|passwd|secret|token|api_?key))"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         min_length=6,
     ),
@@ -157,7 +158,8 @@ def _random_stretches(candidate: re.Match, alphabet: CharacterClass) -> list[lis
         if bits < alphabet.min_bits:
             continue
         if not stretches or start - stretches[-1][1] >= window:
-            stretches.append([candidate.start() if start - candidate.start() < window else start, 0])
+            near_start = start - candidate.start() < window
+            stretches.append([candidate.start() if near_start else start, 0])
         end = start + window
         stretches[-1][1] = candidate.end() if candidate.end() - end < window else end
     return stretches

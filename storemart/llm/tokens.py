@@ -96,7 +96,8 @@ class ChunkEncoder:
         return pa.Array.from_buffers(pa.large_binary(), len(texts), buffers).cast(pa.binary())
 
     def _probe(self, rules: Sequence[CutRule]) -> tuple[list[str], list[int]]:
-        chunks, splitter = _chunks(pa.array([_PROBE]), rules)[0].to_pylist(), self._tokenizer.pre_tokenizer
+        chunks = _chunks(pa.array([_PROBE]), rules)[0].to_pylist()
+        splitter = self._tokenizer.pre_tokenizer
         pieces = chunks
         if splitter is not None:
             pieces = [piece for chunk in chunks for piece, _ in splitter.pre_tokenize_str(chunk)]

@@ -1,6 +1,7 @@
 """Running Python over texts inside Spark tasks, in Arrow batches of bounded size."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -19,6 +20,7 @@ from storemart.warehouse.files import Folder
 _ARCHIVE = "storemart.zip"
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 4 * 2**20
+_SHIPPING = threading.Lock()
 
 
 def prepare_workers(spark: SparkSession) -> None:
@@ -28,15 +30,9 @@ def prepare_workers(spark: SparkSession) -> None:
     """
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
-    if any(path.endswith(_ARCHIVE) for path in spark.sparkContext.listFiles):
-        return
-    package, content = Path(__file__).parents[1], io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-    folder = Folder(spark, scratch_folder(spark))
-    folder.create(_ARCHIVE, content.getvalue())
-    spark.sparkContext.addPyFile(f"{folder.path}/{_ARCHIVE}")
+    with _SHIPPING:
+        if not any(path.endswith(_ARCHIVE) for path in spark.sparkContext.listFiles):
+            _ship_library(spark)
 
 
 def per_text(spark: SparkSession, function: Callable[[str], object], result_type: str) -> Column:
@@ -52,7 +48,9 @@ def per_text(spark: SparkSession, function: Callable[[str], object], result_type
     return apply(whole_text())
 
 
-def bucket_totals(docs: DataFrame, buckets_of: Callable[[str], np.ndarray], size: int) -> np.ndarray:
+def bucket_totals(
+    docs: DataFrame, buckets_of: Callable[[str], np.ndarray], size: int
+) -> np.ndarray:
     """How often each of `size` hash buckets is named over all texts.
 
     Every task sums its own texts first, so it shuffles at most `size` rows.
@@ -72,3 +70,13 @@ def bucket_totals(docs: DataFrame, buckets_of: Callable[[str], np.ndarray], size
     totals = np.zeros(size, np.int64)
     totals[summed["bucket"].to_numpy()] = summed["total"].to_numpy()
     return totals
+
+
+def _ship_library(spark: SparkSession) -> None:
+    package, content = Path(__file__).parents[1], io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in package.rglob("*.py"):
+            archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
+    folder = Folder(spark, scratch_folder(spark))
+    folder.create(_ARCHIVE, content.getvalue())
+    spark.sparkContext.addPyFile(f"{folder.path}/{_ARCHIVE}")

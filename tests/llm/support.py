@@ -40,9 +40,9 @@ ODD_TEXTS = [
 
 # Names that the operators use for their own work or results, and some that need quoting.
 CLASHING = (
-    "row key size position epoch positions target draw cell turn kept outliers group limits n_words "
-    "n_lines n_dropped kept_text keep hashes text_hash fingerprint score lang_pred verdict secrets "
-    "log_weight rank ids start offset length segment a.b back`tick"
+    "row key size position epoch positions target draw cell turn kept outliers group limits "
+    "n_words n_lines n_dropped kept_text keep hashes text_hash fingerprint score lang_pred "
+    "verdict secrets log_weight rank ids start offset length segment a.b back`tick"
 ).split()
 
 _SYLLABLES = {
@@ -102,7 +102,8 @@ def write_corpus(folder: Path, rows: Sequence[tuple] = (), vectors: Sequence[tup
     }
     for name, (columns, content) in tables.items():
         records = [dict(zip(columns, row, strict=False)) for row in content]
-        pq.write_table(pa.Table.from_pylist(records, pa.schema(columns)), folder / f"{name}.parquet")
+        table = pa.Table.from_pylist(records, pa.schema(columns))
+        pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
 
 

@@ -77,7 +77,8 @@ def test_the_stream_is_sorted_and_follows_the_weights_of_the_moment(spark):
     times = Counter(row.doc_id for row in stream)
     assert times == dict.fromkeys([*range(800), None], 2) | {0: 4}
     quarters = np.array_split([row.source == "a" for row in stream], 4)
-    assert [part.mean() for part in quarters] == pytest.approx([7 / 8, 5 / 8, 3 / 8, 1 / 8], abs=0.01)
+    shares = [part.mean() for part in quarters]
+    assert shares == pytest.approx([7 / 8, 5 / 8, 3 / 8, 1 / 8], abs=0.01)
 
 
 def test_a_hot_source_and_the_partitioning_change_nothing(spark):

@@ -1,5 +1,6 @@
 """The stages one after another, and all queries on empty tables."""
 
+import sys
 from collections import Counter
 
 import pytest
@@ -35,7 +36,7 @@ QUERIES = [
 ]
 
 
-def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
+def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path, monkeypatch):
     footer, long = "\nall rights are with the author", prose(99, 5000)
     rows = [(n, prose(n) + footer, "en", f"source {n % 3}") for n in range(30)]
     rows += numbered([long, long.replace("\n", " "), "12345 67890", None], 30)
@@ -61,7 +62,12 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     lengths = list(map(len, plain_ids(queries.packing_vocabulary(), texts)))
     starts = rows_of(packed.where("start = 0"), "doc_id", "doc_tokens")
     assert starts == [(n, lengths[n]) for n in taken]
-    assert rows_of(corpus_pipeline.run(spark, data_dir)) == rows_of(packed)
+
+    monkeypatch.setattr(sys, "argv", ["corpus_pipeline.py", data_dir, str(tmp_path / "sequences")])
+    corpus_pipeline.main()
+    sequences = rows_of(spark.read.parquet(str(tmp_path / "sequences")), "sequence_id", "ids")
+    stream = b"".join(ids for *_, ids in rows_of(packed, "sequence_id", "offset", "ids"))
+    assert b"".join(ids for _, ids in sequences) == stream.ljust(len(sequences) * 4096, b"\0")
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)

@@ -58,7 +58,7 @@ def test_a_weight_by_hand(spark):
 def test_documents_are_drawn_in_proportion_to_their_weights(spark):
     log_ratios = np.zeros(1000)
     log_ratios[resampling.ngram_buckets("heavy", 1000)] = math.log(3)
-    docs = spark.range(40_000).selectExpr("id AS doc_id", "if(id % 2 = 0, 'heavy', 'light') AS text")
+    docs = spark.range(40_000).selectExpr("id doc_id", "if(id % 2 = 0, 'heavy', 'light') text")
     model = resampling.ImportanceModel(log_ratios)
     one, other = (
         rows_of(resampling.gumbel_top_k(docs, model, 1000, seed).where("kept"), "doc_id")

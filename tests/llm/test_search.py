@@ -29,10 +29,8 @@ def test_results_match_their_definition(spark, corpus_dir):
 @pytest.mark.parametrize(("largest", "k"), [(2, 5), (10**9, 3), (1, 400)])
 def test_shards_and_blocks_with_ties_copies_and_ragged_vectors(spark, largest, k):
     draw = random.Random(largest)
-    rows = [
-        (n, [largest] * 3 if n % 3 == 0 else [draw.randint(-largest, largest) for _ in range(n % 5)])
-        for n in range(-20, 280)
-    ]
+    rows = [(n, [draw.randint(-largest, largest) for _ in range(n % 5)]) for n in range(-20, 280)]
+    rows[::3] = [(n, [largest] * 3) for n, _ in rows[::3]]
     asked, rows = rows[::7], rows + rows[:4]
     found = top_k(frame(spark, VECTORS, rows), frame(spark, VECTORS, asked * 2), k, block_rows=20)
     assert rows_of(found) == brute_force(rows, asked, k)

@@ -29,7 +29,7 @@ def base_spans(text):
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""
     lowered = "".join(c.lower() if c.isascii() else c for c in text)
     found = [(m.span(), 0, "assign") for m in re.finditer(assign, lowered) if len(m[2]) >= 6]
-    found += [(m.span(), 1, "access") for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
+    found += [(m.span(), 1, "access") for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) > 19]
     found += [(m.span(), 2, "hex") for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
     found.sort(key=lambda span: (span[0][0], span[1]))
     return [f"{kind}:{start}:{end}" for (start, end), _, kind in found]
@@ -55,7 +55,8 @@ def test_incremental_entropy_equals_counting_each_window_anew():
 
 
 @pytest.mark.parametrize(
-    "alphabet", ["0123456789ABCDEF", string.ascii_uppercase + "234567", string.printable[:62] + "+/"]
+    "alphabet",
+    ["0123456789ABCDEF", string.ascii_uppercase + "234567", string.printable[:62] + "+/"],
 )
 def test_random_keys_without_a_signature_are_found_whole(alphabet):
     draw = random.Random(2)

@@ -57,7 +57,7 @@ def test_anchors_find_each_close_pair_once(spark, threshold):
     table = frame(spark, "fingerprint long", [(signed(value),) for value in values])
     with settings(spark, MANY_PARTITIONS):
         found = anchors.close_pairs(table, threshold).collect()
-    close = [pair for pair in combinations(values, 2) if int.__xor__(*pair).bit_count() <= threshold]
+    close = [(a, b) for a, b in combinations(values, 2) if (a ^ b).bit_count() <= threshold]
     assert sorted(map(sorted, found)) == sorted(sorted(map(signed, pair)) for pair in close)
 
 

@@ -14,7 +14,8 @@ from storemart.llm.tokens import ID_TYPE, ChunkEncoder, Vocabulary
 from tests.llm.support import prose
 
 FILES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
-PARTS = [*" " * 6, *"\n\t\r\x1c\x85\u00a0\u2003\u3000aB1.,-!é\u0301Σ日🙂«“", "'s", "'", "<|endoftext|>"]
+SPACES = " " * 6 + "\n\t\r\x1c\x85\u00a0\u2003\u3000"
+PARTS = [*SPACES, *"aB1.,-!é\u0301Σ日🙂«“", "'s", "'", "<|endoftext|>"]
 TEXTS = strategies.lists(strategies.sampled_from(PARTS), max_size=25).map("".join)
 
 
