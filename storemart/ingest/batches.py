@@ -17,7 +17,8 @@ from storemart.session import concurrently
 from storemart.sources.batch_files import DATASETS, batch_records
 from storemart.sources.tables import RawTables
 from storemart.warehouse.layers import Warehouse
-from storemart.warehouse.table import StoredTable, TableSpec
+from storemart.warehouse.logged import Table
+from storemart.warehouse.table import TableSpec
 from storemart.warehouse.upserts import upsert_newest
 
 BATCH_MINUTES = 5
@@ -31,11 +32,13 @@ RECORD_TABLES = {
     for dataset in DATASETS
 }
 RAW_TABLES = {
-    dataset: TableSpec("raw", table, dated_by="batch_timestamp", sorted_by=RAW_KEYS[table])
-    for dataset, table in DATASETS.items()
+    dataset: TableSpec("raw", DATASETS[dataset], "batch_timestamp", sorted_by=key, logged_by=[key])
+    for dataset, key in RECORD_KEYS.items()
 }
-REJECTED_FILES = TableSpec("quarantine", "rejected_batch_files", dated_by="landed_at")
-RECORDS_WITHOUT_ID = TableSpec("quarantine", "records_without_id", dated_by="batch_timestamp")
+REJECTED_FILES = TableSpec("quarantine", "rejected_batch_files", "landed_at", logged_by=["file_id"])
+RECORDS_WITHOUT_ID = TableSpec(
+    "quarantine", "records_without_id", "batch_timestamp", logged_by=["batch_timestamp", "file_id"]
+)
 
 
 def identified_records(batches: DataFrame, dataset: str) -> DataFrame:
@@ -91,7 +94,7 @@ def cadence_gaps(batches: DataFrame, minutes: int = BATCH_MINUTES) -> DataFrame:
     )
 
 
-def _replace_by_file(table: StoredTable, records: DataFrame, batches: DataFrame) -> None:
+def _replace_by_file(table: Table, records: DataFrame, batches: DataFrame) -> None:
     """With the timestamp in the key, only the periods of these batches are searched."""
     table.merge(records, replacing=batches.select("batch_timestamp", "file_id"))
 

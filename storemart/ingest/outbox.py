@@ -1,54 +1,63 @@
 """The folder into which ingestion writes its JSON batches.
 
-Every poll becomes one UTF-8 JSON document on a line of its own, below `batches/batch_date=<day>`.
-By default many batches share a file, since a file per poll swamps a file system at scale. The
-folder is its own ledger: a poll is written only if its day does not hold it yet, so reruns and
-restarts add what is missing and touch nothing else.
+Every poll becomes one UTF-8 JSON document on a line of its own, below `batches/made_at=<time>`,
+where the time is its timestamp down to the day, the hour or the second. By default many batches
+share a file, since a file per poll swamps a file system at scale. The batch loaders and streams
+read either form. The folder is its own ledger: a poll is written only if the subfolders for its
+time do not hold it yet, so reruns and restarts add what is missing and touch nothing else.
 """
 
-from collections.abc import Collection
 from functools import partial
+from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from storemart.functions.dates import format_timestamp
 from storemart.ingest.polls import record_counts, records_without_id, reshape_polls, total_cents
 from storemart.schemas import BIGINT, record
 from storemart.session import concurrently
-from storemart.sources.batch_files import BATCH_SCHEMA
+from storemart.sources.batch_files import BATCH_SCHEMA, MADE_AT, SET_ASIDE, read_batch_folder
 from storemart.warehouse.files import Folder
 
-_BATCHES, _REJECTED, _DAY = "batches", "rejected", "batch_date"
+# Lengths of the timestamp, without its colons, down to these units.
+DAY, HOUR, SECOND = 10, 13, 17
+
+_BATCHES = "batches"
 _POLL_ID = record(fetch_id=BIGINT)
-_NO_LIMIT = 0
-# How every written batch begins. Matching it spares parsing the whole document twice.
-_BATCH_HEAD = r'\A\{"fetch_id":(-?\d+),"batch_timestamp":"([^"]*)"'
+# Readers take a file at a time, so this bounds their memory.
+_BATCHES_PER_FILE = 128
 
 
 class Outbox:
     """Written batches, and the users and cart entries that were set aside for lack of an id.
 
-    With `file_per_batch` every batch gets a file of its own, which makes `batches` a landing
-    folder that the batch streams can watch.
+    With `file_per_batch` every batch gets a file of its own, in a folder named by its timestamp.
     """
 
     def __init__(self, spark: SparkSession, folder: str, file_per_batch: bool = False):
         self._spark = spark
-        self._records_per_file = 1 if file_per_batch else _NO_LIMIT
+        self._file_per_batch = file_per_batch
         self._folder = Folder(spark, folder)
 
-    def ingest(self, polls: DataFrame) -> None:
-        """Write the batch of every poll that has none yet."""
-        concurrently([partial(self._write_batches, polls), partial(self._write_rejected, polls)])
+    def ingest(self, polls: DataFrame, unit: int = DAY) -> None:
+        """Write the batch of every poll that has none yet, with one subfolder per `unit`.
+
+        A stream files by the hour, so that each trigger has little to look through.
+        """
+        unit = SECOND if self._file_per_batch else unit
+        filed = polls.withColumn(MADE_AT, _label(format_timestamp(F.col("fetched_at")), unit))
+        writers = self._write_batches, self._write_rejected
+        concurrently([partial(write, filed, unit) for write in writers])
 
-    def batches(self, days: Collection[str] | None = None) -> DataFrame:
-        """The written batches, of all days or of those given as `yyyy-MM-dd`."""
-        return self._read(_BATCHES, StructType([*_POLL_ID, *BATCH_SCHEMA]), days)
+    def batches(self, around: DataFrame | None = None) -> DataFrame:
+        """All written batches, or at least those of the hours in which some polls were taken."""
+        return self._read(_BATCHES, StructType([*_POLL_ID, *BATCH_SCHEMA]), around)
 
     def summary(self) -> DataFrame:
         """Per written batch: its record counts, the records set aside, and its value."""
-        rejected = self._read(_REJECTED, record(fetch_id=BIGINT, rejected=BIGINT))
+        rejected = self._read(SET_ASIDE, record(fetch_id=BIGINT, rejected=BIGINT))
         counts = self.batches().select(
             "fetch_id", "batch_timestamp", *record_counts(), total_cents().alias("total_cents")
         )
@@ -60,57 +69,46 @@ class Outbox:
 
     def as_files(self) -> DataFrame:
         """The written batches in the form that the batch loaders take, one row per batch."""
-        lines = self._spark.read.text(self._day_folders(_BATCHES))
-        fetch_id, timestamp = (F.regexp_extract("value", _BATCH_HEAD, part) for part in (1, 2))
-        return lines.select(
-            fetch_id.cast("bigint").alias("file_id"),
-            F.col("_metadata.file_path").alias("file_name"),
-            timestamp.cast("timestamp_ntz").alias("landed_at"),
-            F.col("value").alias("body"),
-        )
+        return read_batch_folder(self._spark, f"{self._folder.path}/{_BATCHES}")
 
-    def _write_batches(self, polls: DataFrame) -> None:
-        # Polls are arranged by day before they are reshaped, while they are still compact.
-        missing = self._missing(_BATCHES, polls).withColumn(_DAY, _day(F.col("fetched_at")))
-        batches = reshape_polls(missing.hint("rebalance", _DAY))
+    def _write_batches(self, polls: DataFrame, unit: int) -> None:
+        # Polls are arranged by folder before they are reshaped, while they are still compact.
+        batches = reshape_polls(self._missing(_BATCHES, polls).hint("rebalance", MADE_AT))
         customers = F.transform("customers", lambda customer: customer.dropFields("user_pos"))
-        self._append(_BATCHES, batches.withColumn("customers", customers))
+        self._append(_BATCHES, batches.withColumn("customers", customers), unit)
 
-    def _write_rejected(self, polls: DataFrame) -> None:
-        rejected = records_without_id(self._missing(_REJECTED, polls))
-        self._append(_REJECTED, _with_day(rejected).hint("rebalance", _DAY))
+    def _write_rejected(self, polls: DataFrame, unit: int) -> None:
+        rejected = _filed(records_without_id(self._missing(SET_ASIDE, polls)), unit)
+        self._append(SET_ASIDE, rejected.hint("rebalance", MADE_AT), unit)
 
     def _missing(self, kind: str, polls: DataFrame) -> DataFrame:
-        if not self._day_folders(kind):
+        if not self._folder.has(kind):
             return polls
-        return polls.join(self._read(kind, _POLL_ID, poll_days(polls)), "fetch_id", "left_anti")
+        return polls.join(self._read(kind, _POLL_ID, polls), "fetch_id", "left_anti")
 
-    def _append(self, kind: str, rows: DataFrame) -> None:
-        writer = _with_day(rows).write.mode("append").partitionBy(_DAY)
-        writer = writer.option("maxRecordsPerFile", self._records_per_file)
+    def _append(self, kind: str, rows: DataFrame, unit: int) -> None:
+        writer = _filed(rows, unit).write.mode("append").partitionBy(MADE_AT)
+        per_file = 1 if self._file_per_batch else _BATCHES_PER_FILE
+        writer = writer.option("maxRecordsPerFile", per_file)
         writer.json(f"{self._folder.path}/{kind}", encoding="UTF-8", ignoreNullFields=False)
 
-    def _read(
-        self, kind: str, schema: StructType, days: Collection[str] | None = None
-    ) -> DataFrame:
-        return self._spark.read.schema(schema).json(self._day_folders(kind, days))
-
-    def _day_folders(self, kind: str, days: Collection[str] | None = None) -> list[str]:
-        return [
-            f"{self._folder.path}/{kind}/{name}"
-            for name in self._folder.names(kind, f"{_DAY}=")
-            if days is None or name.partition("=")[2] in days
-        ]
-
+    def _read(self, kind: str, schema: StructType, around: DataFrame | None = None) -> DataFrame:
+        paths = [f"{self._folder.path}/{kind}/{name}" for name in self._subfolders(kind, around)]
+        return self._spark.read.schema(schema).json(paths)
 
-def poll_days(polls: DataFrame) -> set[str]:
-    """The calendar days on which the polls were taken."""
-    return {day for (day,) in polls.select(_day(F.col("fetched_at"))).distinct().collect()}
+    def _subfolders(self, kind: str, polls: DataFrame | None) -> list[str]:
+        """All subfolders, or those whose time overlaps an hour in which a poll was taken."""
+        if polls is None:
+            return self._folder.names(kind, f"{MADE_AT}=")
+        taken = polls.select(_label(format_timestamp(F.col("fetched_at")), HOUR)).distinct()
+        wanted = {hour[:unit] for (hour,) in taken.collect() for unit in (DAY, HOUR)}
+        names = self._folder.names(kind, f"{MADE_AT}={commonprefix([*wanted])}")
+        return [name for name in names if name.partition("=")[2][:HOUR] in wanted]
 
 
-def _with_day(batches: DataFrame) -> DataFrame:
-    return batches.withColumn(_DAY, _day(F.col("batch_timestamp")))
+def _filed(batches: DataFrame, unit: int) -> DataFrame:
+    return batches.withColumn(MADE_AT, _label(F.col("batch_timestamp"), unit))
 
 
-def _day(moment: Column) -> Column:
-    return moment.cast("date").cast("string")
+def _label(timestamp: Column, unit: int) -> Column:
+    return F.substring(F.replace(timestamp, F.lit(":")), 1, unit)

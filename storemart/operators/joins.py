@@ -1,13 +1,22 @@
 """Joins that stay balanced when one key holds a large part of the rows."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from functools import reduce
+from heapq import nlargest
+from itertools import batched, chain, pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _ANY_PARTITION_COUNT = 2**31 - 1
 
+# Gaps between ids are looked for at this resolution. Skipping a narrow one would save nothing.
+_CELLS = 4096
+_MIN_GAP = 100
+_MAX_RANGES = 32
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: str | list[str] | Column, how: str = "left"
@@ -24,19 +33,43 @@ def lookup_join(
     return joined.coalesce(_ANY_PARTITION_COUNT)
 
 
-def key_range(keys: DataFrame) -> Column:
-    """A condition, fit for Parquet pushdown, that holds for every key in `keys`.
-
-    Ids grow with time, so the range of a small increment rules out most row groups of a large
-    table before they are read. This runs one aggregate over the first column of `keys`.
-    """
-    key = F.col(keys.columns[0])
-    low, high, has_null = keys.agg(F.min(key), F.max(key), F.bool_or(key.isNull())).first()
-    kind = keys.schema[0].dataType
-    within = F.lit(False)
-    if low is not None:
-        within = key.between(F.lit(str(low)).cast(kind), F.lit(str(high)).cast(kind))
-    return within | key.isNull() if has_null else within
+@dataclass(frozen=True)
+class IdRanges:
+    """A few closed ranges of an id column, and whether null is among the ids too."""
+
+    column: str
+    ranges: Sequence[tuple[int, int]]
+    has_null: bool
+
+    @classmethod
+    def of(cls, keys: DataFrame) -> "IdRanges":
+        """Ranges that hold every id in the first column of `keys`, parted at the widest gaps.
+
+        Ids grow with time, so an increment is one run of new ids and some stragglers. Its ranges
+        rule out most files and row groups of a large table before they are read.
+        """
+        name = keys.columns[0]
+        key = F.col(name)
+        low, high, has_null = keys.agg(F.min(key), F.max(key), F.bool_or(key.isNull())).first()
+        if low is None:
+            return cls(name, [], bool(has_null))
+        cell = F.call_function("div", key, F.lit((high - low) // _CELLS + 1))
+        extents = keys.where(key.isNotNull()).groupBy(cell).agg(F.min(key), F.max(key)).collect()
+        cells = sorted((first, last) for _, first, last in extents)
+        gaps = [(end, start) for (_, end), (start, _) in pairwise(cells) if start - end > _MIN_GAP]
+        widest = nlargest(_MAX_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0])
+        return cls(name, list(batched([low, *chain(*sorted(widest)), high], 2)), has_null)
+
+    def condition(self) -> Column:
+        """Whether a row's id is in the ranges, in a form that Parquet scans can use."""
+        key = F.col(self.column)
+        within = [key.between(low, high) for low, high in self.ranges]
+        return reduce(or_, within, key.isNull() if self.has_null else F.lit(False))
+
+    def overlap(self, low: int | None, high: int | None, has_null: bool) -> bool:
+        """Whether rows with ids from `low` to `high`, and perhaps null, can hold one of these."""
+        meets = low is not None and any(one <= high and low <= end for one, end in self.ranges)
+        return meets or (has_null and self.has_null)
 
 
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -50,8 +83,8 @@ def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def fetch_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """`with_keys` for few keys in a large stored table: reads only their range."""
-    return with_keys(rows.where(key_range(keys)), keys)
+    """`with_keys` for few ids in a large stored table: reads only their ranges."""
+    return with_keys(rows.where(IdRanges.of(keys).condition()), keys)
 
 
 def unmatched_keys(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:

@@ -21,6 +21,8 @@ SESSION_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A whole run generates far more classes than the default of 100 keeps compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Listing a few years of monthly partitions is quicker than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -87,9 +89,9 @@ def submit[T](pool: ThreadPoolExecutor, job: Callable[[], T]) -> Future[T]:
     return pool.submit(inheritable_thread_target(SparkSession.active())(job))
 
 
-def concurrently[T](jobs: Sequence[Callable[[], T]]) -> list[T]:
+def concurrently[T](jobs: Sequence[Callable[[], T]], threads: int = 8) -> list[T]:
     """Submit independent Spark actions side by side. All finish before any error is raised."""
-    with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
+    with ThreadPoolExecutor(threads) as pool:
         futures = [submit(pool, job) for job in jobs]
     return [future.result() for future in futures]
 

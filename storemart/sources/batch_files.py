@@ -1,9 +1,11 @@
 """JSON batches: one object with a timestamp, an order count and four arrays of raw records.
 
-Batch input is handled as one row per file: `file_id`, `file_name`, `landed_at` and `body`.
+Batch input is handled as one row per batch: `file_id`, `file_name`, `landed_at` and `body`.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -24,7 +26,15 @@ BATCH_SCHEMA = record(
     **{dataset: ArrayType(record(**fields)) for dataset, fields in _RECORDS.items()},
 )
 
-_FRAMED_BATCH = record(content=ArrayType(BATCH_SCHEMA), ended=BOOLEAN, _malformed=TEXT)
+# An outbox packs batches, one per line, into folders named by this key, and keeps the records that
+# it sets aside in a subfolder of that name. Each of its batches begins with the poll's id.
+MADE_AT, SET_ASIDE = "made_at", "rejected"
+_POLL_ID = r'\A\{"fetch_id":(-?\d+),'
+
+# The keys of the frame around a body. No body can guess them.
+_FRAME, _END = (f"k{uuid.uuid4().hex}" for _ in range(2))
+_FRAME_ITEM = record(**{column.name: column.dataType for column in BATCH_SCHEMA}, **{_END: BOOLEAN})
+_FRAMED_BATCH = record(**{_FRAME: ArrayType(_FRAME_ITEM)}, _malformed=TEXT)
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -41,9 +51,10 @@ _FILE_OPTIONS = {
 
 
 def read_batch_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The `.json` files in and below a landing folder, each holding one batch.
+    """The batches in the `.json` files in and below a landing folder or an outbox.
 
-    A file's id is a hash of its path. Spark does not list files of zero bytes.
+    A landed file is one batch, whose id is a hash of its path. A batch from an outbox has the id of
+    its poll. Spark does not list files of zero bytes.
     """
     return _as_files(spark.read.load(folder, "binaryFile", **_FILE_OPTIONS))
 
@@ -59,19 +70,16 @@ def parse_batches(files: DataFrame) -> DataFrame:
 
     Missing arrays are empty. A rejected file has no timestamp and only empty arrays.
     """
-    # Spark stops reading after the first JSON value. Inside a frame, anything that follows the
-    # object either breaks the parse or shows up as a second element.
-    framed = F.concat(F.lit('{"content":['), "body", F.lit('],"ended":true}'))
+    # Spark stops reading after the first JSON value, so the body is framed as the first of two
+    # array elements. Whatever follows its object breaks the parse or displaces the second element.
+    framed = F.concat(F.lit(f'{{"{_FRAME}":['), "body", F.lit(f',{{"{_END}":true}}]}}'))
     # Behind a generator the body is parsed once, however many expressions use its fields.
-    parsed = files.select(
-        "file_id",
-        "file_name",
-        "landed_at",
-        F.inline(F.array(F.from_json(framed, _FRAMED_BATCH, _STRICT_JSON))),
-    )
-    batch = F.get("content", 0)
-    is_whole = F.col("_malformed").isNull() & F.col("ended") & (F.size("content") == 1)
-    is_whole = F.coalesce(is_whole & batch.isNotNull(), F.lit(False))
+    parsed = files.select("*", F.inline(F.array(F.from_json(framed, _FRAMED_BATCH, _STRICT_JSON))))
+    batch = F.get(_FRAME, 0)
+    is_object = F.col("_malformed").isNull() & F.get(_FRAME, 1)[_END] & batch.isNotNull()
+    is_whole = F.when(is_object, ~_has_nested_text(batch)).otherwise(False)
+    parsed = parsed.withColumn("_is_whole", F.explode(F.array(is_whole)))
+    is_whole = F.col("_is_whole")
     timestamp = F.when(is_whole, parse_timestamp(batch["batch_timestamp"]))
     problem = F.when(~is_whole, "unreadable_json").when(timestamp.isNull(), "no_batch_timestamp")
     judged = parsed.withColumns({"batch_timestamp": timestamp, "problem": problem})
@@ -100,11 +108,38 @@ def batch_records(batches: DataFrame, dataset: str) -> DataFrame:
     return elements.select(*values, "file_id", "batch_timestamp", "record_pos")
 
 
+def _has_nested_text(batch: Column) -> Column:
+    """Whether a text field holds an object or array, which Spark hands over as its JSON text.
+
+    Real text can look the same, so the rare batch with such a value is parsed again with types.
+    """
+    texts, nested = [], []
+    for dataset, fields in _RECORDS.items():
+        names = [name for name, kind in fields.items() if kind == TEXT]
+        texts += [batch[dataset][name] for name in names]
+        for name in names:
+            shape = f"array<struct<{name}: variant>>"
+            values = F.try_variant_get(F.try_parse_json("body"), f"$.{dataset}", shape)[name]
+            kinds = F.transform(values, lambda value: F.schema_of_variant(value))
+            nested.append(F.exists(kinds, lambda kind: kind.rlike("^(OBJECT|ARRAY)")))
+    joined = F.concat_ws("\n", F.lit(""), *texts)
+    looks_nested = joined.contains("\n{") | joined.contains("\n[")
+    return F.when(looks_nested, F.greatest(*nested, F.lit(False))).otherwise(False)
+
+
 def _as_files(binary_files: DataFrame) -> DataFrame:
+    path, text = F.col("path"), F.try_validate_utf8(F.col("content").cast("string"))
+    is_packed = path.rlike(f"/{MADE_AT}=[^/]+/[^/]+$")
+    lines = F.when(is_packed, F.split(F.rtrim(text, F.lit("\n")), "\n"))
+    poll_id = F.when(is_packed, F.regexp_extract("body", _POLL_ID, 1).try_cast("bigint"))
     modified = F.col("modificationTime").cast("timestamp_ntz")
-    return binary_files.select(
-        F.xxhash64("path").alias("file_id"),
-        F.col("path").alias("file_name"),
-        F.convert_timezone(None, F.lit("UTC"), modified).alias("landed_at"),
-        F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
+    return (
+        binary_files.where(~path.contains(f"/{SET_ASIDE}/{MADE_AT}="))
+        .select("*", F.posexplode(F.coalesce(lines, F.array(text))).alias("line", "body"))
+        .select(
+            F.coalesce(poll_id, F.xxhash64(path, F.nullifzero("line"))).alias("file_id"),
+            path.alias("file_name"),
+            F.convert_timezone(None, F.lit("UTC"), modified).alias("landed_at"),
+            "body",
+        )
     )

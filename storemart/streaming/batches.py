@@ -21,11 +21,19 @@ from storemart.warehouse.layers import Warehouse
 from storemart.warehouse.table import TableSpec
 from storemart.warehouse.upserts import upsert_newest, with_stored
 
-LANDED_ORDERS = TableSpec("live", "fct_landed_orders", "order_date", sorted_by="order_id")
-VERDICTS = TableSpec("monitoring", "batch_verdicts", "landed_at")
-CUSTOMER_HISTORY = TableSpec("live", "customer_history", "valid_to", sorted_by="customer_id")
+_SIGHTING = ("customer_id", "batch_timestamp")
+
+LANDED_ORDERS = TableSpec(
+    "live", "fct_landed_orders", "order_date", sorted_by="order_id", logged_by=["order_id"]
+)
+VERDICTS = TableSpec(
+    "monitoring", "batch_verdicts", "landed_at", logged_by=["landed_at", "file_id"]
+)
+CUSTOMER_HISTORY = TableSpec(
+    "live", "customer_history", "valid_from", sorted_by="customer_id", logged_by=["customer_id"]
+)
 _CUSTOMER_SIGHTINGS = TableSpec(
-    "state", "customer_sightings", "batch_timestamp", sorted_by="customer_id"
+    "state", "customer_sightings", "batch_timestamp", sorted_by="customer_id", logged_by=_SIGHTING
 )
 
 
@@ -39,8 +47,8 @@ def load_batch_files(
 def validate_batch_files(
     warehouse: Warehouse, files: DataFrame, schedule: Schedule = EVERY_FIVE_MINUTES
 ) -> None:
-    """Add each arriving file's verdict to a results table."""
-    add = partial(warehouse.table(VERDICTS).upsert, key=["landed_at", "file_id"])
+    """Append each arriving file's verdict to a results table."""
+    add = partial(warehouse.table(VERDICTS).upsert, key=VERDICTS.logged_by)
     run_stream(warehouse, "batch_validation", validate_batches(parse_batches(files)), add, schedule)
 
 
@@ -86,7 +94,7 @@ def _track(warehouse: Warehouse, sightings: DataFrame) -> None:
     too, because a late file can turn any of them into a change.
     """
     log, history = warehouse.table(_CUSTOMER_SIGHTINGS), warehouse.table(CUSTOMER_HISTORY)
-    upsert_newest(log, sightings, ["customer_id", "batch_timestamp"], RECENCY)
+    upsert_newest(log, sightings, _SIGHTING, RECENCY)
 
     customers = sightings.select("customer_id").distinct()
     (oldest,) = sightings.agg(F.min("batch_timestamp")).first()

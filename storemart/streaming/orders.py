@@ -16,24 +16,32 @@ from storemart.models.intermediate import int_order_items_enriched
 from storemart.models.marts import fct_order_items, fct_orders
 from storemart.models.reports import rpt_daily_revenue
 from storemart.models.staging import stg_orders
-from storemart.operators.joins import fetch_keys, key_range, without_keys
+from storemart.operators.joins import IdRanges, fetch_keys, without_keys
 from storemart.operators.sequences import changes_only, with_neighbour
 from storemart.schemas import COMPLETED, FAILED_STATUSES
 from storemart.session import cached
 from storemart.streaming.runner import EVERY_FIVE_MINUTES, Schedule, run_stream
 from storemart.warehouse.layers import Warehouse
-from storemart.warehouse.table import StoredTable, TableSpec
+from storemart.warehouse.logged import Table
+from storemart.warehouse.table import TableSpec
 from storemart.warehouse.upserts import newer_than_stored, with_stored
 
-LIVE_ORDERS = TableSpec("live", "fct_orders", "order_date", sorted_by="order_id")
-LIVE_DAILY_REVENUE = TableSpec("live", "rpt_daily_revenue", "report_date")
-STATUS_CHANGES = TableSpec("live", "order_status_changes", "changed_at", sorted_by="order_id")
-ORDER_INTAKE = TableSpec("monitoring", "order_intake", "window_start")
+_BY_ORDER = {"sorted_by": "order_id", "logged_by": ("order_id",)}
+_DELIVERY = ("order_id", "loaded_at")
 
-_FACT_ORDERS = TableSpec("state", "fact_orders", "order_date", sorted_by="order_id")
-_REPORT_ORDERS = TableSpec("state", "report_orders", "order_date", sorted_by="order_id")
-_STATUS_LOG = TableSpec("state", "status_log", "loaded_at", sorted_by="order_id")
-_INTAKE_LOG = TableSpec("state", "intake_log", "window_start", sorted_by="window_start")
+LIVE_ORDERS = TableSpec("live", "fct_orders", "order_date", **_BY_ORDER)
+LIVE_DAILY_REVENUE = TableSpec(
+    "live", "rpt_daily_revenue", "report_date", logged_by=["report_date"]
+)
+STATUS_CHANGES = TableSpec("live", "order_status_changes", "changed_at", **_BY_ORDER)
+ORDER_INTAKE = TableSpec("monitoring", "order_intake", "window_start", logged_by=["window_start"])
+
+_FACT_ORDERS = TableSpec("state", "fact_orders", "order_date", **_BY_ORDER)
+_REPORT_ORDERS = TableSpec("state", "report_orders", "order_date", **_BY_ORDER)
+_STATUS_LOG = TableSpec("state", "status_log", "loaded_at", "order_id", logged_by=_DELIVERY)
+_INTAKE_LOG = TableSpec(
+    "state", "intake_log", "window_start", logged_by=("window_start", *_DELIVERY)
+)
 
 
 def maintain_order_fact(
@@ -107,7 +115,7 @@ def status_transitions(statuses: DataFrame) -> DataFrame:
     )
 
 
-def _advance(state: StoredTable, restate: Callable[[DataFrame], None], batch: DataFrame) -> None:
+def _advance(state: Table, restate: Callable[[DataFrame], None], batch: DataFrame) -> None:
     """Pass the deliveries that are their order's latest to `restate`, then remember them.
 
     The state is written last. Until then a repeated batch finds the same changes again; after
@@ -118,14 +126,14 @@ def _advance(state: StoredTable, restate: Callable[[DataFrame], None], batch: Da
         state.upsert(changes, ["order_id"])
 
 
-def _restate_orders(fact: StoredTable, items: DataFrame, changes: DataFrame) -> None:
+def _restate_orders(fact: Table, items: DataFrame, changes: DataFrame) -> None:
     ids = changes.select("order_id")
     fact.merge(fct_orders(stg_orders(changes), fetch_keys(items, ids), ["loaded_at"]), ids)
 
 
 def _restate_days(
-    report: StoredTable,
-    state: StoredTable,
+    report: Table,
+    state: Table,
     items: DataFrame,
     products: DataFrame,
     changes: DataFrame,
@@ -137,20 +145,20 @@ def _restate_days(
         if state.exists():
             current = current.unionByName(without_keys(state.fetch(days), ids))
         with cached(stg_orders(current)) as orders:
-            their_items = items.where(key_range(orders.select("order_id")))
+            their_items = items.where(IdRanges.of(orders.select("order_id")).condition())
             lines = fct_order_items(int_order_items_enriched(their_items, orders, products))
             report.merge(rpt_daily_revenue(lines), replacing=days.toDF("report_date"))
 
 
 def _count_intake(warehouse: Warehouse, deliveries: DataFrame) -> None:
     log = warehouse.table(_INTAKE_LOG)
-    log.upsert(deliveries.distinct(), ["window_start", "order_id", "loaded_at"])
+    log.upsert(deliveries.distinct(), _INTAKE_LOG.logged_by)
     windows = deliveries.select("window_start").distinct()
     warehouse.table(ORDER_INTAKE).merge(intake_counts(log.fetch(windows)), windows)
 
 
 def _track_statuses(warehouse: Warehouse, statuses: DataFrame) -> None:
     log = warehouse.table(_STATUS_LOG)
-    log.upsert(statuses.distinct(), ["order_id", "loaded_at"])
+    log.upsert(statuses.distinct(), _DELIVERY)
     orders = statuses.select("order_id").distinct()
     warehouse.table(STATUS_CHANGES).merge(status_transitions(log.fetch(orders)), orders)

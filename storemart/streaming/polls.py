@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storemart.functions.dates import window_start
-from storemart.ingest.outbox import Outbox, poll_days
+from storemart.ingest.outbox import HOUR, Outbox
 from storemart.ingest.polls import total_cents
 from storemart.operators.joins import with_keys
 from storemart.streaming.runner import EVERY_FIVE_MINUTES, Schedule, run_stream
 from storemart.warehouse.layers import Warehouse
 from storemart.warehouse.table import TableSpec
 
-HOURLY_INTAKE = TableSpec("monitoring", "hourly_api_intake", dated_by="hour_start")
+HOURLY_INTAKE = TableSpec("monitoring", "hourly_api_intake", "hour_start", logged_by=["hour_start"])
 
 
 def ingest_polls(
@@ -45,8 +45,8 @@ def hourly_totals(batches: DataFrame) -> DataFrame:
 
 
 def _ingest(warehouse: Warehouse, outbox: Outbox, polls: DataFrame) -> None:
-    outbox.ingest(polls)
+    outbox.ingest(polls, HOUR)
     hours = polls.select(window_start(F.col("fetched_at"), 60).alias("hour_start")).distinct()
     made_at = F.col("batch_timestamp").cast("timestamp_ntz")
-    written = outbox.batches(poll_days(polls)).withColumn("hour_start", window_start(made_at, 60))
+    written = outbox.batches(around=polls).withColumn("hour_start", window_start(made_at, 60))
     warehouse.table(HOURLY_INTAKE).merge(hourly_totals(with_keys(written, hours)), hours)

@@ -1,7 +1,8 @@
 """Running a stream whose micro-batches are merged into warehouse tables.
 
 No input is ever too late for these jobs, so a watermark could never release their state. They keep
-it in partitioned tables instead of the state store, and read back only the keys of each batch.
+it in tables instead of the state store. A micro-batch reads back only its own keys and appends its
+changes to the tables' logs, so what it writes does not grow with what is stored.
 
 Spark repeats a micro-batch that was cut short, so every job gives the same tables when a batch is
 applied twice, or in part and then again. Together with the checkpoint that is exactly-once.

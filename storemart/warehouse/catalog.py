@@ -6,7 +6,7 @@ import threading
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 PERIOD = "period"
 
@@ -29,6 +29,16 @@ def sql_name(*parts: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
 
 
+def create_view(
+    spark: SparkSession, relation: str, query: str, schema: StructType, description: str
+) -> None:
+    """Create or replace a view, with a description and the column comments of `schema`."""
+    columns = ", ".join(sql_name(column.name) + _comment_on(column) for column in schema)
+    view = f"{relation} ({columns}) COMMENT {sql_text(description)}"
+    with catalog_lock(relation):
+        spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
+
+
 class CatalogEntry:
     """The catalog's entry for one table.
 
@@ -38,16 +48,22 @@ class CatalogEntry:
     """
 
     def __init__(
-        self, spark: SparkSession, relation: str, file_format: str, options: Mapping[str, str]
+        self,
+        spark: SparkSession,
+        relation: str,
+        file_format: str,
+        options: Mapping[str, str],
+        description: str,
     ):
         self._spark = spark
         self._relation = relation
         settings = ", ".join(f"{key} {sql_text(value)}" for key, value in options.items())
-        self._using = f"USING {file_format}" + (f" OPTIONS ({settings})" if settings else "")
+        self._using = f"USING {file_format} COMMENT {sql_text(description)}"
+        self._using += f" OPTIONS ({settings})" if settings else ""
 
     def point_at(self, schema: StructType, location: str) -> None:
         """Make an unpartitioned table read from `location`."""
-        layout = _digest(schema, None)
+        layout = self._digest(schema, None)
         if self._published_layout() == layout:
             self._alter(f"SET LOCATION {sql_text(location)}")
         else:
@@ -60,9 +76,9 @@ class CatalogEntry:
     ) -> None:
         """Move a partitioned table from the locations per period in `before` to those in `now`."""
         published = self._published_layout()
-        if published == _digest(schema, now):
+        if published == self._digest(schema, now):
             return
-        if published != _digest(schema, before):
+        if published != self._digest(schema, before):
             before = {}
             self._create(
                 schema,
@@ -79,7 +95,7 @@ class CatalogEntry:
             self._alter("ADD IF NOT EXISTS " + " ".join(added))
         if emptied := before.keys() - now.keys():
             self._alter("DROP IF EXISTS " + ", ".join(map(_partition, emptied)))
-        self._alter(f"SET TBLPROPERTIES ('{_LAYOUT}' = '{_digest(schema, now)}')")
+        self._alter(f"SET TBLPROPERTIES ('{_LAYOUT}' = '{self._digest(schema, now)}')")
 
     def _published_layout(self) -> str | None:
         if not self._spark.catalog.tableExists(self._relation):
@@ -90,18 +106,25 @@ class CatalogEntry:
         return properties[_LAYOUT]
 
     def _create(self, schema: StructType, clauses: str) -> None:
-        columns = ", ".join(f"{sql_name(f.name)} {f.dataType.simpleString()}" for f in schema)
+        columns = ", ".join(
+            f"{sql_name(column.name)} {column.dataType.simpleString()}{_comment_on(column)}"
+            for column in schema
+        )
         self._spark.sql(f"DROP TABLE IF EXISTS {self._relation}")
         self._spark.sql(f"CREATE TABLE {self._relation} ({columns}) {self._using} {clauses}")
 
     def _alter(self, change: str) -> None:
         self._spark.sql(f"ALTER TABLE {self._relation} {change}")
 
+    def _digest(self, schema: StructType, locations: Mapping[str, str] | None) -> str:
+        layout = json.dumps([self._using, schema.jsonValue(), locations], sort_keys=True)
+        return hashlib.sha256(layout.encode("utf-8")).hexdigest()
+
 
 def _partition(period: str) -> str:
     return f"PARTITION ({PERIOD} = {sql_text(period)})"
 
 
-def _digest(schema: StructType, locations: Mapping[str, str] | None) -> str:
-    layout = json.dumps([schema.simpleString(), locations], sort_keys=True)
-    return hashlib.sha256(layout.encode("utf-8")).hexdigest()
+def _comment_on(column: StructField) -> str:
+    comment = column.metadata.get("comment")
+    return f" COMMENT {sql_text(comment)}" if comment else ""

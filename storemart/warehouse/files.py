@@ -9,7 +9,8 @@ class Folder:
     """A folder on whatever storage its path names."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._as_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._as_filter = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")
         location = self._as_path(str(path))
         self._fs = location.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path: str = self._fs.makeQualified(location).toString()
@@ -20,13 +21,10 @@ class Folder:
 
     def names(self, subfolder: str = "", prefix: str = "") -> list[str]:
         """The names that start with `prefix` in a subfolder; none if it does not exist."""
-        entries = self._fs.listStatus(self._child(subfolder)) if self.has(subfolder) else []
-        names = (entry.getPath().getName() for entry in entries)
-        return sorted(name for name in names if name.startswith(prefix))
-
-    def size(self, name: str) -> int:
-        """The bytes in a file, or in all files of a subfolder."""
-        return self._fs.getContentSummary(self._child(name)).getLength()
+        if not self.has(subfolder):
+            return []
+        entries = self._fs.listStatus(self._child(subfolder), self._as_filter(f"{prefix}*"))
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""

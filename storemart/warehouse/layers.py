@@ -5,8 +5,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from storemart.session import scratch_folder
-from storemart.warehouse.catalog import catalog_lock, sql_name, sql_text
+from storemart.warehouse.catalog import catalog_lock, create_view, sql_name, sql_text
 from storemart.warehouse.files import Folder
+from storemart.warehouse.logged import CHANGE_NO, LoggedTable, Table
 from storemart.warehouse.table import GRAINS, StoredTable, TableSpec, stored_spec
 
 DEFAULT_SCHEMA = "dev_analytics"
@@ -14,6 +15,9 @@ DEFAULT_SCHEMA = "dev_analytics"
 # Targets that share a catalog with production, and so keep their schemas apart by a prefix.
 _PREFIXED_TARGETS = ("dev", "staging")
 
+# How many models or checked tables a run works on at once, in those targets and in the others.
+_SHARED_THREADS, _PRODUCTION_THREADS = 4, 8
+
 
 def schema_for(target: str, default_schema: str, layer: str | None) -> str:
     """The catalog schema of a layer: prefixed in dev and staging, bare in other targets."""
@@ -42,30 +46,30 @@ class Warehouse:
             raise ValueError(f"grain must be one of {', '.join(GRAINS)}, not {grain!r}")
         self.spark = spark
         self.root = Folder(spark, root).path
+        self.threads = _SHARED_THREADS if target in _PREFIXED_TARGETS else _PRODUCTION_THREADS
         self._target = target
         self._default_schema = default_schema
         self._grain = grain
-        self._tables: dict[str, StoredTable] = {}
+        self._tables: dict[str, Table] = {}
         self._schemas: set[str] = set()
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Warehouse":
+    def scratch(cls, spark: SparkSession, grain: str = "month") -> "Warehouse":
         """An empty warehouse in the shared folder, whose schema names clash with no others."""
-        return cls(spark, scratch_folder(spark), default_schema=f"scratch_{uuid.uuid4().hex[:12]}")
+        return cls(spark, scratch_folder(spark), "dev", f"scratch_{uuid.uuid4().hex[:12]}", grain)
 
     def schema_name(self, layer: str) -> str:
         """The catalog schema that holds a layer."""
         return schema_for(self._target, self._default_schema, layer)
 
-    def table(self, spec: TableSpec) -> StoredTable:
+    def table(self, spec: TableSpec) -> Table:
         """The table that `spec` describes, whether or not it has been written."""
-        relation = self._relation(spec.layer, spec.name)
+        relation = self.relation(spec.layer, spec.name)
         if relation not in self._tables:
-            folder = self.folder(spec.layer, spec.name)
-            self._tables[relation] = StoredTable(self.spark, spec, folder, relation, self._grain)
+            self._tables[relation] = self._open(spec, relation)
         return self._tables[relation]
 
-    def stored_tables(self) -> list[StoredTable]:
+    def stored_tables(self) -> list[Table]:
         """The tables that earlier runs have written for this target."""
         root = Folder(self.spark, self.root)
         specs = [
@@ -85,19 +89,19 @@ class Warehouse:
 
     def publish_view(self, spec: TableSpec, query: str) -> None:
         """Create or replace a view."""
-        relation = self._relation(spec.layer, spec.name)
-        with catalog_lock(relation):
-            self.spark.sql(f"CREATE OR REPLACE VIEW {relation} AS {query}")
+        relation, schema = self.relation(spec.layer, spec.name), self.spark.sql(query).schema
+        create_view(self.spark, relation, query, spec.described(schema), spec.description)
 
     def read_view(self, spec: TableSpec) -> DataFrame:
         """The rows of a published view."""
-        return self.spark.table(self._relation(spec.layer, spec.name))
+        return self.spark.table(self.relation(spec.layer, spec.name))
 
     def folder(self, layer: str, name: str) -> str:
         """The folder of a table, or of other files that belong to a layer."""
         return f"{self.root}/{self.schema_name(layer)}/{name}"
 
-    def _relation(self, layer: str, name: str) -> str:
+    def relation(self, layer: str, name: str) -> str:
+        """The catalog name of a table or view. Its schema is created if need be."""
         schema = self.schema_name(layer)
         with catalog_lock(schema):
             if schema not in self._schemas:
@@ -106,3 +110,15 @@ class Warehouse:
                 self.spark.sql(create)
                 self._schemas.add(schema)
         return sql_name(schema, name)
+
+    def _open(self, spec: TableSpec, relation: str) -> Table:
+        folder = self.folder(spec.layer, spec.name)
+
+        def stored(part: TableSpec, path: str, name: str) -> StoredTable:
+            return StoredTable(self.spark, part, path, self.relation(spec.layer, name), self._grain)
+
+        if not spec.logged_by:
+            return stored(spec, folder, spec.name)
+        changes = TableSpec(spec.layer, f"{spec.name}_changes", numbered_by=CHANGE_NO)
+        log = stored(changes, f"{folder}/changes", changes.name)
+        return LoggedTable(self.spark, stored(spec, folder, f"{spec.name}_settled"), log, relation)

@@ -14,9 +14,9 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from storemart.operators.joins import differing_rows, fetch_keys, with_keys, without_keys
+from storemart.operators.joins import IdRanges, differing_rows, with_keys, without_keys
 from storemart.session import cached
 from storemart.warehouse.catalog import PERIOD, CatalogEntry, catalog_lock
 from storemart.warehouse.files import Folder
@@ -33,8 +33,11 @@ class TableSpec:
     """Where a table belongs and how its files are laid out.
 
     A table `dated_by` a date or timestamp column has one partition per period of that column,
-    and a merge rewrites only the periods it changes. Sorting those by the column `sorted_by` lets
-    lookups of that column skip row groups.
+    and a merge rewrites only the periods it changes. With `numbered_by`, the periods are the values
+    of a counter instead. Lookups of the id column `sorted_by` skip periods and row groups that
+    cannot hold the ids. A table with a key in `logged_by` is a `LoggedTable`.
+
+    `description` and the `column_descriptions` are stored and published with every write.
     """
 
     layer: str
@@ -43,6 +46,21 @@ class TableSpec:
     sorted_by: str | None = None
     file_format: str = "parquet"
     options: dict[str, str] = field(default_factory=dict)
+    numbered_by: str | None = None
+    logged_by: Sequence[str] = ()
+    description: str = ""
+    column_descriptions: dict[str, str] = field(default_factory=dict)
+
+    @property
+    def is_partitioned(self) -> bool:
+        """Whether the rows are kept in periods."""
+        return bool(self.dated_by or self.numbered_by)
+
+    def described(self, schema: StructType) -> StructType:
+        """`schema` with the table's own descriptions as column comments."""
+        comments = {name: {"comment": text} for name, text in self.column_descriptions.items()}
+        fields = (StructField(c.name, c.dataType, True, comments.get(c.name)) for c in schema)
+        return StructType([*fields])
 
 
 @dataclass(frozen=True)
@@ -52,6 +70,7 @@ class _Pointer:
     number: int = 0
     schema: dict = field(default_factory=dict)
     folders: dict[str, str] = field(default_factory=dict)
+    id_bounds: dict[str, list] = field(default_factory=dict)
     notes: dict[str, str] = field(default_factory=dict)
 
 
@@ -74,7 +93,9 @@ class StoredTable:
         self.relation = relation
         self._spark = spark
         self._folder = Folder(spark, path)
-        self._catalog = CatalogEntry(spark, relation, spec.file_format, spec.options)
+        self._catalog = CatalogEntry(
+            spark, relation, spec.file_format, spec.options, spec.description
+        )
         self._pointer = _Pointer(asdict(spec), grain)
 
     def exists(self) -> bool:
@@ -118,10 +139,16 @@ class StoredTable:
         return reader.load([locations[period] for period in wanted])
 
     def fetch(self, keys: DataFrame) -> DataFrame:
-        """The stored rows that match `keys` in all its columns, reading as little as it can."""
+        """The stored rows that match `keys` in all its columns, reading as little as it can.
+
+        `keys` holds the column that the table is dated by, or else begins with an id.
+        """
         if self.spec.dated_by in keys.columns:
             return with_keys(self.read(self._periods_of(keys)), keys)
-        return fetch_keys(self.read(), keys)
+        ids, pointer = IdRanges.of(keys), self._current()
+        bounds = pointer.id_bounds if ids.column == pointer.spec["sorted_by"] else {}
+        periods = [p for p in pointer.folders if p not in bounds or ids.overlap(*bounds[p])]
+        return with_keys(self.read(periods).where(ids.condition()), keys)
 
     def overwrite(self, rows: DataFrame, **notes: str) -> None:
         """Replace the whole table."""
@@ -132,6 +159,12 @@ class StoredTable:
         """Replace some periods with `rows`, all of which must lie in them."""
         self._commit(self._current(), periods, rows, notes)
 
+    def restate(self, rows: DataFrame, days: DataFrame, **notes: str) -> None:
+        """Replace the rows of some `days`, given in the column that the table is dated by."""
+        periods = self._periods_of(days)
+        kept = without_keys(self.read(periods), days)
+        self.overwrite_periods(periods, kept.unionByName(rows), **notes)
+
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Insert `rows`, replacing the stored rows that have the same `key`."""
         self.merge(rows, rows.select(*key))
@@ -171,6 +204,8 @@ class StoredTable:
         return self._pointer
 
     def _period(self) -> Column:
+        if self.spec.numbered_by:
+            return F.format_string("%010d", self.spec.numbered_by)
         day = f"string(date({self.spec.dated_by or 'NULL'}))"
         parts = GRAINS[self._current().grain]
         return F.expr(f"coalesce(substring_index({day}, '-', {parts}), '{UNDATED}')")
@@ -184,7 +219,7 @@ class StoredTable:
     def _write(self, rows: DataFrame, folder: str) -> dict[str, str]:
         """Write `rows` to a new folder, and tell where each of their periods went."""
         path = f"{self._folder.path}/{folder}"
-        if self.spec.dated_by is None:
+        if not self.spec.is_partitioned:
             rows.write.save(path, self.spec.file_format, **self.spec.options)
             return {UNDATED: folder}
         # Rebalancing gives a small period one file and spreads a large one over many tasks.
@@ -197,6 +232,17 @@ class StoredTable:
         written = self._folder.names(folder, f"{PERIOD}=")
         return {name.partition("=")[2]: f"{folder}/{name}" for name in written}
 
+    def _id_bounds(self, schema: StructType, folders: Iterable[str]) -> dict[str, list]:
+        """Per period in some folders: its lowest and highest id, and whether one is null."""
+        column = self._current().spec["sorted_by"]
+        paths = [f"{self._folder.path}/{folder}" for folder in folders]
+        if column is None or not paths:
+            return {}
+        rows = self._spark.read.load(paths, self.spec.file_format, schema, **self.spec.options)
+        bounds = F.min(column), F.max(column), F.bool_or(F.isnull(column))
+        per_period = rows.groupBy(self._period()).agg(*bounds).collect()
+        return {period: found for period, *found in per_period}
+
     def _commit(
         self, base: _Pointer, replaced: Iterable[str], rows: DataFrame, notes: dict[str, str]
     ) -> None:
@@ -205,9 +251,15 @@ class StoredTable:
         written = self._write(rows, f"data/{uuid.uuid4().hex}")
         if strays := untouched.keys() & written.keys():
             raise ValueError(f"rows lie in periods that were to be kept: {sorted(strays)}")
-        folders = untouched | written
-        schema = rows.schema.jsonValue()
-        pointer = replace(base, number=base.number + 1, schema=schema, folders=folders, notes=notes)
+        kept_bounds = {p: bounds for p, bounds in base.id_bounds.items() if p in untouched}
+        pointer = replace(
+            base,
+            number=base.number + 1,
+            schema=self.spec.described(rows.schema).jsonValue(),
+            folders=untouched | written,
+            id_bounds=kept_bounds | self._id_bounds(rows.schema, written.values()),
+            notes=notes,
+        )
         self._folder.create_text(_pointer_file(pointer.number), json.dumps(asdict(pointer)))
         self._pointer = pointer
         self._publish(pointer, base)
@@ -215,7 +267,7 @@ class StoredTable:
     def _publish(self, pointer: _Pointer, base: _Pointer) -> None:
         schema, locations = StructType.fromJson(pointer.schema), self._locations(pointer)
         with catalog_lock(self.relation):
-            if self.spec.dated_by is None:
+            if not self.spec.is_partitioned:
                 self._catalog.point_at(schema, locations[UNDATED])
             else:
                 root = self._folder.path

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storemart.operators.sequences import newest
-from storemart.warehouse.table import StoredTable
+from storemart.warehouse.logged import Table
 
 
 def newer_than_stored(
-    table: StoredTable, rows: DataFrame, key: Sequence[str], by: Sequence[str]
+    table: Table, rows: DataFrame, key: Sequence[str], by: Sequence[str]
 ) -> DataFrame:
     """Each key's newest row in `rows`, unless the table holds one that is at least as new."""
     if not table.exists():
@@ -20,13 +20,11 @@ def newer_than_stored(
     return newest(rivals, key, [*by, "_stored"]).where(~F.col("_stored")).drop("_stored")
 
 
-def upsert_newest(
-    table: StoredTable, rows: DataFrame, key: Sequence[str], by: Sequence[str]
-) -> None:
+def upsert_newest(table: Table, rows: DataFrame, key: Sequence[str], by: Sequence[str]) -> None:
     """Store each key's newest row. Late and repeated rows rewrite nothing."""
     table.upsert(newer_than_stored(table, rows, key, by), key)
 
 
-def with_stored(table: StoredTable, rows: DataFrame, keys: DataFrame) -> DataFrame:
+def with_stored(table: Table, rows: DataFrame, keys: DataFrame) -> DataFrame:
     """`rows` together with the stored rows that match `keys`, if there is a table yet."""
     return rows.unionByName(table.fetch(keys)) if table.exists() else rows

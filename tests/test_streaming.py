@@ -5,35 +5,38 @@ table writes of the second, and is then restarted to repeat that one and take th
 """
 
 import random
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
+from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from storemart.catalogue import ready_made_queries
 from storemart.models.staging import stg_order_items, stg_products
+from storemart.session import concurrently
 from storemart.sources.batch_files import watch_batch_folder
 from storemart.sources.tables import stream_table
 from storemart.streaming import batches, orders
 from storemart.streaming.runner import UNTIL_DONE, Schedule, run_stream
 from storemart.warehouse.files import Folder
+from storemart.warehouse.layers import Warehouse
 from tests.awkward import batch
 from tests.support import assert_matches_definition, frame, rows_of, stop_at, write_table
 
+STREAMS = [
+    ("stream_api_ingest", "api_fetches", 1),
+    ("stream_batch_load", "batch_files", 3),
+    ("stream_batch_validation", "batch_files", 1),
+    ("stream_customer_history", "batch_files", 2),
+    ("stream_fct_orders", "order_feed", 2),
+    ("stream_daily_revenue", "order_feed", 2),
+    ("stream_order_intake", "order_feed", 2),
+    ("stream_status_changes", "order_feed", 2),
+]
 
-@pytest.mark.parametrize(
-    ("name", "source", "stop_at_write"),
-    [
-        ("stream_api_ingest", "api_fetches", 1),
-        ("stream_batch_load", "batch_files", 3),
-        ("stream_batch_validation", "batch_files", 1),
-        ("stream_customer_history", "batch_files", 2),
-        ("stream_fct_orders", "order_feed", 2),
-        ("stream_daily_revenue", "order_feed", 2),
-        ("stream_order_intake", "order_feed", 2),
-        ("stream_status_changes", "order_feed", 2),
-    ],
-)
+
+@pytest.mark.parametrize(("name", "source", "stop_at_write"), STREAMS)
 def test_any_order_and_a_restart_give_the_same_result(
     spark, colliding_rows, colliding_dir, open_warehouse, tmp_path, name, source, stop_at_write
 ):
@@ -56,6 +59,44 @@ def test_any_order_and_a_restart_give_the_same_result(
     assert_matches_definition(run(), name, colliding_dir)
 
 
+def arrival(source, turn, key, status):
+    """A row of a stream's input about one order and customer, an hour after the one before."""
+    at = datetime(2026, 3, 1) + timedelta(hours=turn)
+    body = batch(
+        at.isoformat(),
+        orders=[{"order_id": key, "order_date": "2026-03-01", "status": status}],
+        order_items=[{"order_item_id": key, "order_id": key}],
+        customers=[{"customer_id": key, "customer_name": status}],
+    )
+    return {
+        "order_feed": (key, at, key, date(2026, 3, 1 + key % 30), status, "North", "EUR"),
+        "batch_files": (turn, "batch.json", at, body),
+        "api_fetches": (turn, at, [{"id": key}], [{"userId": key, "products": [{"id": 1}]}]),
+    }[source]
+
+
+@pytest.mark.parametrize(("name", "source"), [stream[:2] for stream in STREAMS])
+def test_a_batch_writes_no_more_onto_ten_times_the_state(spark, tmp_path, name, source):
+    def rows_written(stored):
+        folder = tmp_path / str(stored)
+        warehouse = Warehouse(spark, str(folder / "warehouse"), default_schema=f"{name}_{stored}")
+        items = [(key, key, 1, 1, 100) for key in range(stored)]
+        write_table(folder / "raw_order_items.parquet", "raw_order_items", items)
+        write_table(folder / "raw_products.parquet", "raw_products", [(1, "Vela", "Home", "", 1)])
+
+        def deliver(part, rows):
+            write_table(folder / f"{source}.parquet" / f"{part}.parquet", source, rows)
+            ready_made_queries()[name](spark, str(folder), warehouse)
+            return set((folder / "warehouse").rglob("*.parquet"))
+
+        before = deliver(0, [arrival(source, key, key, "pending") for key in range(stored)])
+        after = deliver(1, [arrival(source, 99, 0, "completed")])
+        return sum(pq.read_metadata(path).num_rows for path in after - before)
+
+    on_small, on_large = concurrently([partial(rows_written, stored) for stored in (3, 30)])
+    assert 0 < on_small == on_large < 10
+
+
 def test_a_line_that_moves_restates_both_orders(spark, open_warehouse, tmp_path):
     def land(name, timestamp, order_id, **fields):
         line = {"order_item_id": 1, "order_id": order_id, "quantity": 2, "unit_price_cents": 50}

@@ -1,10 +1,12 @@
 """Stored tables, their catalog entries, and the naming of schemas."""
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
+from storemart.warehouse import logged
 from storemart.warehouse.catalog import CatalogEntry
 from storemart.warehouse.files import Folder
 from storemart.warehouse.layers import schema_for
@@ -12,6 +14,7 @@ from storemart.warehouse.table import UNDATED, TableSpec
 from tests.support import Stop, frame, rows_of, stop_at
 
 DATED = TableSpec("marts", "events", dated_by="day", sorted_by="id")
+LOGGED = replace(DATED, logged_by=["id"])
 PLAIN = TableSpec("marts", "things")
 JAN, FEB, MAR = (date(2026, month, 5) for month in (1, 2, 3))
 
@@ -62,6 +65,45 @@ def test_unchanged_periods_stay_and_replaced_ones_are_listed(spark, open_warehou
     assert january in found.locations() and found.superseded() == [february]
 
 
+def test_new_ids_and_one_old_one_leave_the_periods_in_between_unread(spark, warehouse):
+    table = warehouse.table(DATED)
+    three_years = spark.range(36_000).selectExpr("id", "add_months('2023-01-01', id div 1000) day")
+    table.overwrite(three_years)
+    today = date(2025, 12, 9)
+    changed = events(spark, (3, date(2023, 1, 9)), (35_990, today), (36_005, today))
+    opened = {path.split("/")[-2] for path in table.fetch(changed.select("id")).inputFiles()}
+    assert opened == {"period=2023-01", "period=2025-12"}
+
+    before = table.locations()
+    table.upsert(changed, ["id"])
+    assert len(set(before) - set(table.locations())) == 2
+    assert rows_of(table.fetch(changed.select("id"))) == rows_of(changed)
+
+
+def test_logged_changes_show_at_once_and_survive_a_stopped_fold(spark, open_warehouse, monkeypatch):
+    def assert_holds(*rows):
+        (table,) = open_warehouse().stored_tables()
+        assert rows_of(table.read()) == published(spark, table) == list(rows)
+        in_february = table.fetch(frame(spark, "day date", [(FEB,)]))
+        assert rows_of(in_february) == [row for row in rows if row[1] == FEB]
+
+    monkeypatch.setattr(logged, "FOLD_AFTER", 3)
+    table = open_warehouse().table(LOGGED)
+    table.upsert(events(spark, (None, JAN), (1, JAN), (2, FEB), (3, FEB)), ["id"])
+    settled = table.settled.locations()
+    table.merge(events(spark, (1, FEB), (1, MAR)), frame(spark, "id bigint", [(1,), (2,), (None,)]))
+    assert_holds((1, FEB), (1, MAR), (3, FEB))
+    table.upsert(events(spark, (1, MAR), (2, None)), ["id"])
+    assert table.settled.locations() == settled
+
+    with stop_at(Folder, "create_text", call=3), pytest.raises(Stop):
+        table.upsert(events(spark, (4, FEB)), ["id"])
+    assert_holds((1, MAR), (2, None), (3, FEB), (4, FEB))
+    table.upsert(events(spark, (4, FEB)), ["id"])
+    assert_holds((1, MAR), (2, None), (3, FEB), (4, FEB))
+    assert table.log.periods() == []
+
+
 def test_rows_outside_the_overwritten_periods_are_refused(spark, warehouse):
     table = warehouse.table(DATED)
     table.overwrite(events(spark, (1, JAN), (2, FEB)))
