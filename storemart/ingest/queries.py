@@ -14,7 +14,7 @@ from storemart.schemas import RAW_COLUMNS, RAW_SCHEMAS
 from storemart.session import cached, scratch_folder
 from storemart.sources import landing
 from storemart.sources.batch_files import parse_batches
-from storemart.sources.csv_files import LOADED, read_csv_lines
+from storemart.sources.csv_files import read_csv_lines
 from storemart.sources.tables import read_table
 from storemart.warehouse.layers import Warehouse
 
@@ -23,11 +23,7 @@ def seed_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | None =
     """Load the CSV data sets, and list every record line as it was stored or set aside."""
     warehouse = warehouse or Warehouse.scratch(spark)
     seeds.load_seeds(warehouse, landing.csv_lines(spark, data_dir))
-    loaded = [
-        warehouse.table(spec).read().withColumns({"dataset": F.lit(name), "outcome": F.lit(LOADED)})
-        for name, spec in seeds.SEED_TABLES.items()
-    ]
-    lines = union_all([*loaded, warehouse.table(seeds.REJECTED_LINES).read()])
+    lines = seeds.loaded_and_rejected(warehouse)
     return lines.select("line_id", "dataset", "outcome", *RAW_COLUMNS)
 
 

@@ -1,5 +1,6 @@
 """Loading the CSV data sets into the four raw tables."""
 
+import logging
 from collections.abc import Mapping
 from contextlib import ExitStack
 from functools import partial
@@ -15,15 +16,18 @@ from storemart.sources.tables import RawTables
 from storemart.warehouse.layers import Warehouse
 from storemart.warehouse.table import TableSpec
 
+_LOG = logging.getLogger(__name__)
+
 SEED_TABLES = {name: TableSpec("seeds", name) for name in RAW_SCHEMAS}
 REJECTED_LINES = TableSpec("quarantine", "rejected_csv_lines")
+SKIPPED_FILES = TableSpec("quarantine", "skipped_csv_files")
 
 
 def load_seeds(warehouse: Warehouse, lines: DataFrame) -> None:
     """Replace the raw tables with the CSV lines that fit their schema, and quarantine the rest.
 
     Loaded rows keep the file and line they came from. Rejected lines keep those, their text, and
-    the reason in `outcome`.
+    the reason in `outcome`. Files that belong to no raw table are listed in `SKIPPED_FILES`.
     """
     is_loaded = F.col("outcome") == LOADED
     with ExitStack() as stack:
@@ -40,7 +44,17 @@ def load_seeds(warehouse: Warehouse, lines: DataFrame) -> None:
         contents[REJECTED_LINES] = union_all(
             rows.where(~is_loaded).drop(*RAW_COLUMNS) for rows in parsed.values()
         )
-        concurrently([partial(warehouse.publish, spec, rows) for spec, rows in contents.items()])
+        writes = [partial(warehouse.publish, spec, rows) for spec, rows in contents.items()]
+        concurrently([*writes, partial(_report_skipped, warehouse, lines)])
+
+
+def loaded_and_rejected(warehouse: Warehouse) -> DataFrame:
+    """Every record of the last load as it was stored or set aside, with `dataset` and `outcome`."""
+    loaded = [
+        warehouse.table(spec).read().withColumns({"dataset": F.lit(name), "outcome": F.lit(LOADED)})
+        for name, spec in SEED_TABLES.items()
+    ]
+    return union_all([*loaded, warehouse.table(REJECTED_LINES).read()])
 
 
 def write_seeds(tables: Mapping[str, DataFrame], folder: str) -> None:
@@ -49,24 +63,31 @@ def write_seeds(tables: Mapping[str, DataFrame], folder: str) -> None:
 
 
 def compare_with_seeds(tables: Mapping[str, DataFrame], lines: DataFrame) -> DataFrame:
-    """Per raw table: its rows, the rows that CSV lines load as, and how many of its own they lack.
+    """Per raw table: its rows, those that CSV lines load as, and those that came back changed.
 
-    Rows with empty text or a line break in a field do not come back as they were.
+    CSV cannot tell empty text from null, so `nulled_rows` have null in its place. Apart from that,
+    `lost_rows` did not come back as they were.
     """
 
     def of_table(name: str) -> DataFrame:
         columns = RAW_SCHEMAS[name].names
+        texts = [column.name for column in RAW_SCHEMAS[name] if column.dataType == TEXT]
+        nulled = F.coalesce(F.lit("").isin(*map(F.col, texts)), F.lit(False))
+        expected = {text: F.nullif(text, F.lit("")) for text in texts} | {"nulled": nulled}
         loaded = parse_csv_lines(lines, name).where(F.col("outcome") == LOADED)
-        both = union_all([tables[name], loaded.select(*columns, "outcome")])
+        both = union_all([tables[name].withColumns(expected), loaded.select(*columns, "outcome")])
         copies = both.groupBy(columns).agg(
-            F.count_if(F.col("outcome").isNull()).alias("held"), F.count("outcome").alias("loaded")
+            F.count("nulled").alias("held"),
+            F.count_if("nulled").alias("nulled"),
+            F.count("outcome").alias("loaded"),
         )
         lacking = F.greatest(F.col("held") - F.col("loaded"), F.lit(0))
         return copies.agg(
             F.lit(name).alias("table_name"),
             F.zeroifnull(F.sum("held")).alias("row_count"),
             F.zeroifnull(F.sum("loaded")).alias("loaded_rows"),
-            F.zeroifnull(F.sum(lacking)).alias("altered_rows"),
+            F.zeroifnull(F.sum("nulled")).alias("nulled_rows"),
+            F.zeroifnull(F.sum(lacking)).alias("lost_rows"),
         )
 
     return union_all(map(of_table, RAW_SCHEMAS))
@@ -75,3 +96,11 @@ def compare_with_seeds(tables: Mapping[str, DataFrame], lines: DataFrame) -> Dat
 def seeded_tables(warehouse: Warehouse) -> RawTables:
     """The raw tables that `load_seeds` has written."""
     return RawTables.stored([warehouse.table(spec) for spec in SEED_TABLES.values()])
+
+
+def _report_skipped(warehouse: Warehouse, lines: DataFrame) -> None:
+    dataset = F.col("dataset")
+    strays = lines.where(dataset.isNull() | ~dataset.isin(*RAW_SCHEMAS))
+    files = strays.groupBy("file_name").agg(F.count("*").alias("records"))
+    if count := warehouse.publish(SKIPPED_FILES, files).count():
+        _LOG.warning("%d CSV files belong to no raw table; see %s", count, SKIPPED_FILES.name)

@@ -1,22 +1,21 @@
 """The shop's CSV dialect: UTF-8, a header, commas, and quotes that are doubled inside quotes.
 
-CSV input is handled as lines: `line_id`, `dataset`, `file_name`, `line_no` and `csv_text`. Spark's
-CSV file reader would not do, since it cannot say on which line a bad record stood, and it accepts
-numbers and dates that the schema does not.
+CSV input is handled as records: `line_id`, `dataset`, `file_name`, `line_no` and `csv_text`.
+Spark's CSV file reader would not do: it cannot say on which line a bad record stood, accepts
+numbers and dates that the schema does not, and reads a file with quoted line breaks in one task.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from storemart.functions.dates import parse_date
 from storemart.operators.joins import lookup_join
-from storemart.schemas import DATE, RAW_SCHEMAS, TEXT, record
+from storemart.schemas import DATE, RAW_SCHEMAS, TEXT
 from storemart.session import materialized
 
-_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
-
-# Options under which any text survives being written and read back.
+# Options under which any text survives being written and read back. Spark cannot split such files,
+# so their size is bounded.
 CSV_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
@@ -24,63 +23,87 @@ CSV_OPTIONS = {
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    **_QUOTING,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "maxRecordsPerFile": "1000000",
 }
 
 LOADED = "loaded"
 
+# Only a quote at the start of a field opens a quoted one; elsewhere it is an ordinary character.
+_QUOTED_TEXT = '(?:[^"]++|"")*+'
+_FIELD = f'("{_QUOTED_TEXT}"|[^,]*+),'
+_ENDS_QUOTED = rf'\A(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}\z'
+
+_TABLE = f"({'|'.join(RAW_SCHEMAS)})"
+_FILE_OF_TABLE = rf"/{_TABLE}(?:[_-]\d[\dT_-]*)?\.\w+$"
+_FOLDER_OF_TABLE = rf"[/=]{_TABLE}/(?:[^/=]+=[^/]*/)*[^/]+$"
+_RECORD_COLUMNS = ("line_id", "dataset", "file_name", "line_no", "csv_text")
+
+
+def read_csv_lines(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
+    """The records of the files in and below a folder, each with the number of its first line.
 
-def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The numbered lines of the `.csv` files in and below a folder, one record per line.
+    A file belongs to the raw table whose name it bears, with or without a number or date after it,
+    or else to the one whose name its folder bears. For other files `dataset` is null.
 
-    A file belongs to the raw table with whose name its own name, or else its folder's, begins.
-    Large files are read in parallel blocks, and a line's number follows from the sizes of the
-    blocks before it. The lines are written to the shared folder first, because a second scan might
-    cut the files into other blocks.
+    A line break inside quotes is part of the record. Large files are still read in parallel blocks:
+    each block is worked through twice, as if it began outside quotes and as if inside, and one row
+    per block then settles which was true. Lines after a quote that never closes stay apart.
     """
-    names = F.col("_metadata.file_name"), F.substring_index("_metadata.file_path", "/", -2)
-    tables = [F.when(name.startswith(table), table) for name in names for table in RAW_SCHEMAS]
-    lines = materialized(
-        spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter="*.csv").select(
-            F.monotonically_increasing_id().alias("line_id"),
-            F.coalesce(*tables).alias("dataset"),
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.col("value").alias("csv_text"),
-        )
+    lines = materialized(_scan_blocks(spark, folder, pattern))
+    blocks = materialized(_settle_blocks(lines))
+    real = F.col("outcomes")[F.col("starts_quoted")]
+    placed = lookup_join(lines, blocks, ["file_name", "block"]).withColumns(
+        {
+            "line_no": F.col("lines_before") + F.col("place"),
+            "record": F.col("records_before") + real["records"] - (1 - real["ends_quoted"]),
+        }
     )
-    blocks = lines.groupBy("file_name", "block").agg(
-        F.max("line_id").alias("last_id"), F.count("*").alias("lines")
+    is_broken_off = real["starts_quoted"] + real["ends_quoted"] > 0
+    is_part = is_broken_off & (F.col("record") < F.col("records"))
+    parts = F.sort_array(F.collect_list(F.struct("line_no", "csv_text")))["csv_text"]
+    joined = (
+        placed.where(is_part)
+        .groupBy("dataset", "file_name", "record")
+        .agg(
+            F.min("line_id").alias("line_id"),
+            F.min("line_no").alias("line_no"),
+            F.array_join(parts, "\n").alias("csv_text"),
+        )
     )
-    last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
-    shifts = blocks.select("file_name", "block", (last_line_no - F.col("last_id")).alias("shift"))
-    line_no = (F.col("line_id") + F.col("shift")).alias("line_no")
-    numbered = lookup_join(lines, materialized(shifts), ["file_name", "block"])
-    return numbered.select("line_id", "dataset", "file_name", line_no, "csv_text")
+    records = placed.where(~is_part).select(*_RECORD_COLUMNS).union(joined.select(*_RECORD_COLUMNS))
+    text = F.col("csv_text")
+    without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return records.withColumn("csv_text", without_return)
 
 
 def parse_csv_lines(lines: DataFrame, dataset: str) -> DataFrame:
-    """The record lines of one raw table with its typed columns and their `outcome`.
+    """The records of one raw table with its typed columns and their `outcome`.
 
     The outcome is `field_count` for too few or too many fields, `bad_value` for a number or date
-    that does not fit its type, and otherwise `loaded`. Empty fields are null.
+    that does not fit its type or for a quoted field that does not end with its quote, and otherwise
+    `loaded`. Empty fields are null. No record, however malformed, stops the others.
     """
-    schema = RAW_SCHEMAS[dataset]
-    as_text = record(**dict.fromkeys(schema.names, TEXT), _misshapen=TEXT).simpleString()
-    split = F.from_csv("csv_text", as_text, _QUOTING | {"columnNameOfCorruptRecord": "_misshapen"})
-    is_record = (F.col("dataset") == dataset) & (F.col("line_no") != 1) & (F.col("csv_text") != "")
-    # Behind a generator the line is split once, however many expressions use its fields.
-    fields = lines.where(is_record).select("*", F.inline(F.array(split)))
-
-    texts = {name: F.nullif(F.col(name), F.lit("")) for name in schema.names}
-    values = {column.name: _typed(texts[column.name], column.dataType) for column in schema}
-    unreadable = F.greatest(*(texts[name].isNotNull() & values[name].isNull() for name in texts))
+    schema, text = RAW_SCHEMAS[dataset], F.col("csv_text")
+    quoted = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_FIELD), 1)
+    split = F.when(text.contains('"'), quoted).otherwise(F.split(text, ","))
+    is_record = (F.col("dataset") == dataset) & (F.col("line_no") != 1) & (text != "")
+    # Behind a generator the record is split once, however many expressions use its fields.
+    records = lines.where(is_record).withColumn("_fields", F.explode(F.array(split)))
+
+    values, faults = {}, []
+    for place, column in enumerate(schema):
+        field = F.get("_fields", place)
+        filled = ~field.isin("", '""')
+        values[column.name] = F.when(filled, _typed(_unquoted(field), column.dataType))
+        faults.append(filled & F.col(column.name).isNull())
     outcome = (
-        F.when(F.col("_misshapen").isNotNull(), "field_count")
-        .when(unreadable, "bad_value")
+        F.when(F.size("_fields") != len(schema), "field_count")
+        .when(F.greatest(*faults), "bad_value")
         .otherwise(LOADED)
     )
-    return fields.withColumns(values | {"outcome": outcome}).drop("_misshapen")
+    return records.withColumns(values).withColumn("outcome", outcome).drop("_fields")
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
@@ -88,6 +111,88 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     rows.write.options(**CSV_OPTIONS).csv(folder)
 
 
+def _scan_blocks(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """Every line with its `place` in its block, and its `outcomes` for both starts of the block.
+
+    An outcome says whether the line starts and ends inside quotes, and how many records of the
+    block have ended with it.
+    """
+    path, text = F.col("_metadata.file_path"), F.col("value")
+    tables = (F.regexp_extract(path, named, 1) for named in (_FILE_OF_TABLE, _FOLDER_OF_TABLE))
+    has_quote, continued = text.contains('"'), F.concat(F.lit('"'), text)
+    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=pattern)
+    lines = lines.select(
+        F.coalesce(*(F.nullif(table, F.lit("")) for table in tables)).alias("dataset"),
+        path.alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line_id"),
+        text.alias("csv_text"),
+        (has_quote & text.rlike(_ENDS_QUOTED)).cast("int").alias("if_outside"),
+        (~has_quote | continued.rlike(_ENDS_QUOTED)).cast("int").alias("if_inside"),
+    )
+    in_block = Window.partitionBy("file_name", "block").orderBy("line_id")
+    ends = {f"ends_{start}": _ends_quoted(start, in_block) for start in (0, 1)}
+    outcomes = [
+        F.struct(
+            F.lag(name, default=start).over(in_block).alias("starts_quoted"),
+            F.col(name).alias("ends_quoted"),
+            F.sum(1 - F.col(name)).over(_so_far(in_block)).alias("records"),
+        )
+        for start, name in enumerate(ends)
+    ]
+    return lines.withColumns(ends).select(
+        *lines.drop("if_outside", "if_inside").columns,
+        F.row_number().over(in_block).alias("place"),
+        F.array(outcomes).alias("outcomes"),
+    )
+
+
+def _settle_blocks(lines: DataFrame) -> DataFrame:
+    """Per block: whether it starts inside quotes, what lies before it, and its file's `records`."""
+    blocks = lines.groupBy("file_name", "block").agg(
+        F.count("*").alias("lines"),
+        F.max_by(F.col("outcomes")[0]["ends_quoted"], "place").alias("if_outside"),
+        F.max_by(F.col("outcomes")[1]["ends_quoted"], "place").alias("if_inside"),
+        F.array(*(F.max(F.col("outcomes")[start]["records"]) for start in (0, 1))).alias("ended"),
+    )
+    of_file = Window.partitionBy("file_name")
+    in_file = of_file.orderBy("block")
+    ended = F.col("ended")[F.col("starts_quoted")]
+    return (
+        blocks.withColumn("ends_quoted", _ends_quoted(0, in_file))
+        .withColumn("starts_quoted", F.lag("ends_quoted", default=0).over(in_file))
+        .select(
+            "file_name",
+            "block",
+            "starts_quoted",
+            (F.sum("lines").over(_so_far(in_file)) - F.col("lines")).alias("lines_before"),
+            (F.sum(ended).over(_so_far(in_file)) - ended).alias("records_before"),
+            F.sum(ended).over(of_file).alias("records"),
+        )
+    )
+
+
+def _ends_quoted(start: int, in_order: WindowSpec) -> Column:
+    """1 if a row of text ends inside quotes, given the `start` of the first row.
+
+    `if_outside` and `if_inside` say how a row ends for either start. So a row keeps the state,
+    flips it, or sets it regardless: the state is the last one set, flipped as often as since.
+    """
+    outside, inside = F.col("if_outside"), F.col("if_inside")
+    flips = F.sum((outside > inside).cast("int")).over(_so_far(in_order))
+    last_set = F.last(F.when(outside == inside, outside + flips), True).over(_so_far(in_order))
+    return ((F.coalesce(last_set, F.lit(start)) + flips) % 2).cast("int")
+
+
+def _so_far(in_order: WindowSpec) -> WindowSpec:
+    return in_order.rowsBetween(Window.unboundedPreceding, 0)
+
+
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(~field.startswith('"'), field).when(field.endswith('"') & (field != '"'), inner)
+
+
 def _typed(text: Column, kind: DataType) -> Column:
     if kind == TEXT:
         return text

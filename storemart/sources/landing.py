@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storemart.sources.batch_files import read_batch_folder, watch_batch_folder
 from storemart.sources.csv_files import read_csv_lines
-from storemart.sources.tables import read_spread, stream_table
+from storemart.sources.tables import read_table, stream_table
 from storemart.warehouse.files import Folder
 
 SEED_FOLDER = "seeds"
@@ -20,14 +20,14 @@ def csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the four CSV data sets."""
     if Folder(spark, data_dir).has(SEED_FOLDER):
         return read_csv_lines(spark, f"{data_dir}/{SEED_FOLDER}")
-    return read_spread(spark, data_dir, "csv_lines", "line_id")
+    return read_table(spark, data_dir, "csv_lines")
 
 
 def batch_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON batch files that have landed so far."""
     if Folder(spark, data_dir).has(BATCH_FOLDER):
         return read_batch_folder(spark, f"{data_dir}/{BATCH_FOLDER}")
-    return read_spread(spark, data_dir, "batch_files", "file_id")
+    return read_table(spark, data_dir, "batch_files")
 
 
 def arriving_batch_files(spark: SparkSession, data_dir: str) -> DataFrame:

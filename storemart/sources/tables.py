@@ -1,6 +1,7 @@
 """Input tables: Parquet files or folders named `<table>.parquet` in one data folder."""
 
 import re
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,36 +9,43 @@ from pyspark.sql import DataFrame, SparkSession
 from storemart.schemas import INPUT_SCHEMAS, RAW_SCHEMAS
 from storemart.warehouse.catalog import sql_name
 from storemart.warehouse.files import Folder
-from storemart.warehouse.table import StoredTable
+from storemart.warehouse.logged import Table
 
 # Bounds the work of one micro-batch when a stream starts on a large backlog.
 MAX_BYTES_PER_TRIGGER = 64 * 2**30
 
-_BYTES_WORTH_A_TASK = 2**18
-_SPLIT_BY_SPARK_FROM = 2**24
-
 
 class SourceSchemaError(ValueError):
     """A raw table lacks a declared column, or holds it with another type."""
 
 
+class _FolderTables(dict[str, DataFrame]):
+    """The tables of a data folder, each opened when it is first asked for."""
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        super().__init__()
+        self._spark, self._data_dir = spark, data_dir
+
+    def __missing__(self, name: str) -> DataFrame:
+        return self.setdefault(name, read_table(self._spark, self._data_dir, name))
+
+
 @dataclass(frozen=True)
 class RawTables:
     """The four raw tables, as DataFrames and as the SQL names that views select from."""
 
-    frames: dict[str, DataFrame]
+    frames: Mapping[str, DataFrame]
     relations: dict[str, str]
 
     @classmethod
     def in_folder(cls, spark: SparkSession, data_dir: str) -> "RawTables":
-        """The raw tables that lie in a data folder."""
+        """The raw tables that lie in a data folder. Those that no job reads may be missing."""
         root = Folder(spark, data_dir).path
-        frames = {name: read_table(spark, data_dir, name) for name in RAW_SCHEMAS}
-        frames["raw_order_items"] = read_spread(spark, data_dir, "raw_order_items", "order_id")
-        return cls(frames, {name: sql_name("parquet", f"{root}/{name}.parquet") for name in frames})
+        relations = {name: sql_name("parquet", f"{root}/{name}.parquet") for name in RAW_SCHEMAS}
+        return cls(_FolderTables(spark, data_dir), relations)
 
     @classmethod
-    def stored(cls, tables: list[StoredTable]) -> "RawTables":
+    def stored(cls, tables: list[Table]) -> "RawTables":
         """The raw tables that a load has written to a warehouse, less their load columns."""
         for table in tables:
             table.register()
@@ -64,16 +72,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_spread(spark: SparkSession, data_dir: str, name: str, key: str) -> DataFrame:
-    """An input table, shared out by `key` if it is too small for Spark to split over the cores.
-
-    This pays where each row is costly to parse or write. A large table is not shuffled.
-    """
-    table, size = read_table(spark, data_dir, name), Folder(spark, data_dir).size(f"{name}.parquet")
-    tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
-    return table.repartition(tasks, key) if size < _SPLIT_BY_SPARK_FROM and tasks > 1 else table
-
-
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream: the files it has now, then those added to it."""
     reader = spark.readStream.schema(INPUT_SCHEMAS[name])

@@ -9,7 +9,7 @@ from datetime import date, datetime
 import pytest
 
 from storemart.ingest import batches, queries, seeds
-from storemart.ingest.outbox import Outbox
+from storemart.ingest.outbox import DAY, HOUR, Outbox
 from storemart.ingest.polls import COUNTRY_WEIGHTS, LANGUAGE_WEIGHTS
 from storemart.schemas import SALES_REGIONS, STATUS_SHARES
 from storemart.sources.batch_files import parse_batches, read_batch_folder
@@ -58,7 +58,7 @@ def test_csv_files_load_and_bad_lines_keep_their_place(spark, warehouse, tmp_pat
 
 
 def test_exported_seeds_load_back_except_for_empty_text(spark, tmp_path):
-    texts = [text for text in awkward.ODD_TEXTS if "\n" not in text]
+    texts = awkward.ODD_TEXTS
     data_dir = write_data_folder(
         tmp_path / "data",
         raw_orders=[(2**62, None, date(1500, 3, 1), text, " x ", None) for text in texts] * 2,
@@ -67,10 +67,10 @@ def test_exported_seeds_load_back_except_for_empty_text(spark, tmp_path):
     )
     lines = len(awkward.raw_order_items)
     assert rows_of(queries.seed_export(spark, data_dir, str(tmp_path / "seeds"))) == [
-        ("raw_customers", 0, 0, 0),
-        ("raw_order_items", lines, lines, 0),
-        ("raw_orders", 2 * len(texts), 2 * len(texts), 0),
-        ("raw_products", 2, 2, 1),
+        ("raw_customers", 0, 0, 0, 0),
+        ("raw_order_items", lines, lines, 0, 0),
+        ("raw_orders", 2 * len(texts), 2 * len(texts), 0, 0),
+        ("raw_products", 2, 2, 1, 0),
     ]
 
 
@@ -89,6 +89,48 @@ def test_any_text_survives_csv_quoting(spark):
     assert_same_rows(parsed.select(*columns), records)
 
 
+def test_quoted_line_breaks_survive_wherever_blocks_begin(spark, tmp_path):
+    draw, content, expected = random.Random(8), io.StringIO(), []
+    content.write("header\n")
+    for n in range(600):
+        texts = ["".join(draw.choices('a",\n\n\r', k=draw.randrange(6))) for _ in range(3)]
+        texts[1] += "no quote here\n" * 200 * (n == 300)
+        expected.append((content.getvalue().count("\n") + 1, n, *(text or None for text in texts)))
+        line_end = draw.choice(["\n", "\r\n", "\n\n"])
+        csv.writer(content, lineterminator=line_end).writerow([n, *texts, 1])
+    (tmp_path / "raw_products.csv").write_bytes(content.getvalue().encode())
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        parsed = parse_csv_lines(read_csv_lines(spark, str(tmp_path)), "raw_products")
+    columns = ("line_no", "product_id", "product_name", "category", "subcategory")
+    assert rows_of(parsed, *columns, "outcome") == [(*row, "loaded") for row in expected]
+
+
+def test_broken_records_spare_the_others_and_stray_files_are_listed(spark, warehouse, tmp_path):
+    records = ["h", "," * 21_000, '1,Tablet 10" wide,,,1', '2,"two\nlines",,,,1', '3,"a\nb",,,x']
+    records += ['4,a"' + "," * 21_000 + 'b",,,1', '5,"never closed,,,1', "6,Vela,,,1"]
+    (tmp_path / "raw_products.csv").write_text("\n".join(records))
+    for stray in ("raw_products_backup.csv", "products.csv"):
+        (tmp_path / stray).write_text("header\n9,Old,,,1\n")
+
+    seeds.load_seeds(warehouse, read_csv_lines(spark, str(tmp_path)))
+
+    assert rows_of(seeds.loaded_and_rejected(warehouse), "line_no", "outcome", "product_name") == [
+        (2, "field_count", None),
+        (3, "loaded", 'Tablet 10" wide'),
+        (4, "field_count", None),
+        (6, "bad_value", None),
+        (8, "field_count", None),
+        (9, "bad_value", None),
+        (10, "loaded", "Vela"),
+    ]
+    rejected = warehouse.table(seeds.REJECTED_LINES).read()
+    assert rows_of(rejected.where("line_no = 4"), "csv_text") == [(records[3],)]
+    skipped = rows_of(warehouse.table(seeds.SKIPPED_FILES).read(), "file_name")
+    names = [name.rpartition("/")[2] for (name,) in skipped]
+    assert names == ["products.csv", "raw_products_backup.csv"]
+
+
 def test_carts_become_orders_with_drawn_status_and_region(spark, samples):
     data_dir = samples / "sf0.1"
     orders = queries.ingest_orders(spark, str(data_dir))
@@ -121,8 +163,8 @@ def test_ingesting_again_adds_only_missing_batches(spark, tmp_path):
 
     Outbox(spark, str(tmp_path)).ingest(frame(spark, "api_fetches", awkward.api_fetches[1:]))
     first = written("batches")
-    for _ in range(2):
-        Outbox(spark, str(tmp_path)).ingest(frame(spark, "api_fetches", awkward.api_fetches))
+    for unit in (HOUR, DAY):
+        Outbox(spark, str(tmp_path)).ingest(frame(spark, "api_fetches", awkward.api_fetches), unit)
 
     assert first.items() <= written("batches").items()
     documents = [json.loads(line) for line in "".join(written("batches").values()).splitlines()]
@@ -137,6 +179,8 @@ def test_batches_in_files_of_their_own_make_a_landing_folder(spark, tmp_path):
     outbox.ingest(frame(spark, "api_fetches", awkward.api_fetches))
     parsed = parse_batches(read_batch_folder(spark, str(tmp_path / "batches")))
     assert rows_of(parsed, "problem", "order_count") == [(None, 0), (None, 2), (None, 4)]
+    folders = sorted(path.parent.name for path in tmp_path.glob("batches/*/*.json"))
+    assert folders == [f"made_at=2026-03-29T{time}" for time in ("023000", "023000", "053000")]
 
 
 @pytest.mark.parametrize(
@@ -146,6 +190,8 @@ def test_batches_in_files_of_their_own_make_a_landing_folder(spark, tmp_path):
         {"orders": [1]},
         {"orders": [{"order_id": "1"}]},
         {"order_items": [{"quantity": 2**31}]},
+        {"orders": [{"status": {"a": [1]}}]},
+        {"products": [None, {"product_name": "Vela"}, {"category": []}]},
     ],
 )
 def test_a_batch_of_another_shape_is_rejected_whole(spark, fields):
@@ -153,6 +199,16 @@ def test_a_batch_of_another_shape_is_rejected_whole(spark, fields):
     assert rows_of(landed(spark, (1, body)), "problem", "customers") == [("unreadable_json", [])]
 
 
+def test_nothing_may_follow_a_batch_but_its_text_may_look_like_json(spark):
+    good = batch("2026-02-01T00:00:00", orders=[{"status": '{"a":[1]}', "extra": {}}], status=[])
+    tails = ['],"x":[1', '],"ended":true} junk', "]} junk", ",{}", ",", ',{"x":[1', " \n"]
+    parsed = landed(spark, *enumerate(good + tail for tail in tails))
+    assert rows_of(parsed, "file_id", "problem", "orders.status") == [
+        *((n, "unreadable_json", []) for n in range(6)),
+        (6, None, ['{"a":[1]}']),
+    ]
+
+
 def test_a_folder_of_batch_files_loads_once(spark, warehouse, tmp_path):
     folder = tmp_path / "batches"
     folder.mkdir()
