@@ -35,9 +35,9 @@ def companions(members: DataFrame, count: int = 5, min_baskets: int = 2) -> Data
     best = top_per_group(
         both_ways, ["product_id"], [F.desc("together"), F.col("companion_id")], count
     )
-    for role in ("product", "companion"):
-        popularity = frequent.singles.toDF(f"{role}_id", f"{role}_baskets")
-        best = lookup_join(best, popularity, f"{role}_id")
+    best = best.join(frequent.singles.toDF("product_id", "product_baskets"), "product_id")
+    popularity = frequent.singles.toDF("companion_id", "companion_baskets")
+    best = lookup_join(best, popularity, "companion_id")
     confidence = F.col("together") / F.col("product_baskets")
     return best.select(
         "product_id",

@@ -2,27 +2,29 @@
 
 Sets are grown one item at a time, and only where they can still be frequent: within a basket, two
 frequent sets with the same prefix propose their union (the equivalence classes of Zaki's Eclat).
-Items are taken rarest first, so an item that is in every other basket ends sets and never fans
-them out.
-
-An oversized basket would propose a number of sets that is quadratic in its size. Such baskets are
-counted through a bit mask per item instead: a set is in those baskets whose bits all its items
-share. They still have to propose the sets that occur in no ordinary basket. Such a set needs
-`min_baskets` oversized baskets, so only the items that are also in `min_baskets` - 1 larger ones
-take part (prefix filtering). Nothing is capped or sampled; the counts are exact.
+
+Large baskets would propose far too many sets, so every item is passive in its largest baskets and
+active in the rest, and a basket proposes only sets with an item that is active in it. No frequent
+set is missed: in the smallest of its baskets, each of its items has `min_baskets` - 1 larger ones
+(prefix filtering). No basket is left uncounted: those that did not propose a set are the ones in
+which all its items are passive, and each item carries that short list. Baskets of every size take
+this one path, and their pairing is spread over blocks of their active items.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storemart.operators.joins import lookup_join, union_all
 from storemart.operators.ranking import top_per_group
 from storemart.session import materialized
 
-OVERSIZED_ABOVE = 256
-_MASK_BITS = 63
+BLOCK_ITEMS = 32
+
+# In how many of its largest baskets `leading_pairs` looks for an item's ties. Results are exact for
+# any value; a higher one spares more pairing where many large baskets hold the same items.
+_TIE_DEPTH = 16
 
 
 @dataclass(frozen=True)
@@ -34,111 +36,101 @@ class Itemsets:
 
 
 def frequent_itemsets(
-    members: DataFrame, min_baskets: int, max_size: int, oversized_above: int = OVERSIZED_ABOVE
+    members: DataFrame, min_baskets: int, max_size: int, block_items: int = BLOCK_ITEMS
 ) -> Itemsets:
     """The items, and the sets of up to `max_size` items, held by at least `min_baskets` baskets.
 
     `members` holds distinct pairs of `basket` and `item`. It is read several times.
     """
-    singles, found = _frequent_items(members, min_baskets, oversized_above)
-    levels = []
-    for size in range(2, max_size + 1):
-        items = [f"item_{place}" for place in range(1, size + 1)]
-        proposed = _extend(found, found, items)
-        frequent = _count(proposed, items, min_baskets)
-        if size < max_size:
-            frequent = materialized(frequent)
-            found = materialized(lookup_join(proposed, frequent.select(items), items, "left_semi"))
-        levels.append(_as_sets(frequent, items))
-    return Itemsets(singles, union_all(levels))
+    singles = _frequent_items(members, min_baskets, min_baskets)
+    profiles = singles.withColumn("passive", F.slice("largest", 1, min_baskets - 1))
+    proposed, levels = _pairs(members, profiles, block_items), []
+    for _ in range(2, max_size):
+        levels.append(materialized(_count(proposed, min_baskets)))
+        frequent = levels[-1].select("items")
+        found = materialized(lookup_join(proposed, frequent, "items", "left_semi"))
+        proposed = _unite(found, found, "prefix")
+    return Itemsets(singles.drop("largest"), union_all([*levels, _count(proposed, min_baskets)]))
 
 
 def leading_pairs(
-    members: DataFrame, min_baskets: int, count: int, oversized_above: int = OVERSIZED_ABOVE
+    members: DataFrame, min_baskets: int, count: int, block_items: int = BLOCK_ITEMS
 ) -> Itemsets:
     """Frequent pairs, among them each item's `count` most frequent, ties to the smaller partner.
 
-    Two oversized baskets alone can make nearly all pairs frequent. But items with the same mask
-    tie as partners there, so only the `count` + 1 smallest of them can lead, and only those are
-    proposed.
+    Two large baskets alone can make nearly all pairs frequent. But items that agree in their
+    largest baskets tie as partners that far, so only the `count` + 1 smallest of them can lead. The
+    others stay passive until a basket sets them apart.
     """
-    singles, found = _frequent_items(members, min_baskets, oversized_above)
-    ordinary, oversized = found.where("ordinary"), found.where("NOT ordinary")
-    leaders = top_per_group(oversized, ["basket", "mask"], [F.col("item_1")], count + 1)
-    items = ["item_1", "item_2"]
-    sides = [(ordinary, ordinary), (oversized, leaders), (leaders, oversized)]
-    proposed = union_all(_extend(rarer, commoner, items) for rarer, commoner in sides)
-    return Itemsets(singles, _as_sets(_count(proposed, items, min_baskets), items))
-
-
-def _frequent_items(
-    members: DataFrame, min_baskets: int, oversized_above: int
-) -> tuple[DataFrame, DataFrame]:
-    """The frequent items, and those of their places in baskets from which sets are grown."""
-    marked = members.withColumn("bit", _oversized_bit(members, oversized_above))
-    singles = materialized(
-        marked.groupBy("item")
-        .agg(F.count("*").alias("baskets"), F.bit_or("bit").alias("mask"))
-        .where(F.col("baskets") >= min_baskets)
+    depth = min_baskets - 1 + _TIE_DEPTH
+    singles = _frequent_items(members, min_baskets, depth)
+    reached = F.explode(F.sequence(F.lit(min_baskets), F.size("largest")))
+    paths = singles.withColumn("reached", reached).select(
+        "item", "reached", F.slice("largest", 1, F.col("reached")).alias("path")
     )
-    ordinary = F.col("bit") == 0
-    in_larger_baskets = F.bit_count(F.col("mask").bitwiseAND(F.col("bit") - 1))
-    found = (
-        lookup_join(marked, singles, "item", "inner")
-        .where(ordinary | (in_larger_baskets >= min_baskets - 1))
-        .select(
+    leaders = top_per_group(paths, ["path"], [F.col("item")], count + 1)
+    tied = leaders.groupBy("item").agg((F.min("reached") - 1).alias("tied"))
+    passive = F.slice("largest", 1, F.coalesce("tied", F.lit(depth)))
+    profiles = singles.join(tied, "item", "left").withColumn("passive", passive)
+    proposed = _pairs(members, profiles, block_items)
+    return Itemsets(singles.drop("largest"), _count(proposed, min_baskets))
+
+
+def _frequent_items(members: DataFrame, min_baskets: int, depth: int) -> DataFrame:
+    """Each frequent item with its number of `baskets`, and the `depth` `largest` of them."""
+    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
+    sized = lookup_join(members, sizes, "basket", "inner")
+    top = top_per_group(sized, ["item"], [F.desc("size"), F.col("basket")], depth)
+    in_order = F.sort_array(F.collect_list(F.struct("sort_order", "basket")))["basket"]
+    counts = members.groupBy("item").agg(F.count("*").alias("baskets"))
+    frequent = counts.where(F.col("baskets") >= min_baskets)
+    return materialized(frequent.join(top.groupBy("item").agg(in_order.alias("largest")), "item"))
+
+
+def _pairs(members: DataFrame, profiles: DataFrame, block_items: int) -> DataFrame:
+    """Per basket, the pairs of frequent items of which at least one is active there.
+
+    Active items come first, so that they begin every set grown from a pair. Then rarer items come
+    first, so that an item in every other basket ends sets and never fans them out.
+    """
+    is_passive = F.array_contains("passive", F.col("basket"))
+    places = materialized(
+        lookup_join(members, profiles, "item", "inner").select(
             "basket",
-            ordinary.alias("ordinary"),
-            "mask",
-            F.col("baskets").alias("last_baskets"),
-            F.col("item").alias("item_1"),
+            F.slice(F.array("item"), 1, 0).alias("prefix"),
+            F.struct(is_passive.alias("is_passive"), "baskets", "item").alias("last"),
+            "passive",
         )
     )
-    return singles.drop("mask"), materialized(found)
-
-
-def _oversized_bit(members: DataFrame, oversized_above: int) -> Column:
-    """A bit of its own for each of the largest oversized baskets, lowest for the largest; else 0.
-
-    Oversized baskets for which no bit is left are treated as ordinary, which is slower but exact.
-    """
-    sizes = members.groupBy("basket").count().where(F.col("count") > oversized_above)
-    largest = sizes.orderBy(F.desc("count"), "basket").limit(_MASK_BITS).collect()
-    bits = [F.when(F.col("basket") == row.basket, 1 << place) for place, row in enumerate(largest)]
-    return F.coalesce(*bits, F.lit(0)).cast("bigint")
-
-
-def _extend(rarer: DataFrame, commoner: DataFrame, items: list[str]) -> DataFrame:
-    """Unite, per basket, the frequent sets that differ only in their last item."""
-    *prefix, last, added = items
-    partners = commoner.select(
-        "basket",
-        *prefix,
-        F.col(last).alias(added),
-        F.col("last_baskets").alias("added_baskets"),
-        F.col("mask").alias("added_mask"),
-    )
-    rarest_first = (F.col("last_baskets") < F.col("added_baskets")) | (
-        (F.col("last_baskets") == F.col("added_baskets")) & (F.col(last) < F.col(added))
+    is_active = ~F.col("last.is_passive")
+    blocks = F.ceil(F.count("*") / block_items).alias("blocks")
+    per_basket = places.where(is_active).groupBy("basket").agg(blocks)
+    spread = lookup_join(places, per_basket, "basket", "inner")
+    firsts = spread.where(is_active).withColumn("block", F.pmod(F.hash("last.item"), "blocks"))
+    seconds = spread.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return _unite(firsts, seconds, "block")
+
+
+def _unite(firsts: DataFrame, seconds: DataFrame, shared: str) -> DataFrame:
+    """Unite the sets that agree in basket and `shared`, and differ only in their `last` item."""
+    partners = seconds.select(
+        "basket", shared, F.col("last").alias("added"), F.col("passive").alias("added_passive")
     )
+    prefix = F.array_append("prefix", F.col("last.item"))
     return (
-        rarer.join(partners, ["basket", *prefix])
-        .where(rarest_first)
+        firsts.join(partners, ["basket", shared])
+        .where(F.col("last") < F.col("added"))
         .select(
             "basket",
-            "ordinary",
-            F.col("mask").bitwiseAND(F.col("added_mask")).alias("mask"),
-            F.col("added_baskets").alias("last_baskets"),
-            *items,
+            prefix.alias("prefix"),
+            F.col("added").alias("last"),
+            F.array_intersect("passive", "added_passive").alias("passive"),
+            F.sort_array(F.array_append(prefix, F.col("added.item"))).alias("items"),
         )
     )
 
 
-def _count(proposed: DataFrame, items: list[str], min_baskets: int) -> DataFrame:
-    baskets = F.count_if("ordinary") + F.bit_count(F.max("mask"))
-    counted = proposed.groupBy(items).agg(baskets.alias("baskets"))
+def _count(proposed: DataFrame, min_baskets: int) -> DataFrame:
+    baskets = F.count("*") + F.max(F.size("passive"))
+    counted = proposed.groupBy("items").agg(baskets.alias("baskets"))
     return counted.where(F.col("baskets") >= min_baskets)
-
-
-def _as_sets(counted: DataFrame, items: list[str]) -> DataFrame:
-    return counted.select(F.sort_array(F.array(items)).alias("items"), "baskets")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from storemart.operators.components import connected_components
 from storemart.operators.itemsets import frequent_itemsets, leading_pairs
-from storemart.operators.joins import fetch_keys, unmatched_keys, without_keys
+from storemart.operators.joins import IdRanges, fetch_keys, unmatched_keys, without_keys
 from storemart.operators.ranking import with_running_totals
 from storemart.operators.sequences import newest, with_neighbour
 from tests.support import assert_same_rows, frame, rows_of, settings
@@ -25,6 +25,16 @@ def test_key_filters_match_null_with_null(spark):
     assert rows_of(fetch_keys(rows, keys.limit(0))) == []
 
 
+def test_id_ranges_are_few_and_hold_every_id(spark):
+    def ranges(ids):
+        return IdRanges.of(frame(spark, "k bigint", [(n,) for n in ids])).ranges
+
+    assert ranges([7, 90_000, 90_003, 90_050, None]) == [(7, 7), (90_000, 90_050)]
+    scattered = [-(2**63), 2**63 - 1, *(n**9 for n in range(-100, 100))]
+    found = ranges(scattered)
+    assert len(found) <= 32 and all(any(a <= n <= b for a, b in found) for n in scattered)
+
+
 def test_unmatched_keys_count_child_rows_only(spark):
     child = frame(spark, "k int", [(1,), (2,), (2,), (None,)])
     assert rows_of(unmatched_keys(child, frame(spark, "k int", [(1,), (1,), (9,)]), "k")) == [
@@ -87,19 +97,19 @@ def members(spark, baskets):
     return frame(spark, "basket bigint, item bigint", rows)
 
 
-@pytest.mark.parametrize("oversized_above", [1, 6, 100])
-def test_itemsets_are_exact_wherever_baskets_count_as_oversized(baskets, members, oversized_above):
+@pytest.mark.parametrize("block_items", [1, 6, 100])
+def test_itemsets_are_exact_however_baskets_are_cut_into_blocks(baskets, members, block_items):
     counts = Counter(
         items for basket in baskets for n in (2, 3, 4) for items in combinations(sorted(basket), n)
     )
-    found = frequent_itemsets(members, 3, 4, oversized_above).sets.collect()
+    found = frequent_itemsets(members, 3, 4, block_items).sets.collect()
     assert len(found) == sum(count >= 3 for count in counts.values())
     assert {tuple(row.items): row.baskets for row in found} == {
         items: count for items, count in counts.items() if count >= 3
     }
 
 
-def test_leading_pairs_hold_the_best_partners_of_every_item(baskets, members):
+def assert_best_two_partners_are_found(baskets, members, **options):
     def best_two(counts):
         partners = defaultdict(list)
         for (one, other), count in counts:
@@ -109,10 +119,22 @@ def test_leading_pairs_hold_the_best_partners_of_every_item(baskets, members):
 
     counts = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
     frequent = [(pair, count) for pair, count in counts.items() if count >= 2]
-    found = leading_pairs(members, 2, count=2, oversized_above=6).sets.collect()
+    found = leading_pairs(members, 2, count=2, **options).sets.collect()
+    assert all(counts[tuple(pair)] == count for pair, count in found)
     assert best_two(found) == best_two(frequent) and len(found) < len(frequent)
 
 
+def test_leading_pairs_hold_the_best_partners_of_every_item(baskets, members):
+    assert_best_two_partners_are_found(baskets, members, block_items=6)
+
+
+def test_a_hundred_large_baskets_count_in_full(spark):
+    draw = random.Random(7)
+    large = [draw.sample(range(30_000), 270) for _ in range(98)] + [range(-300, 0)] * 2
+    rows = [(number, item) for number, basket in enumerate(large) for item in basket]
+    assert_best_two_partners_are_found(large, frame(spark, "basket bigint, item bigint", rows))
+
+
 def test_giant_baskets_are_counted_without_being_paired_out(spark):
     giants = spark.range(200_000).selectExpr("-1 - id % 2", "id div 2")
     members = frame(spark, "basket bigint, item bigint", [(1, 5), (1, 7), (2, 5)]).union(giants)
