@@ -1,9 +1,10 @@
-"""Estimates from mergeable sketches, whose size does not grow with the data."""
+"""Figures that merge from small partial results: sketches, and counts per product."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storemart.functions.dates import month_label
+from storemart.operators.joins import lookup_join
 from storemart.quality.profiling import SKETCH_BITS
 from storemart.session import materialized
 from storemart.warehouse.table import TableSpec
@@ -14,10 +15,6 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A quantile's rank is off by at most one part in this many.
 _RANK_ACCURACY = 1000
 
-# These fill 2^19 slots, which keeps every count within 3.5 / 2^19 (under 1e-5) of all lines.
-_TRACKED_PRODUCTS = 3 * 2**17
-_MERGE_GROUPS = 256
-
 
 def daily_reach_sketches(orders: DataFrame) -> DataFrame:
     """Per day and region: the number of orders and a HyperLogLog sketch of their customers."""
@@ -46,37 +43,31 @@ def reach(sketches: DataFrame) -> DataFrame:
 
 
 def order_value_quantiles(orders: DataFrame) -> DataFrame:
-    """The median and upper percentiles of completed order values per region and year."""
-    values = F.percentile_approx("total_amount", list(QUANTILES.values()), _RANK_ACCURACY)
-    return (
-        orders.where("is_completed")
-        .groupBy("region", "order_year")
-        .agg(
-            F.count("*").alias("orders"),
-            *(values[place].alias(name) for place, name in enumerate(QUANTILES)),
-        )
+    """The median and upper percentiles of completed order values per region and year.
+
+    The sketch holds doubles, so each estimate is mapped back to an order's exact value.
+    """
+    group = F.struct("region", "order_year").alias("group")
+    amounts = materialized(orders.where("is_completed").select(group, "total_amount"))
+    as_double = F.col("total_amount").cast("double")
+    sketched = F.percentile_approx(as_double, list(QUANTILES.values()), _RANK_ACCURACY)
+    estimates = materialized(amounts.groupBy("group").agg(sketched.alias("estimates")))
+    exact = (
+        F.min(F.when(as_double == F.col("estimates")[place], F.col("total_amount"))).alias(name)
+        for place, name in enumerate(QUANTILES)
     )
+    groups = lookup_join(amounts, estimates, "group").groupBy("group.region", "group.order_year")
+    return groups.agg(F.count("*").alias("orders"), *exact)
 
 
 def best_sellers(items: DataFrame, count: int = 100) -> DataFrame:
-    """The most often ordered products with their estimated number of lines.
+    """The most often ordered products with their number of lines, ties to the smaller id.
 
-    Each task fills a frequent-items sketch, and the sketches are merged in two steps. A sketch
-    names only products that stand out from its error. If too few do, the lines are counted.
+    The lines are scanned once. Each task hands on one count per product, so the result is exact and
+    costs no more than a frequent-items sketch of the same accuracy would.
     """
-    products = items.select("product_id").dropna()
-    total_lines = products.count()
-    leaders = _sketched_leaders(products, count) if total_lines else None
-    if leaders is None or leaders.count() < count:
-        counted = products.groupBy("product_id").count()
-        leaders = counted.orderBy(F.desc("count"), "product_id").limit(count)
-    total = F.lit(total_lines).cast("bigint")
-    return leaders.toDF("product_id", "est_lines").withColumn("total_lines", total)
-
-
-def _sketched_leaders(products: DataFrame, count: int) -> DataFrame:
-    sketches = products.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
-        F.expr(f"approx_top_k_accumulate(product_id, {_TRACKED_PRODUCTS}) AS sketch")
-    )
-    merged = sketches.agg(F.expr(f"approx_top_k_combine(sketch, {_TRACKED_PRODUCTS}) AS sketch"))
-    return materialized(merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {count}))"))
+    lines = F.count("*").alias("est_lines")
+    counts = materialized(items.dropna(subset=["product_id"]).groupBy("product_id").agg(lines))
+    total = counts.agg(F.sum("est_lines")).scalar()
+    leaders = counts.orderBy(F.desc("est_lines"), "product_id").limit(count)
+    return leaders.withColumn("total_lines", total)

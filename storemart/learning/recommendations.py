@@ -91,7 +91,7 @@ def _positions(listed: DataFrame, ranking: DataFrame, count: int) -> DataFrame:
     ranges = lookup_join(tastes, lists, "shelf", "inner").withColumn("position", deepest)
     customer = Window.partitionBy("customer_id")
     last = F.least(deepest, F.col("bottom"))
-    # Two steps keep the arrays short for an account that has bought most of the catalog.
+    # An account that has bought most of the catalog is dealt out to tasks in strides.
     stride_end = F.least(F.col("stride") + _STRIDE - 1, last)
     return (
         lookup_join(ranges, ranking.drop("product_id"), ["shelf", "position"])
@@ -100,5 +100,6 @@ def _positions(listed: DataFrame, ranking: DataFrame, count: int) -> DataFrame:
         .where(_score("top_buyers") >= F.col("floor"))
         .drop("buyers")
         .withColumn("stride", F.explode(F.sequence("top", last, F.lit(_STRIDE))))
+        .repartition("customer_id", "stride")
         .withColumn("position", F.explode(F.sequence("stride", stride_end)))
     )

@@ -1,11 +1,12 @@
 """Sketch-based estimates stay within their stated errors of the exact figures."""
 
 from bisect import bisect_left, bisect_right
+from decimal import Decimal
 
 import pytest
 
 from storemart.analytics import queries
-from storemart.analytics.estimates import QUANTILES, best_sellers
+from storemart.analytics.estimates import QUANTILES, best_sellers, order_value_quantiles
 from storemart.quality.queries import approx_table_profile
 from tests.support import frame, rows_of, sql_over
 
@@ -54,6 +55,13 @@ def test_order_value_quantiles(spark, data_dir):
             assert first <= last and first - slack <= share * len(values) <= last + slack
 
 
+def test_a_quantile_is_an_exact_value_beyond_the_precision_of_doubles(spark):
+    amount = Decimal("46116860141324206.09")
+    columns = "region string, order_year int, is_completed boolean, total_amount decimal(30,2)"
+    orders = frame(spark, columns, [(None, None, True, amount)])
+    assert rows_of(order_value_quantiles(orders)) == [(None, None, 1, amount, amount, amount)]
+
+
 def test_best_sellers(spark, data_dir):
     exact = "SELECT product_id, count(product_id) AS n FROM stg_order_items GROUP BY 1 HAVING n > 0"
     counts = dict(sql_over(data_dir, "stg_order_items", exact))

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from storemart.learning import queries
+from storemart.learning import queries, recommendations
 from storemart.learning.categories import predict_categories
 from storemart.learning.churn import predict_churn
 from storemart.learning.clusters import cluster_customers
@@ -17,7 +17,7 @@ from storemart.learning.forecast import daily_order_counts, forecast_orders
 from storemart.learning.recommendations import PRIOR, recommend
 from storemart.models.graph import Models
 from storemart.schemas import CATEGORIES
-from tests.support import assert_same_rows, frame, rows_of, sql_over
+from tests.support import assert_same_rows, frame, rows_of, settings, sql_over
 
 MEASURES = "customer_id bigint, recency_days int, orders bigint, revenue int"
 
@@ -152,6 +152,22 @@ def test_recommendations_equal_scoring_the_whole_catalog(spark):
     assert_same_rows(advice, expected)
 
 
+def test_an_account_that_bought_most_of_the_catalog_is_spread_over_tasks(spark, monkeypatch):
+    positions, looked_up = recommendations._positions, []
+
+    def remembered(*arguments):
+        looked_up.append(positions(*arguments))
+        return looked_up[0]
+
+    monkeypatch.setattr(recommendations, "_positions", remembered)
+    purchases = spark.range(12_000).selectExpr("id div 11990 AS customer_id", "id AS product_id")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        recommend(purchases, purchases.selectExpr("product_id", "'shelf' AS subcategory"))
+        tasks = looked_up[0].selectExpr("customer_id", "spark_partition_id() AS task")
+        loads = [n for _, n in tasks.where("customer_id = 0").groupBy("task").count().collect()]
+    assert len(loads) >= 4 and max(loads) < sum(loads) / 2
+
+
 def test_categories_are_predicted_from_names(spark, large_dir):
     products = queries.product_category_fill(spark, large_dir).toPandas()
     labelled = products.dropna(subset="known_category")
