@@ -20,6 +20,10 @@ from storemart.warehouse.table import UNDATED, TableSpec
 TRACKED_COLUMNS = ("customer_name", "email", "country")
 
 
+class LateExtractError(ValueError):
+    """An extract has turned up that is older than one which the history already holds."""
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """A customer history and the rule by which it opens versions."""
@@ -61,15 +65,16 @@ def apply_extracts(
 ) -> None:
     """Bring a stored history up to date with the extracts of `runs`, by default all there are.
 
-    The first call creates the table. It records the last run applied in the same step as the
-    versions, so a repeated or restarted call skips what it holds already. Customers who are
-    missing from a run have their version closed.
+    The first call creates the table. It records the runs applied in the same step as the versions,
+    so a repeated or restarted call skips what it holds already. Customers who are missing from a
+    run have their version closed. An unseen extract older than the last one applied would change
+    closed versions, so it raises `LateExtractError` and leaves the history as it is.
     """
     table = warehouse.table(snapshot.table)
-    applied = datetime.fromisoformat(table.notes().get("applied_through", datetime.min.isoformat()))
-    if runs is None:
-        runs = extract_times(extracts.where(extracts.extracted_at > moment_literal(applied)))
-    pending = sorted(run for run in runs if run > applied)
+    applied = list(map(datetime.fromisoformat, table.notes().get("applied", "").split()))
+    pending = sorted(set(extract_times(extracts) if runs is None else runs).difference(applied))
+    if applied and pending and pending[0] < applied[-1]:
+        raise LateExtractError(f"{snapshot.name} is at {applied[-1]} and has not seen {pending[0]}")
     if table.exists() and not pending:
         return
 
@@ -81,5 +86,5 @@ def apply_extracts(
     closing = {table.period_of(run.date()) for run in pending}
     if table.exists():
         versions = versions.unionByName(table.read(closing))
-    last_run = max(pending, default=applied)
-    table.overwrite_periods([UNDATED, *closing], versions, applied_through=last_run.isoformat())
+    all_runs = " ".join(run.isoformat() for run in applied + pending)
+    table.overwrite_periods([UNDATED, *closing], versions, applied=all_runs)

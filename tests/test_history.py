@@ -49,6 +49,15 @@ def test_snapshots_of_the_live_table_survive_stops_and_repeats(spark, open_wareh
     assert len(set(written) & set(table.locations())) == 1
 
 
+def test_an_unseen_older_extract_is_refused(spark, warehouse):
+    rows = [(1, run, "Ana", None, "ES", None, None) for run in (FIRST, SECOND, THIRD)]
+    extracts = frame(spark, "customer_extracts", rows)
+    snapshots.apply_extracts(warehouse, snapshots.BY_SIGNUP_DATE, extracts, [FIRST, THIRD])
+    snapshots.apply_extracts(warehouse, snapshots.BY_SIGNUP_DATE, extracts, [FIRST])
+    with pytest.raises(snapshots.LateExtractError, match="has not seen 2026-02-01"):
+        snapshots.apply_extracts(warehouse, snapshots.BY_SIGNUP_DATE, extracts)
+
+
 def test_any_moment_can_be_read(spark, tmp_path):
     extracts = [(1, run, "Ana", None, c, None, None) for run, c in [(FIRST, "ES"), (THIRD, "FR")]]
     data_dir = write_data_folder(tmp_path, customer_extracts=extracts)
