@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from storemart.dashboard import panels
-from storemart.dashboard.orders import export_orders, orders_enriched
+from storemart.dashboard.orders import EXPORT, export_orders, orders_enriched
 from storemart.dashboard.panels import EVERYTHING, Selection
 from storemart.dashboard.quality_page import quality_page
 from storemart.ingest.seeds import load_seeds, seeded_tables
@@ -28,10 +28,19 @@ def dashboard_export(
 
 
 def dashboard_refresh(
-    spark: SparkSession, data_dir: str, selection: Selection = MAIN_REGIONS_2025
+    spark: SparkSession,
+    data_dir: str,
+    selection: Selection = MAIN_REGIONS_2025,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Every business panel for one selection, computed from one version of the CSV export."""
-    return panels.all_panels(selection.apply(dashboard_export(spark, data_dir)))
+    """Every business panel for one selection, computed from one version of the CSV export.
+
+    An export that `warehouse` already holds is used as it is, so a new selection costs only a read.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark)
+    export = warehouse.table(EXPORT)
+    orders = export.read() if export.exists() else dashboard_export(spark, data_dir, warehouse)
+    return panels.all_panels(selection.apply(orders))
 
 
 def quality_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Building the models and publishing them in their layers."""
 
 import logging
+import threading
 from collections.abc import Collection
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from storemart.functions.money import EUROS, or_zero
 from storemart.incremental.merge import MergeWindow, refresh_orders
-from storemart.models.graph import MODELS, Model, Models, upstream
+from storemart.models.graph import MODELS, Model, Models, selected_models, upstream
 from storemart.operators.joins import union_all
 from storemart.schemas import RAW_SCHEMAS
 from storemart.session import concurrently, submit
@@ -26,14 +27,39 @@ _STAMPED_LAYERS = ("marts", "reporting")
 
 @dataclass(frozen=True)
 class BuildOptions:
-    """`select` names the models to publish; what they read is computed on the fly if left out.
+    """`select` names the layers or models to publish.
 
-    `full_refresh` rebuilds the order fact instead of merging the orders in `window` into it.
+    Tables that they read but that are not selected are taken as stored, or with `compute_upstream`
+    computed on the fly. `full_refresh` rebuilds the order fact instead of merging the orders in
+    `window` into it.
     """
 
     select: Collection[str] = tuple(MODELS)
     full_refresh: bool = False
     window: MergeWindow = field(default_factory=MergeWindow)
+    compute_upstream: bool = False
+
+
+class PublishedModels(Models):
+    """The models of a warehouse. Asking for a table that was never built raises."""
+
+    def __init__(self, warehouse: Warehouse, raw: RawTables, as_of: date):
+        super().__init__(raw.frames.__getitem__, as_of)
+        self._warehouse, self._raw = warehouse, raw
+
+    def register(self) -> None:
+        """Publish the views and stored tables in a catalog that has not seen them."""
+        for model in MODELS.values():
+            if model.materialized == "view":
+                _publish_view(model, self._warehouse, self._raw, self.as_of)
+            else:
+                self._warehouse.table(model.table).register()
+
+    def __missing__(self, name: str) -> DataFrame:
+        if name not in MODELS or MODELS[name].materialized == "view":
+            return super().__missing__(name)
+        stored = self._warehouse.table(MODELS[name].table).read()
+        return self.setdefault(name, stored.drop(LOADED_AT))
 
 
 class BuildError(RuntimeError):
@@ -51,20 +77,26 @@ def build_models(
     """Publish the models, each as soon as its inputs are there, and return them as published.
 
     A failure stops only the models that depend on it, and is raised once the others are done.
-    Every table changes in one step, so a run that was stopped can simply be started again.
+    Every table changes in one step, so a run that was stopped can simply be started again. The
+    warehouse's target limits how many models are built at once.
     """
     options = options or BuildOptions()
-    if unknown := set(options.select) - MODELS.keys():
-        raise ValueError(f"unknown models: {', '.join(sorted(unknown))}")
-    selected = [name for name in MODELS if name in options.select]
+    selected, slots = selected_models(options.select), threading.Semaphore(warehouse.threads)
     sources = RAW_SCHEMAS.keys() & set().union(*map(upstream, selected))
     concurrently([partial(raw.verify, source) for source in sorted(sources)])
-    models = Models.over(raw.frames, as_of)
+    if options.compute_upstream:
+        models = Models.over(raw.frames, as_of)
+    else:
+        models = PublishedModels(warehouse, raw, as_of)
+        # A missing upstream table stops the run here, before anything is written.
+        inputs = {source for name in selected for source in MODELS[name].inputs}
+        models |= {name: models[name] for name in inputs.difference(selected)}
 
     def build(name: str, awaited: list[Future[bool]]) -> bool:
         if any(future.exception() or not future.result() for future in awaited):
             return False
-        models[name] = _publish(MODELS[name], warehouse, raw, models, options)
+        with slots:
+            models[name] = _publish(MODELS[name], warehouse, raw, models, options)
         _LOG.info("published %s", name)
         return True
 
@@ -80,15 +112,6 @@ def build_models(
     return models
 
 
-def published_models(warehouse: Warehouse, raw: RawTables, as_of: date) -> Models:
-    """The tables of an earlier build. Raises if one of them has not been built."""
-    models = Models.over(raw.frames, as_of)
-    for name, model in MODELS.items():
-        if model.materialized != "view":
-            models[name] = warehouse.table(model.table).read().drop(LOADED_AT)
-    return models
-
-
 def summarise_build(
     warehouse: Warehouse, models: Models, names: Collection[str] = tuple(MODELS)
 ) -> DataFrame:
@@ -113,13 +136,17 @@ def _publish(
 ) -> DataFrame:
     spec = model.table
     if model.materialized == "view":
-        query = model.compute.view_query(raw.relations[model.inputs[0]], models.as_of)
-        warehouse.publish_view(spec, query)
+        _publish_view(model, warehouse, raw, models.as_of)
         return models[spec.name]
     table = warehouse.table(spec)
     if model.materialized == "incremental" and not options.full_refresh:
         refresh_orders(table, *(models[source] for source in model.inputs), options.window)
     else:
-        rows = models[spec.name]
+        rows = models.compute(spec.name)
         table.overwrite(stamped(rows) if spec.layer in _STAMPED_LAYERS else rows)
     return table.read().drop(LOADED_AT)
+
+
+def _publish_view(model: Model, warehouse: Warehouse, raw: RawTables, as_of: date) -> None:
+    query = model.compute.view_query(raw.relations[model.inputs[0]], as_of)
+    warehouse.publish_view(model.table, query)

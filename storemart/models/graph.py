@@ -1,6 +1,6 @@
 """The eleven models: what each reads, and where and how it is published."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storemart.defaults import AS_OF
 from storemart.models import intermediate, marts, reports, staging
+from storemart.models.descriptions import MODEL_DESCRIPTIONS, column_descriptions
 from storemart.sources.tables import read_table
 from storemart.warehouse.table import TableSpec
 
@@ -27,11 +28,16 @@ class Model:
     amount: str | None = None
 
 
+def _table(layer: str, name: str, **layout: str) -> TableSpec:
+    about, columns = MODEL_DESCRIPTIONS[name], column_descriptions(name)
+    return TableSpec(layer, name, description=about, column_descriptions=columns, **layout)
+
+
 def _view(name: str, step: staging.Staging, amount: str | None = None) -> Model:
-    return Model(TableSpec("staging", name), step, (step.source,), "view", True, amount)
+    return Model(_table("staging", name), step, (step.source,), "view", True, amount)
 
 
-FCT_ORDERS = TableSpec("marts", "fct_orders", dated_by="order_date", sorted_by="order_id")
+FCT_ORDERS = _table("marts", "fct_orders", dated_by="order_date", sorted_by="order_id")
 
 # In dependency order.
 MODELS = {
@@ -42,13 +48,13 @@ MODELS = {
         _view("stg_customers", staging.stg_customers),
         _view("stg_products", staging.stg_products),
         Model(
-            TableSpec("intermediate", "int_order_items_enriched"),
+            _table("intermediate", "int_order_items_enriched"),
             intermediate.int_order_items_enriched,
             ("stg_order_items", "stg_orders", "stg_products"),
             amount="line_total",
         ),
         Model(
-            TableSpec("intermediate", "int_customer_orders"),
+            _table("intermediate", "int_customer_orders"),
             intermediate.int_customer_orders,
             ("stg_orders", "stg_order_items"),
             needs_as_of=True,
@@ -62,24 +68,24 @@ MODELS = {
             amount="total_amount",
         ),
         Model(
-            TableSpec("marts", "fct_order_items", dated_by="order_date"),
+            _table("marts", "fct_order_items", dated_by="order_date"),
             marts.fct_order_items,
             ("int_order_items_enriched",),
             amount="line_total",
         ),
         Model(
-            TableSpec("marts", "dim_customers"),
+            _table("marts", "dim_customers"),
             marts.dim_customers,
             ("stg_customers", "int_customer_orders"),
             amount="total_revenue",
         ),
         Model(
-            TableSpec("marts", "dim_products"),
+            _table("marts", "dim_products"),
             marts.dim_products,
             ("stg_products", "int_order_items_enriched"),
         ),
         Model(
-            TableSpec("reporting", "rpt_daily_revenue"),
+            _table("reporting", "rpt_daily_revenue"),
             reports.rpt_daily_revenue,
             ("fct_order_items",),
             amount="total_revenue",
@@ -87,6 +93,14 @@ MODELS = {
     )
 }
 
+# The report has a schema of its own, but it is one of the marts too.
+LAYER_SELECTIONS = {
+    "staging": ("staging",),
+    "intermediate": ("intermediate",),
+    "marts": ("marts", "reporting"),
+    "reporting": ("reporting",),
+}
+
 
 class Models(dict[str, DataFrame]):
     """Raw tables and models by name.
@@ -110,16 +124,26 @@ class Models(dict[str, DataFrame]):
         """The models of the raw tables that lie in a data folder."""
         return cls(lambda name: read_table(spark, data_dir, name), as_of)
 
-    def __missing__(self, name: str) -> DataFrame:
-        if name not in MODELS:
-            return self.setdefault(name, self._read_raw(name))
+    def compute(self, name: str) -> DataFrame:
+        """A model, planned anew from its inputs."""
         model = MODELS[name]
         inputs = [self[source] for source in model.inputs]
-        rows = model.compute(*inputs, self.as_of) if model.needs_as_of else model.compute(*inputs)
-        return self.setdefault(name, rows)
+        return model.compute(*inputs, self.as_of) if model.needs_as_of else model.compute(*inputs)
+
+    def __missing__(self, name: str) -> DataFrame:
+        return self.setdefault(name, self.compute(name) if name in MODELS else self._read_raw(name))
 
 
 def upstream(name: str) -> set[str]:
     """Every model and raw table that a model reads, directly or through others."""
     inputs = MODELS[name].inputs if name in MODELS else ()
     return set(inputs).union(*map(upstream, inputs))
+
+
+def selected_models(selection: Iterable[str]) -> list[str]:
+    """The models that some names of layers or models stand for, in dependency order."""
+    names = set(selection)
+    if unknown := names - MODELS.keys() - LAYER_SELECTIONS.keys():
+        raise ValueError(f"unknown models or layers: {', '.join(sorted(unknown))}")
+    layers = {layer for name in names for layer in LAYER_SELECTIONS.get(name, ())}
+    return [name for name, model in MODELS.items() if name in names or model.table.layer in layers]

@@ -70,7 +70,7 @@ def int_customer_orders(orders: DataFrame, items: DataFrame, as_of: date) -> Dat
     revenue = F.sum(amount * F.col("copies"))
     priced_rows = F.sum(F.when(amount.isNotNull(), F.col("copies")))
     return (
-        lookup_join(distinct_orders, order_totals(items), "order_id")
+        distinct_orders.join(order_totals(items), "order_id", "left")
         .groupBy("customer_id")
         .agg(
             F.count("order_id").alias("total_orders"),

@@ -91,7 +91,7 @@ def dim_products(products: DataFrame, enriched: DataFrame) -> DataFrame:
         F.sum("quantity").alias("total_units_sold"),
         F.max("order_date").alias("last_order_date"),
     )
-    return lookup_join(products, activity, "product_id").select(
+    return products.join(activity, "product_id", "left").select(
         "product_id",
         "product_name",
         "category",

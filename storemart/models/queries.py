@@ -74,6 +74,6 @@ def revenue_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _published(spark: SparkSession, data_dir: str, name: str, as_of: date = AS_OF) -> DataFrame:
     warehouse, model = Warehouse.scratch(spark), MODELS[name]
-    options = BuildOptions(select=[name], full_refresh=True)
+    options = BuildOptions(select=[name], full_refresh=True, compute_upstream=True)
     models = build_models(warehouse, RawTables.in_folder(spark, data_dir), as_of, options)
     return warehouse.read_view(model.table) if model.materialized == "view" else models[name]

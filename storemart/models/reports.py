@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storemart.functions.money import growth_pct, line_cents, ratio, sum_as_euros
+from storemart.functions.money import EUROS, growth_pct, line_cents, ratio, sum_as_euros
 
 
 def rpt_daily_revenue(lines: DataFrame) -> DataFrame:
@@ -12,16 +12,18 @@ def rpt_daily_revenue(lines: DataFrame) -> DataFrame:
     `total_revenue` counts completed orders only, whereas `avg_order_value` measures demand and
     takes in every status.
     """
-    recognised_cents = F.when(F.col("is_revenue_recognized"), line_cents()).otherwise(0)
+    groups = ("order_date", "region", "product_category")
     orders = F.count_distinct("order_id")
-    daily = lines.groupBy(F.col("order_date").alias("report_date"), "region", "product_category")
+    recognised = F.when(F.col("is_revenue_recognized"), F.col("amount")).otherwise(0)
+    per_order = _per_order(lines, *groups, "is_revenue_recognized")
+    daily = per_order.groupBy(F.col("order_date").alias("report_date"), *groups[1:])
     return daily.agg(
         F.year("order_date").alias("order_year"),
         F.month("order_date").alias("order_month"),
         orders.alias("total_orders"),
         F.sum("quantity").alias("total_items_sold"),
-        sum_as_euros(recognised_cents).alias("total_revenue"),
-        ratio(sum_as_euros(line_cents()), orders).alias("avg_order_value"),
+        F.sum(recognised).cast(EUROS).alias("total_revenue"),
+        ratio(F.sum("amount"), orders).alias("avg_order_value"),
         F.count_distinct("customer_id").alias("unique_customers"),
     )
 
@@ -41,11 +43,12 @@ def revenue_by_region(lines: DataFrame) -> DataFrame:
     Growth compares with the region's previous month that had sales. Both windows run on the
     monthly rows, not on order lines.
     """
+    groups = ("region", "order_year", "order_month")
     monthly = (
-        lines.where("is_revenue_recognized")
-        .groupBy("region", "order_year", "order_month")
+        _per_order(lines.where("is_revenue_recognized"), *groups)
+        .groupBy(*groups)
         .agg(
-            sum_as_euros(line_cents()).alias("monthly_revenue"),
+            F.sum("amount").cast(EUROS).alias("monthly_revenue"),
             F.count_distinct("order_id").alias("total_orders"),
             F.sum("quantity").alias("total_items"),
             F.count_distinct("customer_id").alias("unique_customers"),
@@ -71,3 +74,10 @@ def revenue_by_region(lines: DataFrame) -> DataFrame:
         )
         .orderBy(F.desc("order_year"), F.desc("order_month"), "region_revenue_rank", "region")
     )
+
+
+def _per_order(lines: DataFrame, *groups: str) -> DataFrame:
+    """Fold each order's lines per group, since two distinct counts triple the rows they see."""
+    return lines.groupBy(*groups, "order_id", "customer_id").agg(
+        sum_as_euros(line_cents()).alias("amount"), F.sum("quantity").alias("quantity")
+    )

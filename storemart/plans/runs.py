@@ -5,6 +5,7 @@ nothing: the first is quarantined and the second reported. Every stage can be re
 that was stopped is simply started again.
 """
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
@@ -13,12 +14,12 @@ from pyspark.sql import functions as F
 
 from storemart.ingest.batches import upsert_records, upserted_tables
 from storemart.ingest.seeds import REJECTED_LINES, load_seeds, seeded_tables
-from storemart.models.build import BuildOptions, build_models
-from storemart.models.graph import MODELS, Models
+from storemart.models.build import BuildOptions, PublishedModels, build_models, summarise_build
+from storemart.models.graph import MODELS, Models, selected_models
 from storemart.operators.joins import union_all
 from storemart.quality.results import summarise_tables
 from storemart.quality.runner import CheckRun, run_checks
-from storemart.quality.suite import all_checks
+from storemart.quality.suite import all_checks, checks_of
 from storemart.schemas import RAW_SCHEMAS
 from storemart.session import cached
 from storemart.sources.batch_files import parse_batches
@@ -43,6 +44,23 @@ def build_and_check(
     return CheckedBuild(models, checks)
 
 
+def check_published(
+    warehouse: Warehouse, raw: RawTables, as_of: date, selection: Collection[str] | None = None
+) -> CheckRun:
+    """Check the stored tables: those of the selected layers or models, else all and the sources."""
+    tables = [*RAW_SCHEMAS, *MODELS] if selection is None else selected_models(selection)
+    models = PublishedModels(warehouse, raw, as_of)
+    return run_checks(warehouse, models, checks_of(tables, as_of), store_failures=True)
+
+
+def rebuild_and_check(
+    warehouse: Warehouse, raw: RawTables, as_of: date, selection: Collection[str]
+) -> CheckedBuild:
+    """Rebuild some layers or models in full from the stored upstream tables, and check them."""
+    models = build_models(warehouse, raw, as_of, BuildOptions(selection, full_refresh=True))
+    return CheckedBuild(models, check_published(warehouse, raw, as_of, selection))
+
+
 def seed_build_and_check(
     warehouse: Warehouse, lines: DataFrame, as_of: date, options: BuildOptions | None = None
 ) -> CheckedBuild:
@@ -62,6 +80,23 @@ def load_batches_and_build(warehouse: Warehouse, files: DataFrame, as_of: date)
     return build_models(warehouse, upserted_tables(warehouse), as_of, options)
 
 
+def with_check_totals(tables: DataFrame, name_column: str, run: CheckRun) -> DataFrame:
+    """Add to rows about tables how many checks ran and failed on each, and their failures."""
+    figures = ("checks", "failed", "failures")
+    totals = summarise_tables(run.results).select(F.col("table_name").alias(name_column), *figures)
+    return tables.join(totals, name_column, "left").fillna(0, figures)
+
+
+def summarise_selection(
+    warehouse: Warehouse, run: CheckedBuild, selection: Collection[str]
+) -> DataFrame:
+    """Per model: whether it was selected, its stored rows and amount, and how its checks went."""
+    selected = F.col("model").isin(selected_models(selection)).alias("selected")
+    stored = summarise_build(warehouse, run.models)
+    sizes = stored.select("model", "schema_name", selected, "row_count", "amount")
+    return with_check_totals(sizes, "model", run.checks)
+
+
 def summarise_seeded_run(warehouse: Warehouse, run: CheckedBuild) -> DataFrame:
     """Per raw table and model: its rows, its rejected CSV lines, and how its checks went."""
     sizes = [

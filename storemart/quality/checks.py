@@ -1,6 +1,7 @@
 """The kinds of data check. A check finds offending rows, and passes if there are none.
 
-To add a rule of your own, make a `RowCheck` if one row shows the fault, else a `QueryCheck`.
+To add a rule of your own, make a `RowCheck` if one row shows the fault, a `ValueCheck` if one
+value does, else a `QueryCheck`.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -40,6 +41,13 @@ class RowCheck(Check):
     violated: Column
 
 
+@dataclass(frozen=True, eq=False)
+class ValueCheck(Check):
+    """Fails once for every distinct value of its column for which `violated` is true."""
+
+    violated: Column
+
+
 @dataclass(frozen=True, eq=False)
 class QueryCheck(Check):
     """Fails once per row that `offenders` returns, or as often as its `weight` column says."""
@@ -75,11 +83,7 @@ def unique(table: str, column: str) -> Check:
 
 def accepted_values(table: str, column: str, values: Sequence[str | int]) -> Check:
     """Counts the distinct non-null values that are not in the list."""
-
-    def unaccepted(tables: Tables) -> DataFrame:
-        return value_counts(tables[table].where(~F.col(column).isin(*values)), column)
-
-    return QueryCheck(table, column, "accepted_values", unaccepted)
+    return ValueCheck(table, column, "accepted_values", ~F.col(column).isin(*values))
 
 
 def relationships(table: str, column: str, parent: str) -> Check:
@@ -101,17 +105,14 @@ def value_counts(rows: DataFrame, column: str) -> DataFrame:
 def offending_rows(checks: Sequence[Check], tables: Tables) -> DataFrame:
     """What the checks of one table find, marked with `check_id` and the `failures` each row means.
 
-    All row checks share a single scan, whose filter reaches the Parquet statistics.
+    All row checks share one scan and all value checks another; their filters reach the Parquet
+    statistics.
     """
     parts = []
     if row_checks := [check for check in checks if isinstance(check, RowCheck)]:
-        violated_ids = F.array(*(F.when(check.violated, check.id) for check in row_checks))
-        parts.append(
-            tables[row_checks[0].table]
-            .where(reduce(or_, (check.violated for check in row_checks)))
-            .select(F.explode(violated_ids).alias("check_id"), _failures(None), "*")
-            .where(F.col("check_id").isNotNull())
-        )
+        parts.append(_violations(row_checks, tables[row_checks[0].table]))
+    if value_checks := [check for check in checks if isinstance(check, ValueCheck)]:
+        parts.append(_offending_values(value_checks, tables[value_checks[0].table]))
     parts += [
         check.offenders(tables).select(
             F.lit(check.id).alias("check_id"), _failures(check.weight), "*"
@@ -122,5 +123,25 @@ def offending_rows(checks: Sequence[Check], tables: Tables) -> DataFrame:
     return union_all(parts)
 
 
+def _violations(checks: Sequence[RowCheck | ValueCheck], rows: DataFrame) -> DataFrame:
+    """Each row once for every check that it violates, with that `check_id`."""
+    violated_ids = F.array(*(F.when(check.violated, check.id) for check in checks))
+    return (
+        rows.where(reduce(or_, (check.violated for check in checks)))
+        .select(F.explode(violated_ids).alias("check_id"), _failures(None), "*")
+        .where(F.col("check_id").isNotNull())
+    )
+
+
+def _offending_values(checks: Sequence[ValueCheck], rows: DataFrame) -> DataFrame:
+    """The values that fail a check, each in its own column, with their `row_count`."""
+    values = []
+    for column in dict.fromkeys(check.column for check in checks):
+        ids = [check.id for check in checks if check.column == column]
+        values.append(F.when(F.col("check_id").isin(ids), F.col(column)).alias(column))
+    distinct = _violations(checks, rows).groupBy("check_id", "failures", *values)
+    return distinct.agg(F.count("*").alias("row_count"))
+
+
 def _failures(weight: str | None) -> Column:
     return (F.lit(1) if weight is None else F.col(weight)).cast("bigint").alias("failures")

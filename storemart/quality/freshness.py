@@ -7,6 +7,11 @@ from pyspark.sql import functions as F
 
 from storemart.functions.dates import moment_literal, seconds_between
 from storemart.operators.joins import union_all
+from storemart.quality.verdicts import FRESHNESS, record_verdict, run_id_at
+from storemart.warehouse.layers import Warehouse
+from storemart.warehouse.table import TableSpec
+
+FRESHNESS_LOG = TableSpec("tests", "source_freshness", dated_by="checked_at")
 
 WARN_AFTER_HOURS = 24
 ERROR_AFTER_HOURS = 48
@@ -55,6 +60,18 @@ def order_freshness(
     )
 
 
+def check_freshness(warehouse: Warehouse, raw_orders: DataFrame, checked_at: datetime) -> DataFrame:
+    """Log the `order_freshness` and its verdict, and return the report as stored."""
+    log, moment = warehouse.table(FRESHNESS_LOG), moment_literal(checked_at)
+    found = order_freshness(raw_orders, checked_at)
+    log.upsert(found.withColumn("checked_at", moment), ["checked_at"])
+    stored = log.read([log.period_of(checked_at.date())])
+    report = stored.where(F.col("checked_at") == moment).drop("checked_at")
+    status = report.where(F.col("scope") == "table").first().status
+    record_verdict(warehouse, run_id_at(checked_at), FRESHNESS, status)
+    return report
+
+
 def is_stale(freshness: DataFrame) -> bool:
     """Whether the run should fail: only the whole table's status counts, not a region's."""
     return not freshness.where((F.col("scope") == "table") & (F.col("status") == "error")).isEmpty()

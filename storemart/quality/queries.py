@@ -12,11 +12,12 @@ from storemart.defaults import AS_OF
 from storemart.models.graph import MODELS, Models
 from storemart.operators.joins import union_all
 from storemart.quality import assertions, profiling, results, suite
-from storemart.quality.checks import Check, QueryCheck
-from storemart.quality.freshness import order_freshness
+from storemart.quality.checks import Check, RowCheck
+from storemart.quality.freshness import check_freshness, is_stale
 from storemart.quality.runner import failures_table, run_checks
+from storemart.quality.verdicts import RunFailedError
 from storemart.session import concurrently, materialized
-from storemart.sources.tables import RawTables, read_table
+from storemart.sources.tables import read_table
 from storemart.warehouse.layers import Warehouse
 
 CHECKED_AT = datetime.combine(AS_OF, time(12))
@@ -44,7 +45,11 @@ def intermediate_and_report_checks(spark: SparkSession, data_dir: str) -> DataFr
 
 def relationship_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The foreign keys of the facts that have no parent, as stored in the `tests` schema."""
-    models = Models.in_folder(spark, data_dir)
+    models, checks = Models.in_folder(spark, data_dir), suite.relationship_checks()
+    # The lines are joined once, and only their keys are kept for all the checks on them.
+    lines = "fct_order_items"
+    keys = [check.column for check in checks if check.table == lines]
+    models[lines] = materialized(models[lines].select(keys))
     missing = union_all(
         check.offenders(models).select(
             F.lit(check.table).alias("table_name"),
@@ -52,7 +57,7 @@ def relationship_failures(spark: SparkSession, data_dir: str) -> DataFrame:
             F.col(check.column).alias("missing_id"),
             "row_count",
         )
-        for check in suite.relationship_checks()
+        for check in checks
     )
     return _stored("relationship", missing)
 
@@ -77,10 +82,21 @@ def revenue_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_freshness(
-    spark: SparkSession, data_dir: str, checked_at: datetime = CHECKED_AT
+    spark: SparkSession,
+    data_dir: str,
+    checked_at: datetime = CHECKED_AT,
+    warehouse: Warehouse | None = None,
+    strict: bool = False,
 ) -> DataFrame:
-    """How fresh the raw orders are at `checked_at`, overall and per region."""
-    return order_freshness(read_table(spark, data_dir, "raw_orders"), checked_at)
+    """How fresh the raw orders are at `checked_at`, overall and per region.
+
+    The verdict is stored in the warehouse. With `strict`, a stale source also raises.
+    """
+    orders = read_table(spark, data_dir, "raw_orders")
+    report = check_freshness(warehouse or Warehouse.scratch(spark), orders, checked_at)
+    if strict and is_stale(report):
+        raise RunFailedError(f"raw_orders is stale at {checked_at}")
+    return report
 
 
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,8 +145,8 @@ def _check_results(
     spark: SparkSession, data_dir: str, checks: Sequence[Check], as_of: date = AS_OF
 ) -> DataFrame:
     """Check the models as they would be built. One that many checks scan is computed once."""
-    models = Models.over(RawTables.in_folder(spark, data_dir).frames, as_of)
-    scans = Counter(check.table for check in checks if isinstance(check, QueryCheck))
+    models = Models.in_folder(spark, data_dir, as_of)
+    scans = Counter(check.table for check in checks if not isinstance(check, RowCheck))
     reused = [name for name in MODELS if scans[name] > 1]
     models |= zip(reused, concurrently([partial(materialized, models[name]) for name in reused]))
     run = run_checks(Warehouse.scratch(spark), models, checks)

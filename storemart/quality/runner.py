@@ -1,7 +1,6 @@
 """Running data checks and storing what they find in the `tests` schema."""
 
 import logging
-import time
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -11,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from storemart.quality.checks import Check, Tables, offending_rows
+from storemart.quality.verdicts import DATA_CHECKS, RunFailedError, record_verdict, run_id_at
 from storemart.schemas import BIGINT, TEXT, TIMESTAMP, record
 from storemart.session import concurrently, small_frame
 from storemart.warehouse.layers import Warehouse
@@ -40,6 +40,11 @@ class CheckRun:
     results: DataFrame
     failed: bool
 
+    def raise_if_failed(self) -> None:
+        """Turn a bad verdict into a `RunFailedError`."""
+        if self.failed:
+            raise RunFailedError(f"data checks failed; see {CHECK_RESULTS.name}")
+
 
 def failures_table(name: str) -> TableSpec:
     """Where the offending rows of a checked table, or of a single rule, are stored."""
@@ -53,29 +58,41 @@ def logged_results(warehouse: Warehouse) -> DataFrame:
 
 
 def run_checks(
-    warehouse: Warehouse, tables: Tables, checks: Sequence[Check], store_failures: bool = False
+    warehouse: Warehouse,
+    tables: Tables,
+    checks: Sequence[Check],
+    store_failures: bool = False,
+    run_id: int | None = None,
 ) -> CheckRun:
-    """Run `checks` on `tables`, one Spark query per table, and add the results to the log.
+    """Run `checks` on `tables`, one Spark query per table, and log the results and the verdict.
 
     A check's status is `pass`, `fail`, `warn` (failed with severity `warn`) or `error` (could not
     be run); none of them stops the other checks. With `store_failures`, each table's offending
-    rows replace those of the last run, and the counts are taken from what was stored.
+    rows replace those of the last run, and the counts are taken from what was stored. A run that is
+    repeated under its `run_id` replaces its own entries in the log.
     """
     by_table: dict[str, list[Check]] = defaultdict(list)
     for check in checks:
         by_table[check.table].append(check)
     store = warehouse if store_failures else None
-    counted = concurrently([partial(_count, group, tables, store) for group in by_table.values()])
+    jobs = [partial(_count, group, tables, store) for group in by_table.values()]
+    counted = concurrently(jobs, warehouse.threads)
     found = {check: failures for part in counted for check, failures in part.items()}
 
-    run = (time.time_ns() // 1000, datetime.now(UTC).replace(tzinfo=None))
+    run_id = run_id_at() if run_id is None else run_id
+    run = (run_id, datetime.now(UTC).replace(tzinfo=None))
     rows = [
         (*run, check.id, check.table, check.column, check.name, check.severity, *_outcome(check, n))
         for check, n in found.items()
     ]
     results = small_frame(warehouse.spark, rows, _RESULT_SCHEMA)
-    warehouse.table(CHECK_RESULTS).upsert(results, ["finished_at", "run_id"])
     fatal = [check for check in checks if check.severity == "error" and found[check] != 0]
+    concurrently(
+        [
+            partial(warehouse.table(CHECK_RESULTS).upsert, results, ["run_id"]),
+            partial(record_verdict, warehouse, run_id, DATA_CHECKS, "fail" if fatal else "pass"),
+        ]
+    )
     if fatal:
         _LOG.warning("the run failed: %d of %d data checks did not pass", len(fatal), len(checks))
     return CheckRun(results, failed=bool(fatal))

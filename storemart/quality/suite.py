@@ -1,5 +1,6 @@
 """The declared data checks of the sources and models."""
 
+from collections.abc import Collection
 from datetime import date
 
 from storemart.quality import assertions
@@ -143,18 +144,27 @@ def business_checks(as_of: date) -> list[Check]:
     ]
 
 
-def all_checks(as_of: date) -> list[Check]:
-    """The whole suite."""
+def column_checks(as_of: date) -> list[Check]:
+    """The checks that are declared on single columns of sources and models."""
     return [
         *source_checks(),
         *intermediate_checks(),
         *fact_checks(as_of),
         *dimension_checks(),
         *report_checks(),
-        *business_checks(as_of),
     ]
 
 
+def all_checks(as_of: date) -> list[Check]:
+    """The whole suite."""
+    return column_checks(as_of) + business_checks(as_of)
+
+
+def checks_of(tables: Collection[str], as_of: date) -> list[Check]:
+    """The part of the suite that belongs to some models or raw tables."""
+    return [check for check in all_checks(as_of) if check.table in tables]
+
+
 def _key(table: str, column: str) -> list[Check]:
     return [not_null(table, column), unique(table, column)]
 

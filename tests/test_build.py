@@ -1,16 +1,21 @@
 """Building and publishing the models."""
 
+import time
 from dataclasses import replace
 from datetime import date
 
 import pytest
 
+from storemart.models import build
 from storemart.models.build import BuildError, BuildOptions, build_models, summarise_build
-from storemart.models.graph import FCT_ORDERS, MODELS
-from storemart.models.queries import revenue_by_region, rpt_daily_revenue
+from storemart.models.graph import FCT_ORDERS, MODELS, selected_models
+from storemart.models.queries import revenue_by_region, rpt_daily_revenue, stg_orders
+from storemart.plans.documentation import MODEL_CATALOG, write_catalog
+from storemart.plans.runs import rebuild_and_check, summarise_selection
+from storemart.quality.verdicts import RunFailedError
 from storemart.sources.tables import RawTables, SourceSchemaError
 from storemart.warehouse.table import LOADED_AT
-from tests.support import frame, rows_of, write_data_folder
+from tests.support import frame, rows_of, write_data_folder, write_table
 
 AS_OF = date(2026, 3, 31)
 ORDERS = [
@@ -81,6 +86,77 @@ def test_only_a_full_refresh_picks_up_changes_before_the_high_water_date(
     assert first_status(changed, full_refresh=True) == "refunded"
 
 
+def test_a_layer_is_rebuilt_from_stored_tables_and_checked_alone(spark, warehouse, raw, tmp_path):
+    with pytest.raises(FileNotFoundError, match="int_"):
+        build_models(warehouse, raw, AS_OF, BuildOptions(["marts"]))
+    assert warehouse.stored_tables() == []
+
+    build_models(warehouse, raw, AS_OF, BuildOptions(["intermediate"]))
+    untouched = {table: table.locations() for table in warehouse.stored_tables()}
+    more = shop(tmp_path / "more", [*ORDERS, (4, 1, date(2026, 3, 2), "pending", "North", "EUR")])
+    run = rebuild_and_check(warehouse, RawTables.in_folder(spark, more), AS_OF, ["marts"])
+
+    summary = summarise_selection(warehouse, run, ["marts"])
+    assert rows_of(summary.where("selected OR checks > 0"), "model", "row_count", "checks") == [
+        ("dim_customers", 1, 16),
+        ("dim_products", 1, 13),
+        ("fct_order_items", 5, 25),
+        ("fct_orders", 6, 20),
+        ("rpt_daily_revenue", 4, 10),
+    ]
+    assert len(untouched) == 2 and all(table.locations() == was for table, was in untouched.items())
+    with pytest.raises(RunFailedError):
+        run.checks.raise_if_failed()
+
+
+def test_selections_name_layers_or_models():
+    assert selected_models(["reporting", "stg_orders"]) == ["stg_orders", "rpt_daily_revenue"]
+    with pytest.raises(ValueError, match="mart, raw"):
+        selected_models(["raw", "mart"])
+
+
+def test_the_target_limits_how_many_models_are_built_at_once(warehouse, raw, monkeypatch):
+    running, seen = [], []
+
+    def publish(model, *_):
+        running.append(model)
+        time.sleep(0.2)
+        seen.append(len(running))
+        running.remove(model)
+
+    assert warehouse.threads == 4
+    monkeypatch.setattr(build, "_publish", publish)
+    monkeypatch.setattr(warehouse, "threads", 2)
+    build_models(warehouse, raw, AS_OF)
+    assert len(seen) == len(MODELS) and max(seen) == 2
+
+
+def test_descriptions_survive_a_merge_and_fill_the_catalog(open_warehouse, raw):
+    build_models(open_warehouse(), raw, AS_OF, BuildOptions(["fct_orders"]))
+    warehouse = open_warehouse()
+    write_catalog(warehouse, build_models(warehouse, raw, AS_OF))
+    rows = {row[:2]: row for row in warehouse.table(MODEL_CATALOG).read().collect()}
+
+    assert len(rows) == 8 + 7 + 7 + 7 + 19 + 9 + 12 + 19 + 17 + 11 + 10
+    assert all(row.model_description and row.column_description for row in rows.values())
+    assert sum(row.checks for row in rows.values()) == 42 + 29 + 20
+    assert rows["fct_orders", "total_amount"][2:8] == (
+        "decimal(30,2)",
+        warehouse.schema_name("marts"),
+        "incremental",
+        len(ORDERS),
+        2,
+        "stg_order_items,stg_orders",
+    )
+    assert "catalog price" in rows["dim_products", "unit_price"].column_description
+    assert "price paid" in rows["stg_order_items", "unit_price"].column_description
+
+
+def test_a_model_needs_only_the_tables_that_it_reads(spark, tmp_path):
+    write_table(tmp_path / "raw_orders.parquet", "raw_orders", ORDERS)
+    assert stg_orders(spark, str(tmp_path)).count() == len(ORDERS)
+
+
 def test_views_count_age_from_the_as_of_date(warehouse, raw):
     models = build_models(warehouse, raw, date(2026, 2, 27), BuildOptions(["stg_customers"]))
     assert rows_of(models["stg_customers"], "account_age_days") == [(-2,)]

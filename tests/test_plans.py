@@ -1,14 +1,18 @@
 """Physical plans have the properties that the jobs rely on at scale."""
 
+import re
 from datetime import date
 
 import pytest
 
 from storemart.dashboard.queries import dashboard_kpis, dashboard_orders_by_region
 from storemart.ingest.queries import batch_cadence_gaps, ingest_order_items, ingest_products
+from storemart.models import reports
 from storemart.models.graph import Models
 from storemart.models.queries import revenue_by_region
 from storemart.operators.joins import fetch_keys
+from storemart.quality import queries as quality
+from storemart.quality.checks import accepted_values, offending_rows
 from storemart.schemas import BIGINT, DATE, INT, RAW_SCHEMAS, TEXT
 from storemart.sources.tables import read_table
 from tests.support import frame, settings
@@ -61,6 +65,23 @@ def test_reports_read_only_the_columns_they_need(spark, mixed_dir, capsys):
     assert "order_item_id" not in plan and "currency" not in plan
 
 
+@pytest.mark.parametrize("report", [reports.rpt_daily_revenue, reports.revenue_by_region])
+def test_distinct_counts_expand_orders_and_not_lines(spark, mixed_dir, capsys, report):
+    plan = plan_of(report(Models.in_folder(spark, mixed_dir)["fct_order_items"]), capsys)
+    assert re.findall(r"Expand \(\d+\)\n.*?(\w+) \(", plan) == ["HashAggregate"]
+
+
+def test_relationship_checks_share_one_join_of_the_lines(spark, mixed_dir, monkeypatch, capsys):
+    monkeypatch.setattr(quality, "_stored", lambda rule, offenders: offenders)
+    assert "raw_order_items" not in plan_of(quality.relationship_failures(spark, mixed_dir), capsys)
+
+
+def test_accepted_values_of_a_table_share_one_scan(spark, mixed_dir, capsys):
+    checks = [accepted_values("raw_orders", column, ["x"]) for column in ("status", "region")]
+    plan = plan_of(offending_rows(checks, Models.in_folder(spark, mixed_dir)), capsys)
+    assert plan.count("ReadSchema") == 1 and "struct<status:string,region:string>" in plan
+
+
 def test_panels_skip_the_joins_they_do_not_need(spark, mixed_dir, capsys):
     assert "Join" not in plan_of(dashboard_orders_by_region(spark, mixed_dir), capsys)
     plan = plan_of(dashboard_kpis(spark, mixed_dir), capsys)

@@ -8,8 +8,10 @@ import pytest
 
 from storemart.quality import checks, results, suite
 from storemart.quality.freshness import is_stale, order_freshness
+from storemart.quality.queries import source_freshness
 from storemart.quality.runner import failures_table, logged_results, run_checks
-from tests.support import frame, rows_of
+from storemart.quality.verdicts import RunFailedError, verdicts
+from tests.support import frame, rows_of, write_data_folder
 
 
 @pytest.fixture
@@ -65,6 +67,10 @@ def test_warnings_do_not_fail_a_run_and_every_run_is_logged(warehouse, tables):
     assert not run_checks(warehouse, tables, [replace(check, severity="warn")]).failed
     assert run_checks(warehouse, tables, [check]).failed
 
+    assert [status for _, status in rows_of(verdicts(warehouse), "run_id", "status")] == [
+        "pass",
+        "fail",
+    ]
     log = results.as_run_log(logged_results(warehouse))
     assert rows_of(results.summarise_runs(log), "total", "failed") == [(1, 0), (1, 1)]
     assert rows_of(results.failed_checks(results.latest_run(log)), "unique_id", "message") == [
@@ -89,3 +95,12 @@ def test_only_the_whole_table_decides_on_freshness(spark, checked_at, status):
     report = order_freshness(frame(spark, "raw_orders", orders), checked_at)
     assert rows_of(report, "scope", "status") == [("region", "error"), ("table", status)]
     assert is_stale(report) == (status == "error")
+
+
+def test_a_stale_source_reaches_the_caller(spark, warehouse, tmp_path):
+    data_dir = write_data_folder(tmp_path, raw_orders=[(1, 1, date(2026, 3, 1), None, None, None)])
+    source_freshness(spark, data_dir, datetime(2026, 3, 2), warehouse, strict=True)
+    with pytest.raises(RunFailedError):
+        source_freshness(spark, data_dir, datetime(2026, 3, 9), warehouse, strict=True)
+    found = rows_of(verdicts(warehouse), "run_id", "subject", "status")
+    assert [row[1:] for row in found] == [("freshness", "pass"), ("freshness", "error")]
