@@ -12,19 +12,27 @@ from storemart.dashboard.panels import Selection, all_panels
 from storemart.dashboard.quality_page import quality_page
 from storemart.defaults import START_DATE
 from storemart.history import snapshots
+from storemart.incremental.lines import LineFeeds, refresh_lines
 from storemart.incremental.merge import MergeWindow
 from storemart.ingest.batches import upserted_tables
 from storemart.ingest.outbox import Outbox
 from storemart.ingest.polls import preview_batches
-from storemart.ingest.seeds import REJECTED_LINES, load_seeds, seeded_tables, write_seeds
+from storemart.ingest.seeds import (
+    REJECTED_LINES,
+    SKIPPED_FILES,
+    load_seeds,
+    seeded_tables,
+    write_seeds,
+)
 from storemart.loadtest.generator import Shop, generate
-from storemart.models.build import BuildOptions, build_models, published_models, summarise_build
-from storemart.models.graph import MODELS, Models
+from storemart.models.build import BuildOptions, PublishedModels, build_models, summarise_build
+from storemart.models.graph import LAYER_SELECTIONS, MODELS, Models, selected_models
 from storemart.plans import runs
-from storemart.quality.freshness import is_stale, order_freshness
+from storemart.plans.documentation import write_catalog
+from storemart.plans.schedule import Sources, scheduled_run
+from storemart.quality.freshness import check_freshness, is_stale
 from storemart.quality.results import as_run_log
-from storemart.quality.runner import CheckRun, logged_results, run_checks
-from storemart.quality.suite import all_checks
+from storemart.quality.runner import CheckRun, logged_results
 from storemart.session import build_session
 from storemart.sources.batch_files import read_batch_folder, watch_batch_folder
 from storemart.sources.csv_files import read_csv_lines
@@ -63,28 +71,50 @@ def _seed(spark: SparkSession, args: Arguments) -> None:
     warehouse = _warehouse(spark, args)
     load_seeds(warehouse, read_csv_lines(spark, args.folder))
     _show(warehouse.table(REJECTED_LINES).read().groupBy("dataset", "outcome").count())
+    _show(warehouse.table(SKIPPED_FILES).read())
 
 
 def _run(spark: SparkSession, args: Arguments) -> None:
     """Build and publish the models."""
     warehouse = _warehouse(spark, args)
     models = build_models(warehouse, _raw(warehouse, args), args.as_of, _build_options(args))
-    _show(summarise_build(warehouse, models, args.select))
+    _show(summarise_build(warehouse, models, selected_models(args.select or MODELS)))
 
 
 def _test(spark: SparkSession, args: Arguments) -> bool:
-    """Run all data checks on the sources and the published models."""
+    """Run the data checks of the selected models, or all checks on sources and models."""
     warehouse = _warehouse(spark, args)
-    models = published_models(warehouse, _raw(warehouse, args), args.as_of)
-    return _report(run_checks(warehouse, models, all_checks(args.as_of), store_failures=True))
+    return _report(runs.check_published(warehouse, _raw(warehouse, args), args.as_of, args.select))
 
 
 def _build(spark: SparkSession, args: Arguments) -> bool:
     """Seed, run and test in one go."""
-    warehouse, lines = _warehouse(spark, args), read_csv_lines(spark, args.folder)
-    run = runs.seed_build_and_check(warehouse, lines, args.as_of, _build_options(args))
-    _show(runs.summarise_seeded_run(warehouse, run))
-    return _report(run.checks)
+    _seed(spark, args)
+    _run(spark, args)
+    return _test(spark, args)
+
+
+def _scheduled_run(spark: SparkSession, args: Arguments) -> bool:
+    """Refresh the warehouse from the feeds: freshness, snapshot, merge, rebuild and checks."""
+    sources = Sources.in_folder(spark, args.data_dir)
+    verdict = scheduled_run(_warehouse(spark, args), sources, args.at)
+    print(verdict)
+    return verdict.stale or verdict.checks_failed
+
+
+def _refresh_lines(spark: SparkSession, args: Arguments) -> None:
+    """Restate the changed days of the incremental line fact and daily report."""
+    feeds = (read_table(spark, args.data_dir, name) for name in ("order_feed", "order_item_feed"))
+    products = Models.in_folder(spark, args.data_dir)["stg_products"]
+    refresh_lines(_warehouse(spark, args), LineFeeds(*feeds, products), args.at)
+
+
+def _docs(spark: SparkSession, args: Arguments) -> None:
+    """Write the catalog of the published models and their columns."""
+    warehouse = _warehouse(spark, args)
+    models = PublishedModels(warehouse, _raw(warehouse, args), args.as_of)
+    models.register()
+    _present(write_catalog(warehouse, models), args.output)
 
 
 def _snapshot(spark: SparkSession, args: Arguments) -> None:
@@ -97,7 +127,8 @@ def _snapshot(spark: SparkSession, args: Arguments) -> None:
 
 def _freshness(spark: SparkSession, args: Arguments) -> bool:
     """Check that new orders are still arriving."""
-    report = order_freshness(_raw(_warehouse(spark, args), args).frames["raw_orders"], args.at)
+    warehouse = _warehouse(spark, args)
+    report = check_freshness(warehouse, _raw(warehouse, args).frames["raw_orders"], args.at)
     _show(report.orderBy("region"))
     return is_stale(report)
 
@@ -105,7 +136,7 @@ def _freshness(spark: SparkSession, args: Arguments) -> bool:
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Turn arriving API polls into JSON batches."""
     if args.dry_run:
-        _show(preview_batches(read_table(spark, args.data_dir, "api_fetches")))
+        _present(preview_batches(read_table(spark, args.data_dir, "api_fetches")), args.output)
         return
     arriving = stream_table(spark, args.data_dir, "api_fetches")
     outbox = Outbox(spark, args.folder, args.file_per_batch)
@@ -114,11 +145,7 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
 
 def _load_batches(spark: SparkSession, args: Arguments) -> None:
     """Upsert JSON batches into the raw tables and rebuild the models."""
-    warehouse = _warehouse(spark, args)
-    if args.outbox:
-        files = Outbox(spark, args.folder).as_files()
-    else:
-        files = read_batch_folder(spark, args.folder)
+    warehouse, files = _warehouse(spark, args), read_batch_folder(spark, args.folder)
     _show(summarise_build(warehouse, runs.load_batches_and_build(warehouse, files, args.as_of)))
 
 
@@ -146,15 +173,15 @@ def _export(spark: SparkSession, args: Arguments) -> None:
 def _dashboard(spark: SparkSession, args: Arguments) -> None:
     """Show the business panels, computed from the last export."""
     exported = _warehouse(spark, args).table(EXPORT).read()
-    _show(all_panels(Selection(args.start, args.end, args.regions).apply(exported)))
+    _present(all_panels(Selection(args.start, args.end, args.regions).apply(exported)), args.output)
 
 
 def _quality(spark: SparkSession, args: Arguments) -> None:
     """Show the data-quality page."""
     warehouse = _warehouse(spark, args)
     page = quality_page(_raw(warehouse, args).frames, as_run_log(logged_results(warehouse)))
-    _show(page.figures)
-    _show(page.failed_checks)
+    for name, rows in vars(page).items():
+        _present(rows, args.output and f"{args.output}/{name}")
 
 
 def _tables(spark: SparkSession, args: Arguments) -> None:
@@ -173,11 +200,7 @@ def _generate(spark: SparkSession, args: Arguments) -> None:
 
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query on a data folder."""
-    result = ready_made_queries()[args.name](spark, args.data_dir)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        _show(result)
+    _present(ready_made_queries()[args.name](spark, args.data_dir), args.output)
 
 
 def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
@@ -191,7 +214,7 @@ def _raw(warehouse: Warehouse, args: Arguments) -> RawTables:
 
 def _build_options(args: Arguments) -> BuildOptions:
     window = MergeWindow(args.lookback_days, args.start_date)
-    return BuildOptions(args.select, args.full_refresh, window)
+    return BuildOptions(args.select or MODELS, args.full_refresh, window)
 
 
 def _schedule(args: Arguments) -> Schedule:
@@ -203,6 +226,14 @@ def _report(run: CheckRun) -> bool:
     return run.failed
 
 
+def _present(rows: DataFrame, output: str | None) -> None:
+    """Write all rows to `output`. Without one, print a preview that says if it is cut short."""
+    if output:
+        rows.write.parquet(output)
+    else:
+        _show(rows)
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(_SHOWN_ROWS, truncate=False)
 
@@ -210,8 +241,8 @@ def _show(rows: DataFrame) -> None:
 def _parser() -> argparse.ArgumentParser:
     now = datetime.now(UTC).replace(tzinfo=None, microsecond=0)
     day = date.fromisoformat
-    warehouse, source, build, moment, schedule, data, folder = (
-        argparse.ArgumentParser(add_help=False) for _ in range(7)
+    warehouse, source, select, build, moment, schedule, data, folder, output = (
+        argparse.ArgumentParser(add_help=False) for _ in range(9)
     )
     warehouse.add_argument("--warehouse", required=True, help="root folder of the warehouse")
     warehouse.add_argument("--target", default="dev", help="dev and staging prefix their schemas")
@@ -219,7 +250,8 @@ def _parser() -> argparse.ArgumentParser:
     warehouse.add_argument("--grain", choices=GRAINS, default="month", help="size of partitions")
     warehouse.add_argument("--as-of", type=day, default=now.date(), help="default: today")
     source.add_argument("--source", default="seeds", help="seeds, batches, or a data folder")
-    build.add_argument("--select", nargs="+", choices=MODELS, default=[*MODELS], metavar="MODEL")
+    choices = [*LAYER_SELECTIONS, *MODELS]
+    select.add_argument("--select", nargs="+", choices=choices, metavar="LAYER_OR_MODEL")
     build.add_argument("--full-refresh", action="store_true", help="rebuild the order fact")
     build.add_argument("--lookback-days", type=int, default=0, help="merge this much further back")
     build.add_argument("--start-date", type=day, default=START_DATE, help="for an empty order fact")
@@ -229,6 +261,7 @@ def _parser() -> argparse.ArgumentParser:
     schedule.add_argument("--until-done", action="store_true", help="stop when no input is waiting")
     data.add_argument("data_dir", help="folder with the input tables")
     folder.add_argument("folder", help="folder of the CSV or JSON files")
+    output.add_argument("--output", help="write the whole result to this new Parquet folder")
 
     parser = argparse.ArgumentParser(prog="storemart", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -241,31 +274,32 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command(_seed, warehouse, folder)
-    command(_run, warehouse, source, build)
-    command(_test, warehouse, source)
-    command(_build, warehouse, folder, build)
+    command(_run, warehouse, source, select, build)
+    command(_test, warehouse, source, select)
+    command(_build, warehouse, folder, select, build).set_defaults(source="seeds")
+    command(_scheduled_run, warehouse, data, moment)
+    command(_refresh_lines, warehouse, data, moment)
+    command(_docs, warehouse, source, output)
     command(_snapshot, warehouse, source, moment)
     command(_freshness, warehouse, source, moment)
-    ingest = command(_ingest, warehouse, data, folder, schedule)
-    ingest.add_argument("--dry-run", action="store_true", help="show the batches, write nothing")
+    ingest = command(_ingest, warehouse, data, folder, schedule, output)
+    ingest.add_argument("--dry-run", action="store_true", help="describe the batches, ingest none")
     ingest.add_argument("--file-per-batch", action="store_true", help="instead of one line each")
-    load = command(_load_batches, warehouse, folder)
-    load.add_argument("--outbox", action="store_true", help="the folder was written by `ingest`")
+    command(_load_batches, warehouse, folder)
     watch = command(_watch_batches, warehouse, folder, schedule)
     watch.add_argument("stream", choices=_FILE_STREAMS)
     command(_watch_orders, warehouse, data, schedule).add_argument("stream", choices=_FEED_STREAMS)
     command(_export, warehouse, source)
-    dashboard = command(_dashboard, warehouse)
+    dashboard = command(_dashboard, warehouse, output)
     dashboard.add_argument("--start", type=day)
     dashboard.add_argument("--end", type=day)
     dashboard.add_argument("--regions", nargs="*")
-    command(_quality, warehouse, source)
+    command(_quality, warehouse, source, output)
     tables = command(_tables, warehouse)
     tables.add_argument("--superseded", action="store_true", help="list their unused folders")
     sizes = command(_generate, folder)
     for name, default in vars(Shop()).items():
         sizes.add_argument(f"--{name}", type=int, default=default)
-    query = command(_query, data)
+    query = command(_query, data, output)
     query.add_argument("name", choices=ready_made_queries(), metavar="name")
-    query.add_argument("--output", help="write the whole result to this new Parquet folder")
     return parser

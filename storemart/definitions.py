@@ -7,6 +7,7 @@ in for that table in whatever follows.
 """
 
 import re
+from collections.abc import Collection
 from pathlib import Path
 
 from storemart.schemas import RAW_SCHEMAS
@@ -20,10 +21,13 @@ def is_defined(name: str) -> bool:
     return name in _FILES
 
 
-def definition(name: str) -> str:
-    """One self-contained statement over the input tables that computes `name`."""
-    steps = ",\n".join(f"{step} AS (\n{text})" for step, text in _steps(name).items())
-    return f"WITH {steps}\nSELECT * FROM {name}"
+def definition(name: str, given: Collection[str] = ()) -> str:
+    """One statement over the input tables that computes `name`.
+
+    Results named in `given` are read from tables of those names instead of being computed.
+    """
+    steps = (f"{step} AS (\n{text})" for step, text in _steps(name).items() if step not in given)
+    return f"WITH {',\n'.join(steps)}\nSELECT * FROM {name}"
 
 
 def _steps(name: str) -> dict[str, str]:

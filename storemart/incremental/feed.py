@@ -19,10 +19,14 @@ from storemart.warehouse.table import StoredTable, stamped
 ORDER_ATTRIBUTES = ("customer_id", "order_date", "status", "region", "currency")
 
 
+def latest_before(feed: DataFrame, key: str, cutoff: datetime) -> DataFrame:
+    """Each key's last delivery before `cutoff`."""
+    return newest(feed.where(F.col("loaded_at") < moment_literal(cutoff)), [key], ["loaded_at"])
+
+
 def orders_before(feed: DataFrame, cutoff: datetime) -> DataFrame:
     """The staged orders as the feed had last delivered them before `cutoff`."""
-    delivered = feed.where(F.col("loaded_at") < moment_literal(cutoff))
-    return stg_orders(newest(delivered, ["order_id"], ["loaded_at"]))
+    return stg_orders(latest_before(feed, "order_id", cutoff))
 
 
 def merge_feed_run(

@@ -3,6 +3,7 @@
 A load writes to a new scratch warehouse, or resumes in the `warehouse` of an earlier call.
 """
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from storemart.incremental.feed import (
     orders_before,
     repair_drift,
 )
+from storemart.incremental.lines import LineFeeds, refresh_lines, with_report_revenue
 from storemart.incremental.merge import MergeWindow, merge_unambiguous_orders
 from storemart.models.graph import FCT_ORDERS, Models
 from storemart.models.marts import fct_orders
@@ -23,6 +25,7 @@ from storemart.warehouse.layers import Warehouse
 from storemart.warehouse.table import LOADED_AT, stamped
 
 MONTHLY_CUTOFFS = tuple(datetime(2026, month, 1) for month in (1, 2, 3, 4))
+LINE_CUTOFFS = (datetime(2026, 1, 1), datetime(2026, 3, 1), datetime(2026, 3, 30), datetime.max)
 
 
 def fct_orders_incremental(
@@ -59,6 +62,24 @@ def fct_orders_start_date(
     return fact.read().drop(LOADED_AT)
 
 
+def fct_order_items_incremental(
+    spark: SparkSession,
+    data_dir: str,
+    cutoffs: Sequence[datetime] = LINE_CUTOFFS,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """The line fact after runs that restate only changed days, beside the report's revenue."""
+    warehouse = warehouse or Warehouse.scratch(spark, grain="day")
+    feeds = LineFeeds(
+        read_table(spark, data_dir, "order_feed"),
+        read_table(spark, data_dir, "order_item_feed"),
+        Models.in_folder(spark, data_dir)["stg_products"],
+    )
+    for cutoff in cutoffs:
+        refresh_lines(warehouse, feeds, cutoff)
+    return with_report_revenue(warehouse)
+
+
 def incremental_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders on which the monthly merges have drifted from a full rebuild."""
     return fact_drift(fct_orders_incremental(spark, data_dir), _rebuilt(spark, data_dir))

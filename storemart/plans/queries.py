@@ -3,20 +3,25 @@
 Each writes to a new scratch warehouse, or to the `warehouse` of an earlier run that it repeats.
 """
 
-from datetime import date
+from collections.abc import Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storemart.defaults import AS_OF
 from storemart.ingest.outbox import Outbox
 from storemart.models.build import BuildOptions, build_models, summarise_build
-from storemart.plans import runs
+from storemart.operators.versions import run_number
+from storemart.plans import documentation, runs, schedule
 from storemart.quality.results import summarise_tables
 from storemart.session import scratch_folder
 from storemart.sources import landing
 from storemart.sources.tables import RawTables, read_table
 from storemart.warehouse.layers import Warehouse
 
+MONTHLY_RUNS = tuple(datetime(2026, month, 1) for month in (2, 3, 4))
+
 
 def warehouse_run(
     spark: SparkSession,
@@ -31,12 +36,51 @@ def warehouse_run(
     return summarise_build(warehouse, models)
 
 
+def warehouse_catalog(
+    spark: SparkSession,
+    data_dir: str,
+    target: str = "dev",
+    as_of: date = AS_OF,
+    warehouse_dir: str | None = None,
+) -> DataFrame:
+    """Publish the models with their descriptions, and write the catalog of their columns."""
+    warehouse = Warehouse(spark, warehouse_dir or scratch_folder(spark), target)
+    models = build_models(warehouse, RawTables.in_folder(spark, data_dir), as_of)
+    return documentation.write_catalog(warehouse, models)
+
+
+def scheduled_warehouse_runs(
+    spark: SparkSession,
+    data_dir: str,
+    run_times: Sequence[datetime] = MONTHLY_RUNS,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Do the scheduled runs that are still due, and list every table's figures after each run."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    sources = schedule.Sources.in_folder(spark, data_dir)
+    for run_time in run_times:
+        if run_time > schedule.last_run_time(warehouse):
+            schedule.scheduled_run(warehouse, sources, run_time)
+    run_no = run_number(F.col("run_time"), run_times).alias("run_no")
+    summaries = warehouse.table(schedule.RUN_SUMMARIES).read().select(run_no, "*")
+    return summaries.where("run_no > 0").drop("run_time")
+
+
 def check_suite_run(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = AS_OF,
+    warehouse: Warehouse | None = None,
+    strict: bool = False,
 ) -> DataFrame:
-    """Rebuild the models, run all data checks, and summarise the results per table."""
+    """Rebuild the models, run all data checks, and summarise the results per table.
+
+    The verdict is stored in the warehouse. With `strict`, a failed run also raises.
+    """
     warehouse, raw = warehouse or Warehouse.scratch(spark), RawTables.in_folder(spark, data_dir)
     run = runs.build_and_check(warehouse, raw, as_of, BuildOptions(full_refresh=True))
+    if strict:
+        run.checks.raise_if_failed()
     return summarise_tables(run.checks.results)
 
 

@@ -84,6 +84,14 @@ INPUT_SCHEMAS = RAW_SCHEMAS | {
         region=TEXT,
         currency=TEXT,
     ),
+    "order_item_feed": record(
+        order_item_id=BIGINT,
+        loaded_at=TIMESTAMP,
+        order_id=BIGINT,
+        product_id=BIGINT,
+        quantity=INT,
+        unit_price_cents=INT,
+    ),
     "customer_extracts": record(
         customer_id=BIGINT,
         extracted_at=TIMESTAMP,

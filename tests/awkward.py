@@ -87,6 +87,18 @@ order_feed = [
     (_ID + 4, datetime(2026, 4, 1), 2, date(2026, 3, 31), "pending", "Edge", "EUR"),
 ]
 
+order_item_feed = [
+    (_ID, datetime(2025, 11, 1), _ID, _ID + 7, 1, 100),
+    (_ID, datetime(2026, 3, 1), _ID + 1, _ID + 7, 1, 100),
+    *[(_ID + 1, datetime(2025, 12, 1), _ID + 3, _ID, 2, 100)] * 2,
+    (_ID + 1, datetime(2026, 3, 2), _ID + 3, _ID, None, 100),
+    (_ID + 1, datetime(2026, 3, 3), _ID + 3, _ID, 2, 100),
+    (_ID + 2, datetime(2025, 12, 1), _ID + 2, _ID, INT_MAX, INT_MAX),
+    (_ID + 3, datetime(2025, 12, 1), _ID + 4, _ID, 1, 5),
+    (_ID + 4, datetime(2025, 12, 1), _ID + 3, _ID, 1, 5),
+    (_ID + 4, CLOCK_CHANGE, None, None, None, None),
+]
+
 _RUNS = [datetime(2023 + n // 2, 1 + 6 * (n % 2), 1, 2) for n in range(7)]
 _SIGNUPS = [date(2022, 5, 1), date(2022, 1, 1), date(2022, 3, 1), None, date(2022, 6, 1)]
 customer_extracts = [

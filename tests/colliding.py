@@ -93,4 +93,7 @@ def colliding_tables(seed: int) -> dict[str, list[tuple]]:
         "api_fetches": [(n, moment([0, 1]), some(user), some(cart)) for n in range(30)],
         "batch_files": [(n, "batch.json", moment([21]), body()) for n in range(60)],
         "check_runs": [(n, moment([0]), some(result, 6)) for n in range(20)],
+        "order_item_feed": sightings(
+            "raw_order_items", 600, lambda: moment([0, 0, 12, 43, 71, 100])
+        ),
     }

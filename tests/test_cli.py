@@ -5,6 +5,8 @@ import uuid
 import pytest
 
 from storemart.cli import main
+from storemart.ingest.queries import ingest_orders
+from storemart.sources.tables import read_table
 
 
 @pytest.fixture
@@ -20,7 +22,8 @@ def test_from_generated_files_to_the_dashboard(run, tmp_path, capsys):
     assert run("test", "--as-of", "2024-01-01") == 1
     assert run("freshness", "--at", "2026-01-01T00:00:00") == 0
     assert run("freshness", "--at", "2026-06-01T00:00:00") == 1
-    assert run("snapshot") == run("export") == 0
+    assert run("test", "--as-of", "2024-01-01", "--select", "reporting") == 0
+    assert run("snapshot") == run("export") == run("docs") == 0
     capsys.readouterr()
 
     assert run("dashboard", "--regions", "Málaga") == run("quality") == 0
@@ -34,11 +37,25 @@ def test_from_polls_to_the_marts(run, mixed_dir, tmp_path, capsys):
     assert run("ingest", mixed_dir, outbox, "--dry-run") == 0
     assert not outbox.exists() and not (tmp_path / "warehouse").exists()
     assert run("ingest", mixed_dir, outbox, "--count", "1") == 0
-    assert run("load-batches", outbox, "--outbox") == 0
+    assert run("load-batches", outbox) == 0
     assert run("run", "--source", "batches", "--select", "fct_orders", "--lookback-days", "3") == 0
     assert "rpt_daily_revenue" in capsys.readouterr().out
 
 
+def test_the_batch_stream_loads_every_poll_that_ingest_wrote(spark, run, mixed_dir, tmp_path):
+    outbox, preview, page = (str(tmp_path / name) for name in ("outbox", "preview", "page"))
+    assert run("ingest", mixed_dir, outbox, "--dry-run", "--output", preview) == 0
+    assert run("ingest", mixed_dir, outbox, "--until-done") == 0
+    assert run("watch-batches", outbox, "load", "--until-done") == 0
+    assert run("quality", "--source", "batches", "--output", page) == 0
+
+    polls = read_table(spark, mixed_dir, "api_fetches").count()
+    orders = ingest_orders(spark, mixed_dir).select("order_id").distinct().count()
+    figures = spark.read.parquet(f"{page}/figures")
+    assert spark.read.parquet(preview).count() == polls
+    assert figures.where("subject = 'raw_orders' AND measure = 'rows'").first().value == orders
+
+
 def test_streams_and_ready_made_queries(spark, run, mixed_dir, tmp_path):
     assert run("watch-orders", mixed_dir, "daily-revenue", "--until-done") == 0
     assert main(["query", mixed_dir, "dashboard_kpis", "--output", str(tmp_path / "kpis")]) == 0

@@ -1,16 +1,18 @@
-"""Incremental loads of the order fact."""
+"""Incremental loads of the two facts."""
 
 from datetime import date, datetime
 
 import pytest
 
+from storemart.incremental import lines
 from storemart.incremental.feed import merge_feed_run, merge_feed_runs
 from storemart.incremental.merge import AMBIGUOUS_ORDERS, MergeWindow, merge_unambiguous_orders
 from storemart.models.graph import FCT_ORDERS
-from storemart.models.staging import stg_orders
+from storemart.models.reports import rpt_daily_revenue
+from storemart.models.staging import stg_orders, stg_products
 from storemart.warehouse.files import Folder
 from storemart.warehouse.table import LOADED_AT
-from tests.support import Stop, frame, rows_of, stop_at
+from tests.support import Stop, assert_same_rows, frame, rows_of, stop_at
 
 CUTOFFS = [datetime(2026, 2, 1), datetime(2026, 3, 1)]
 EARLY, LATE = datetime(2026, 1, 31), datetime(2026, 2, 2)
@@ -86,3 +88,39 @@ def test_ambiguous_orders_are_quarantined_and_the_stored_row_stays(spark, wareho
     stored = rows_of(fact, "order_id", "status", "item_count")
     assert stored == [(1, "pending", 0), (2, "pending", 3)]
     assert rows_of(held, "order_id", "status") == [(1, "completed"), (1, "refunded")]
+
+
+def test_only_days_whose_lines_differ_are_restated_even_after_a_stop(spark, open_warehouse):
+    last = datetime(2026, 3, 2)
+    orders = [(n, EARLY, 1, date(2026, 1, n), "completed", "North", "EUR") for n in range(1, 7)]
+    orders += [(4, LATE, *orders[3][2:]), (5, LATE, 1, date(2026, 1, 5), "test", "North", "EUR")]
+    items = [(n, EARLY, n, 1, 1, 100) for n in range(1, 7)]
+    items += [(1, LATE, 2, 1, 1, 100), (6, LATE, 6, 1, 9, 100), (6, last, 6, 1, 1, 100)]
+    products = stg_products(frame(spark, "raw_products", [(1, "Vela", "Home", "Luz", 100)]))
+    feeds = lines.LineFeeds(
+        frame(spark, "order_feed", orders), frame(spark, "order_item_feed", items), products
+    )
+    warehouse = open_warehouse(grain="day")
+    fact, report = warehouse.table(lines.LINE_FACT), warehouse.table(lines.DAILY_REPORT)
+
+    lines.refresh_lines(warehouse, feeds, CUTOFFS[0])
+    first = set(fact.locations() + report.locations())
+    with stop_at(Folder, "create_text", call=2), pytest.raises(Stop):
+        lines.refresh_lines(warehouse, feeds, CUTOFFS[1])
+    assert fact.read().count() == 6
+    lines.refresh_lines(open_warehouse(), feeds, datetime.max)
+
+    stored = lines.with_report_revenue(warehouse)
+    assert rows_of(stored, "order_item_id", "order_id", "last_run", "report_revenue") == [
+        (1, 2, 2, 2),
+        (2, 2, 2, 2),
+        (3, 3, 1, 1),
+        (4, 4, 1, 1),
+        (6, 6, 3, 1),
+    ]
+    assert_same_rows(fact.read().drop("last_run", LOADED_AT), feeds.fact_at(datetime.max))
+    assert_same_rows(report.read().drop(LOADED_AT), rpt_daily_revenue(feeds.fact_at(datetime.max)))
+    written = set(fact.locations() + report.locations())
+    assert sorted(path[-2:] for path in first & written) == ["03", "03", "04", "04"]
+    lines.refresh_lines(warehouse, feeds, datetime.max)
+    assert set(fact.locations() + report.locations()) == written
