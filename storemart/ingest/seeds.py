@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storemart.operators.joins import union_all
-from storemart.schemas import RAW_COLUMNS, RAW_SCHEMAS
+from storemart.schemas import RAW_COLUMNS, RAW_SCHEMAS, TEXT
 from storemart.session import cached, concurrently
 from storemart.sources.csv_files import LOADED, parse_csv_lines, write_csv
 from storemart.sources.tables import RawTables
