@@ -24,8 +24,8 @@ def doc_id() -> Column:
 
 
 def whole_text() -> Column:
-    """The document's text; null reads as empty."""
-    return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
+    """The document's text. Null reads as empty, and bytes that are not UTF-8 as U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit("")).alias("text")
 
 
 def word_count() -> Column:

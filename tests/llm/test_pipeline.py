@@ -4,6 +4,7 @@ import sys
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from storemart.llm import queries
@@ -74,6 +75,8 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path, mo
 def test_a_stage_takes_odd_rows_and_clashing_columns(spark, name, stage):
     rows = [*numbered([*ODD_TEXTS, prose(1)]) * 2, (None,) * 4, (None, prose(2), None, None)]
     docs = documents(spark, rows).selectExpr("*", "CAST(NULL AS long) AS n_chars")
+    # One text is deliberately corrupted with bytes that are not UTF-8.
+    docs = docs.withColumn("text", F.expr("if(doc_id IS NULL, text || string(X'C328FF'), text)"))
     result = materialized(stage(spark, docs, ""))
     assert not result.isEmpty()
     if name != "packing":

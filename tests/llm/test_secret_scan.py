@@ -75,7 +75,7 @@ def test_a_key_is_located_inside_a_long_candidate():
         "getQuickBrownFoxJumpsOverLazyDog",
         "usr/local/share/quickfox-2024/jumping_wizard",
         "MAX_QUICK_BROWN_FOX_JUMPED",
-        "wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY",
+        "u4Hk9TzQ/w2RbN7yVcJ0dEXAMPLEKEY",
         "abcdefghijklmnopqrstuvwxyz0123456789ABC",
         "69109448945250738261",
     ],
