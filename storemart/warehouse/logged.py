@@ -76,18 +76,22 @@ class LoggedTable:
         if (changes := self._latest_changes()) is None:
             return
         with cached(changes):
-            rows = changes.where("NOT _deleted").select(self.settled.read().columns)
+            rows = changes.where("NOT _deleted").select(self.settled.schema().names)
             self.settled.merge(rows, replacing=changes.select(*self.spec.logged_by))
         self.log.overwrite(changes.where("false"))
 
     def register(self) -> None:
         """Publish the view and the tables behind it, for a catalog that has not seen them."""
-        schema = self.settled.read().schema
-        select = f"SELECT {', '.join(map(sql_name, schema.names))} FROM"
-        query = f"{select} {self.settled.relation} AS settled"
         self.settled.register()
         if self.log.exists():
             self.log.register()
+        self._publish_view()
+
+    def _publish_view(self) -> None:
+        schema = self.settled.schema()
+        select = f"SELECT {', '.join(map(sql_name, schema.names))} FROM"
+        query = f"{select} {self.settled.relation} AS settled"
+        if self.log.exists():
             same_key = " AND ".join(f"settled.{c} <=> log.{c}" for c in self.spec.logged_by)
             query += f" ANTI JOIN {self.log.relation} AS log ON {same_key}"
             latest = self._latest_of(self.log.relation)
@@ -103,7 +107,8 @@ class LoggedTable:
                 entries = union_all([entries, deleted.withColumn("_deleted", F.lit(True))])
             number = max(map(int, self.log.periods()), default=0) + 1
             self.log.overwrite_periods([], entries.withColumn(CHANGE_NO, F.lit(number)))
-        self.register()
+            self.settled.register()
+        self._publish_view()
         if len(self.log.periods()) >= FOLD_AFTER:
             self.fold()
 

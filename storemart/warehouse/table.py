@@ -102,6 +102,10 @@ class StoredTable:
         """Whether any write has completed."""
         return self._current().number > 0
 
+    def schema(self) -> StructType:
+        """The columns of the last write, with their descriptions."""
+        return StructType.fromJson(self._current().schema)
+
     def notes(self) -> Mapping[str, str]:
         """What the last write recorded about itself, such as how far it got in its input."""
         return self._current().notes
