@@ -19,7 +19,7 @@ MIN_KEY_LENGTH = 10
 
 _HASH = ("high", "low")
 _SCOUT_ONE_IN = 64
-_MAX_SCOUTED_KEYS = 2**16
+_MAX_FREQUENT_KEYS = 2**16
 
 
 def keep_bitmaps(docs: DataFrame, min_key_length: int = MIN_KEY_LENGTH) -> DataFrame:
@@ -103,7 +103,9 @@ def _without_known_repeats(hashed: DataFrame) -> DataFrame:
     scouts = hashed.where(F.pmod(F.xxhash64("doc_id"), F.lit(_SCOUT_ONE_IN)) == 0)
     seen = _occurrences(scouts).groupBy(*_HASH)
     seen = seen.agg(F.count("*").alias("times"), F.min("doc_id").alias("holder"))
-    frequent = seen.where("times > 1").orderBy(F.desc("times"), *_HASH).limit(_MAX_SCOUTED_KEYS)
+    # No more than `_MAX_FREQUENT_KEYS` keys can each have such a share, which bounds the broadcast.
+    share = scouts.agg(F.sum(F.size("hashes")) / _MAX_FREQUENT_KEYS).scalar()
+    frequent = seen.where(F.col("times") > F.greatest(share, F.lit(1)))
     marked = _occurrences(hashed).join(F.broadcast(frequent.drop("times")), list(_HASH), "left")
     return marked.where("holder IS NULL OR doc_id <= holder").drop("holder")
 
