@@ -45,7 +45,10 @@ def listed_documents(docs: DataFrame, ids: DataFrame, max_ids: int = MAX_TARGET_
     At most `max_ids` distinct ids are used, chosen by hash. That bound lets them be broadcast, so
     the corpus is not shuffled. Null ids match nothing.
     """
-    chosen = ids.select(doc_id()).distinct().orderBy(F.xxhash64("doc_id")).limit(max_ids)
+    distinct, draw = ids.select(doc_id()).distinct(), F.xxhash64("doc_id") / 2.0**64 + 0.5
+    # Thinned first, or every task would hand in `max_ids` candidates of its own.
+    thinned = distinct.where(draw * distinct.count() <= 2 * max_ids)
+    chosen = thinned.orderBy(draw).limit(max_ids)
     return docs.join(F.broadcast(chosen), "doc_id", "left_semi")
 
 
