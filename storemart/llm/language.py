@@ -107,8 +107,13 @@ def keep_identified(
 
 
 def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """The hash buckets of a text's lower-cased character n-grams, and how often each occurs."""
+    """The hash buckets of a text's lower-cased character n-grams, and how often each occurs.
+
+    ASCII digits and symbols count as spaces: a phone number says nothing about the language.
+    """
     characters = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), "<u4")
+    is_neutral = (characters < ord("a")) | ((characters > ord("z")) & (characters < 0x80))
+    characters = np.where(is_neutral, ord(" "), characters)
     hashes = [characters * _MIXER]
     for length in range(1, _LONGEST_NGRAM):
         hashes.append((hashes[-1][:-1] ^ characters[length:]) * _MIXER)

@@ -60,6 +60,11 @@ def test_unknown_and_letterless_texts_are_rejected(spark):
     assert_unchanged_columns(language.identify_languages(docs, model), docs, "lang_pred", "score")
 
 
+def test_digits_and_symbols_are_no_evidence():
+    one, other = map(language.ngram_counts, ["Café 555-0100 {x}", "café|+1 (0) 2~ X!"])
+    np.testing.assert_array_equal(one, other)
+
+
 def test_one_language_or_none(spark):
     def fit(lang):
         return language.fit_language_model(documents(spark, [(1, "some text", lang, None)]))
