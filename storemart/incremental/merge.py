@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from storemart.defaults import START_DATE
 from storemart.models.graph import FCT_ORDERS
 from storemart.models.marts import fct_orders
-from storemart.operators.joins import fetch_keys, with_keys, without_keys
+from storemart.operators.joins import IdRanges, fetch_keys, with_keys, without_keys
 from storemart.session import cached
 from storemart.warehouse.layers import Warehouse
 from storemart.warehouse.table import UNDATED, StoredTable, TableSpec, stamped
@@ -69,8 +69,9 @@ def merge_orders(
         return
     with cached(orders):
         ids = orders.select("order_id")
-        rows = stamped(fct_orders(orders, fetch_keys(items, ids), carry))
-        fact.merge(rows, replacing=ids, **notes)
+        ranges = IdRanges.of(ids)
+        their_items = with_keys(items.where(ranges.condition()), ids)
+        fact.merge(stamped(fct_orders(orders, their_items, carry)), ids, ranges, **notes)
 
 
 def refresh_orders(

@@ -46,14 +46,20 @@ class ByColumns:
 type Strategy = ByUpdateTime | ByColumns
 
 
-def run_number(extracted_at: Column, runs: Sequence[datetime]) -> Column:
-    """The position, from 1, of an extract's time in `runs`."""
-    return F.array_position(_run_times(runs), extracted_at).cast("int")
+def run_number(moment: Column, runs: Sequence[datetime]) -> Column:
+    """How many of the ascending `runs` are at or before a moment, found by binary search."""
+
+    def advance(passed: Column, step: Column) -> Column:
+        reached = F.try_element_at(_run_times(runs), passed + step) <= moment
+        return F.when(reached, passed + step).otherwise(passed)
+
+    steps = [2**power for power in range(len(runs).bit_length(), -1, -1)]
+    return F.aggregate(F.lit(steps), F.lit(0), advance)
 
 
 def latest_run(moment: Column, runs: Sequence[datetime]) -> Column:
-    """The last of `runs` at or before a moment; null if none is that old."""
-    return F.array_max(F.filter(_run_times(runs), lambda run: run <= moment))
+    """The last of the ascending `runs` at or before a moment; null if none is that old."""
+    return F.get(_run_times(runs), run_number(moment, runs) - 1)
 
 
 def advance_versions(

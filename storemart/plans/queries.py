@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storemart.defaults import AS_OF
+from storemart.functions.dates import moment_literal
 from storemart.ingest.outbox import Outbox
 from storemart.models.build import BuildOptions, build_models, summarise_build
 from storemart.operators.versions import run_number
@@ -63,7 +64,7 @@ def scheduled_warehouse_runs(
             schedule.scheduled_run(warehouse, sources, run_time)
     run_no = run_number(F.col("run_time"), run_times).alias("run_no")
     summaries = warehouse.table(schedule.RUN_SUMMARIES).read().select(run_no, "*")
-    return summaries.where("run_no > 0").drop("run_time")
+    return summaries.where(F.col("run_time").isin(*map(moment_literal, run_times))).drop("run_time")
 
 
 def check_suite_run(

@@ -142,14 +142,15 @@ class StoredTable:
         reader = reader.schema(StructType.fromJson(pointer.schema))
         return reader.load([locations[period] for period in wanted])
 
-    def fetch(self, keys: DataFrame) -> DataFrame:
+    def fetch(self, keys: DataFrame, ids: IdRanges | None = None) -> DataFrame:
         """The stored rows that match `keys` in all its columns, reading as little as it can.
 
-        `keys` holds the column that the table is dated by, or else begins with an id.
+        `keys` holds the column that the table is dated by, or else begins with an id. A caller that
+        has the ranges of those `ids` already can pass them.
         """
         if self.spec.dated_by in keys.columns:
-            return with_keys(self.read(self._periods_of(keys)), keys)
-        ids, pointer = IdRanges.of(keys), self._current()
+            return with_keys(self._read_around(keys), keys)
+        ids, pointer = ids or IdRanges.of(keys), self._current()
         bounds = pointer.id_bounds if ids.column == pointer.spec["sorted_by"] else {}
         periods = [p for p in pointer.folders if p not in bounds or ids.overlap(*bounds[p])]
         return with_keys(self.read(periods).where(ids.condition()), keys)
@@ -173,7 +174,9 @@ class StoredTable:
         """Insert `rows`, replacing the stored rows that have the same `key`."""
         self.merge(rows, rows.select(*key))
 
-    def merge(self, rows: DataFrame, replacing: DataFrame, **notes: str) -> None:
+    def merge(
+        self, rows: DataFrame, replacing: DataFrame, ids: IdRanges | None = None, **notes: str
+    ) -> None:
         """Delete the stored rows that match the keys in `replacing`, and insert `rows`.
 
         A period in which the inserted rows equal the deleted ones is left as it is.
@@ -183,7 +186,7 @@ class StoredTable:
             self._commit(base, [], rows, notes)
             return
         with cached(rows), cached(replacing.distinct()) as keys:
-            changed = self._periods_of(differing_rows(rows, self.fetch(keys)))
+            changed = self._periods_of(differing_rows(rows, self.fetch(keys, ids)))
             if not changed and not notes:
                 self.register()
                 return
@@ -217,6 +220,18 @@ class StoredTable:
     def _periods_of(self, rows: DataFrame) -> set[str]:
         return {period for (period,) in rows.select(self._period()).distinct().collect()}
 
+    def _read_around(self, keys: DataFrame) -> DataFrame:
+        """The periods in which dated `keys` lie, from the earliest of those to the latest."""
+        moment, kind = F.col(self.spec.dated_by), keys.schema[self.spec.dated_by].dataType
+        day = F.min(F.unix_date(moment.cast("date")))
+        extremes = (extreme(moment).cast("string") for extreme in (F.min, F.max))
+        found = keys.groupBy(self._period()).agg(day, *extremes).collect()
+        rows = self.read(period for period, *_ in found)
+        if dated := sorted(extent for period, *extent in found if period != UNDATED):
+            first, last = (F.lit(text).cast(kind) for text in (dated[0][1], dated[-1][2]))
+            return rows.where(moment.between(first, last) | moment.isNull())
+        return rows
+
     def _locations(self, pointer: _Pointer) -> dict[str, str]:
         return {period: f"{self._folder.path}/{name}" for period, name in pointer.folders.items()}
 
@@ -226,11 +241,12 @@ class StoredTable:
         if not self.spec.is_partitioned:
             rows.write.save(path, self.spec.file_format, **self.spec.options)
             return {UNDATED: folder}
+        order = self.spec.sorted_by or self.spec.dated_by
         # Rebalancing gives a small period one file and spreads a large one over many tasks.
         arranged = (
             rows.withColumn(PERIOD, self._period())
             .hint("rebalance", PERIOD)
-            .sortWithinPartitions(*filter(None, [PERIOD, self.spec.sorted_by]))
+            .sortWithinPartitions(*filter(None, [PERIOD, order]))
         )
         arranged.write.save(path, self.spec.file_format, partitionBy=PERIOD, **self.spec.options)
         written = self._folder.names(folder, f"{PERIOD}=")

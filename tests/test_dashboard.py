@@ -6,7 +6,7 @@ import pytest
 
 from storemart.dashboard.orders import EXPORT, export_orders
 from storemart.dashboard.panels import Selection
-from storemart.dashboard.queries import dashboard_kpis, dashboard_refresh
+from storemart.dashboard.queries import dashboard_export, dashboard_kpis, dashboard_refresh
 from storemart.models.graph import Models
 from tests.support import rows_of, write_data_folder
 
@@ -46,3 +46,9 @@ def test_an_export_replaces_the_one_before(spark, warehouse, data_dir, tmp_path)
     export_orders(warehouse, Models.in_folder(spark, smaller))
     exported = spark.table(warehouse.table(EXPORT).relation)
     assert rows_of(exported, "order_id", "order_date") == [(1, date(2025, 1, 1))]
+
+
+def test_a_new_selection_reuses_the_stored_export(spark, warehouse, mixed_dir, tmp_path):
+    exported = dashboard_export(spark, mixed_dir, warehouse)
+    figures = dashboard_refresh(spark, str(tmp_path / "no tables"), Selection(), warehouse)
+    assert figures.where("label = 'total_orders'").first().value == exported.count()
