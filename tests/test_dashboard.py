@@ -48,7 +48,7 @@ def test_an_export_replaces_the_one_before(spark, warehouse, data_dir, tmp_path)
     assert rows_of(exported, "order_id", "order_date") == [(1, date(2025, 1, 1))]
 
 
-def test_a_new_selection_reuses_the_stored_export(spark, warehouse, mixed_dir, tmp_path):
-    exported = dashboard_export(spark, mixed_dir, warehouse)
+def test_a_new_selection_reuses_the_stored_export(spark, warehouse, data_dir, tmp_path):
+    dashboard_export(spark, data_dir, warehouse)
     figures = dashboard_refresh(spark, str(tmp_path / "no tables"), Selection(), warehouse)
-    assert figures.where("label = 'total_orders'").first().value == exported.count()
+    assert figures.where("label = 'total_orders'").first().value == 4
