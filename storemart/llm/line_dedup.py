@@ -3,7 +3,8 @@
 A line's key is the line without white space at its ends and with A-Z lower-cased. A key that is
 long enough stays only in the document with the smallest id that holds it, there as often as it
 occurs. Keys travel as 128-bit hashes: these are range-partitioned, sorted by document and position,
-and streamed for first occurrences. The outcome is a run-length coded bitmap per document.
+and streamed for first occurrences. Only the later ones travel back to their documents, where they
+clear bits in a run-length coded bitmap of the lines to keep.
 """
 
 import string
@@ -18,6 +19,7 @@ from storemart.session import materialized
 MIN_KEY_LENGTH = 10
 
 _HASH = ("high", "low")
+_PLACE = ("doc_id", "text_hash", "line")
 _SCOUT_ONE_IN = 64
 _MAX_FREQUENT_KEYS = 2**16
 
@@ -36,19 +38,12 @@ def keep_bitmaps(docs: DataFrame, min_key_length: int = MIN_KEY_LENGTH) -> DataF
     hashed = materialized(
         docs.select(doc_id(), F.xxhash64(whole_text()).alias("text_hash"), hashes.alias("hashes"))
     )
-    short_lines = F.transform("hashes", lambda key, line: F.when(key.isNull(), line))
-    exempt = hashed.select(
-        "doc_id",
-        "text_hash",
-        F.array_compact(short_lines).alias("lines"),
-        F.size("hashes").cast("long").alias("n_lines"),
-    )
-    one_line = F.array("line").alias("lines")
-    firsts = _first_occurrences(hashed).select("doc_id", "text_hash", one_line)
-    kept = exempt.unionByName(firsts, allowMissingColumns=True)
-    return kept.groupBy("doc_id", "text_hash").agg(
-        F.max("n_lines").alias("n_lines"),
-        bind(F.sort_array(F.flatten(F.collect_list("lines"))), _runs).alias("keep"),
+    sizes = hashed.select("doc_id", "text_hash", F.size("hashes").alias("n_lines"))
+    marks = sizes.unionByName(_repeats(hashed), allowMissingColumns=True)
+    # A set never outgrows its document, however often the row is repeated.
+    n_lines, dropped = F.max("n_lines"), F.sort_array(F.collect_set("line"))
+    return marks.groupBy("doc_id", "text_hash").agg(
+        n_lines.cast("long").alias("n_lines"), _runs_between(dropped, n_lines).alias("keep")
     )
 
 
@@ -81,33 +76,38 @@ def drop_repeated_lines(docs: DataFrame, min_key_length: int = MIN_KEY_LENGTH) -
     return unwrapped(applied.withColumn("row", F.col("row").withField("text", F.col("kept_text"))))
 
 
-def _first_occurrences(hashed: DataFrame) -> DataFrame:
-    """The occurrences of each key in the first document that holds it."""
+def _repeats(hashed: DataFrame) -> DataFrame:
+    """The `doc_id`, `text_hash` and `line` of each occurrence after its key's first document.
+
+    An occurrence after a known `holder` of its key is a repeat for certain. It is settled before
+    the shuffle, so that no frequent key floods a range.
+    """
+    marked = _occurrences(hashed).join(F.broadcast(_frequent_keys(hashed)), list(_HASH), "left")
+    may_be_first = F.expr("holder IS NULL OR (doc_id <= holder) IS TRUE")
     by_document = F.col("doc_id").asc_nulls_last()
     in_order = (
-        _without_known_repeats(hashed)
+        marked.where(may_be_first)
+        .drop("holder")
         .repartitionByRange(*_HASH)
         .sortWithinPartitions(*_HASH, by_document, "line")
     )
     turn = F.rank().over(Window.partitionBy(*_HASH).orderBy(by_document))
-    return in_order.withColumn("turn", turn).where("turn = 1")
+    later = in_order.withColumn("turn", turn).where("turn > 1")
+    return later.select(*_PLACE).union(marked.where(~may_be_first).select(*_PLACE))
 
 
-def _without_known_repeats(hashed: DataFrame) -> DataFrame:
-    """All occurrences, less many that cannot be first, so that no frequent key floods a range.
+def _frequent_keys(hashed: DataFrame) -> DataFrame:
+    """The keys that are frequent in a few scout documents, each with its smallest scout, `holder`.
 
-    A few scout documents name the frequent keys, each with the smallest scout that holds it. Any
-    occurrence in a later document is a repeat for certain and is settled before the shuffle. Of a
-    frequent key, about `_SCOUT_ONE_IN` documents are left. The scouts never change the result.
+    About `_SCOUT_ONE_IN` documents hold such a key before that one. At most `_MAX_FREQUENT_KEYS`
+    keys can each have the share asked for, which bounds their broadcast. Which documents are
+    scouts never changes the result.
     """
     scouts = hashed.where(F.pmod(F.xxhash64("doc_id"), F.lit(_SCOUT_ONE_IN)) == 0)
     seen = _occurrences(scouts).groupBy(*_HASH)
     seen = seen.agg(F.count("*").alias("times"), F.min("doc_id").alias("holder"))
-    # No more than `_MAX_FREQUENT_KEYS` keys can each have such a share, which bounds the broadcast.
     share = scouts.agg(F.sum(F.size("hashes")) / _MAX_FREQUENT_KEYS).scalar()
-    frequent = seen.where(F.col("times") > F.greatest(share, F.lit(1)))
-    marked = _occurrences(hashed).join(F.broadcast(frequent.drop("times")), list(_HASH), "left")
-    return marked.where("holder IS NULL OR doc_id <= holder").drop("holder")
+    return seen.where(F.col("times") > F.greatest(share, F.lit(1))).drop("times")
 
 
 def _occurrences(hashed: DataFrame) -> DataFrame:
@@ -115,14 +115,14 @@ def _occurrences(hashed: DataFrame) -> DataFrame:
     return lines.where(F.col("key").isNotNull()).select("key.*", "doc_id", "text_hash", "line")
 
 
-def _runs(lines: Column) -> Column:
-    """Sorted line numbers as runs, which begin and end where the neighbouring line is absent."""
-    successors = F.transform(lines, lambda line: line + 1)
-    return F.zip_with(
-        F.array_except(lines, successors),
-        F.array_except(successors, lines),
+def _runs_between(dropped: Column, n_lines: Column) -> Column:
+    """The runs of lines before, between and after the sorted `dropped` ones."""
+    runs = F.zip_with(
+        F.array_prepend(F.transform(dropped, lambda line: line + 1), 0),
+        F.array_append(dropped, n_lines),
         lambda first, end: F.struct(first.alias("first"), (end - first).alias("length")),
     )
+    return F.filter(runs, lambda run: run["length"] > 0)
 
 
 def _lines(text: Column) -> Column:

@@ -66,3 +66,11 @@ def test_repeated_rows_and_null_ids(spark):
         (6, 1, ""),
     ]
     assert_unchanged_columns(applied, docs, "kept_text", "n_lines", "n_dropped")
+
+
+def test_a_row_that_fills_the_table_gets_one_small_bitmap(spark):
+    first, copied = "a line that repeats", "a line of its own\na line that repeats\nend"
+    docs = documents(spark, numbered([first]) + numbered([copied], 1) * 2000)
+    with settings(spark, MANY_PARTITIONS):
+        bitmaps = rows_of(line_dedup.keep_bitmaps(docs), "doc_id", "n_lines", "keep")
+    assert bitmaps == [(0, 1, [(0, 1)]), (1, 3, [(0, 1), (2, 1)])]
