@@ -19,6 +19,7 @@ from storemart.models.marts import fct_order_items
 from storemart.models.reports import rpt_daily_revenue
 from storemart.models.staging import stg_order_items
 from storemart.operators.joins import (
+    IdRanges,
     differing_rows,
     fetch_keys,
     lookup_join,
@@ -57,10 +58,10 @@ class LineFeeds:
         delivered = self.orders.where(is_new).select("order_id").union(lines.select("order_id"))
         return _distinct(delivered.dropna(), "order_id")
 
-    def of_orders(self, order_ids: DataFrame) -> "LineFeeds":
+    def of_orders(self, order_ids: DataFrame, ids: IdRanges) -> "LineFeeds":
         """All deliveries that bear on some orders, those of lines that moved away included."""
-        line_ids = _distinct(fetch_keys(self.items, order_ids), "order_item_id")
-        orders, items = fetch_keys(self.orders, order_ids), fetch_keys(self.items, line_ids)
+        line_ids = _distinct(fetch_keys(self.items, order_ids, ids), "order_item_id")
+        orders, items = fetch_keys(self.orders, order_ids, ids), fetch_keys(self.items, line_ids)
         return LineFeeds(orders, items, self.products)
 
 
@@ -103,8 +104,9 @@ def _run(warehouse: Warehouse, feeds: LineFeeds, cutoff: datetime) -> None:
         return
 
     order_ids = feeds.touched_orders(loaded_until(warehouse), cutoff)
-    rebuilt = materialized(feeds.of_orders(order_ids).fact_at(cutoff))
-    stored = fact.fetch(order_ids).select(rebuilt.columns)
+    ids = IdRanges.of(order_ids)
+    rebuilt = materialized(feeds.of_orders(order_ids, ids).fact_at(cutoff))
+    stored = fact.fetch(order_ids, ids).select(rebuilt.columns)
     days = _distinct(differing_rows(rebuilt, stored), "order_date")
     untouched = without_keys(fact.fetch(days), order_ids).select(rebuilt.columns)
     lines = materialized(untouched.union(with_keys(rebuilt, days)))

@@ -82,9 +82,12 @@ def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return _filter_by_keys(rows, keys, "left_anti")
 
 
-def fetch_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """`with_keys` for few ids in a large stored table: reads only their ranges."""
-    return with_keys(rows.where(IdRanges.of(keys).condition()), keys)
+def fetch_keys(rows: DataFrame, keys: DataFrame, ids: IdRanges | None = None) -> DataFrame:
+    """`with_keys` for few ids in a large stored table: reads only their ranges.
+
+    A caller that has the ranges of those `ids` already can pass them.
+    """
+    return with_keys(rows.where((ids or IdRanges.of(keys)).condition()), keys)
 
 
 def unmatched_keys(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
