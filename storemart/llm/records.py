@@ -66,7 +66,8 @@ def write_records(
     give an empty data set. Other columns are ignored.
 
     A shard gets its name only when it is whole, and a repeated task writes the same bytes again.
-    The manifest is written last, so a data set that can be opened is complete.
+    One that died leaves at most a hidden `.draft` file, which no reader opens. The manifest is
+    written last, so a data set that can be opened is complete.
     """
     spark = docs.sparkSession
     order = [F.col("doc_id").asc_nulls_last(), F.col("text_hash")]
