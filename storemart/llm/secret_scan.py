@@ -70,12 +70,15 @@ CHARACTER_CLASSES = (
     CharacterClass("entropy_base64", "[A-Za-z0-9+/_=-]", 20, 3.9),
 )
 
+# Skips the names in `name=value`, so that only the value can mark a span as a sample.
+_NAMES = r"(?:[^=]*+=++(?!$))*+"
+
 # UUIDs; words, camel-case names and numbers joined by separators; sample values; alphabets.
 ALLOW_LIST = (
     r"[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}",
     r"(?:(?>(?:[A-Z]?[a-z]{2,})+|[a-z]|[A-Z]*)[0-9]*+(?:[+/_=-]|$))++",
-    r"(?i:.*(?:example|placeholder|changeme).*)",
-    r"(?i:.*(?:abcdefgh|01234567).*)",
+    _NAMES + r"(?i:.*(?:example|placeholder|changeme).*)",
+    _NAMES + r"(?i:.*(?:abcdefgh|01234567).*)",
 )
 
 

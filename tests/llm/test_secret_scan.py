@@ -84,6 +84,17 @@ def test_the_allow_list_suppresses_look_alikes(harmless):
     assert Scanner(allow_list=()).spans(harmless) and not Scanner().spans(harmless)
 
 
+@pytest.mark.parametrize("name", ["EXAMPLE_AUTH", "changeme=x", "user01234567"])
+def test_a_harmless_name_does_not_excuse_its_value(name):
+    text = f"{name}={KEY}"
+    ((_, start, end),) = Scanner().spans(text)
+    assert start <= text.index(KEY) and end == len(text)
+
+
+def test_a_sample_value_stays_harmless_behind_a_name_and_before_padding():
+    assert not Scanner().spans(f"AUTH={KEY}EXAMPLE==")
+
+
 def test_the_allow_list_never_suppresses_a_signature():
     assert Scanner(allow_list=(".*",)).spans(f"{KEY} {HEX}") == [("hex", 29, 53)]
 
