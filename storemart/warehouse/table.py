@@ -14,7 +14,7 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from storemart.operators.joins import IdRanges, differing_rows, with_keys, without_keys
 from storemart.session import cached
@@ -165,9 +165,16 @@ class StoredTable:
         self._commit(self._current(), periods, rows, notes)
 
     def restate(self, rows: DataFrame, days: DataFrame, **notes: str) -> None:
-        """Replace the rows of some `days`, given in the column that the table is dated by."""
+        """Replace the rows of some `days`, given in the column that the table is dated by.
+
+        Where each day is a period of its own, none of its old rows stay, so they are not read.
+        """
         periods = self._periods_of(days)
-        kept = without_keys(self.read(periods), days)
+        are_dates = days.schema[self.spec.dated_by].dataType == DateType()
+        if are_dates and self._current().grain == "day":
+            kept = self.read([])
+        else:
+            kept = without_keys(self.read(periods), days)
         self.overwrite_periods(periods, kept.unionByName(rows), **notes)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:

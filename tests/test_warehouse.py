@@ -40,6 +40,28 @@ def test_schema_names(target, layer, schema):
     assert schema_for(target, "shop", layer) == schema
 
 
+@pytest.mark.parametrize("grain", ["day", "month"])
+def test_restating_replaces_or_empties_its_days_and_keeps_the_others(spark, open_warehouse, grain):
+    table, next_day = open_warehouse(grain=grain).table(DATED), JAN.replace(day=6)
+    table.overwrite(events(spark, (1, JAN), (2, next_day), (3, FEB), (4, None)))
+
+    days = frame(spark, "day date", [(JAN,), (FEB,), (None,)])
+    table.restate(events(spark, (5, JAN), (6, None)), days)
+
+    assert rows_of(table.read()) == published(spark, table) == [(2, next_day), (5, JAN), (6, None)]
+
+
+def test_a_day_that_is_a_whole_period_is_restated_unread(spark, open_warehouse, tmp_path):
+    table = open_warehouse(grain="day").table(DATED)
+    table.overwrite(events(spark, (1, JAN)))
+    (stored,) = tmp_path.rglob("part-*.parquet")
+    stored.write_bytes(b"unreadable")  # Damaged on purpose, so that any read of it fails.
+
+    table.restate(events(spark, (2, JAN)), frame(spark, "day date", [(JAN,)]))
+
+    assert rows_of(table.read()) == [(2, JAN)]
+
+
 def test_a_merge_moves_rows_and_rewrites_only_the_periods_it_touches(spark, warehouse):
     table = warehouse.table(DATED)
     table.overwrite(events(spark, (1, JAN), (2, FEB), (3, None), (4, None)))
