@@ -30,7 +30,12 @@ from storemart.session import materialized
 from storemart.warehouse.layers import Warehouse
 from storemart.warehouse.table import LOADED_AT, stamped
 
-LINE_FACT = replace(MODELS["fct_order_items"].table, layer="incremental", sorted_by="order_id")
+LINE_FACT = replace(
+    MODELS["fct_order_items"].table,
+    layer="incremental",
+    dated_by="order_date",
+    sorted_by="order_id",
+)
 DAILY_REPORT = replace(
     MODELS["rpt_daily_revenue"].table, layer="incremental", dated_by="report_date"
 )

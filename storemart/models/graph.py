@@ -68,7 +68,8 @@ MODELS = {
             amount="total_amount",
         ),
         Model(
-            _table("marts", "fct_order_items", dated_by="order_date"),
+            # It is only ever replaced whole, so periods would cost a shuffle and spare no rewrite.
+            _table("marts", "fct_order_items"),
             marts.fct_order_items,
             ("int_order_items_enriched",),
             amount="line_total",

@@ -109,6 +109,13 @@ def test_a_layer_is_rebuilt_from_stored_tables_and_checked_alone(spark, warehous
         run.checks.raise_if_failed()
 
 
+def test_the_line_fact_is_rebuilt_without_being_dealt_into_periods(warehouse, raw):
+    options = BuildOptions(["fct_order_items"], compute_upstream=True)
+    lines = build_models(warehouse, raw, AS_OF, options)["fct_order_items"]
+    assert rows_of(lines, "order_id", "order_date") == [(row[0], row[2]) for row in ORDERS]
+    assert len(warehouse.table(MODELS["fct_order_items"].table).locations()) == 1
+
+
 def test_selections_name_layers_or_models():
     assert selected_models(["reporting", "stg_orders"]) == ["stg_orders", "rpt_daily_revenue"]
     with pytest.raises(ValueError, match="mart, raw"):
