@@ -47,24 +47,16 @@ def read_csv_lines(spark: SparkSession, folder: str, pattern: str = "*.csv") ->
     A file belongs to the raw table whose name it bears, with or without a number or date after it,
     or else to the one whose name its folder bears. For other files `dataset` is null.
 
-    A line break inside quotes is part of the record. Large files are still read in parallel blocks:
-    each block is worked through twice, as if it began outside quotes and as if inside, and one row
-    per block then settles which was true. Lines after a quote that never closes stay apart.
+    A line break inside quotes is part of the record. Large files are still read in parallel blocks,
+    and only lines that can open or close such a record are sorted. Lines after a quote that never
+    closes stay apart.
     """
-    lines = materialized(_scan_blocks(spark, folder, pattern))
-    blocks = materialized(_settle_blocks(lines))
-    real = F.col("outcomes")[F.col("starts_quoted")]
-    placed = lookup_join(lines, blocks, ["file_name", "block"]).withColumns(
-        {
-            "line_no": F.col("lines_before") + F.col("place"),
-            "record": F.col("records_before") + real["records"] - (1 - real["ends_quoted"]),
-        }
-    )
-    is_broken_off = real["starts_quoted"] + real["ends_quoted"] > 0
-    is_part = is_broken_off & (F.col("record") < F.col("records"))
+    lines = _numbered(materialized(_scan_lines(spark, folder, pattern)))
+    turns = lines.where(F.col("has_breaks") & (F.col("if_outside") >= F.col("if_inside")))
+    broken, place = materialized(_broken_records(turns)), ["file", "line_no"]
     parts = F.sort_array(F.collect_list(F.struct("line_no", "csv_text")))["csv_text"]
     joined = (
-        placed.where(is_part)
+        lines.join(broken, place)
         .groupBy("dataset", "file_name", "record")
         .agg(
             F.min("line_id").alias("line_id"),
@@ -72,7 +64,8 @@ def read_csv_lines(spark: SparkSession, folder: str, pattern: str = "*.csv") ->
             F.array_join(parts, "\n").alias("csv_text"),
         )
     )
-    records = placed.where(~is_part).select(*_RECORD_COLUMNS).union(joined.select(*_RECORD_COLUMNS))
+    whole = lines.join(broken, place, "left_anti")
+    records = whole.select(*_RECORD_COLUMNS).union(joined.select(*_RECORD_COLUMNS))
     text = F.col("csv_text")
     without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
     return records.withColumn("csv_text", without_return)
@@ -87,23 +80,27 @@ def parse_csv_lines(lines: DataFrame, dataset: str) -> DataFrame:
     """
     schema, text = RAW_SCHEMAS[dataset], F.col("csv_text")
     quoted = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_FIELD), 1)
-    split = F.when(text.contains('"'), quoted).otherwise(F.split(text, ","))
+    # Unquoting column by column would generate a method too long for the JVM to compile.
+    unquoted = F.transform(quoted, _unquoted)
+    split = F.when(text.contains('"'), unquoted).otherwise(F.split(text, ","))
     is_record = (F.col("dataset") == dataset) & (F.col("line_no") != 1) & (text != "")
     # Behind a generator the record is split once, however many expressions use its fields.
     records = lines.where(is_record).withColumn("_fields", F.explode(F.array(split)))
 
-    values, faults = {}, []
+    values, faults = [], []
     for place, column in enumerate(schema):
         field = F.get("_fields", place)
-        filled = ~field.isin("", '""')
-        values[column.name] = F.when(filled, _typed(_unquoted(field), column.dataType))
+        filled = ~field.eqNullSafe("")
+        values.append(F.when(filled, _typed(field, column.dataType)).alias(column.name))
         faults.append(filled & F.col(column.name).isNull())
     outcome = (
         F.when(F.size("_fields") != len(schema), "field_count")
         .when(F.greatest(*faults), "bad_value")
         .otherwise(LOADED)
     )
-    return records.withColumns(values).withColumn("outcome", outcome).drop("_fields")
+    # Likewise, a filter on the outcome does not convert the values a second time.
+    typed = records.select("*", F.inline(F.array(F.struct(*values))))
+    return typed.withColumn("outcome", outcome).drop("_fields")
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
@@ -111,26 +108,73 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     rows.write.options(**CSV_OPTIONS).csv(folder)
 
 
-def _scan_blocks(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """Every line with its `place` in its block, and its `outcomes` for both starts of the block.
-
-    An outcome says whether the line starts and ends inside quotes, and how many records of the
-    block have ended with it.
-    """
-    path, text = F.col("_metadata.file_path"), F.col("value")
-    tables = (F.regexp_extract(path, named, 1) for named in (_FILE_OF_TABLE, _FOLDER_OF_TABLE))
+def _scan_lines(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """Every line, and whether it ends inside quotes if it starts outside or inside them."""
+    text = F.col("value")
     has_quote, continued = text.contains('"'), F.concat(F.lit('"'), text)
     lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=pattern)
-    lines = lines.select(
-        F.coalesce(*(F.nullif(table, F.lit("")) for table in tables)).alias("dataset"),
-        path.alias("file_name"),
+    return lines.select(
+        F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line_id"),
         text.alias("csv_text"),
         (has_quote & text.rlike(_ENDS_QUOTED)).cast("int").alias("if_outside"),
         (~has_quote | continued.rlike(_ENDS_QUOTED)).cast("int").alias("if_inside"),
     )
-    in_block = Window.partitionBy("file_name", "block").orderBy("line_id")
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Add `line_no`, `dataset`, a number for the `file`, and whether it `has_breaks` in quotes.
+
+    The ids of a block's lines follow one another, so all this is worked out once per block.
+    """
+    blocks = lines.groupBy("file_name", "block").agg(
+        F.min("line_id").alias("first_id"),
+        F.count("*").alias("lines"),
+        F.max("if_outside").alias("opens"),
+    )
+    of_file = Window.partitionBy("file_name")
+    lines_before = F.sum("lines").over(_so_far(of_file.orderBy("block"))) - F.col("lines")
+    tables = (F.regexp_extract("file_name", of, 1) for of in (_FILE_OF_TABLE, _FOLDER_OF_TABLE))
+    described = blocks.select(
+        "file_name",
+        "block",
+        F.coalesce(*(F.nullif(table, F.lit("")) for table in tables)).alias("dataset"),
+        F.min("first_id").over(of_file).alias("file"),
+        (F.max("opens").over(of_file) == 1).alias("has_breaks"),
+        (lines_before + 1 - F.col("first_id")).alias("shift"),
+    )
+    placed = lookup_join(lines, materialized(described), ["file_name", "block"], "inner")
+    return placed.withColumn("line_no", F.col("line_id") + F.col("shift"))
+
+
+def _broken_records(turns: DataFrame) -> DataFrame:
+    """The `file`, `line_no` and `record` of all lines of the records that have several.
+
+    `turns` are the lines that can open or close quotes. Those of a block are worked through twice,
+    as if it began outside quotes and as if inside, and one row per block settles which was true.
+    """
+    turns = materialized(_with_outcomes(turns))
+    real = F.col("outcomes")[F.col("starts_quoted")]
+    placed = lookup_join(turns, materialized(_settle_blocks(turns)), ["file", "block"]).withColumn(
+        "record", F.col("records_before") + real["records"] - (1 - real["ends_quoted"])
+    )
+    is_broken_off = real["starts_quoted"] + real["ends_quoted"] > 0
+    return (
+        placed.where(is_broken_off & (F.col("record") < F.col("records")))
+        .groupBy("file", "record")
+        .agg(F.min("line_no").alias("first"), F.max("line_no").alias("last"))
+        .select("file", "record", F.explode(F.sequence("first", "last")).alias("line_no"))
+    )
+
+
+def _with_outcomes(lines: DataFrame) -> DataFrame:
+    """The `outcomes` of some lines for both starts of their block.
+
+    An outcome says whether the line starts and ends inside quotes, and how many of the block's
+    lines up to it have ended a record.
+    """
+    in_block = Window.partitionBy("file", "block").orderBy("line_no")
     ends = {f"ends_{start}": _ends_quoted(start, in_block) for start in (0, 1)}
     outcomes = [
         F.struct(
@@ -140,32 +184,27 @@ def _scan_blocks(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
         )
         for start, name in enumerate(ends)
     ]
-    return lines.withColumns(ends).select(
-        *lines.drop("if_outside", "if_inside").columns,
-        F.row_number().over(in_block).alias("place"),
-        F.array(outcomes).alias("outcomes"),
-    )
+    both = F.array(outcomes).alias("outcomes")
+    return lines.withColumns(ends).select("file", "block", "line_no", both)
 
 
 def _settle_blocks(lines: DataFrame) -> DataFrame:
     """Per block: whether it starts inside quotes, what lies before it, and its file's `records`."""
-    blocks = lines.groupBy("file_name", "block").agg(
-        F.count("*").alias("lines"),
-        F.max_by(F.col("outcomes")[0]["ends_quoted"], "place").alias("if_outside"),
-        F.max_by(F.col("outcomes")[1]["ends_quoted"], "place").alias("if_inside"),
+    blocks = lines.groupBy("file", "block").agg(
+        F.max_by(F.col("outcomes")[0]["ends_quoted"], "line_no").alias("if_outside"),
+        F.max_by(F.col("outcomes")[1]["ends_quoted"], "line_no").alias("if_inside"),
         F.array(*(F.max(F.col("outcomes")[start]["records"]) for start in (0, 1))).alias("ended"),
     )
-    of_file = Window.partitionBy("file_name")
+    of_file = Window.partitionBy("file")
     in_file = of_file.orderBy("block")
     ended = F.col("ended")[F.col("starts_quoted")]
     return (
         blocks.withColumn("ends_quoted", _ends_quoted(0, in_file))
         .withColumn("starts_quoted", F.lag("ends_quoted", default=0).over(in_file))
         .select(
-            "file_name",
+            "file",
             "block",
             "starts_quoted",
-            (F.sum("lines").over(_so_far(in_file)) - F.col("lines")).alias("lines_before"),
             (F.sum(ended).over(_so_far(in_file)) - ended).alias("records_before"),
             F.sum(ended).over(of_file).alias("records"),
         )

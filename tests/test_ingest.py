@@ -12,6 +12,7 @@ from storemart.ingest import batches, queries, seeds
 from storemart.ingest.outbox import DAY, HOUR, Outbox
 from storemart.ingest.polls import COUNTRY_WEIGHTS, LANGUAGE_WEIGHTS
 from storemart.schemas import SALES_REGIONS, STATUS_SHARES
+from storemart.sources import csv_files
 from storemart.sources.batch_files import parse_batches, read_batch_folder
 from storemart.sources.csv_files import parse_csv_lines, read_csv_lines
 from tests import awkward
@@ -106,6 +107,25 @@ def test_quoted_line_breaks_survive_wherever_blocks_begin(spark, tmp_path):
     assert rows_of(parsed, *columns, "outcome") == [(*row, "loaded") for row in expected]
 
 
+def test_only_lines_that_can_open_or_close_quotes_are_sorted(spark, tmp_path, monkeypatch):
+    records = ["h", "1,a", '2,"b\nc\n\nd"', "3,e"]
+    (tmp_path / "raw_products.csv").write_text("\n".join(records))
+    (tmp_path / "raw_orders.csv").write_text('h\n1,"a"\n')
+    with_outcomes, seen = csv_files._with_outcomes, []
+
+    def watched(lines):
+        seen.extend(rows_of(lines, "csv_text"))
+        return with_outcomes(lines)
+
+    monkeypatch.setattr(csv_files, "_with_outcomes", watched)
+    assert rows_of(read_csv_lines(spark, str(tmp_path)), "dataset", "line_no", "csv_text") == [
+        ("raw_orders", 1, "h"),
+        ("raw_orders", 2, '1,"a"'),
+        *(("raw_products", *numbered) for numbered in zip((1, 2, 3, 7), records)),
+    ]
+    assert seen == [('2,"b',), ('d"',)]
+
+
 def test_broken_records_spare_the_others_and_stray_files_are_listed(spark, warehouse, tmp_path):
     records = ["h", "," * 21_000, '1,Tablet 10" wide,,,1', '2,"two\nlines",,,,1', '3,"a\nb",,,x']
     records += ['4,a"' + "," * 21_000 + 'b",,,1', '5,"never closed,,,1', "6,Vela,,,1"]
