@@ -11,21 +11,26 @@ def rpt_daily_revenue(lines: DataFrame) -> DataFrame:
 
     `total_revenue` counts completed orders only, whereas `avg_order_value` measures demand and
     takes in every status.
+
+    The lines are shuffled once, to their group, where its orders are counted by numbering them.
+    A second distinct count would instead send every order through the shuffle twice more.
     """
     groups = ("order_date", "region", "product_category")
-    orders = F.count_distinct("order_id")
-    recognised = F.when(F.col("is_revenue_recognized"), F.col("amount")).otherwise(0)
-    per_order = _per_order(lines, *groups, "is_revenue_recognized")
-    daily = per_order.groupBy(F.col("order_date").alias("report_date"), *groups[1:])
-    return daily.agg(
+    by_order = Window.partitionBy(*groups).orderBy(F.asc_nulls_last("order_id"))
+    order_no = F.when(F.col("order_id").isNotNull(), F.dense_rank().over(by_order)).otherwise(0)
+    orders = F.max("order_no").cast("bigint")
+    recognised = F.when(F.col("is_revenue_recognized"), line_cents()).otherwise(0)
+    numbered = lines.withColumn("order_no", order_no)
+    daily = numbered.groupBy(*groups).agg(
         F.year("order_date").alias("order_year"),
         F.month("order_date").alias("order_month"),
         orders.alias("total_orders"),
         F.sum("quantity").alias("total_items_sold"),
-        F.sum(recognised).cast(EUROS).alias("total_revenue"),
-        ratio(F.sum("amount"), orders).alias("avg_order_value"),
+        sum_as_euros(recognised).alias("total_revenue"),
+        ratio(sum_as_euros(line_cents()), orders).alias("avg_order_value"),
         F.count_distinct("customer_id").alias("unique_customers"),
     )
+    return daily.withColumnRenamed("order_date", "report_date")
 
 
 def newest_days_first(report: DataFrame) -> DataFrame:

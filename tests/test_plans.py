@@ -15,7 +15,7 @@ from storemart.quality import queries as quality
 from storemart.quality.checks import accepted_values, offending_rows
 from storemart.schemas import BIGINT, DATE, INT, RAW_SCHEMAS, TEXT
 from storemart.sources.tables import read_table
-from tests.support import frame, settings
+from tests.support import frame, rows_of, settings
 
 # Makes small test tables behave like ones that are too large to broadcast.
 AS_IF_LARGE = {
@@ -68,7 +68,30 @@ def test_reports_read_only_the_columns_they_need(spark, mixed_dir, capsys):
 @pytest.mark.parametrize("report", [reports.rpt_daily_revenue, reports.revenue_by_region])
 def test_distinct_counts_expand_orders_and_not_lines(spark, mixed_dir, capsys, report):
     plan = plan_of(report(Models.in_folder(spark, mixed_dir)["fct_order_items"]), capsys)
-    assert re.findall(r"Expand \(\d+\)\n.*?(\w+) \(", plan) == ["HashAggregate"]
+    expanded = [] if report is reports.rpt_daily_revenue else ["HashAggregate"]
+    assert re.findall(r"Expand \(\d+\)\n.*?(\w+) \(", plan) == expanded
+
+
+def test_the_daily_report_counts_exactly_in_one_shuffle(spark, capsys):
+    day = date(2026, 1, 5)
+    lines = frame(
+        spark,
+        "order_date date, region string, product_category string, order_id bigint, "
+        "customer_id bigint, quantity int, unit_price_cents int, is_revenue_recognized boolean",
+        [
+            (day, "North", "Home", 1, 7, 1, 100, True),
+            (day, "North", "Home", 1, 8, 2, 100, False),
+            (day, "North", "Home", 2, 7, 1, 50, True),
+            (day, "North", "Home", None, 9, 1, 50, False),
+            (None, None, None, None, None, None, 50, False),
+        ],
+    )
+    report = reports.rpt_daily_revenue(lines)
+    assert plan_of(report, capsys).count(") Exchange") == 1
+    assert rows_of(report) == [
+        (None, None, None, None, None, 0, None, 0, None, 0),
+        (day, "North", "Home", 2026, 1, 2, 5, 1.5, 2.0, 3),
+    ]
 
 
 def test_relationship_checks_share_one_join_of_the_lines(spark, mixed_dir, monkeypatch, capsys):
