@@ -27,6 +27,9 @@ LOADED_AT = "_loaded_at"
 # A period is a prefix of the date's yyyy-MM-dd form, of this many hyphenated parts.
 GRAINS = {"year": 1, "month": 2, "day": 3}
 
+# Version 2 pages store ascending ids as differences, and wide decimals in a dictionary.
+_ENCODINGS = {"parquet": {"compression": "zstd", "parquet.writer.version": "v2"}}
+
 
 @dataclass(frozen=True, eq=False)
 class TableSpec:
@@ -245,8 +248,9 @@ class StoredTable:
     def _write(self, rows: DataFrame, folder: str) -> dict[str, str]:
         """Write `rows` to a new folder, and tell where each of their periods went."""
         path = f"{self._folder.path}/{folder}"
+        options = _ENCODINGS.get(self.spec.file_format, {}) | self.spec.options
         if not self.spec.is_partitioned:
-            rows.write.save(path, self.spec.file_format, **self.spec.options)
+            rows.write.save(path, self.spec.file_format, **options)
             return {UNDATED: folder}
         order = self.spec.sorted_by or self.spec.dated_by
         # Rebalancing gives a small period one file and spreads a large one over many tasks.
@@ -255,7 +259,7 @@ class StoredTable:
             .hint("rebalance", PERIOD)
             .sortWithinPartitions(*filter(None, [PERIOD, order]))
         )
-        arranged.write.save(path, self.spec.file_format, partitionBy=PERIOD, **self.spec.options)
+        arranged.write.save(path, self.spec.file_format, partitionBy=PERIOD, **options)
         written = self._folder.names(folder, f"{PERIOD}=")
         return {name.partition("=")[2]: f"{folder}/{name}" for name in written}
 

@@ -181,6 +181,13 @@ def test_a_table_keeps_the_grain_it_was_created_with(spark, open_warehouse):
     assert table.periods() == ["2026-01-05", "2026-02-05"]
 
 
+def test_ascending_ids_and_repeated_amounts_take_under_a_byte_a_row(spark, warehouse, tmp_path):
+    rows = spark.range(0, 100_000, 1, 1).selectExpr("id", "CAST(id % 9 AS DECIMAL(30, 2)) amount")
+    stored = warehouse.publish(PLAIN, rows)
+    assert stored.count() == 100_000 and rows.exceptAll(stored).isEmpty()
+    assert sum(file.stat().st_size for file in tmp_path.rglob("part-*.parquet")) < 100_000
+
+
 def test_an_empty_table_exists_and_has_its_columns(spark, warehouse):
     table = warehouse.table(DATED)
     with pytest.raises(FileNotFoundError):
