@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storemart.functions.money import EUROS, line_cents, ratio, sum_as_euros
+from storemart.models.staging import stg_order_items, stg_orders
 from storemart.operators.joins import lookup_join
 from storemart.schemas import COMPLETED, FAILED_STATUSES
 
@@ -24,7 +25,8 @@ def int_order_items_enriched(items: DataFrame, orders: DataFrame, products: Data
 
     Lines without a staged order or a known product drop out. Orders are joined first, so the
     catalog's texts do not travel through that shuffle. The catalog is broadcast only while Spark
-    finds it small; otherwise adaptive execution splits the partition of a best seller.
+    finds it small; otherwise adaptive execution splits the partition of a best seller. Euro
+    amounts, year and month are derived after the joins rather than carried through them.
     """
     catalog = products.select(
         "product_id",
@@ -34,8 +36,10 @@ def int_order_items_enriched(items: DataFrame, orders: DataFrame, products: Data
         F.col("price_tier").alias("product_price_tier"),
         F.col("unit_price").alias("current_catalog_price"),
     )
+    items, orders = stg_order_items.without_derived(items), stg_orders.without_derived(orders)
     ordered = lookup_join(items, orders, "order_id", "inner")
-    return lookup_join(ordered, catalog, "product_id", "inner").select(
+    joined = lookup_join(ordered, catalog, "product_id", "inner")
+    return stg_orders.derive(stg_order_items.derive(joined)).select(
         "order_item_id",
         "order_id",
         "quantity",

@@ -32,6 +32,14 @@ class Staging:
         present = [name for name in self.cleaned if name in rows.columns]
         return rows.withColumns({name: F.expr(self.cleaned[name]) for name in present})
 
+    def without_derived(self, rows: DataFrame) -> DataFrame:
+        """Staged rows less the columns that `derive` can put back, so a shuffle moves less."""
+        return rows.drop(*self.derived)
+
+    def derive(self, rows: DataFrame, as_of: date | None = None) -> DataFrame:
+        """Add the derived columns, without cleaning or dropping anything."""
+        return rows.selectExpr("*", *self._columns([], as_of))
+
     def view_query(self, relation: str, as_of: date) -> str:
         """The query of the staging view over the raw table `relation`."""
         columns = ", ".join(self._columns(RAW_SCHEMAS[self.source].names, as_of))

@@ -94,6 +94,14 @@ def test_the_daily_report_counts_exactly_in_one_shuffle(spark, capsys):
     ]
 
 
+def test_derived_columns_of_the_lines_are_not_shuffled(spark, mixed_dir, capsys):
+    with settings(spark, AS_IF_LARGE):
+        plan = plan_of(Models.in_folder(spark, mixed_dir)["int_order_items_enriched"], capsys)
+    shuffled = set(re.findall(r"(\w+)#", " ".join(re.findall(r"\) Exchange\n(.*)", plan))))
+    assert "unit_price_cents" in shuffled
+    assert shuffled.isdisjoint({"unit_price", "line_total", "order_year", "order_month"})
+
+
 def test_relationship_checks_share_one_join_of_the_lines(spark, mixed_dir, monkeypatch, capsys):
     monkeypatch.setattr(quality, "_stored", lambda rule, offenders: offenders)
     assert "raw_order_items" not in plan_of(quality.relationship_failures(spark, mixed_dir), capsys)
