@@ -7,8 +7,12 @@ Large baskets would propose far too many sets, so every item is passive in its l
 active in the rest, and a basket proposes only sets with an item that is active in it. No frequent
 set is missed: in the smallest of its baskets, each of its items has `min_baskets` - 1 larger ones
 (prefix filtering). No basket is left uncounted: those that did not propose a set are the ones in
-which all its items are passive, and each item carries that short list. Baskets of every size take
+which all its items are passive, and each item has that short list. Baskets of every size take
 this one path, and their pairing is spread over blocks of their active items.
+
+Through the pairing, a 64-bit `signature` stands in for the list: one bit per passive basket, and
+a count of those `hidden` behind a bit that was taken. The bits that all items of a set share bound
+its count from above, and the lists are looked up only for sets that can still be frequent.
 """
 
 from dataclasses import dataclass
@@ -46,11 +50,12 @@ def frequent_itemsets(
     profiles = singles.withColumn("passive", F.slice("largest", 1, min_baskets - 1))
     proposed, levels = _pairs(members, profiles, block_items), []
     for _ in range(2, max_size):
-        levels.append(materialized(_count(proposed, min_baskets)))
+        levels.append(materialized(_count(proposed, profiles, min_baskets)))
         frequent = levels[-1].select("items")
-        found = materialized(lookup_join(proposed, frequent, "items", "left_semi"))
+        found = materialized(lookup_join(proposed, frequent, "items", "left_semi").drop("items"))
         proposed = _unite(found, found, "prefix")
-    return Itemsets(singles.drop("largest"), union_all([*levels, _count(proposed, min_baskets)]))
+    levels.append(_count(proposed, profiles, min_baskets))
+    return Itemsets(singles.drop("largest"), union_all(levels))
 
 
 def leading_pairs(
@@ -71,9 +76,9 @@ def leading_pairs(
     leaders = top_per_group(paths, ["path"], [F.col("item")], count + 1)
     tied = leaders.groupBy("item").agg((F.min("reached") - 1).alias("tied"))
     passive = F.slice("largest", 1, F.coalesce("tied", F.lit(depth)))
-    profiles = singles.join(tied, "item", "left").withColumn("passive", passive)
+    profiles = materialized(singles.join(tied, "item", "left").withColumn("passive", passive))
     proposed = _pairs(members, profiles, block_items)
-    return Itemsets(singles.drop("largest"), _count(proposed, min_baskets))
+    return Itemsets(singles.drop("largest"), _count(proposed, profiles, min_baskets))
 
 
 def _frequent_items(members: DataFrame, min_baskets: int, depth: int) -> DataFrame:
@@ -93,19 +98,24 @@ def _pairs(members: DataFrame, profiles: DataFrame, block_items: int) -> DataFra
     Active items come first, so that they begin every set grown from a pair. Then rarer items come
     first, so that an item in every other basket ends sets and never fans them out.
     """
+    bits = "transform(passive, basket -> shiftleft(1L, pmod(hash(basket), 64)))"
+    signature = F.expr(f"aggregate({bits}, 0L, (taken, bit) -> taken | bit)")
+    hidden = F.size("passive") - F.bit_count("signature")
+    signed = profiles.withColumn("signature", signature).withColumn("hidden", hidden)
     is_passive = F.array_contains("passive", F.col("basket"))
     places = materialized(
-        lookup_join(members, profiles, "item", "inner").select(
+        lookup_join(members, signed, "item", "inner").select(
             "basket",
             F.slice(F.array("item"), 1, 0).alias("prefix"),
             F.struct(is_passive.alias("is_passive"), "baskets", "item").alias("last"),
-            "passive",
+            "signature",
+            "hidden",
         )
     )
     is_active = ~F.col("last.is_passive")
     blocks = F.ceil(F.count("*") / block_items).alias("blocks")
-    per_basket = places.where(is_active).groupBy("basket").agg(blocks)
-    spread = lookup_join(places, per_basket, "basket", "inner")
+    large = materialized(places.where(is_active).groupBy("basket").agg(blocks).where("blocks > 1"))
+    spread = lookup_join(places, large, "basket").fillna(1, ["blocks"])
     firsts = spread.where(is_active).withColumn("block", F.pmod(F.hash("last.item"), "blocks"))
     seconds = spread.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     return _unite(firsts, seconds, "block")
@@ -113,9 +123,8 @@ def _pairs(members: DataFrame, profiles: DataFrame, block_items: int) -> DataFra
 
 def _unite(firsts: DataFrame, seconds: DataFrame, shared: str) -> DataFrame:
     """Unite the sets that agree in basket and `shared`, and differ only in their `last` item."""
-    partners = seconds.select(
-        "basket", shared, F.col("last").alias("added"), F.col("passive").alias("added_passive")
-    )
+    added = (F.col(name).alias(f"added_{name}") for name in ("signature", "hidden"))
+    partners = seconds.select("basket", shared, F.col("last").alias("added"), *added)
     prefix = F.array_append("prefix", F.col("last.item"))
     return (
         firsts.join(partners, ["basket", shared])
@@ -124,13 +133,24 @@ def _unite(firsts: DataFrame, seconds: DataFrame, shared: str) -> DataFrame:
             "basket",
             prefix.alias("prefix"),
             F.col("added").alias("last"),
-            F.array_intersect("passive", "added_passive").alias("passive"),
+            F.col("signature").bitwiseAND(F.col("added_signature")).alias("signature"),
+            F.least("hidden", "added_hidden").alias("hidden"),
             F.sort_array(F.array_append(prefix, F.col("added.item"))).alias("items"),
         )
     )
 
 
-def _count(proposed: DataFrame, min_baskets: int) -> DataFrame:
-    baskets = F.count("*") + F.max(F.size("passive"))
-    counted = proposed.groupBy("items").agg(baskets.alias("baskets"))
-    return counted.where(F.col("baskets") >= min_baskets)
+def _count(proposed: DataFrame, profiles: DataFrame, min_baskets: int) -> DataFrame:
+    """The frequent sets, counting the baskets that proposed them and those that are passive."""
+    most_passive = F.max(F.bit_count("signature") + F.col("hidden")).alias("most_passive")
+    counted = proposed.groupBy("items").agg(F.count("*").alias("active"), most_passive)
+    possible = counted.where(F.col("active") + F.col("most_passive") >= min_baskets)
+    per_item = possible.select("items", "active", F.explode("items").alias("item"))
+    lists = F.collect_list("passive")
+    passive = F.size(F.aggregate(lists, F.get(lists, 0), F.array_intersect))
+    return (
+        lookup_join(per_item, profiles.select("item", "passive"), "item", "inner")
+        .groupBy("items")
+        .agg((F.max("active") + passive).alias("baskets"))
+        .where(F.col("baskets") >= min_baskets)
+    )

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from storemart.operators import itemsets
 from storemart.operators.components import connected_components
 from storemart.operators.itemsets import frequent_itemsets, leading_pairs
 from storemart.operators.joins import IdRanges, fetch_keys, unmatched_keys, without_keys
@@ -109,6 +110,19 @@ def test_itemsets_are_exact_however_baskets_are_cut_into_blocks(baskets, members
     }
 
 
+def test_pairing_carries_no_lists_of_baskets(spark, capsys):
+    members = frame(spark, "basket bigint, item bigint", [(1, 5), (1, 7), (2, 5), (2, 7)])
+    profiles = frame(
+        spark, "item bigint, baskets bigint, passive array<bigint>", [(5, 2, [1]), (7, 2, [1])]
+    )
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        pairs = itemsets._pairs(members, profiles, itemsets.BLOCK_ITEMS)
+        assert [(row.basket, row.items) for row in pairs.collect()] == [(2, [5, 7])]
+    pairs.explain()
+    plan = capsys.readouterr().out
+    assert "signature#" in plan and "passive#" not in plan
+
+
 def assert_best_two_partners_are_found(baskets, members, **options):
     def best_two(counts):
         partners = defaultdict(list)
