@@ -12,7 +12,7 @@ from storemart.functions.money import EUROS, or_zero, percent
 from storemart.incremental.merge import MergeWindow, merge_orders, rows_of_orders
 from storemart.models.staging import stg_orders
 from storemart.operators.joins import union_all, with_keys
-from storemart.operators.sequences import newest, with_neighbour
+from storemart.operators.sequences import with_neighbour
 from storemart.session import cached
 from storemart.warehouse.table import StoredTable, stamped
 
@@ -20,8 +20,13 @@ ORDER_ATTRIBUTES = ("customer_id", "order_date", "status", "region", "currency")
 
 
 def latest_before(feed: DataFrame, key: str, cutoff: datetime) -> DataFrame:
-    """Each key's last delivery before `cutoff`."""
-    return newest(feed.where(F.col("loaded_at") < moment_literal(cutoff)), [key], ["loaded_at"])
+    """Each key's last delivery before `cutoff`. Its deliveries at one moment are copies.
+
+    The columns are picked one by one, since Spark has to sort all rows to pick a struct.
+    """
+    latest = [F.max_by(name, "loaded_at").alias(name) for name in feed.columns if name != key]
+    delivered = feed.where(F.col("loaded_at") < moment_literal(cutoff))
+    return delivered.groupBy(key).agg(*latest).select(feed.columns)
 
 
 def orders_before(feed: DataFrame, cutoff: datetime) -> DataFrame:

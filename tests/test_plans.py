@@ -1,11 +1,12 @@
 """Physical plans have the properties that the jobs rely on at scale."""
 
 import re
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
 from storemart.dashboard.queries import dashboard_kpis, dashboard_orders_by_region
+from storemart.incremental.feed import latest_before
 from storemart.ingest.queries import batch_cadence_gaps, ingest_order_items, ingest_products
 from storemart.models import reports
 from storemart.models.graph import Models
@@ -102,6 +103,15 @@ def test_derived_columns_of_the_lines_are_not_shuffled(spark, mixed_dir, capsys)
     assert shuffled.isdisjoint({"unit_price", "line_total", "order_year", "order_month"})
 
 
+def test_the_last_deliveries_of_lines_are_found_without_a_sort(spark, capsys):
+    first, second, third = (datetime(2026, 1, day) for day in (1, 2, 3))
+    last = (1, second, None, 4, None, 50)
+    deliveries = [(1, third, 9, 9, 9, 9), last, (1, first, 2, 3, 1, 100), last]
+    latest = latest_before(frame(spark, "order_item_feed", deliveries), "order_item_id", third)
+    assert "Sort" not in plan_of(latest, capsys)
+    assert rows_of(latest) == [last]
+
+
 def test_relationship_checks_share_one_join_of_the_lines(spark, mixed_dir, monkeypatch, capsys):
     monkeypatch.setattr(quality, "_stored", lambda rule, offenders: offenders)
     assert "raw_order_items" not in plan_of(quality.relationship_failures(spark, mixed_dir), capsys)
