@@ -79,7 +79,7 @@ def loaded_until(warehouse: Warehouse) -> datetime:
 def refresh_lines(warehouse: Warehouse, feeds: LineFeeds, cutoff: datetime) -> None:
     """Bring both tables up to `cutoff`. The rows of restated days get the run's number, `last_run`.
 
-    A cut-off that is not past the last one changes nothing. The report is written first and the
+    A cut-off that is not past the last one changes nothing. The report changes first and the
     fact completes the run; one that was stopped in between is finished before the next begins.
     """
     begun = warehouse.table(DAILY_REPORT).notes().get("cutoff")
@@ -103,9 +103,9 @@ def _run(warehouse: Warehouse, feeds: LineFeeds, cutoff: datetime) -> None:
     run = int(fact.notes().get("run", 0)) + 1
     notes = {"run": str(run), "cutoff": cutoff.isoformat()}
     if not fact.exists():
-        lines = materialized(feeds.fact_at(cutoff))
-        report.overwrite(stamped(rpt_daily_revenue(lines)), **notes)
-        fact.overwrite(stamped(lines.withColumn("last_run", F.lit(run))), **notes)
+        lines = feeds.fact_at(cutoff).withColumn("last_run", F.lit(run))
+        with fact.restating(stamped(lines), **notes) as written:
+            report.overwrite(stamped(rpt_daily_revenue(written)), **notes)
         return
 
     order_ids = feeds.touched_orders(loaded_until(warehouse), cutoff)
@@ -114,9 +114,9 @@ def _run(warehouse: Warehouse, feeds: LineFeeds, cutoff: datetime) -> None:
     stored = fact.fetch(order_ids, ids).select(rebuilt.columns)
     days = _distinct(differing_rows(rebuilt, stored), "order_date")
     untouched = without_keys(fact.fetch(days), order_ids).select(rebuilt.columns)
-    lines = materialized(untouched.union(with_keys(rebuilt, days)))
-    report.restate(stamped(rpt_daily_revenue(lines)), days.toDF("report_date"), **notes)
-    fact.restate(stamped(lines.withColumn("last_run", F.lit(run))), days, **notes)
+    lines = untouched.union(with_keys(rebuilt, days)).withColumn("last_run", F.lit(run))
+    with fact.restating(stamped(lines), days, **notes) as written:
+        report.restate(stamped(rpt_daily_revenue(written)), days.toDF("report_date"), **notes)
 
 
 def _distinct(rows: DataFrame, column: str) -> DataFrame:

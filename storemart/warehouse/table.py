@@ -8,7 +8,8 @@ Nothing is ever deleted, and a table has one writer at a time.
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 
@@ -139,11 +140,7 @@ class StoredTable:
         pointer = self._current()
         if not pointer.number:
             raise FileNotFoundError(f"{self.relation} has not been written yet")
-        locations = self._locations(pointer)
-        wanted = locations if periods is None else sorted(locations.keys() & set(periods))
-        reader = self._spark.read.format(self.spec.file_format).options(**self.spec.options)
-        reader = reader.schema(StructType.fromJson(pointer.schema))
-        return reader.load([locations[period] for period in wanted])
+        return self._read(pointer, periods)
 
     def fetch(self, keys: DataFrame, ids: IdRanges | None = None) -> DataFrame:
         """The stored rows that match `keys` in all its columns, reading as little as it can.
@@ -172,13 +169,23 @@ class StoredTable:
 
         Where each day is a period of its own, none of its old rows stay, so they are not read.
         """
-        periods = self._periods_of(days)
-        are_dates = days.schema[self.spec.dated_by].dataType == DateType()
-        if are_dates and self._current().grain == "day":
-            kept = self.read([])
-        else:
-            kept = without_keys(self.read(periods), days)
-        self.overwrite_periods(periods, kept.unionByName(rows), **notes)
+        self.overwrite_periods(*self._restated(rows, days), **notes)
+
+    @contextmanager
+    def restating(
+        self, rows: DataFrame, days: DataFrame | None = None, **notes: str
+    ) -> Iterator[DataFrame]:
+        """`restate` some `days`, by default all, but switch the table over only after the block.
+
+        The block gets the new rows as they were written, so it needs no copy of its own. If it
+        raises, the table stays as it was.
+        """
+        base = self._current()
+        periods, content = (base.folders, rows) if days is None else self._restated(rows, days)
+        pointer = self._prepare(base, periods, content, notes)
+        written = self._read(pointer, dict(pointer.folders.items() - base.folders.items()))
+        yield written if days is None else with_keys(written, days)
+        self._switch(pointer, base)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Insert `rows`, replacing the stored rows that have the same `key`."""
@@ -230,6 +237,23 @@ class StoredTable:
     def _periods_of(self, rows: DataFrame) -> set[str]:
         return {period for (period,) in rows.select(self._period()).distinct().collect()}
 
+    def _read(self, pointer: _Pointer, periods: Iterable[str] | None) -> DataFrame:
+        locations = self._locations(pointer)
+        wanted = locations if periods is None else sorted(locations.keys() & set(periods))
+        reader = self._spark.read.format(self.spec.file_format).options(**self.spec.options)
+        reader = reader.schema(StructType.fromJson(pointer.schema))
+        return reader.load([locations[period] for period in wanted])
+
+    def _restated(self, rows: DataFrame, days: DataFrame) -> tuple[set[str], DataFrame]:
+        """The periods in which `days` lie, and all that they hold once those days have `rows`."""
+        periods = self._periods_of(days)
+        are_dates = days.schema[self.spec.dated_by].dataType == DateType()
+        if are_dates and self._current().grain == "day":
+            kept = self.read([])
+        else:
+            kept = without_keys(self.read(periods), days)
+        return periods, kept.unionByName(rows)
+
     def _read_around(self, keys: DataFrame) -> DataFrame:
         """The periods in which dated `keys` lie, from the earliest of those to the latest."""
         moment, kind = F.col(self.spec.dated_by), keys.schema[self.spec.dated_by].dataType
@@ -270,20 +294,33 @@ class StoredTable:
         if column is None or not paths:
             return {}
         rows = self._spark.read.load(paths, self.spec.file_format, schema, **self.spec.options)
-        bounds = F.min(column), F.max(column), F.bool_or(F.isnull(column))
-        per_period = rows.groupBy(self._period()).agg(*bounds).collect()
+        # Grouping by the day first spares spelling out the period of every row.
+        dated_by = self.spec.dated_by
+        day = F.col(dated_by).cast("date").alias(dated_by) if dated_by else F.lit(UNDATED)
+        per_day = rows.groupBy(self.spec.numbered_by or day).agg(
+            F.min(column).alias("_low"),
+            F.max(column).alias("_high"),
+            F.bool_or(F.isnull(column)).alias("_has_null"),
+        )
+        bounds = F.min("_low"), F.max("_high"), F.bool_or("_has_null")
+        per_period = per_day.groupBy(self._period()).agg(*bounds).collect()
         return {period: found for period, *found in per_period}
 
     def _commit(
         self, base: _Pointer, replaced: Iterable[str], rows: DataFrame, notes: dict[str, str]
     ) -> None:
         """Write the version that follows `base`. This fails if another writer got there first."""
+        self._switch(self._prepare(base, replaced, rows, notes), base)
+
+    def _prepare(
+        self, base: _Pointer, replaced: Iterable[str], rows: DataFrame, notes: dict[str, str]
+    ) -> _Pointer:
         untouched = {period: base.folders[period] for period in base.folders.keys() - set(replaced)}
         written = self._write(rows, f"data/{uuid.uuid4().hex}")
         if strays := untouched.keys() & written.keys():
             raise ValueError(f"rows lie in periods that were to be kept: {sorted(strays)}")
         kept_bounds = {p: bounds for p, bounds in base.id_bounds.items() if p in untouched}
-        pointer = replace(
+        return replace(
             base,
             number=base.number + 1,
             schema=self.spec.described(rows.schema).jsonValue(),
@@ -291,6 +328,8 @@ class StoredTable:
             id_bounds=kept_bounds | self._id_bounds(rows.schema, written.values()),
             notes=notes,
         )
+
+    def _switch(self, pointer: _Pointer, base: _Pointer) -> None:
         self._folder.create_text(_pointer_file(pointer.number), json.dumps(asdict(pointer)))
         self._pointer = pointer
         self._publish(pointer, base)

@@ -124,3 +124,27 @@ def test_only_days_whose_lines_differ_are_restated_even_after_a_stop(spark, open
     assert sorted(path[-2:] for path in first & written) == ["03", "03", "04", "04"]
     lines.refresh_lines(warehouse, feeds, datetime.max)
     assert set(fact.locations() + report.locations()) == written
+
+
+def test_restated_lines_are_written_once_and_reported_from_there(spark, warehouse, monkeypatch):
+    days = {1: date(2026, 1, 1), 2: date(2026, 1, 1), 3: date(2026, 1, 2)}
+    orders = [(n, EARLY, 1, day, "completed", "North", "EUR") for n, day in days.items()]
+    items = [(n, EARLY, n, 1, 1, 100) for n in days] + [(1, LATE, 1, 1, 5, 100)]
+    products = stg_products(frame(spark, "raw_products", [(1, "Vela", "Home", "Luz", 100)]))
+    feeds = lines.LineFeeds(
+        frame(spark, "order_feed", orders), frame(spark, "order_item_feed", items), products
+    )
+    materialized, copied = lines.materialized, []
+
+    def watched(rows):
+        copy = materialized(rows)
+        copied.extend(rows_of(copy, "order_item_id") if "line_total" in rows.columns else [])
+        return copy
+
+    monkeypatch.setattr(lines, "materialized", watched)
+    for cutoff in CUTOFFS:
+        lines.refresh_lines(warehouse, feeds, cutoff)
+
+    report = warehouse.table(lines.DAILY_REPORT).read()
+    assert rows_of(report, "report_date", "total_revenue") == [(days[1], 6), (days[3], 1)]
+    assert copied == [(1,)]
